@@ -1,0 +1,13 @@
+"""Small reproducible samples, used only to start or to size a computation that then reads every row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_sample(rows: DataFrame, key: str, n_rows: int, size: int, seed: int = 0) -> DataFrame:
+    """At most ``size`` of a table's ``n_rows`` rows, chosen by a hash of their unique key."""
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**53)) / 2**53
+    # Thinning first keeps the final pick small however many partitions feed it.
+    return rows.filter(draw < (2 * size + 64) / max(n_rows, 1)).orderBy(draw).limit(size)

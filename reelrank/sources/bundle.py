@@ -1,0 +1,94 @@
+"""Model bundles: all that serving needs, under ``<registry>/<name>/<version>``.
+
+The manifest is written last, and a version without a finished manifest is never loaded.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+from reelrank.operators.serving import Recommender
+from reelrank.operators.text_models import TextModel, load_text_model
+from reelrank.session import together
+from reelrank.sources.checkpoints import Checkpoint, load_checkpoint
+from reelrank.sources.item_store import ItemStore
+from reelrank.sources.storage import finished_names, write_table
+from reelrank.sources.tables import small_table
+from reelrank.sources.user_store import UserStore
+
+DEFAULT_MODEL_NAME = "reelrank"
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """One version of a named model."""
+
+    spark: SparkSession
+    registry: str
+    name: str
+    version: str
+
+    @classmethod
+    def new(cls, spark: SparkSession, registry: str, name: str = DEFAULT_MODEL_NAME) -> Bundle:
+        """A version yet to be written. Versions sort by the time they were begun."""
+        return cls(spark, registry, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, registry: str, name: str = DEFAULT_MODEL_NAME, version: str | None = None) -> Bundle:
+        """A finished version, by default the latest."""
+        versions = [found for found in bundle_versions(spark, registry, name) if version in (None, found)]
+        if not versions:
+            raise FileNotFoundError(f"no finished bundle {name}:{version or 'latest'} in {registry}")
+        return cls(spark, registry, name, versions[-1])
+
+    @property
+    def folder(self) -> str:
+        return f"{self.registry}/{self.name}/{self.version}"
+
+    @cached_property
+    def checkpoint(self) -> Checkpoint:
+        return load_checkpoint(self.spark.read.parquet(f"{self.folder}/checkpoint"))
+
+    @cached_property
+    def text_model(self) -> TextModel:
+        return load_text_model(self.spark, f"{self.folder}/text_model")
+
+    @cached_property
+    def item_store(self) -> ItemStore:
+        return ItemStore(self.spark, f"{self.folder}/item_store")
+
+    @cached_property
+    def user_store(self) -> UserStore:
+        return UserStore(self.spark, f"{self.folder}/user_store")
+
+    def write_model(self, checkpoint: Checkpoint, text_model: TextModel) -> None:
+        """Write the encoder with its settings, and the text model."""
+        checkpoint.write(self.spark, f"{self.folder}/checkpoint")
+        text_model.save(self.spark, f"{self.folder}/text_model")
+
+    def publish(self, checkpoint: Checkpoint) -> None:
+        """Write the manifest, which makes this version the one that is loaded."""
+        row = self.name, self.version, checkpoint.ckpt_id, json.dumps(checkpoint.settings.to_dict())
+        manifest = small_table(self.spark, [row], "model_name string, model_version string, ckpt_id bigint, settings string")
+        write_table(manifest.coalesce(1), f"{self.folder}/manifest")
+
+    def recommender(self) -> Recommender:
+        """The model, from this bundle's files alone."""
+        text_model, catalogue, audience = together(
+            self.spark,
+            lambda: self.text_model,
+            lambda: self.item_store.catalogue(self.checkpoint.settings.search),
+            self.user_store.audience,
+        )
+        return Recommender(text_model, self.checkpoint.encoder, catalogue, audience)
+
+
+def bundle_versions(spark: SparkSession, registry: str, name: str = DEFAULT_MODEL_NAME) -> list[str]:
+    """The finished versions of a model, oldest first."""
+    return finished_names(spark, f"{registry}/{name}", "manifest")

@@ -1,0 +1,104 @@
+"""A Parquet table that takes upserts without being rewritten.
+
+Each change is written beside the table under its own label, and counts once Spark has marked that write finished.
+So a stop midway leaves the earlier state readable, a label applies only once, and nothing is changed in place.
+There must be one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelrank.settings import require
+from reelrank.sources.storage import finished_names, is_finished, write_table
+from reelrank.sources.tables import small_table
+
+# Readers merge at most this many changes; before the next one, they are folded into a snapshot.
+MAX_PENDING_CHANGES = 32
+
+
+class ChangeTable:
+    """Rows stored in ``order``. A later row replaces one with the same ``keys``; without keys, changes add rows.
+
+    A table that ``follows`` another changes together with it: its part of a change is written first, and is read
+    only once the other's part is finished.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        follows: ChangeTable | None = None,
+    ):
+        self.spark, self.path, self.keys, self.order = spark, path, list(keys), list(order or keys)
+        self._leader = follows or self
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self.path).schema
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return is_finished(self.spark, self.path)
+
+    def create(self, schema: str) -> None:
+        """Start the table empty, unless it exists."""
+        if not self.exists():
+            self.replace(small_table(self.spark, [], schema))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start over from these rows, sorted so that Parquet's statistics can skip to a key."""
+        self._schema = write_table(rows.orderBy(*self.order), self.path).schema
+
+    def has(self, label: str) -> bool:
+        """Whether the change with this label has been applied."""
+        return any(name.split("-", 1)[1] == label for name in self._changes())
+
+    def apply(self, label: str, rows: DataFrame) -> None:
+        """Write a change, unless it has been applied before."""
+        require(re.fullmatch(r"[\w.-]+", label) is not None, f"{label!r} can't be part of a folder name")
+        if self.has(label):
+            return
+        n_changes = len(self._changes())
+        if n_changes - self._snapshot()[1] >= MAX_PENDING_CHANGES:
+            self.compact()
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+        write_table(typed.sortWithinPartitions(*self.order), f"{self.path}/_changes/{n_changes:010d}-{label}")
+
+    def compact(self) -> None:
+        """Fold all changes so far into a snapshot that later reads start from."""
+        n_changes = len(self._changes())
+        if n_changes > self._snapshot()[1]:
+            write_table(self.read().orderBy(*self.order), f"{self.path}/_snapshots/{n_changes:010d}")
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those matching ``only`` in columns that no change to a row alters."""
+        base, n_folded = self._snapshot()
+        pending = [f"{self.path}/_changes/{name}" for name in self._changes()[n_folded:]]
+
+        def scan(*paths: str) -> DataFrame:
+            rows = self.spark.read.schema(self._schema).parquet(*paths).withColumn("file", F.col("_metadata.file_path"))
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        if not pending or not self.keys:
+            return scan(base, *pending).select(*self._schema.names)
+        changed = scan(*pending)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("file")))
+        latest = changed.withColumn("age", age).filter(F.col("age") == 1).drop("age")
+        return scan(base).join(changed, self.keys, "left_anti").unionByName(latest).select(*self._schema.names)
+
+    def _changes(self) -> list[str]:
+        return finished_names(self.spark, f"{self._leader.path}/_changes")
+
+    def _snapshot(self) -> tuple[str, int]:
+        """Where reading starts, and how many changes are already in there."""
+        names = finished_names(self.spark, f"{self.path}/_snapshots")
+        return (f"{self.path}/_snapshots/{names[-1]}", int(names[-1])) if names else (self.path, 0)

@@ -1,0 +1,84 @@
+"""Checkpoints: Parquet tables with a ``ckpt_id`` and one column per weight.
+
+One that training wrote also holds the settings, the optimiser's state and the progress, all in the same row, so a
+checkpoint is either complete or unfinished.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.kernels import arrays
+from reelrank.kernels.attention import named_weights, weight_shapes
+from reelrank.operators.encoder import SequenceEncoder
+from reelrank.operators.training import Learner
+from reelrank.settings import DEFAULTS, Settings, require
+from reelrank.sources.storage import write_table
+
+
+def _cell(values: np.ndarray) -> pa.Array:
+    return arrays.to_lists(arrays.to_vectors(values) if values.ndim == 2 else values, np.array([len(values)]))
+
+
+@dataclass(frozen=True)
+class Checkpoint:
+    """A learner after ``epoch`` epochs of a run, with the validation NDCG of each epoch that was validated."""
+
+    ckpt_id: int
+    learner: Learner
+    epoch: int = 0
+    val_ndcgs: tuple[float, ...] = ()
+
+    @property
+    def encoder(self) -> SequenceEncoder:
+        return self.learner.encoder
+
+    @property
+    def settings(self) -> Settings:
+        return self.learner.settings
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Write this checkpoint as a table of one row."""
+        weights = named_weights(self.encoder.shape, self.encoder.weights)
+        row = {
+            "ckpt_id": [self.ckpt_id],
+            **{name: _cell(values) for name, values in weights.items()},
+            "settings": [json.dumps(self.settings.to_dict())],
+            "moments": _cell(self.learner.moments),
+            "steps": [self.learner.steps],
+            "n_examples": [self.learner.n_examples],
+            "epoch": [self.epoch],
+            "val_ndcgs": _cell(np.array(self.val_ndcgs, np.float64)),
+        }
+        write_table(spark.createDataFrame(pa.table(row)).coalesce(1), path)
+
+
+def checkpoint_ids(checkpoints: DataFrame) -> list[int]:
+    """The ids in a table of checkpoints, ascending."""
+    return sorted(row.ckpt_id for row in checkpoints.select("ckpt_id").collect())
+
+
+def load_checkpoint(checkpoints: DataFrame, ckpt_id: int | None = None, settings: Settings = DEFAULTS) -> Checkpoint:
+    """The checkpoint with this id, by default the highest. ``settings`` apply only if it holds bare weights."""
+    chosen = checkpoints if ckpt_id is None else checkpoints.filter(F.col("ckpt_id") == ckpt_id)
+    table = chosen.orderBy(F.desc("ckpt_id")).limit(1).toArrow()
+    if not len(table):
+        raise LookupError("no such checkpoint")
+    is_resumable = "settings" in table.schema.names
+    if is_resumable:
+        settings = DEFAULTS.updated(**json.loads(table["settings"][0].as_py()))
+    weights = {name: arrays.flat(table[name]) for name in weight_shapes(settings.encoder)}
+    for name, shape in weight_shapes(settings.encoder).items():
+        require(weights[name].size == np.prod(shape), f"{name} doesn't have the shape {shape}")
+    encoder = SequenceEncoder(settings.encoder, np.concatenate(list(weights.values()), dtype=np.float32))
+    if not is_resumable:
+        return Checkpoint(table["ckpt_id"][0].as_py(), Learner.start(settings, encoder))
+    row = table.select(["ckpt_id", "steps", "n_examples", "epoch", "val_ndcgs"]).to_pylist()[0]
+    learner = Learner(settings, encoder, arrays.flat(table["moments"]).reshape(2, -1), row["steps"], row["n_examples"])
+    return Checkpoint(row["ckpt_id"], learner, row["epoch"], tuple(row["val_ndcgs"]))

@@ -1,0 +1,96 @@
+"""The item store: the embedded catalogue, arranged for lookup by id, with its cosine search index.
+
+``movies`` keeps embeddings as 32-bit floats. The index keeps them unrounded, so that searching the store ranks
+exactly as the model does. Delivered movies join the nearest existing cell.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.operators.catalogue import Catalogue, embed_movies
+from reelrank.operators.cell_index import MEMBER_ORDER, CellIndex, index_rows
+from reelrank.operators.clustering import Codebooks
+from reelrank.operators.encoder import SequenceEncoder
+from reelrank.operators.text_models import TextModel
+from reelrank.session import together
+from reelrank.settings import DEFAULTS, SearchSettings
+from reelrank.sources.change_table import ChangeTable
+from reelrank.sources.outcomes import outcome_of, with_outcome, without_outcome
+from reelrank.sources.storage import is_finished, stage, write_table
+
+
+def _with_embedding(movies: DataFrame) -> DataFrame:
+    return movies.withColumn("embedding", F.col("vector").cast("array<float>")).drop("vector")
+
+
+class ItemStore:
+    """The store in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._movies = ChangeTable(spark, f"{folder}/movies", ["movie_id"])
+        self._members = ChangeTable(spark, f"{folder}/members", ["movie_id"], MEMBER_ORDER, follows=self._movies)
+
+    @cached_property
+    def _cells(self) -> Codebooks:
+        return Codebooks.from_table(self.spark.read.parquet(f"{self.folder}/centroids"), by_cosine=True)
+
+    def exists(self) -> bool:
+        """Whether a build has finished here."""
+        return self._movies.exists() and self._members.exists() and is_finished(self.spark, f"{self.folder}/centroids")
+
+    def build(self, movies: DataFrame, encoder: SequenceEncoder, search: SearchSettings = DEFAULTS.search) -> ItemStore:
+        """Embed and index movies that have a ``movie_text`` and ``text_vector``, in place of any earlier store."""
+        embedded = stage(embed_movies(movies.select("movie_id", "movie_text", "text_vector"), encoder))
+        records = without_outcome(_with_embedding(embedded)).withColumn("last_line_id", F.lit(None).cast("bigint"))
+        index, _ = together(
+            self.spark, lambda: CellIndex.fit(embedded, encoder.shape.width, search), lambda: self._movies.replace(records)
+        )
+        self._cells = index.cells
+        together(
+            self.spark,
+            lambda: self._members.replace(index.members),
+            lambda: write_table(index.cells.to_table(self.spark), f"{self.folder}/centroids"),
+        )
+        return self
+
+    def records(self) -> DataFrame:
+        """``movie_id``, ``movie_text``, ``embedding`` and the ``last_line_id`` delivered for each movie."""
+        return self._movies.read().select("movie_id", "last_line_id", "movie_text", "embedding")
+
+    def outcomes(self, label: str) -> DataFrame:
+        """Every movie's text and embedding, with what the delivery of this label did to it."""
+        return self._movies.read().select("movie_id", outcome_of(label).alias("outcome"), "movie_text", "embedding")
+
+    def catalogue(self, search: SearchSettings = DEFAULTS.search) -> Catalogue:
+        """The store as it is now, ready to be searched."""
+        members = self._members.read()
+        movies = Catalogue.of(self._movies.read(), self._cells.centres.shape[2], search)
+        return replace(movies, embedded=members.select("movie_id", "vector"), index=CellIndex(self._cells, members))
+
+    def upsert(
+        self, label: str, titles: DataFrame, text_model: TextModel, encoder: SequenceEncoder, by_line: bool = False
+    ) -> None:
+        """Insert or replace movies, given one ``movie_text`` and ``last_line_id`` each; only new texts are encoded.
+
+        With ``by_line``, a movie that has seen a later line keeps that one. A label applies only once.
+        """
+        if self._movies.has(label):
+            return
+        stored = self._movies.read()
+        compared = titles.join(stored.select("movie_id", F.struct("*").alias("stored")), "movie_id", "left")
+        if by_line:
+            compared = compared.filter(F.coalesce(F.col("last_line_id") > F.col("stored.last_line_id"), F.lit(True)))
+        compared = stage(compared)
+        is_same = F.col("movie_text").eqNullSafe(F.col("stored.movie_text"))
+        changed = with_outcome(compared.filter(~is_same), label, F.col("stored").isNotNull()).drop("stored")
+        changed = stage(embed_movies(text_model.with_vector(changed, "movie_text"), encoder))
+        confirmed = F.col("stored").withField("last_line_id", F.col("last_line_id")).alias("stored")
+        confirmed = compared.filter(is_same).select(confirmed).select("stored.*")
+        self._members.apply(label, index_rows(changed, self._cells))
+        self._movies.apply(label, _with_embedding(changed).unionByName(confirmed))

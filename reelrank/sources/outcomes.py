@@ -1,0 +1,21 @@
+"""A stored record remembers the ``delivery`` that last changed it, and whether that inserted or updated it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def without_outcome(rows: DataFrame) -> DataFrame:
+    """Records that no delivery has changed yet."""
+    return rows.withColumns(dict.fromkeys(["delivery", "outcome"], F.lit(None).cast("string")))
+
+
+def with_outcome(rows: DataFrame, label: str, was_stored: Column) -> DataFrame:
+    """Records that the delivery of this label changes."""
+    return rows.withColumns({"delivery": F.lit(label), "outcome": F.when(was_stored, "updated").otherwise("inserted")})
+
+
+def outcome_of(label: str) -> Column:
+    """What the delivery of this label did to a record: inserted, updated or unchanged."""
+    return F.when(F.col("delivery") == label, F.col("outcome")).otherwise("unchanged")

@@ -1,0 +1,87 @@
+"""The user store: what evaluation and serving know about users, arranged for lookup by id.
+
+``users`` holds one bounded record per user, ``activity`` their ratings and ``titles`` the movies' texts. Ratings
+never change, so a delivery appends its own and rewrites only the records of the users it touches. Profiles without
+a rating and ratings without a profile are kept too, unseen until their other half arrives.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.operators.audience import ACTIVITY_COLUMNS, Audience, is_active, summarise_users
+from reelrank.session import together
+from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
+from reelrank.sources.change_table import ChangeTable
+from reelrank.sources.outcomes import outcome_of, with_outcome, without_outcome
+from reelrank.sources.storage import is_finished, read_document, stage, write_document, write_table
+from reelrank.sources.tables import Dataset
+
+_TITLES = "movie_id bigint, movie_text string"
+
+
+class UserStore:
+    """The store in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._users = ChangeTable(spark, f"{folder}/users", ["user_id"])
+        self._activity = ChangeTable(spark, f"{folder}/activity", [], ACTIVITY_COLUMNS, follows=self._users)
+
+    def exists(self) -> bool:
+        """Whether a build has finished here."""
+        return self._users.exists() and self._activity.exists() and is_finished(self.spark, f"{self.folder}/titles")
+
+    def build(self, dataset: Dataset, settings: Settings = DEFAULTS, subset: str = "predict") -> UserStore:
+        """Write the store in place of any earlier one. ``subset`` chooses the users that ``records`` publishes."""
+        require_choice("subset", subset, SUBSETS)
+        write_document(self.spark, f"{self.folder}/store.json", {"subset": subset, "settings": settings.to_dict()})
+        together(
+            self.spark,
+            lambda: self._users.replace(without_outcome(summarise_users(dataset.log, dataset.profiles, settings))),
+            lambda: self._activity.replace(dataset.log.select(*ACTIVITY_COLUMNS)),
+            lambda: write_table(dataset.titles, f"{self.folder}/titles"),
+        )
+        return self
+
+    def audience(self) -> Audience:
+        """The store as it is now."""
+        settings = DEFAULTS.updated(**read_document(self.spark, f"{self.folder}/store.json")["settings"])
+        titles = self.spark.read.schema(_TITLES).parquet(f"{self.folder}/titles")
+        return Audience(self._users.read(), self._activity.read(), titles, settings)
+
+    def records(self) -> DataFrame:
+        """Text, history and target of each user in the published subset."""
+        audience = self.audience()
+        return audience.with_lists(audience.subset(read_document(self.spark, f"{self.folder}/store.json")["subset"]))
+
+    def outcomes(self, label: str) -> DataFrame:
+        """Every active user's record and id lists, with what the delivery of this label did to them."""
+        audience = self.audience()
+        return audience.with_id_lists(audience.subset()).withColumn("outcome", outcome_of(label))
+
+    def merge(self, label: str, ratings: DataFrame, profiles: DataFrame | None = None) -> None:
+        """Add complete ratings, add or replace profiles, and redo the time split of the users concerned.
+
+        A label that has been merged before changes nothing.
+        """
+        if self._users.has(label):
+            return
+        before = self.audience()
+        ratings = ratings.select(*ACTIVITY_COLUMNS)
+        touched = ratings.select("user_id").distinct().withColumn("new_text", F.lit(None).cast("string"))
+        if profiles is not None:
+            changed = profiles.join(before.users, ["user_id", "user_text"], "left_anti")
+            touched = touched.drop("new_text").join(changed.withColumnRenamed("user_text", "new_text"), "user_id", "full")
+        touched = touched.join(before.users, "user_id", "left")
+        touched = stage(
+            touched.select("user_id", F.coalesce("new_text", "user_text").alias("user_text"), is_active().alias("was_stored"))
+        )
+        log = self._activity.read(only=touched.select("user_id")).unionByName(ratings)
+        users, _ = together(
+            self.spark,
+            lambda: summarise_users(log, touched, before.settings),
+            lambda: self._activity.apply(label, ratings),
+        )
+        self._users.apply(label, with_outcome(users, label, F.col("was_stored")))
