@@ -161,6 +161,6 @@ def activity_lists(activity: DataFrame, *aggregates: Column) -> DataFrame:
 def last_ratings(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key and movie, the latest ``rating`` (the highest on a tie) and the ``n_entries`` that it stands for."""
     # Time and rating packed into one number keep the aggregate fixed-width, so that it needs no sort.
-    packed = F.shiftleft(F.col("epoch_s").cast("bigint"), 32) + (F.col("rating").cast("bigint") + 2**31)
+    packed = F.shiftleft(F.col("epoch_s").cast("bigint"), 32).bitwiseOR(F.col("rating").cast("bigint") + 2**31)
     rating = (F.pmod(F.max(packed), F.lit(2**32)) - 2**31).cast("int")
     return rows.groupBy(*keys, "movie_id").agg(rating.alias("rating"), F.count("*").alias("n_entries"))

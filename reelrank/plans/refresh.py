@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
+from reelrank.session import together
 from reelrank.sources.delivery import RATINGS, fingerprint, latest_profiles, latest_titles
 from reelrank.sources.item_store import ItemStore
+from reelrank.sources.storage import stage
 from reelrank.sources.user_store import UserStore
 
 
@@ -20,6 +22,11 @@ def refresh_items(store: ItemStore, delivery: DataFrame, text_model: TextModel,
 
 def refresh_users(store: UserStore, delivery: DataFrame) -> DataFrame:
     """Merge the delivered profiles and ratings, and return every stored user with their ``outcome``."""
-    label = fingerprint(delivery)
-    store.merge(label, RATINGS.accepted(RATINGS.own_lines(delivery)), latest_profiles(delivery))
+    label, ratings, profiles = together(
+        store.spark,
+        lambda: fingerprint(delivery),
+        lambda: stage(RATINGS.accepted(RATINGS.own_lines(delivery)).select(*RATINGS.fields)),
+        lambda: stage(latest_profiles(delivery)),
+    )
+    store.merge(label, ratings, profiles)
     return store.outcomes(label)

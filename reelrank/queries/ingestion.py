@@ -12,7 +12,7 @@ from reelrank.operators.joins import RepeatedKeyError, repeated_keys, validated_
 from reelrank.session import together
 from reelrank.sources.delivery import MOVIES, RATINGS, USERS, FileLayout, quarantine, raw_lines, unpack
 from reelrank.sources.storage import scratch_folder, write_table
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import read_profiles, read_table, read_titles
 
 
 def _read_file(spark: SparkSession, folder: str, layout: FileLayout) -> DataFrame:
@@ -41,6 +41,16 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(rejected, f"{scratch_folder(spark, 'delivery')}/quarantine")
 
 
+def movie_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie as the compact JSON text that the text model reads."""
+    return read_titles(spark, folder)
+
+
+def user_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's attributes as the compact JSON text that the text model reads."""
+    return read_profiles(spark, folder)
+
+
 def _join_report(name: str, left: DataFrame, right: DataFrame, keys: list[str], cardinality: str) -> DataFrame:
     try:
         joined = validated_join(left.select(*keys), right.select(*keys, F.lit(1).alias("partner")), keys, cardinality)

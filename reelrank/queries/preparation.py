@@ -68,7 +68,7 @@ def scan_subset(spark: SparkSession, folder: str) -> DataFrame:
         write_table(flagged.withColumn("source_name", F.lit(name)), f"{work}/{name}")
         return f"{work}/{name}"
 
-    tables = together(spark, lambda: flag("log", read_log(spark, folder)), lambda: flag("delivery", delivered))
+    tables = together(spark, lambda: flag("log", read_log(spark, folder)), lambda: flag("delivery", stage(delivered)))
     return splits.read_subset(spark, tables, "val", ["source_name", "user_id", "movie_id", "rating"])
 
 

@@ -21,10 +21,18 @@ _LIMITS = {
 # Spark splits a skewed join only when that adds no shuffle, unless it is told otherwise.
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Epochs and stream batches repeat more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("reelrank").config(map={"spark.ui.enabled": "false", **(conf or {})})
+    builder = SparkSession.builder.appName("reelrank").config(map={**_SESSION_DEFAULTS, **(conf or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -38,7 +38,9 @@ class FileLayout:
         text = F.decode("raw_line", self.encoding)
         if self.encoding == "UTF-8":
             text = F.try_validate_utf8(F.col("raw_line").cast("string"))
-        split = lines.filter(_has_content()).withColumn("pieces", F.split(F.btrim(text, F.lit(_PADDING)), _SEPARATOR))
+        # Coming out of a generator, the pieces are computed once instead of being copied into every later filter.
+        pieces = F.explode_outer(F.array(F.split(F.btrim(text, F.lit(_PADDING)), _SEPARATOR)))
+        split = lines.filter(_has_content()).withColumn("pieces", pieces)
         values, bad_number = {}, F.lit(False)
         for place, (name, dtype) in enumerate(self.fields.items()):
             piece = F.get("pieces", place)
@@ -46,13 +48,13 @@ class FileLayout:
                 values[name] = F.nullif(piece, F.lit(""))
             else:
                 values[name] = F.when(piece.rlike(_INTEGER), piece.try_cast(dtype))
-                bad_number |= values[name].isNull() & ((piece != "") | (name in self.required))
+                bad_number |= F.col(name).isNull() & ((piece != "") | (name in self.required))
         reason = (
             F.when(F.col("pieces").isNull(), "encoding")
             .when(F.size("pieces") != len(self.fields), "fields")
             .when(bad_number, "number")
         )
-        return split.withColumns({**values, "reason": reason}).drop("pieces")
+        return split.withColumns(values).withColumn("reason", reason).drop("pieces")
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The records of the good lines, with genres as a list and times as timestamps."""
