@@ -7,6 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def keep_freed_memory() -> None:
+    """Spare temporary arrays their page faults: glibc holds on to blocks up to the largest that it has freed."""
+    np.empty(30 << 20, np.uint8)
+
+
 def to_numpy(values: pa.Array) -> np.ndarray:
     """A column of numbers without nulls."""
     return values.to_numpy(zero_copy_only=False)

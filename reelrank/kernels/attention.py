@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 
-from reelrank.kernels.arrays import inverse_norms, places, row_dots, starts
+from reelrank.kernels.arrays import inverse_norms, keep_freed_memory, places, row_dots, starts
 from reelrank.kernels.pooling import Backward, Sequences
 from reelrank.settings import EncoderSettings
 
@@ -20,7 +20,7 @@ _CHUNK_VECTORS = 1024
 _BAND_WIDTH = 8
 # Attention scores within this size can be exponentiated as they are, also in single precision.
 _SAFE_EXPONENT = 40.0
-# The normal distribution function is tabulated on a grid and completed by its Taylor series, to about 1e-13.
+# NumPy has no error function. This grid gives it to about 1e-13 in double precision.
 _GRID_STEPS = 512
 _GRID_LIMIT = 9
 
@@ -62,9 +62,8 @@ class Transformer:
         self._weights = named_weights(shape, numbers)
         self._slopes = named_weights(shape, self.gradient)
         self._average = np.full(shape.width, 1 / shape.width, self.dtype)
-        grid = np.arange(-_GRID_LIMIT * _GRID_STEPS, _GRID_LIMIT * _GRID_STEPS + 1) / _GRID_STEPS
-        self._cdf = np.array([math.erfc(x) / 2 for x in (-grid / math.sqrt(2)).tolist()], self.dtype)
-        self._pdf = (np.exp(-grid * grid / 2) / math.sqrt(2 * math.pi)).astype(self.dtype)
+        self._taylor = _normal_cdf_series(self.dtype)
+        keep_freed_memory()
 
     def embed(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """One embedding per sequence, working through sequences of similar length a few at a time."""
@@ -112,16 +111,14 @@ class Transformer:
         return x, back
 
     def _attention_block(self, x: np.ndarray, sequences: Sequences, suffix: str) -> tuple[np.ndarray, Backward]:
-        projections, backs = zip(*(self._dense(x, name + suffix) for name in "qkv"))
-        mixed, mix_back = _attend(*projections, sequences, self.shape.heads)
-        y, output_back = self._dense(mixed, "o" + suffix)
+        y, projection_back = self._dense(x, "q" + suffix, "k" + suffix, "v" + suffix)
+        y, mix_back = _attend(y, sequences, self.shape.heads)
+        y, output_back = self._dense(y, "o" + suffix)
         y, norm_back = self._norm(np.add(y, x, out=y), "1" + suffix)
 
         def back(slope: np.ndarray) -> np.ndarray:
             slope = norm_back(slope)
-            for dense_back, part in zip(backs, mix_back(output_back(slope))):
-                slope += dense_back(part)
-            return slope
+            return slope + projection_back(mix_back(output_back(slope)))
 
         return y, back
 
@@ -137,14 +134,17 @@ class Transformer:
 
         return y, back
 
-    def _dense(self, x: np.ndarray, name: str) -> tuple[np.ndarray, Backward]:
-        matrix = self._weights["w_" + name]
+    def _dense(self, x: np.ndarray, *names: str) -> tuple[np.ndarray, Backward]:
+        """The outputs of one or more dense layers, side by side."""
+        matrix = np.concatenate([self._weights["w_" + name] for name in names])
         y = x @ matrix.T
-        y += self._weights["b_" + name]
+        y += np.concatenate([self._weights["b_" + name] for name in names])
 
         def back(slope: np.ndarray) -> np.ndarray:
-            self._slopes["w_" + name][:] = slope.T @ x
-            self._slopes["b_" + name][:] = np.einsum("ij->j", slope)
+            by_matrix = (slope.T @ x).reshape(len(names), -1, x.shape[1])
+            by_bias = (np.ones(len(slope), self.dtype) @ slope).reshape(len(names), -1)
+            for place, name in enumerate(names):
+                self._slopes["w_" + name][:], self._slopes["b_" + name][:] = by_matrix[place], by_bias[place]
             return slope @ matrix
 
         return y, back
@@ -168,20 +168,37 @@ class Transformer:
         return y, back
 
     def _gelu(self, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-        inside = np.clip(x, -_GRID_LIMIT, _GRID_LIMIT)
-        step = np.rint(inside * _GRID_STEPS)
-        entry = step.astype(np.intp) + _GRID_LIMIT * _GRID_STEPS
-        rest = inside - step / _GRID_STEPS
-        bend = (inside - rest) * rest
-        pdf = self._pdf.take(entry)
-        cdf = self._cdf.take(entry) + pdf * rest * (1 + (bend * (bend - 3) - rest * rest) / 6)
-        return x * cdf, lambda slope: slope * (cdf + inside * pdf * (1 - bend))
-
-
-def _attend(query: np.ndarray, key: np.ndarray, value: np.ndarray, sequences: Sequences, heads: int):
-    """Self-attention within each sequence. A lone vector can only attend to itself, so it keeps its value."""
-    scale = 1 / math.sqrt(query.shape[1] // heads)
-    query, mixed, bands = query * scale, value.copy(), []
+        """``x`` times the normal distribution function, from its Taylor series about the nearest grid point."""
+        rest = np.clip(x, -_GRID_LIMIT, _GRID_LIMIT)
+        rest += _GRID_LIMIT
+        rest *= _GRID_STEPS
+        nearest = np.rint(rest)
+        rest -= nearest
+        entry = nearest.astype(np.intp)
+        terms = [coefficients.take(entry, mode="clip") for coefficients in self._taylor]
+        cdf = terms[-1].copy()
+        for term in terms[-2::-1]:
+            cdf *= rest
+            cdf += term
+        return x * cdf, lambda slope: slope * (cdf + x * np.exp(-0.5 * x * x) / math.sqrt(2 * math.pi))
+
+
+def _normal_cdf_series(dtype: np.dtype) -> np.ndarray:
+    """Per grid point, as many Taylor coefficients in units of a grid step as the precision needs."""
+    grid = np.arange(-_GRID_LIMIT * _GRID_STEPS, _GRID_LIMIT * _GRID_STEPS + 1) / _GRID_STEPS
+    cdf = [math.erfc(x) / 2 for x in (-grid / math.sqrt(2)).tolist()]
+    pdf = np.exp(-grid * grid / 2) / math.sqrt(2 * math.pi)
+    series = np.array([cdf, pdf, -grid * pdf / 2, (grid * grid - 1) * pdf / 6]) / _GRID_STEPS ** np.arange(4)[:, None]
+    return series[: 4 if dtype == np.float64 else 2].astype(dtype)
+
+
+def _attend(projected: np.ndarray, sequences: Sequences, heads: int) -> tuple[np.ndarray, Backward]:
+    """Self-attention within each sequence, from each vector's query, key and value side by side.
+
+    A lone vector can only attend to itself, so it keeps its value.
+    """
+    width = projected.shape[1] // 3
+    mixed, bands = projected[:, -width:].copy(), []
     first, band_of = starts(sequences.lengths), (sequences.lengths - 1) // _BAND_WIDTH
     band_of[sequences.lengths < 2] = -1
     for band in np.unique(band_of[band_of >= 0]):
@@ -189,47 +206,51 @@ def _attend(query: np.ndarray, key: np.ndarray, value: np.ndarray, sequences: Se
         place = np.arange(lengths.max())
         filled = place < lengths
         rows = first[band_of == band, None] + place * filled
-        output, band_back = _attend_padded(query[rows], key[rows], value[rows], filled & sequences.live[rows], heads)
+        output, band_back = _attend_padded(projected[rows], filled & sequences.live[rows], heads)
         mixed[rows[filled]] = output[filled]
         bands.append((rows, filled, band_back))
 
-    def back(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        slopes = np.zeros_like(slope), np.zeros_like(slope), slope.copy()
+    def back(slope: np.ndarray) -> np.ndarray:
+        by_projection = np.zeros_like(projected)
+        by_projection[:, -width:] = slope
         for rows, filled, band_back in bands:
-            for whole, part in zip(slopes, band_back(slope[rows] * filled[..., None])):
-                whole[rows[filled]] = part[filled]
-        return slopes[0] * scale, slopes[1], slopes[2]
+            by_projection[rows[filled]] = band_back(slope[rows] * filled[..., None])[filled]
+        return by_projection
 
     return mixed, back
 
 
-def _attend_padded(query: np.ndarray, key: np.ndarray, value: np.ndarray, visible: np.ndarray, heads: int):
-    """Softmax attention over arrays of (sequence, place, width), to the places that are visible."""
+def _attend_padded(projected: np.ndarray, visible: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+    """Softmax attention over sequences of one length, to the places that are visible."""
+    count, length, width = *visible.shape, projected.shape[2] // 3
+    scale = math.sqrt(heads / width)
 
     def by_head(x: np.ndarray) -> np.ndarray:
-        return x.reshape(*x.shape[:2], heads, -1).swapaxes(1, 2)
-
-    def product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        result = np.empty_like(right)
-        np.matmul(left, by_head(right), out=by_head(result))
-        return result
+        return x.reshape(count, length, -1, heads, width // heads).transpose(2, 0, 3, 1, 4)
 
-    weights = by_head(query) @ np.ascontiguousarray(by_head(key).mT)
+    # Masking the values and normalising the output touches far fewer numbers than doing either to the weights.
+    projected[~visible, width:] = 0
+    query, key, value = by_head(projected)
+    weights = query @ np.multiply(key.mT, scale, order="C")
     if max(weights.max(), -weights.min()) > _SAFE_EXPONENT:
         weights = np.where(visible[:, None, None, :], weights, -np.inf)
         weights -= weights.max(axis=-1, keepdims=True)
     np.exp(weights, out=weights)
-    # Masking the values and normalising the output touches far fewer numbers than doing either to the weights.
-    mask = visible[..., None].astype(value.dtype)
-    totals = (weights.reshape(len(weights), -1, weights.shape[-1]) @ mask).reshape(weights.shape[:-1])
-    inverse = np.repeat(1 / totals.mT, value.shape[-1] // heads, axis=-1)
-    output = product(weights, value * mask) * inverse
-
-    def back(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        slope = slope * inverse
-        by_score = by_head(slope) @ np.ascontiguousarray(by_head(value).mT)
-        by_score -= row_dots(by_head(slope), by_head(output))[..., None]
+    totals = weights.reshape(count, -1, length) @ visible[..., None].astype(weights.dtype)
+    inverse = (1 / totals).reshape(count, heads, length).mT @ np.eye(heads, dtype=weights.dtype).repeat(width // heads, 1)
+    output = np.empty_like(inverse)
+    np.matmul(weights, value, out=by_head(output)[0])
+    output *= inverse
+
+    def back(slope: np.ndarray) -> np.ndarray:
+        [slope] = by_head(slope * inverse)
+        by_score = slope @ np.multiply(value.mT, scale, order="C")
+        by_score -= scale * row_dots(slope, by_head(output)[0])[..., None]
         by_score *= weights
-        return product(by_score, key * mask), product(by_score.mT, query) * mask, product(weights.mT, slope) * mask
+        by_projection = np.empty_like(projected)
+        for part, left, right in zip(by_head(by_projection), (by_score, by_score.mT, weights.mT), (key, query, slope)):
+            np.matmul(left, right, out=part)
+        by_projection[~visible, width:] = 0
+        return by_projection
 
     return output, back

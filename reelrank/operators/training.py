@@ -27,7 +27,7 @@ from reelrank.sources.storage import stage
 _BETAS = (0.9, 0.999)
 _EPSILON = 1e-8
 # Averaging gains little from replicas that have barely moved, so small datasets use fewer of them.
-_MIN_STEPS_PER_REPLICA = 128
+_MIN_STEPS_PER_REPLICA = 256
 
 
 @dataclass(frozen=True, eq=False)
