@@ -29,6 +29,6 @@ def shuffle_key(identifier: str, seed: int = 0, epoch: Column | int = 0) -> Colu
     return F.md5(F.concat_ws(":", F.col(identifier).cast("string"), seed_tag, epoch_tag))
 
 
-def key_range(key: Column, n_ranges: int) -> Column:
+def digest_range(key: Column, n_ranges: int) -> Column:
     """Which of ``n_ranges`` equal, ascending ranges a hexadecimal digest falls in."""
     return F.shiftright(F.conv(F.substring(key, 1, 8), 16, 10).cast("bigint") * n_ranges, 32).cast("int")

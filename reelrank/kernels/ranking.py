@@ -14,13 +14,11 @@ import numpy as np
 from reelrank.kernels.arrays import locate, places
 
 SCORE_SCALE = 1e9
-# Any score that rounds to the same value as another lies within this distance of it.
-SCORE_SLACK = 2 / SCORE_SCALE
 # Below every cosine.
 NO_FLOOR = -2.0
-# Scores computed at a time.
-_CHUNK_SCORES = 1 << 18
-_MIN_CHUNK_QUERIES = 32
+# The size of the pieces in which scores are computed.
+_CHUNK_QUERIES = 256
+_CHUNK_MOVIES = 4096
 
 
 class Matches(NamedTuple):
@@ -46,35 +44,52 @@ class QueryBlock(NamedTuple):
 
 def contenders(queries: QueryBlock, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> Iterator[Matches]:
     """For the queries at ``rows``, the movies that can still reach their lists. ``rows`` and ``ids`` ascend."""
-    if not len(ids):
-        return
-    barred_row, barred_column = locate(rows, queries.excluded_rows), locate(ids, queries.excluded_ids)
-    applies = (barred_row < len(rows)) & (barred_column < len(ids))
-    barred_row, barred_column = barred_row[applies], barred_column[applies]
-    step = max(_MIN_CHUNK_QUERIES, _CHUNK_SCORES // len(ids))
-    for start in range(0, len(rows), step):
-        chunk = rows[start : start + step]
-        scores = queries.vectors[chunk] @ vectors.T
-        barred = slice(*np.searchsorted(barred_row, [start, start + step]))
-        scores[barred_row[barred] - start, barred_column[barred]] = -np.inf
-        row, column = _leading(scores, queries.top_k[chunk], queries.floor[chunk])
-        yield Matches(chunk[row], ids[column], scores[row, column])
-
-
-def _leading(scores: np.ndarray, top_k: np.ndarray, floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of a score matrix that include each row's best ``top_k``, and few others."""
-    n_rows, n_columns = scores.shape
-    # Each stripe of columns holds a score as high as its maximum, so the k-th highest maximum is a safe cut.
-    n_stripes = min(n_columns, max(256, 8 * int(top_k.max())))
-    maxima = scores[:, : n_columns - n_columns % n_stripes].reshape(n_rows, -1, n_stripes).max(axis=1)
-    maxima.sort(axis=1)
-    cut = np.maximum(maxima[np.arange(n_rows), np.maximum(n_stripes - top_k, 0)], floor)
-    row, column = np.divmod(np.flatnonzero(scores >= (cut - SCORE_SLACK)[:, None]), n_columns)
-    # Of the movies tied at the cut, however many, only the first top_k can be listed.
-    excess = np.rint(scores[row, column] * SCORE_SCALE) - np.rint(cut * SCORE_SCALE)[row]
-    kept, tied = excess > 0, np.flatnonzero(excess == 0)
-    kept[tied] = places(np.bincount(row[tied], minlength=n_rows)) < top_k[row[tied]]
-    return row[kept], column[kept]
+    barred_column = locate(ids, queries.excluded_ids)
+    is_here = barred_column < len(ids)
+    barred_row, barred_column = locate(rows, queries.excluded_rows[is_here]), barred_column[is_here]
+    for start in range(0, len(rows), _CHUNK_QUERIES):
+        chunk = rows[start : start + _CHUNK_QUERIES]
+        applies = (barred_row >= start) & (barred_row < start + len(chunk))
+        barred = barred_row[applies] - start, *np.divmod(barred_column[applies], _CHUNK_MOVIES)
+        cut = _RisingCut(queries.top_k[chunk], queries.floor[chunk], len(ids))
+        for piece, first in enumerate(range(0, len(ids), _CHUNK_MOVIES)):
+            scores = queries.vectors[chunk] @ vectors[first : first + _CHUNK_MOVIES].T
+            scores[barred[0][barred[1] == piece], barred[2][barred[1] == piece]] = -np.inf
+            row, column = cut.admit(scores)
+            yield Matches(chunk[row], ids[first + column], scores[row, column])
+
+
+class _RisingCut:
+    """Per query, a score that ``top_k`` of the movies seen so far are known to reach.
+
+    Movies are dealt into stripes. Each stripe holds a score as high as its maximum, so the k-th highest maximum is
+    such a score, and far cheaper to find than the k-th highest score itself.
+    """
+
+    def __init__(self, top_k: np.ndarray, floor: np.ndarray, n_movies: int):
+        self._top_k = top_k
+        self._needed = np.rint(floor * SCORE_SCALE)
+        self._maxima = np.full((len(top_k), max(1, min(n_movies, 1 << int(4 * top_k.max()).bit_length()))), NO_FLOOR)
+        self._next_stripe = 0
+
+    def admit(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and column of each score that may be listed. Columns must continue in the order of movie ids."""
+        n_rows, n_stripes = self._maxima.shape
+        stripes = self._maxima[:, self._next_stripe : self._next_stripe + scores.shape[1]]
+        width = stripes.shape[1]
+        np.maximum(stripes, scores[:, : scores.shape[1] // width * width].reshape(n_rows, -1, width).max(axis=1), out=stripes)
+        self._next_stripe = (self._next_stripe + width) % n_stripes
+        kth = np.sort(self._maxima, axis=1)[np.arange(n_rows), np.maximum(n_stripes - self._top_k, 0)]
+        cut = np.rint(kth * SCORE_SCALE)
+
+        needed = np.maximum(self._needed, cut)
+        row, column = np.divmod(np.flatnonzero(scores >= ((needed - 0.51) / SCORE_SCALE)[:, None]), scores.shape[1])
+        # Of the movies tied at the cut only the first top_k can be listed, and later ones have to beat it.
+        excess = np.rint(scores[row, column] * SCORE_SCALE) - needed[row]
+        kept, tied = excess > 0, np.flatnonzero(excess == 0)
+        kept[tied] = places(np.bincount(row[tied], minlength=n_rows)) < self._top_k[row[tied]]
+        self._needed = np.maximum(needed, cut + 1)
+        return row[kept], column[kept]
 
 
 def ranked(parts: Iterable[Matches], top_k: np.ndarray) -> tuple[Matches, np.ndarray]:

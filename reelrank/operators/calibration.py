@@ -1,0 +1,95 @@
+"""Choosing the search effort: the fewest probes and the shortest shortlist that reach a target recall.
+
+A bounded sample of the queries travels to the index, which is scanned where it lies. One pass finds the sample's
+true neighbours, and so how many cells they need. With codes, another counts the movies that outrank each of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from reelrank.kernels import arrays
+from reelrank.kernels.ranking import SCORE_SCALE, QueryBlock, contenders, ranked
+from reelrank.operators.cell_index import CellIndex
+from reelrank.operators.sampling import bounded_sample
+from reelrank.operators.search import Queries, best_matches, query_block
+from reelrank.settings import SearchSettings
+
+# These bound only what the estimate is made from. The search itself takes every query as it is.
+_SAMPLE_QUERIES = 256
+_SAMPLE_LIST_LENGTH = 2048
+_SAMPLE_EXCLUSIONS = 1 << 20
+
+
+def calibrate(queries: Queries, index: CellIndex, search: SearchSettings) -> SearchSettings:
+    """The settings with ``probes`` and ``refine`` raised as far as their ``target_recall`` needs."""
+    if search.target_recall is None:
+        return search
+    centroids = index.cells.centres[0]
+    sample = _sample(queries, centroids.shape[1], search.seed)
+    neighbours = _true_neighbours(sample, index)
+    if not len(neighbours):
+        return search
+    row = arrays.to_numpy(neighbours["query_id"])
+    cell_ranks = np.argsort(np.argsort(-sample.vectors @ centroids.T, axis=1, kind="stable"), axis=1) + 1
+    needs = {"probes": cell_ranks[row, arrays.to_numpy(neighbours["cell"])]}
+    if index.quantiser:
+        needs["refine"] = np.ceil(_ranks_by_code(sample, neighbours, index) / sample.top_k[row])
+    share = 1 - (1 - search.target_recall) / len(needs)
+    enough = {name: int(np.quantile(values, share, method="higher")) for name, values in needs.items()}
+    return replace(search, **{name: max(value, getattr(search, name)) for name, value in enough.items()})
+
+
+def _sample(queries: Queries, width: int, seed: int) -> QueryBlock:
+    """Zero vectors are left out: they visit every cell, whatever the effort."""
+    chosen = bounded_sample(queries.vectors, "query_id", queries.vectors.count(), _SAMPLE_QUERIES, seed)
+    chosen = chosen.filter(F.exists("vector", lambda x: x != 0))
+    chosen = chosen.withColumn("top_k", F.least("top_k", F.lit(_SAMPLE_LIST_LENGTH)))
+    barred = queries.exclusions.join(F.broadcast(chosen.select("query_id")), "query_id").distinct()
+    lists = barred.limit(_SAMPLE_EXCLUSIONS).groupBy("query_id").agg(F.collect_list("movie_id").alias("excluded"))
+    return query_block(chosen.join(lists, "query_id", "left").toArrow(), width)
+
+
+def _true_neighbours(sample: QueryBlock, index: CellIndex) -> pa.Table:
+    """The members on the sample's exact lists, with the query's row number as ``query_id``, ascending."""
+    carried = [name for name in ("cell", "codes") if name in index.members.columns]
+
+    def scan(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = sample._replace(floor=sample.floor.copy())
+        for table in tables:
+            table = table.sort_by("movie_id")
+            ids, vectors = arrays.to_numpy(table["movie_id"]), arrays.to_matrix(table["vector"], block.vectors.shape[1])
+            matches, rank = ranked(contenders(block, np.arange(len(block.top_k)), ids, vectors), block.top_k)
+            top_k = block.top_k[matches.row]
+            block.floor[matches.row[rank == top_k]] = matches.score[rank == top_k]
+            members = table.select(carried).take(arrays.locate(ids, matches.movie_id))
+            yield pa.record_batch([*matches, top_k, *members.columns], ["query_id", "movie_id", "score", "top_k", *carried])
+
+    types = ", ".join(f"{name} {dtype}" for name, dtype in index.members.select(*carried).dtypes)
+    matches = index.members.mapInArrow(scan, f"query_id bigint, movie_id bigint, score double, top_k bigint, {types}")
+    return best_matches(matches, *carried).toArrow().sort_by("query_id")
+
+
+def _ranks_by_code(sample: QueryBlock, neighbours: pa.Table, index: CellIndex) -> np.ndarray:
+    """For each neighbour, one more than the number of movies whose codes score higher than its own."""
+    quantiser, row = index.quantiser, arrays.to_numpy(neighbours["query_id"])
+    own = arrays.row_dots(sample.vectors[row], quantiser.decode(arrays.flat(neighbours["codes"]))) + 1 / SCORE_SCALE
+    asking, first = np.unique(row, return_index=True)
+
+    def count_higher(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        higher = np.zeros(len(own), np.int64)
+        for table in tables:
+            estimates = sample.vectors[asking] @ quantiser.decode(arrays.flat(table["codes"])).T
+            for scores, to_beat, counts in zip(estimates, np.split(own, first[1:]), np.split(higher, first[1:])):
+                rivals = np.sort(scores[scores > to_beat.min()])
+                counts += len(rivals) - np.searchsorted(rivals, to_beat, side="right")
+        yield pa.record_batch({"neighbour": np.arange(len(own)), "higher": higher})
+
+    counted = index.members.select("codes").mapInArrow(count_higher, "neighbour bigint, higher bigint")
+    totals = counted.groupBy("neighbour").agg(F.sum("higher").alias("higher")).toArrow().sort_by("neighbour")
+    return arrays.to_numpy(totals["higher"]) + 1

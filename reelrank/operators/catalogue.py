@@ -49,8 +49,15 @@ class Catalogue:
 
     @cached_property
     def _cell_search(self) -> CellSearch:
-        index = self.index or CellIndex.fit(stage(self.embedded), self.text_vectors.width, self.settings)
-        return CellSearch(index, self.settings)
+        if self.index:
+            return CellSearch(self.index, self.settings)
+        index = CellIndex.fit(stage(self.embedded), self.text_vectors.width, self.settings)
+        return CellSearch(replace(index, members=stage(index.members)), self.settings)
+
+    def ready(self) -> Catalogue:
+        """Do now what the first search would have to, so that it can overlap with other work."""
+        _ = self._vectors.broadcast if self._vectors.is_small else self._cell_search
+        return self
 
     def search(self, queries: Queries, exact: bool = True) -> DataFrame:
         """Each query's list. A catalogue within the broadcast limit is scanned, which is always exact.
@@ -59,4 +66,5 @@ class Catalogue:
         """
         if self._vectors.is_small:
             return scan_search(queries, self._vectors)
+        queries = Queries(stage(queries.vectors), stage(queries.exclusions))
         return self._cell_search.exact(queries) if exact else self._cell_search.approximate(queries)

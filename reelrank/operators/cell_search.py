@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import collect_in_order, dot, unit
 from reelrank.kernels import arrays
 from reelrank.kernels.ranking import NO_FLOOR, contenders, ranked
+from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.clustering import Codebooks
-from reelrank.operators.sampling import bounded_sample
 from reelrank.operators.search import Queries, best_matches, query_block
 from reelrank.session import TILE_ROWS, size_limit, task_count
 from reelrank.settings import DEFAULTS, SearchSettings
@@ -31,7 +31,7 @@ from reelrank.sources.tables import small_table
 _CHUNK_SCORES = 1 << 20
 # Covers the rounding of angles near zero, so that a bound never rules out a cell by mistake.
 _BOUND_SLACK = 1e-6
-_CALIBRATION_QUERIES = 256
+_ALL_CELLS = 2**31 - 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -107,8 +107,14 @@ def _score_tile(routes: pa.Table, members: pa.Table, width: int, quantiser: Code
     return found.append_column("movie_id", [matches.movie_id]).append_column("score", [matches.score])
 
 
+def _at_effort(queries: Queries, search: SearchSettings) -> Queries:
+    """A query visits enough cells to fill its shortlist. A zero vector is equally near to all, and visits them all."""
+    probes = F.when(F.exists("vector", lambda x: x != 0), search.probes).otherwise(_ALL_CELLS)
+    return queries.with_columns(probes=probes, reach=F.col("top_k").cast("bigint") * search.refine)
+
+
 class CellSearch:
-    """Exact and approximate searches of one index."""
+    """Exact and approximate searches of one index. Queries are read more than once, so they should be stored."""
 
     def __init__(self, index: CellIndex, search: SearchSettings = DEFAULTS.search):
         self.index, self.search, self.spark = index, search, index.members.sparkSession
@@ -121,84 +127,46 @@ class CellSearch:
 
     def exact(self, queries: Queries) -> DataFrame:
         """Exact lists. The nearest cells give each query a score to beat, and only cells that might are searched."""
-        queries = self._at_effort(Queries(stage(queries.vectors), queries.exclusions), F.lit(1))
-        top_k = queries.vectors.select("query_id", "top_k")
-        near = stage(best_matches(self._matches(queries)).join(top_k, "query_id"))
+        queries = _at_effort(queries, self.search)
+        near = stage(best_matches(self._matches(queries), "top_k"))
         floors = near.filter(F.col("rank") == F.col("top_k")).select("query_id", F.col("score").alias("floor"))
         bounded = queries.vectors.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
         return best_matches(self._matches(Queries(bounded, queries.exclusions)).unionByName(near.drop("rank")))
 
     def approximate(self, queries: Queries) -> DataFrame:
-        """Lists from the nearest cells only. Scores are true cosines, also when the index has codes."""
-        queries = Queries(stage(queries.vectors), queries.exclusions)
-        level = self.calibrate(queries)
-        return self._search(queries, F.lit(level)) if level else self.exact(queries)
-
-    def calibrate(self, queries: Queries) -> int | None:
-        """The lowest multiple of the set effort at which a sample of the queries reaches the target recall."""
-        n_cells, probes = len(self._map.cell), self.search.probes
-        if self.search.target_recall is None or (probes >= n_cells and not self.index.quantiser):
-            return 1
-        sample = bounded_sample(queries.vectors, "query_id", queries.vectors.count(), _CALIBRATION_QUERIES)
-        sample = self.spark.createDataFrame(sample.toArrow(), sample.schema).coalesce(1)
-        exclusions = queries.exclusions
-        if exclusions is not None:
-            exclusions = stage(exclusions.join(F.broadcast(sample), "query_id", "left_semi"))
-        trial = Queries(sample, exclusions)
-        levels = [2**step for step in range(max(2, math.ceil(math.log2(max(1, n_cells / probes)))) + 1)]
-        found = self._search(trial.repeated(levels), F.col("query_id.level"))
-        totals = self._compare(trial, levels, found).groupBy("level").agg(F.sum("n_found"), F.sum("n_exact")).collect()
-        enough = [level for level, n_found, n_exact in totals if n_found >= self.search.target_recall * n_exact]
-        return min(enough, default=None)
-
-    def probe_sweep(self, queries: Queries, probe_counts: Sequence[int]) -> DataFrame:
-        """Per query and ``n_probes``: the movies scanned, the list they give, and its recall of the exact list."""
-        queries = Queries(stage(queries.vectors), queries.exclusions)
-        probing = queries.repeated(probe_counts).with_columns(probes=F.col("query_id.level"), reach=F.lit(0))
-        scanned = self._routes(probing).groupBy("query_id.id", "query_id.level").agg(F.max("n_scanned").alias("n_scanned"))
-        compared = self._compare(queries, probe_counts, best_matches(self._matches(probing)))
-        return compared.join(scanned, ["id", "level"], "left").select(
-            F.col("id").alias("query_id"),
-            F.col("level").alias("n_probes"),
-            "n_exact",
-            F.coalesce("n_scanned", F.lit(0)).alias("n_scanned"),
-            "movie_ids",
-            F.coalesce(F.try_divide("n_found", "n_exact"), F.lit(1.0)).alias("recall"),
-        )
+        """Lists from the nearest cells only. If the index has codes, they pick a shortlist that is scored exactly."""
+        queries = _at_effort(queries, calibrate(queries, self.index, self.search))
+        if not self.index.quantiser:
+            return best_matches(self._matches(queries))
+        shortlists = best_matches(self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser))
+        directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
+        pairs = shortlists.join(self.index.members.select("movie_id", "vector"), "movie_id").join(directions, "query_id")
+        return best_matches(pairs.withColumn("score", dot("direction", "vector")))
 
-    def _compare(self, queries: Queries, levels: Sequence[int], found: DataFrame) -> DataFrame:
-        """Per query ``id`` and ``level``: the ``movie_ids`` found, ``n_exact`` and how many of those were found."""
-        movies = collect_in_order("movie_id", "rank")
-        exact = self.exact(queries).groupBy(F.col("query_id").alias("id")).agg(movies.alias("exact_ids"))
-        lists = found.groupBy("query_id").agg(movies.alias("movie_ids")).select("query_id.*", "movie_ids")
-        every = queries.repeated(levels).vectors.select("query_id.*")
+    def probe_sweep(self, queries: Queries, exact: DataFrame, probe_counts: Sequence[int]) -> DataFrame:
+        """Per query and ``n_probes``: the movies scanned, the list they give, and its recall of the ``exact`` one."""
+        probing = queries.repeated(probe_counts).with_columns(probes=F.col("query_id.level"), reach=F.lit(0))
+        in_order = collect_in_order("movie_id", "rank")
+        found = best_matches(self._matches(probing)).groupBy("query_id").agg(in_order.alias("movie_ids"))
+        scanned = self._routes(probing).groupBy("query_id").agg(F.max("n_scanned").alias("n_scanned"))
+        wanted = exact.groupBy(F.col("query_id").alias("id")).agg(in_order.alias("exact_ids"))
         movie_ids, exact_ids = (F.coalesce(name, F.array()) for name in ("movie_ids", "exact_ids"))
+        recall = F.try_divide(F.size(F.array_intersect(movie_ids, exact_ids)), F.size(exact_ids))
         return (
-            every.join(lists, ["id", "level"], "left")
-            .join(exact, "id", "left")
+            probing.vectors.select("query_id", "query_id.*")
+            .join(found, "query_id", "left")
+            .join(scanned, "query_id", "left")
+            .join(wanted, "id", "left")
             .select(
-                "id",
-                "level",
-                movie_ids.alias("movie_ids"),
+                F.col("id").alias("query_id"),
+                F.col("level").alias("n_probes"),
                 F.size(exact_ids).alias("n_exact"),
-                F.size(F.array_intersect(movie_ids, exact_ids)).alias("n_found"),
+                F.coalesce("n_scanned", F.lit(0)).alias("n_scanned"),
+                movie_ids.alias("movie_ids"),
+                F.coalesce(recall, F.lit(1.0)).alias("recall"),
             )
         )
 
-    def _at_effort(self, queries: Queries, level: Column) -> Queries:
-        """A query visits enough cells to fill a shortlist, however long a list it wants."""
-        shortlist = F.ceil(F.sqrt(level) * self.search.refine) * F.col("top_k")
-        return queries.with_columns(probes=level * self.search.probes, reach=shortlist)
-
-    def _search(self, queries: Queries, level: Column) -> DataFrame:
-        queries = self._at_effort(queries, level)
-        if not self.index.quantiser:
-            return best_matches(self._matches(queries))
-        shortlists = best_matches(self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser))
-        directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
-        pairs = shortlists.join(self.index.members.select("movie_id", "vector"), "movie_id").join(directions, "query_id")
-        return best_matches(pairs.withColumn("score", dot("direction", "vector")))
-
     def _routes(self, queries: Queries) -> DataFrame:
         added = "n_scanned bigint, first_block bigint, n_blocks bigint, cells array<int>"
         carried = ", ".join(f"{name} {dtype}" for name, dtype in queries.vectors.dtypes)

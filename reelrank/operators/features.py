@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from reelrank.session import task_count, together
 from reelrank.sources.tables import Dataset
 
 # Users whose sequences are laid out in memory at a time.
-_CHUNK_USERS = 2048
+_CHUNK_USERS = 512
+_CHUNK_EXAMPLES = 128
 
 
 def movie_text_vectors(titles: DataFrame, text_model: TextModel) -> VectorTable:
@@ -28,29 +28,19 @@ def movie_text_vectors(titles: DataFrame, text_model: TextModel) -> VectorTable:
     return VectorTable(text_model.with_vector(titles, "movie_text"), "movie_id", "text_vector", text_model.width)
 
 
-@dataclass(frozen=True)
 class TextVectors:
-    """The text vectors of all users and all movies."""
+    """The text vectors of all users and all movies, from two tables that have a ``text_vector``."""
 
-    users: VectorTable
-    movies: VectorTable
+    def __init__(self, users: DataFrame, movies: DataFrame, width: int):
+        self.users = VectorTable(users, "user_id", "text_vector", width)
+        self.movies = VectorTable(movies, "movie_id", "text_vector", width)
+        self.readers: list[VectorReader] = together(users.sparkSession, self.users.reader, self.movies.reader)
 
     @classmethod
     def of(cls, dataset: Dataset, text_model: TextModel) -> TextVectors:
         """Encode a dataset's profiles and titles."""
         profiles = text_model.with_vector(dataset.profiles, "user_text")
-        return cls.stored(profiles, text_model.with_vector(dataset.titles, "movie_text"), text_model.width)
-
-    @classmethod
-    def stored(cls, users: DataFrame, movies: DataFrame, width: int) -> TextVectors:
-        """From two tables that already have a ``text_vector``."""
-        return cls(
-            VectorTable(users, "user_id", "text_vector", width), VectorTable(movies, "movie_id", "text_vector", width)
-        )
-
-    def readers(self) -> tuple[VectorReader, VectorReader]:
-        """The task-side readers of user vectors and of movie vectors."""
-        return tuple(together(self.users.rows.sparkSession, self.users.reader, self.movies.reader))
+        return cls(profiles, text_model.with_vector(dataset.titles, "movie_text"), text_model.width)
 
 
 def with_text_sequence(users: DataFrame, titles: DataFrame) -> DataFrame:
@@ -128,21 +118,21 @@ def with_example_checks(examples: DataFrame, vectors: TextVectors) -> DataFrame:
     ``n_unmasked`` counts the known entries of the user's sequence. ``pos_dot`` and ``neg_dot`` are the dot products
     of its sum with the rated movie and with the negative.
     """
-    read_users, read_movies = vectors.readers()
+    read_users, read_movies = vectors.readers
+
+    def check(user: pa.Array, movies: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        profile, entries, lengths = read_users(user), read_movies(movies), arrays.list_lengths(movies)
+        first, is_known = arrays.starts(lengths), arrays.row_dots(entries, entries) > 0
+        rated, negative = entries[first], entries[first + 1]
+        is_known[first], is_known[first + 1] = profile.any(axis=1), False
+        total = profile + np.add.reduceat(entries, first) - rated - negative
+        return np.add.reduceat(is_known, first, dtype=np.int32), arrays.row_dots(total, rated), arrays.row_dots(total, negative)
 
     @F.arrow_udf("struct<n_unmasked: int, pos_dot: double, neg_dot: double>")
-    def check_examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for parts in batches:
-            for start in range(0, len(parts), _CHUNK_USERS):
-                user, movies = parts.slice(start, _CHUNK_USERS).flatten()
-                entries, lengths = read_movies(movies).copy(), arrays.list_lengths(movies)
-                first = arrays.starts(lengths)
-                rated, negative = entries[first], entries[first + 1]
-                entries[first], entries[first + 1] = read_users(user), 0
-                total = arrays.reduce_lists(np.add, entries, lengths)
-                n_unmasked = np.add.reduceat(entries.any(axis=1), first, dtype=np.int32)
-                columns = [n_unmasked, arrays.row_dots(total, rated), arrays.row_dots(total, negative)]
-                yield pa.StructArray.from_arrays(columns, ["n_unmasked", "pos_dot", "neg_dot"])
+    def check_examples(parts: pa.Array) -> pa.Array:
+        arrays.keep_freed_memory()
+        checks = [check(*parts.slice(start, _CHUNK_EXAMPLES).flatten()) for start in range(0, len(parts), _CHUNK_EXAMPLES)]
+        return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*checks))), ["n_unmasked", "pos_dot", "neg_dot"])
 
     fetched = vectors.users.fetch(examples, "row_id", F.array("user_id"), "user_vector")
     movie_ids = F.concat(F.array("movie_id", "neg_movie_id"), "history_ids")

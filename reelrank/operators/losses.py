@@ -74,6 +74,8 @@ class BatchStack:
 
 def with_batch_vectors(batches: DataFrame, vectors: TextVectors) -> DataFrame:
     """Prepare batch records for ``BatchStack.sequences``. Without histories, a user is their profile alone."""
+    if "movie_vectors" in batches.columns:
+        return batches
     movie_ids = F.concat("movie_ids", "neg_movie_ids")
     if "history_ids" in batches.columns:
         movie_ids = F.concat(movie_ids, F.flatten("history_ids"))
@@ -94,7 +96,7 @@ def batch_losses(
     Besides the nine losses, ``repelling``, ``user_spread`` and ``item_spread`` can be named. Without an encoder,
     users and movies stand for their text vectors.
     """
-    readers = vectors.readers()
+    readers = vectors.readers
 
     def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder and encoder.transformer()
@@ -136,7 +138,7 @@ def in_batch_negatives(batches: DataFrame) -> DataFrame:
 
 def hard_negatives(batches: DataFrame, vectors: TextVectors, settings: LossSettings) -> DataFrame:
     """The negatives that mining keeps for each row, ranked by their hinge ``term`` on text vectors."""
-    readers = vectors.readers()
+    readers = vectors.readers
 
     def mine(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stack in BatchStack.split(tables):

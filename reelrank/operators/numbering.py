@@ -11,11 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.hashing import key_range
+from reelrank.functions.hashing import digest_range
 from reelrank.session import task_count
 
-_RANGES_PER_TASK = 16
-
 
 class Numbered(NamedTuple):
     """Rows with a ``position`` from 0 without gaps, and how many there are."""
@@ -28,19 +26,20 @@ def _longs(values: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _number(rows: DataFrame, key: Column, key_to_range, n_ranges: int) -> Numbered:
-    ranged = rows.withColumn("sort_key", key).withColumn("sort_range", key_to_range(F.col("sort_key")))
+def _number(rows: DataFrame, key: Column, key_range: Column, n_ranges: int) -> Numbered:
+    ranged = rows.withColumn("sort_range", key_range)
     sizes = dict(ranged.groupBy("sort_range").count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0))
-    place = F.row_number().over(Window.partitionBy("sort_range").orderBy("sort_key")) - 1
-    numbered = ranged.withColumn("position", F.get(_longs(offsets), "sort_range") + place)
-    return Numbered(numbered.drop("sort_key", "sort_range"), offsets[-1])
+    place = F.row_number().over(Window.partitionBy("sort_range").orderBy(key)) - 1
+    position = F.get(_longs(offsets), "sort_range") + place
+    numbered = ranged.repartitionById(task_count(rows.sparkSession), "sort_range").withColumn("position", position)
+    return Numbered(numbered.drop("sort_range"), offsets[-1])
 
 
 def number_by_digest(rows: DataFrame, digest: Column, section: Column | int = 0, n_sections: int = 1) -> Numbered:
     """Number rows by ``section`` (from 0) and then by a unique hexadecimal digest, which spreads them evenly."""
-    per_section = _RANGES_PER_TASK * task_count(rows.sparkSession)
-    return _number(rows, digest, lambda key: key_range(key, per_section) + section * per_section, per_section * n_sections)
+    per_section = task_count(rows.sparkSession)
+    return _number(rows, digest, digest_range(digest, per_section) + section * per_section, per_section * n_sections)
 
 
 def number_by_id(rows: DataFrame, id_column: str) -> Numbered:
@@ -48,4 +47,5 @@ def number_by_id(rows: DataFrame, id_column: str) -> Numbered:
     n_ranges = task_count(rows.sparkSession)
     shares = [(step + 1) / n_ranges for step in range(n_ranges)]
     bounds = _longs(rows.agg(F.percentile_approx(id_column, shares, 100 * n_ranges)).first()[0] or [0])
-    return _number(rows, F.col(id_column), lambda key: F.size(F.filter(bounds, lambda end: end < key)), n_ranges + 1)
+    key = F.col(id_column)
+    return _number(rows, key, F.size(F.filter(bounds, lambda end: end < key)), n_ranges + 1)

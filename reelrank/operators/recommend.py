@@ -40,7 +40,8 @@ def recommend_unseen(
 def recommend_from_profiles(profiles: DataFrame, catalogue: Catalogue, encoder: SequenceEncoder) -> DataFrame:
     """The best movies for users known only by the ``text_vector`` of their profile."""
     vectors = profiles.select("user_id", encoder.embed_single("text_vector"), F.lit(catalogue.settings.top_k))
-    return catalogue.search(Queries(vectors.toDF("query_id", "vector", "top_k"))).withColumnRenamed("query_id", "user_id")
+    found = catalogue.search(Queries.without_exclusions(vectors.toDF("query_id", "vector", "top_k")))
+    return found.withColumnRenamed("query_id", "user_id")
 
 
 def similar_movies(catalogue: Catalogue, exact: bool = False) -> DataFrame:

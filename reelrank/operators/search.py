@@ -28,7 +28,12 @@ class Queries:
     """
 
     vectors: DataFrame
-    exclusions: DataFrame | None = None
+    exclusions: DataFrame
+
+    @classmethod
+    def without_exclusions(cls, vectors: DataFrame) -> Queries:
+        """Queries that may get any movie."""
+        return cls(vectors, vectors.select("query_id", F.lit(None).cast("bigint").alias("movie_id")).filter(F.lit(False)))
 
     @property
     def id_type(self) -> str:
@@ -46,7 +51,7 @@ class Queries:
             levelled = rows.withColumn("level", F.explode(F.lit(list(levels))))
             return levelled.withColumn("query_id", F.struct(F.col("query_id").alias("id"), "level")).drop("level")
 
-        return Queries(repeat(self.vectors), None if self.exclusions is None else repeat(self.exclusions))
+        return Queries(repeat(self.vectors), repeat(self.exclusions))
 
     def attach_exclusions(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
         """Add the list ``excluded`` to rows of these queries.
@@ -54,8 +59,6 @@ class Queries:
         ``movies`` has the searched ids and any columns that say where they are searched. A list holds only movies
         of the row's own part of the catalogue, which bounds it.
         """
-        if self.exclusions is None:
-            return rows.withColumn("excluded", F.array().cast("array<bigint>"))
         keys = ["query_id", *(name for name in movies.columns if name != "movie_id")]
         lists = self.exclusions.join(movies, "movie_id").groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))
         return rows.join(lists, keys, "left")
@@ -63,6 +66,7 @@ class Queries:
 
 def query_block(table: pa.Table | pa.RecordBatch, width: int) -> QueryBlock:
     """The arrays of some query rows."""
+    arrays.keep_freed_memory()
     floor = arrays.to_numpy(table["floor"]) if "floor" in table.schema.names else np.full(len(table), NO_FLOOR)
     return QueryBlock(
         arrays.unit_rows(arrays.to_matrix(table["vector"], width)),
@@ -73,11 +77,11 @@ def query_block(table: pa.Table | pa.RecordBatch, width: int) -> QueryBlock:
     )
 
 
-def best_matches(matches: DataFrame) -> DataFrame:
+def best_matches(matches: DataFrame, *carried: str) -> DataFrame:
     """Merge the partial lists of each query, given as rows with its ``top_k``, into the final one."""
     best_first = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * SCORE_SCALE).desc(), "movie_id")
     listed = matches.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= F.col("top_k"))
-    return listed.select("query_id", "rank", "movie_id", "score")
+    return listed.select("query_id", "rank", "movie_id", "score", *carried)
 
 
 def scan_search(queries: Queries, movies: VectorTable) -> DataFrame:

@@ -16,10 +16,10 @@ from reelrank.functions.texts import tokens
 from reelrank.functions.vectors import unit, zeros
 from reelrank.kernels import arrays
 from reelrank.session import fits_broadcast
-from reelrank.sources.storage import read_document, stage, write_document, write_table
+from reelrank.sources.storage import stage
 from reelrank.sources.tables import read_table
 
-_ENCODED = "struct<n_tokens: int, n_known: int, vec: array<double>>"
+ENCODED_TYPE = "struct<n_tokens: int, n_known: int, vec: array<double>>"
 # Token vectors added at a time, so that memory doesn't grow with the length of the texts.
 _CHUNK_TOKENS = 1 << 14
 
@@ -33,10 +33,6 @@ class TextModel(ABC):
     def encode(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``encoded``: the ``n_tokens`` of a text column, how many were ``n_known``, and its ``vec``."""
 
-    @abstractmethod
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write what ``load_text_model`` needs."""
-
     def with_vector(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``text_vector`` of a text column."""
         return self.encode(rows, text).withColumn("text_vector", F.col("encoded.vec")).drop("encoded")
@@ -46,7 +42,8 @@ class TextModel(ABC):
         return self.encode(texts.toDF("input_text").distinct(), "input_text").select("input_text", "encoded.*")
 
 
-def _encoded(n_tokens: np.ndarray, n_known: np.ndarray, sums: np.ndarray) -> pa.Array:
+def encoded_array(n_tokens: np.ndarray, n_known: np.ndarray, sums: np.ndarray) -> pa.Array:
+    """The ``encoded`` column of some texts, from their counts and the sums of their vectors."""
     columns = [pa.array(n_tokens, pa.int32()), pa.array(n_known, pa.int32()), arrays.to_vectors(arrays.unit_rows(sums))]
     return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "vec"])
 
@@ -84,14 +81,10 @@ class TokenVectors(TextModel):
             return rows.withColumn("encoded", self._sum_in_task(tokens(text)))
         return self._sum_by_join(stage(rows), text)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_table(self.table, f"{folder}/token_vectors.parquet")
-        write_document(spark, f"{folder}/model.json", {"kind": "token_vectors"})
-
     def _sum_in_task(self, token_lists: Column) -> Column:
         vocabulary = self._vocabulary
 
-        @F.arrow_udf(_ENCODED)
+        @F.arrow_udf(ENCODED_TYPE)
         def sum_token_vectors(lists: pa.Array) -> pa.Array:
             words, vectors = vocabulary.value
             found = pc.index_in(pc.list_flatten(lists), words)
@@ -103,7 +96,7 @@ class TokenVectors(TextModel):
                 chunk = slice(start, start + _CHUNK_TOKENS)
                 texts, first = np.unique(owner[chunk], return_index=True)
                 sums[texts] += np.add.reduceat(vectors[word[chunk]], first)
-            return _encoded(n_tokens, np.bincount(owner, minlength=len(lists)), sums)
+            return encoded_array(n_tokens, np.bincount(owner, minlength=len(lists)), sums)
 
         return sum_token_vectors(token_lists)
 
@@ -117,7 +110,7 @@ class TokenVectors(TextModel):
             .agg(F.count("token").alias("n_tokens"), F.count("vec").alias("n_known"), totals.alias("total"))
         )
         vec = F.when(F.col("n_known") > 0, unit("total")).otherwise(zeros(self.width))
-        encoded = stage(sums.select("text_key", F.struct("n_tokens", "n_known", vec).cast(_ENCODED).alias("encoded")))
+        encoded = stage(sums.select("text_key", F.struct("n_tokens", "n_known", vec).cast(ENCODED_TYPE).alias("encoded")))
         return keyed.join(encoded, "text_key", "left").drop("text_key")
 
 
@@ -133,23 +126,12 @@ class HashedTokens(TextModel):
     def encode(self, rows: DataFrame, text: str) -> DataFrame:
         width = self.width
 
-        @F.arrow_udf(_ENCODED)
+        @F.arrow_udf(ENCODED_TYPE)
         def count_hashes(lists: pa.Array) -> pa.Array:
             n_tokens, hashes = arrays.list_lengths(lists), arrays.flat(lists)
             sums = np.zeros((len(lists), width))
             np.add.at(sums, (arrays.owners(n_tokens), hashes % width), np.where(hashes < 2**31, 1, -1))
-            return _encoded(n_tokens, n_tokens, sums)
+            return encoded_array(n_tokens, n_tokens, sums)
 
         hashed = F.transform(tokens(text), lambda token: F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"))
         return rows.withColumn("encoded", count_hashes(hashed))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_document(spark, f"{folder}/model.json", {"kind": "hashed_tokens", "width": self.width})
-
-
-def load_text_model(spark: SparkSession, folder: str) -> TextModel:
-    """The text model saved in a folder."""
-    description = read_document(spark, f"{folder}/model.json")
-    if description["kind"] == "hashed_tokens":
-        return HashedTokens(description["width"])
-    return TokenVectors.read(spark, folder)

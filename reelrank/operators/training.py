@@ -28,6 +28,8 @@ _BETAS = (0.9, 0.999)
 _EPSILON = 1e-8
 # Averaging gains little from replicas that have barely moved, so small datasets use fewer of them.
 _MIN_STEPS_PER_REPLICA = 256
+# With more stretches than this, batches are gathered by stretch before they are written.
+_MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,23 +85,27 @@ class Epoch:
     """An epoch's stored batches, cut into the stretches between which the replicas are merged."""
 
     batches: DataFrame
+    vectors: TextVectors
     replicas: int
     n_stretches: int
 
     @classmethod
-    def plan(cls, batches: DataFrame, n_batches: int, train: TrainSettings, min_stretches: int = 1) -> Epoch:
-        """Store batch records so that each stretch reads only its own."""
+    def plan(
+        cls, batches: DataFrame, n_batches: int, vectors: TextVectors, train: TrainSettings, min_stretches: int = 1
+    ) -> Epoch:
+        """Store batch records, with any vectors that must be joined, so that each stretch reads only its own."""
         available = train.replicas or batches.sparkSession.sparkContext.defaultParallelism
         replicas = min(available, max(2, math.ceil(n_batches / _MIN_STEPS_PER_REPLICA)))
         n_stretches = max(min_stretches, math.ceil(n_batches / (replicas * train.sync_steps)))
-        cut = batches.drop("row_ids").withColumn("stretch", F.expr(f"batch_id * {n_stretches} div {max(n_batches, 1)}"))
-        return cls(stage(cut.hint("rebalance", "stretch"), ["stretch"]), replicas, n_stretches)
+        stretch = F.expr(f"batch_id * {n_stretches} div {max(n_batches, 1)}")
+        cut = with_batch_vectors(batches, vectors).withColumn("stretch", stretch)
+        if n_stretches > _MAX_FILES_PER_TASK:
+            cut = cut.hint("rebalance", "stretch")
+        return cls(stage(cut, ["stretch"]), vectors, replicas, n_stretches)
 
-    def train(
-        self, stretch: int, learners: Sequence[Learner], vectors: TextVectors
-    ) -> list[tuple[Learner, dict[str, float]]]:
+    def train(self, stretch: int, learners: Sequence[Learner]) -> list[tuple[Learner, dict[str, float]]]:
         """Take several learners through one stretch in one job. Each comes back with its nine mean batch losses."""
-        readers = vectors.readers()
+        readers = self.vectors.readers
 
         def run_replica(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             replicas, n_steps, n_examples = [_Replica(learner) for learner in learners], 0, 0
@@ -112,9 +118,9 @@ class Epoch:
             sums = [np.concatenate([[n_steps, n_examples], one.losses, state]) for one, state in zip(replicas, states)]
             yield pa.record_batch({"sums": arrays.to_vectors(np.concatenate(sums)[None])})
 
-        batches = with_batch_vectors(self.batches.filter(F.col("stretch") == stretch), vectors)
         summed = (
-            batches.repartitionById(self.replicas, (F.col("batch_id") % self.replicas).cast("int"))
+            self.batches.filter(F.col("stretch") == stretch)
+            .repartitionById(self.replicas, (F.col("batch_id") % self.replicas).cast("int"))
             .sortWithinPartitions("batch_id")
             .mapInArrow(run_replica, "sums array<double>")
             .select(F.posexplode("sums").alias("place", "value"))

@@ -57,10 +57,11 @@ class VectorTable:
         """Add a column from which ``reader()`` gets the vectors of a list of ids. ``key`` must identify a row."""
         if self.is_small:
             return rows.withColumn(into, F.col(ids) if isinstance(ids, str) else ids)
+        rows = stage(rows)
         fetched = (
-            rows.select(key, F.posexplode(ids).alias("place", "id"))
+            rows.select(F.col(key).alias("row"), F.posexplode(ids).alias("place", "id"))
             .join(self._staged, "id", "left")
-            .groupBy(key)
+            .groupBy(F.col("row").alias(key))
             .agg(collect_in_order(F.coalesce("vector", zeros(self.width)), "place").alias(into))
         )
         return rows.join(fetched, key, "left")

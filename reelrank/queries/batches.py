@@ -53,7 +53,7 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     )
     negative = F.col("negative.movie_id").alias("neg_movie_id")
     examples = nested.select("row_id", "batch_id", "slot", "user.user_id", "item.movie_id", negative, "rating", "user.history_ids")
-    return with_example_checks(examples, TextVectors.stored(users, movies, text_model.width))
+    return with_example_checks(examples, TextVectors(users, movies, text_model.width))
 
 
 def collate_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from reelrank.operators import features
 from reelrank.operators.audience import Audience, summarise_users
 from reelrank.operators.batching import pad_in_batches
 from reelrank.operators.encoder import pool
+from reelrank.operators.sentence_model import SentenceModel
 from reelrank.operators.text_models import HashedTokens, TextModel, TokenVectors
 from reelrank.operators.vector_table import VectorTable
 from reelrank.queries.inputs import accepted_requests, serving_checkpoint
@@ -43,6 +44,11 @@ def encode_text_hashed(spark: SparkSession, folder: str) -> DataFrame:
     return _encode_all_texts(spark, folder, HashedTokens())
 
 
+def encode_text_pretrained(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the vector of every distinct text from the ONNX model that lies in the subfolder ``sentence_model``."""
+    return _encode_all_texts(spark, folder, SentenceModel.read(spark, f"{folder}/sentence_model"))
+
+
 def text_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered user's encoder input as texts, and how many training ratings didn't fit."""
     dataset = read_dataset(spark, folder)

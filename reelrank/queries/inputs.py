@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.audience import Audience
 from reelrank.operators.catalogue import Catalogue
+from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.requests import accepted
 from reelrank.operators.serving import Recommender
 from reelrank.operators.text_models import TextModel, TokenVectors
@@ -38,10 +39,12 @@ def text_catalogue(spark: SparkSession, folder: str, text_model: TextModel | Non
 def serving_model(spark: SparkSession, folder: str, with_users: bool = False) -> Recommender:
     """The model in service, straight from the input tables."""
     text_model = TokenVectors.read(spark, folder)
-    checkpoint, catalogue, audience = together(
-        spark,
-        lambda: serving_checkpoint(spark, folder),
-        lambda: text_catalogue(spark, folder, text_model),
-        lambda: Audience.of(read_dataset(spark, folder)) if with_users else None,
+
+    def embed_catalogue() -> tuple[SequenceEncoder, Catalogue]:
+        encoder = serving_checkpoint(spark, folder).encoder
+        return encoder, text_catalogue(spark, folder, text_model).embedded_by(encoder).ready()
+
+    embedded, audience = together(
+        spark, embed_catalogue, lambda: Audience.of(read_dataset(spark, folder)) if with_users else None
     )
-    return Recommender(text_model, checkpoint.encoder, catalogue.embedded_by(checkpoint.encoder), audience)
+    return Recommender(text_model, *embedded, audience)

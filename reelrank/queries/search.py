@@ -32,7 +32,7 @@ def _written_index(catalogue: Catalogue, with_codes: bool = False) -> CellIndex:
 
 def topk_search(spark: SparkSession, folder: str) -> DataFrame:
     """The exact nearest movies by cosine for each search request, under its own exclusions and limit."""
-    catalogue, queries = together(spark, lambda: text_catalogue(spark, folder), lambda: _vector_queries(spark, folder))
+    catalogue, queries = together(spark, lambda: text_catalogue(spark, folder).ready(), lambda: _vector_queries(spark, folder))
     return with_titles(catalogue.search(queries), catalogue.titles)
 
 
@@ -68,5 +68,9 @@ def ann_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def ann_probe_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How recall and work grow for each search request with the number of cells searched."""
-    index, queries = together(spark, lambda: _written_index(text_catalogue(spark, folder)), lambda: _vector_queries(spark, folder))
-    return CellSearch(index).probe_sweep(queries, [1, 2, 4, 8]).withColumnRenamed("query_id", "request_id")
+    catalogue = text_catalogue(spark, folder)
+    index, queries, _ = together(
+        spark, lambda: _written_index(catalogue), lambda: _vector_queries(spark, folder), catalogue.ready
+    )
+    sweep = CellSearch(index).probe_sweep(queries, catalogue.search(queries), [1, 2, 4, 8])
+    return sweep.withColumnRenamed("query_id", "request_id")

@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from reelrank.operators.serving import Recommender
-from reelrank.operators.text_models import TextModel, load_text_model
+from reelrank.operators.text_models import TextModel
 from reelrank.session import together
 from reelrank.sources.checkpoints import Checkpoint, load_checkpoint
 from reelrank.sources.item_store import ItemStore
 from reelrank.sources.storage import finished_names, write_table
 from reelrank.sources.tables import small_table
+from reelrank.sources.text_models import load_text_model, save_text_model
 from reelrank.sources.user_store import UserStore
 
 DEFAULT_MODEL_NAME = "reelrank"
@@ -70,7 +71,7 @@ class Bundle:
     def write_model(self, checkpoint: Checkpoint, text_model: TextModel) -> None:
         """Write the encoder with its settings, and the text model."""
         checkpoint.write(self.spark, f"{self.folder}/checkpoint")
-        text_model.save(self.spark, f"{self.folder}/text_model")
+        save_text_model(self.spark, text_model, f"{self.folder}/text_model")
 
     def publish(self, checkpoint: Checkpoint) -> None:
         """Write the manifest, which makes this version the one that is loaded."""

@@ -6,6 +6,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,24 +51,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(document, indent=2).encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
-def read_document(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> bytes:
+    """Read a small file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    require(file_system.getFileStatus(location).getLen() <= max_bytes, f"{path} is larger than {max_bytes} bytes")
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a JSON file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_document(spark: SparkSession, path: str) -> dict:
+    """Read a JSON file."""
+    return json.loads(read_bytes(spark, path))
 
 
 def is_finished(spark: SparkSession, table: str) -> bool:

@@ -1,8 +1,9 @@
 """The session, and the cases on which whole queries are compared with SQL or brute force.
 
-A case is a folder of input tables: ``odd`` is made by the tests, and ``sf0.001``, ``sf0.01`` or ``sf0.1`` lies in
-TEST_DATA_DIR. With the suffix ``+spread``, the size limits are so low that every operator takes its route for
-large or skewed data. ``--cases=sf0.01,odd+spread`` runs all comparisons on those cases instead of their own.
+A case is a folder of input tables. The tests make ``odd`` and its variants with empty tables; ``sf0.001``,
+``sf0.01`` and ``sf0.1`` lie in TEST_DATA_DIR. With the suffix ``+spread``, the size limits are so low that every
+operator takes its route for large or skewed data. ``--cases=sf0.01,odd+spread`` runs all comparisons on those
+cases instead of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,14 @@ from tests.odd_tables import write_odd_tables
 
 SPREAD = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "30", TILE_ROWS: "16", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
 
+# The cases that the tests make, with the tables that each leaves empty.
+MADE_CASES = {
+    "odd": (),
+    "unrated": ("ratings",),
+    "orphans": ("movies", "user_profiles"),
+    "empty": ("ratings", "movies", "user_profiles", "file_lines", "requests", "logged_scores"),
+}
+
 
 class Case:
     """A folder of input tables, as Spark, DuckDB and plain Python see it."""
@@ -45,9 +54,6 @@ class Case:
         return BruteForce(self.folder)
 
 
-_shared_case = cache(Case)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
@@ -87,17 +93,28 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Case:
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return Case(spark, str(folder))
+def case_named(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], Case]:
+    @cache
+    def named(name: str) -> Case:
+        if name not in MADE_CASES:
+            return Case(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))
+        folder = tmp_path_factory.mktemp(name)
+        write_odd_tables(folder, MADE_CASES[name])
+        return Case(spark, str(folder))
+
+    return named
+
+
+@pytest.fixture(scope="session")
+def odd(case_named: Callable[[str], Case]) -> Case:
+    return case_named("odd")
 
 
 @pytest.fixture
-def case(request: pytest.FixtureRequest, spark: SparkSession, odd: Case) -> Iterator[Case]:
+def case(request: pytest.FixtureRequest, spark: SparkSession, case_named: Callable[[str], Case]) -> Iterator[Case]:
     name, _, route = request.param.partition("+")
     with session_settings(spark, SPREAD if route else {}):
-        yield odd if name == "odd" else _shared_case(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))
+        yield case_named(name)
 
 
 @pytest.fixture(params=["whole", "spread"])

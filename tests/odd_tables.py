@@ -6,6 +6,7 @@ One user and one movie each hold about a third of the ratings, and a third of th
 from __future__ import annotations
 
 import random
+from collections.abc import Collection
 from datetime import datetime
 from pathlib import Path
 
@@ -188,8 +189,8 @@ def write_input_table(folder: Path, name: str, rows: list[tuple]) -> None:
     pq.write_table(table, folder / f"{name}.parquet")
 
 
-def write_odd_tables(folder: Path) -> None:
-    """Write all the input tables."""
+def write_odd_tables(folder: Path, emptied: Collection[str] = ()) -> None:
+    """Write all the input tables, some of them without rows."""
     draw = random.Random(3)
     makers = {
         "movies": _movies,
@@ -201,5 +202,5 @@ def write_odd_tables(folder: Path) -> None:
         "token_vectors": lambda draw: [(word, _vector(draw)) for word in WORDS],
     }
     for name, make in makers.items():
-        write_input_table(folder, name, make(draw))
+        write_input_table(folder, name, [] if name in emptied else make(draw))
     pq.write_table(_checkpoints(), folder / "encoder_checkpoints.parquet")

@@ -123,13 +123,13 @@ def test_every_loss_has_the_right_gradient(name, ratio):
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.sampled_from([0, 1, 7, 300, 1500]), st.sampled_from([2, 50, 5000]), st.integers(1, 3))
+@given(st.integers(0, 10**6), st.sampled_from([0, 1, 7, 300, 9000]), st.sampled_from([2, 50, 5000]), st.integers(1, 3))
 def test_ranking_equals_a_full_sort(seed, n_movies, n_distinct, n_blocks):
     draw = np.random.default_rng(seed)
     ids = np.arange(n_movies) * 3 - 9
     movies = unit_rows(draw.normal(size=(n_distinct, 6)))[draw.integers(0, n_distinct, n_movies)]
     queries = unit_rows(np.vstack([np.zeros(6), draw.normal(size=(4, 6))]))
-    top_k, excluded = draw.choice([1, 20, 20, 20, 33, 10**6], 5), draw.integers(-9, 3 * n_movies, (5, 400))
+    top_k, excluded = draw.choice([1, 20, 20, 20, 20, 20, 33, 1500, 10**6], 5), draw.integers(-9, 3 * n_movies, (5, 400))
     block = QueryBlock(queries, top_k, np.full(5, NO_FLOOR), np.repeat(np.arange(5), 400), excluded.ravel())
     parts = [
         part
