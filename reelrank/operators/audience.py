@@ -16,7 +16,7 @@ from reelrank.functions.vectors import collect_in_order
 from reelrank.operators.history import TIMELINE, activity_lists, latest_ratings
 from reelrank.operators.splits import mark_training, validates
 from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import Dataset
 
 ACTIVITY_COLUMNS = ("user_id", *TIMELINE)

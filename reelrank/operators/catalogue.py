@@ -13,7 +13,7 @@ from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.search import Queries, scan_search
 from reelrank.operators.vector_table import VectorTable
 from reelrank.settings import DEFAULTS, SearchSettings
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 
 
 def embed_movies(movies: DataFrame, encoder: SequenceEncoder) -> DataFrame:
@@ -52,7 +52,7 @@ class Catalogue:
         if self.index:
             return CellSearch(self.index, self.settings)
         index = CellIndex.fit(stage(self.embedded), self.text_vectors.width, self.settings)
-        return CellSearch(replace(index, members=stage(index.members)), self.settings)
+        return CellSearch(replace(index, members=stage(index.members, lasting=True)), self.settings)
 
     def ready(self) -> Catalogue:
         """Do now what the first search would have to, so that it can overlap with other work."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.clustering import Codebooks
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SearchSettings
-from reelrank.sources.storage import is_finished, write_table
+from reelrank.sources.storage import read_finished, write_table
 
 MEMBER_ORDER = ("cell", "movie_id")
 
@@ -63,18 +63,18 @@ class CellIndex:
     def write(self, folder: str) -> None:
         """Write the centroids, the members grouped by cell, and any codebooks."""
         spark = self.members.sparkSession
-        tables = {"centroids": self.cells.to_table(spark), "members": self.members.orderBy(*MEMBER_ORDER)}
-        if self.quantiser:
-            tables["codebooks"] = self.quantiser.to_table(spark)
-        together(spark, *(lambda name=name: write_table(tables[name], f"{folder}/{name}") for name in tables))
+        together(
+            spark,
+            lambda: self.cells.write(spark, f"{folder}/centroids"),
+            lambda: write_table(self.members.orderBy(*MEMBER_ORDER), f"{folder}/members"),
+            lambda: self.quantiser and self.quantiser.write(spark, f"{folder}/codebooks"),
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> CellIndex:
         """An index as it was written."""
-        if not is_finished(spark, f"{folder}/members"):
-            raise FileNotFoundError(f"no finished index in {folder}")
-        cells = Codebooks.from_table(spark.read.parquet(f"{folder}/centroids"), by_cosine=True)
-        members = spark.read.parquet(f"{folder}/members")
+        cells = Codebooks.read(spark, f"{folder}/centroids", by_cosine=True)
+        members = read_finished(spark, f"{folder}/members")
         if "codes" not in members.columns:
             return cls(cells, members)
-        return cls(cells, members, Codebooks.from_table(spark.read.parquet(f"{folder}/codebooks"), by_cosine=False))
+        return cls(cells, members, Codebooks.read(spark, f"{folder}/codebooks", by_cosine=False))

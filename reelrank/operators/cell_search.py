@@ -25,7 +25,7 @@ from reelrank.operators.clustering import Codebooks
 from reelrank.operators.search import Queries, best_matches, query_block
 from reelrank.session import TILE_ROWS, size_limit, task_count
 from reelrank.settings import DEFAULTS, SearchSettings
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 
 _CHUNK_SCORES = 1 << 20

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.kernels import arrays
 from reelrank.operators.sampling import bounded_sample
 from reelrank.settings import require
+from reelrank.sources.storage import read_finished, write_table
 
 _SAMPLE_PER_CENTRE = 64
 _MAX_SAMPLE = 1 << 15
@@ -169,9 +170,14 @@ class Codebooks:
         centres = arrays.to_vectors(self.centres.reshape(len(codes), -1))
         return spark.createDataFrame(pa.table({"slice": slices, "code": codes, "centre": centres})).coalesce(1)
 
+    def write(self, spark: SparkSession, path: str) -> DataFrame:
+        """Write the rows of ``to_table``, and return them as read back."""
+        return write_table(self.to_table(spark), path)
+
     @classmethod
-    def from_table(cls, rows: DataFrame, by_cosine: bool) -> Codebooks:
-        """The reverse of ``to_table``."""
+    def read(cls, spark: SparkSession, path: str, by_cosine: bool) -> Codebooks:
+        """Codebooks as they were written."""
+        rows = read_finished(spark, path, "slice int, code int, centre array<double>")
         table = rows.toArrow().sort_by([("slice", "ascending"), ("code", "ascending")])
         shape = table["slice"][-1].as_py() + 1, table["code"][-1].as_py() + 1, -1
         return cls(arrays.flat(table["centre"]).reshape(shape), by_cosine)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import fits_broadcast
 from reelrank.settings import require_choice
 
 CARDINALITIES = ("many_to_one", "one_to_one")
 
+_MAX_LISTED_KEYS = 200
+_BYTES_PER_KEY_COLUMN = 32
+
 
 class RepeatedKeyError(ValueError):
     """A key that must be unique occurs more than once."""
@@ -46,3 +51,20 @@ def look_up(wanted: DataFrame, stored: DataFrame, key: str, strict: bool = False
         return joined
     message = F.concat(F.lit(f"{key} not found: "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
     return joined.filter(F.when(F.col("is_found"), True).otherwise(F.raise_error(message)))
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a sorted table that have one of these keys, reading as little as it can.
+
+    The scan is given the keys themselves if they are few, and their range otherwise, so that it skips row groups.
+    """
+    names = keys.columns
+    count, low, high = keys.agg(F.count("*"), F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
+    if count <= _MAX_LISTED_KEYS:
+        listed = keys.collect()
+        bounds = [F.col(name).isin({row[name] for row in listed}) for name in names]
+    else:
+        bounds = [F.col(name).between(*ends) for name, ends in zip(names, zip(low, high))]
+    if fits_broadcast(keys.sparkSession, count * len(names) * _BYTES_PER_KEY_COLUMN):
+        keys = F.broadcast(keys)
+    return lambda rows: reduce(DataFrame.filter, bounds, rows).join(keys, names, "left_semi")

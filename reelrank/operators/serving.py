@@ -17,7 +17,7 @@ from reelrank.operators.requests import SEARCH_ENDPOINTS, calls, stated_exclusio
 from reelrank.operators.search import Queries
 from reelrank.operators.text_models import TextModel
 from reelrank.settings import Settings
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 
 _BY_STORED_USER = "recommend_with_user_id"
 

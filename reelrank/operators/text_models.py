@@ -16,7 +16,7 @@ from reelrank.functions.texts import tokens
 from reelrank.functions.vectors import unit, zeros
 from reelrank.kernels import arrays
 from reelrank.session import fits_broadcast
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import read_table
 
 ENCODED_TYPE = "struct<n_tokens: int, n_known: int, vec: array<double>>"

@@ -21,7 +21,7 @@ from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import TextVectors
 from reelrank.operators.losses import BatchStack, with_batch_vectors
 from reelrank.settings import LOSSES, Settings, TrainSettings, require
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 
 # AdamW's constants (Loshchilov and Hutter, 2019).
 _BETAS = (0.9, 0.999)
@@ -91,7 +91,13 @@ class Epoch:
 
     @classmethod
     def plan(
-        cls, batches: DataFrame, n_batches: int, vectors: TextVectors, train: TrainSettings, min_stretches: int = 1
+        cls,
+        batches: DataFrame,
+        n_batches: int,
+        vectors: TextVectors,
+        train: TrainSettings,
+        min_stretches: int = 1,
+        lasting: bool = False,
     ) -> Epoch:
         """Store batch records, with any vectors that must be joined, so that each stretch reads only its own."""
         available = train.replicas or batches.sparkSession.sparkContext.defaultParallelism
@@ -101,7 +107,7 @@ class Epoch:
         cut = with_batch_vectors(batches, vectors).withColumn("stretch", stretch)
         if n_stretches > _MAX_FILES_PER_TASK:
             cut = cut.hint("rebalance", "stretch")
-        return cls(stage(cut, ["stretch"]), vectors, replicas, n_stretches)
+        return cls(stage(cut, ["stretch"], lasting), vectors, replicas, n_stretches)
 
     def train(self, stretch: int, learners: Sequence[Learner]) -> list[tuple[Learner, dict[str, float]]]:
         """Take several learners through one stretch in one job. Each comes back with its nine mean batch losses."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import collect_in_order, zeros
 from reelrank.kernels import arrays
 from reelrank.session import fits_broadcast
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 
 VectorReader = Callable[[pa.Array], np.ndarray]
 
@@ -51,7 +51,7 @@ class VectorTable:
 
     @cached_property
     def _staged(self) -> DataFrame:
-        return stage(self.rows)
+        return stage(self.rows, lasting=True)
 
     def fetch(self, rows: DataFrame, key: str, ids: Column | str, into: str) -> DataFrame:
         """Add a column from which ``reader()`` gets the vectors of a list of ids. ``key`` must identify a row."""

@@ -9,7 +9,7 @@ from reelrank.operators.text_models import TextModel
 from reelrank.session import together
 from reelrank.sources.delivery import RATINGS, fingerprint, latest_profiles, latest_titles
 from reelrank.sources.item_store import ItemStore
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 from reelrank.sources.user_store import UserStore
 
 

@@ -9,7 +9,8 @@ from reelrank.operators import batching, losses
 from reelrank.operators.features import TextVectors, with_example_checks
 from reelrank.operators.text_models import TokenVectors
 from reelrank.session import together
-from reelrank.sources.storage import scratch_folder, stage, write_table
+from reelrank.sources.scratch import scratch_folder, stage
+from reelrank.sources.storage import write_table
 from reelrank.sources.tables import Dataset, read_dataset, read_log
 
 _SHUFFLE_SEED = 1

@@ -15,7 +15,7 @@ from reelrank.queries.inputs import read_checkpoints, serving_checkpoint, text_c
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, POOLING_MODES
 from reelrank.sources.checkpoints import checkpoint_ids, load_checkpoint
-from reelrank.sources.storage import scratch_folder, stage
+from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.tables import read_dataset, read_log, read_table, small_table
 
 _TOP_K = DEFAULTS.search.top_k

@@ -16,7 +16,8 @@ from reelrank.operators.vector_table import VectorTable
 from reelrank.queries.inputs import accepted_requests, serving_checkpoint
 from reelrank.session import together
 from reelrank.settings import DEFAULTS
-from reelrank.sources.storage import scratch_folder, stage, write_table
+from reelrank.sources.scratch import scratch_folder, stage
+from reelrank.sources.storage import write_table
 from reelrank.sources.tables import read_dataset, read_titles
 
 

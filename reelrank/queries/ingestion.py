@@ -11,7 +11,8 @@ from reelrank.functions.hashing import training_index
 from reelrank.operators.joins import RepeatedKeyError, repeated_keys, validated_join
 from reelrank.session import together
 from reelrank.sources.delivery import MOVIES, RATINGS, USERS, FileLayout, quarantine, raw_lines, unpack
-from reelrank.sources.storage import scratch_folder, write_table
+from reelrank.sources.scratch import scratch_folder
+from reelrank.sources.storage import write_table
 from reelrank.sources.tables import read_profiles, read_table, read_titles
 
 

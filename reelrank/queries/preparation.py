@@ -15,7 +15,8 @@ from reelrank.plans import prepare
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SplitSettings
 from reelrank.sources.delivery import RATINGS, unpack
-from reelrank.sources.storage import materialize, scratch_folder, stage, write_table
+from reelrank.sources.scratch import scratch_folder, stage
+from reelrank.sources.storage import materialize, write_table
 from reelrank.sources.tables import read_dataset, read_log, read_table
 
 

@@ -13,7 +13,8 @@ from reelrank.operators.serving import with_titles
 from reelrank.queries.inputs import accepted_requests, text_catalogue
 from reelrank.session import together
 from reelrank.settings import SearchSettings
-from reelrank.sources.storage import scratch_folder, stage, write_table
+from reelrank.sources.scratch import scratch_folder, stage
+from reelrank.sources.storage import write_table
 
 
 def _vector_queries(spark: SparkSession, folder: str) -> Queries:
@@ -51,7 +52,7 @@ def pq_codes(spark: SparkSession, folder: str) -> DataFrame:
     quantiser = fit_quantiser(movies, movies.count(), catalogue.text_vectors.width)
     coded = movies.select("movie_id", quantiser.assign("vector").alias("nearest")).select("movie_id", "nearest.*")
     codes, codebooks = together(
-        spark, lambda: write_table(coded, f"{work}/codes"), lambda: write_table(quantiser.to_table(spark), f"{work}/codebooks")
+        spark, lambda: write_table(coded, f"{work}/codes"), lambda: quantiser.write(spark, f"{work}/codebooks")
     )
     slices = codes.select("movie_id", "fits", F.posexplode("codes").alias("subspace", "code"))
     return slices.join(codebooks.toDF("subspace", "code", "codeword"), ["subspace", "code"]).select(

@@ -11,7 +11,7 @@ from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries.inputs import serving_checkpoint
 from reelrank.sources.bundle import Bundle
 from reelrank.sources.item_store import ItemStore
-from reelrank.sources.storage import scratch_folder
+from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_dataset, read_table, read_titles
 from reelrank.sources.user_store import UserStore
 

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.operators.joins import key_filter
 from reelrank.settings import require
 from reelrank.sources.storage import finished_names, is_finished, write_table
 from reelrank.sources.tables import small_table
 
 # Readers merge at most this many changes; before the next one, they are folded into a snapshot.
-MAX_PENDING_CHANGES = 32
+MAX_PENDING_CHANGES = 64
 
 
 class ChangeTable:
@@ -34,29 +34,22 @@ class ChangeTable:
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
+        schema: str,
+        keys: Sequence[str] = (),
         order: Sequence[str] = (),
         follows: ChangeTable | None = None,
     ):
-        self.spark, self.path, self.keys, self.order = spark, path, list(keys), list(order or keys)
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self.keys, self.order = list(keys), list(order or keys)
         self._leader = follows or self
 
-    @cached_property
-    def _schema(self) -> StructType:
-        return self.spark.read.parquet(self.path).schema
-
     def exists(self) -> bool:
-        """Whether the table has been written."""
+        """Whether ``replace`` has finished. Until then, the table consists of its changes alone."""
         return is_finished(self.spark, self.path)
 
-    def create(self, schema: str) -> None:
-        """Start the table empty, unless it exists."""
-        if not self.exists():
-            self.replace(small_table(self.spark, [], schema))
-
     def replace(self, rows: DataFrame) -> None:
         """Start over from these rows, sorted so that Parquet's statistics can skip to a key."""
-        self._schema = write_table(rows.orderBy(*self.order), self.path).schema
+        write_table(self._conform(rows).orderBy(*self.order), self.path)
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been applied."""
@@ -70,8 +63,8 @@ class ChangeTable:
         n_changes = len(self._changes())
         if n_changes - self._snapshot()[1] >= MAX_PENDING_CHANGES:
             self.compact()
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
-        write_table(typed.sortWithinPartitions(*self.order), f"{self.path}/_changes/{n_changes:010d}-{label}")
+        change = self._conform(rows).sortWithinPartitions(*self.order)
+        write_table(change, f"{self.path}/_changes/{n_changes:010d}-{label}")
 
     def compact(self) -> None:
         """Fold all changes so far into a snapshot that later reads start from."""
@@ -83,22 +76,32 @@ class ChangeTable:
         """The current rows, or just those matching ``only`` in columns that no change to a row alters."""
         base, n_folded = self._snapshot()
         pending = [f"{self.path}/_changes/{name}" for name in self._changes()[n_folded:]]
-
-        def scan(*paths: str) -> DataFrame:
-            rows = self.spark.read.schema(self._schema).parquet(*paths).withColumn("file", F.col("_metadata.file_path"))
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        if not pending or not self.keys:
-            return scan(base, *pending).select(*self._schema.names)
-        changed = scan(*pending)
+        if not base and not pending:
+            return small_table(self.spark, [], self.schema.toDDL())
+        wanted = (lambda rows: rows) if only is None else key_filter(only)
+        reader = self.spark.read.schema(self.schema)
+        if len(base + pending) == 1 or not self.keys:
+            return self._conform(wanted(reader.parquet(*base, *pending)))
+        changed = wanted(reader.parquet(*pending).withColumn("file", F.col("_metadata.file_path")))
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("file")))
-        latest = changed.withColumn("age", age).filter(F.col("age") == 1).drop("age")
-        return scan(base).join(changed, self.keys, "left_anti").unionByName(latest).select(*self._schema.names)
+        latest = self._conform(changed.withColumn("age", age).filter("age = 1"))
+        if not base:
+            return latest
+        return latest.unionByName(wanted(reader.parquet(*base)).join(changed, self.keys, "left_anti"))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in their order and types; one that the rows lack is null."""
+        given = set(rows.columns)
+        values = {column.name: column.name if column.name in given else "null" for column in self.schema}
+        return rows.selectExpr(
+            *(f"cast({values[column.name]} AS {column.dataType.simpleString()}) {column.name}" for column in self.schema)
+        )
 
     def _changes(self) -> list[str]:
         return finished_names(self.spark, f"{self._leader.path}/_changes")
 
-    def _snapshot(self) -> tuple[str, int]:
-        """Where reading starts, and how many changes are already in there."""
-        names = finished_names(self.spark, f"{self.path}/_snapshots")
-        return (f"{self.path}/_snapshots/{names[-1]}", int(names[-1])) if names else (self.path, 0)
+    def _snapshot(self) -> tuple[list[str], int]:
+        """The folder that reading starts from, if there is one, and how many changes are already in there."""
+        if names := finished_names(self.spark, f"{self.path}/_snapshots"):
+            return [f"{self.path}/_snapshots/{names[-1]}"], int(names[-1])
+        return [self.path] if self.exists() else [], 0

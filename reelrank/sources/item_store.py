@@ -20,43 +20,49 @@ from reelrank.operators.text_models import TextModel
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.change_table import ChangeTable
-from reelrank.sources.outcomes import outcome_of, with_outcome, without_outcome
-from reelrank.sources.storage import is_finished, stage, write_table
+from reelrank.sources.scratch import stage
+from reelrank.sources.storage import write_table
+from reelrank.sources.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
+
+_MOVIES = (
+    "movie_id bigint, movie_text string, text_vector array<double>, embedding array<float>, last_line_id bigint, "
+    f"{OUTCOME_COLUMNS}"
+)
+_MEMBERS = "movie_id bigint, vector array<double>, cell int, similarity double"
 
 
 def _with_embedding(movies: DataFrame) -> DataFrame:
     return movies.withColumn("embedding", F.col("vector").cast("array<float>")).drop("vector")
 
 
-class ItemStore:
+class ItemStore(Store):
     """The store in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self._movies = ChangeTable(spark, f"{folder}/movies", ["movie_id"])
-        self._members = ChangeTable(spark, f"{folder}/members", ["movie_id"], MEMBER_ORDER, follows=self._movies)
+        super().__init__(spark, folder)
+        self._movies = ChangeTable(spark, f"{folder}/movies", _MOVIES, ["movie_id"])
+        self._members = ChangeTable(spark, f"{folder}/members", _MEMBERS, ["movie_id"], MEMBER_ORDER, self._movies)
 
     @cached_property
     def _cells(self) -> Codebooks:
-        return Codebooks.from_table(self.spark.read.parquet(f"{self.folder}/centroids"), by_cosine=True)
-
-    def exists(self) -> bool:
-        """Whether a build has finished here."""
-        return self._movies.exists() and self._members.exists() and is_finished(self.spark, f"{self.folder}/centroids")
+        return Codebooks.read(self.spark, f"{self.folder}/centroids", by_cosine=True)
 
     def build(self, movies: DataFrame, encoder: SequenceEncoder, search: SearchSettings = DEFAULTS.search) -> ItemStore:
         """Embed and index movies that have a ``movie_text`` and ``text_vector``, in place of any earlier store."""
-        embedded = stage(embed_movies(movies.select("movie_id", "movie_text", "text_vector"), encoder))
-        records = without_outcome(_with_embedding(embedded)).withColumn("last_line_id", F.lit(None).cast("bigint"))
-        index, _ = together(
-            self.spark, lambda: CellIndex.fit(embedded, encoder.shape.width, search), lambda: self._movies.replace(records)
-        )
-        self._cells = index.cells
-        together(
-            self.spark,
-            lambda: self._members.replace(index.members),
-            lambda: write_table(index.cells.to_table(self.spark), f"{self.folder}/centroids"),
-        )
+        movies = movies.select("movie_id", "movie_text", "text_vector").hint("rebalance")
+        embedded = stage(embed_movies(movies, encoder))
+
+        def write_index() -> None:
+            index = CellIndex.fit(embedded, encoder.shape.width, search)
+            self._cells = index.cells
+            together(
+                self.spark,
+                lambda: self._members.replace(index.members),
+                lambda: index.cells.write(self.spark, f"{self.folder}/centroids"),
+            )
+
+        with self._building(width=encoder.shape.width):
+            together(self.spark, write_index, lambda: self._movies.replace(_with_embedding(embedded)))
         return self
 
     def records(self) -> DataFrame:
@@ -69,8 +75,7 @@ class ItemStore:
 
     def catalogue(self, search: SearchSettings = DEFAULTS.search) -> Catalogue:
         """The store as it is now, ready to be searched."""
-        members = self._members.read()
-        movies = Catalogue.of(self._movies.read(), self._cells.centres.shape[2], search)
+        movies, members = Catalogue.of(self._movies.read(), self._description()["width"], search), self._members.read()
         return replace(movies, embedded=members.select("movie_id", "vector"), index=CellIndex(self._cells, members))
 
     def upsert(
@@ -82,11 +87,11 @@ class ItemStore:
         """
         if self._movies.has(label):
             return
-        stored = self._movies.read()
+        titles = stage(titles)
+        stored = self._movies.read(only=titles.select("movie_id"))
         compared = titles.join(stored.select("movie_id", F.struct("*").alias("stored")), "movie_id", "left")
         if by_line:
             compared = compared.filter(F.coalesce(F.col("last_line_id") > F.col("stored.last_line_id"), F.lit(True)))
-        compared = stage(compared)
         is_same = F.col("movie_text").eqNullSafe(F.col("stored.movie_text"))
         changed = with_outcome(compared.filter(~is_same), label, F.col("stored").isNotNull()).drop("stored")
         changed = stage(embed_movies(text_model.with_vector(changed, "movie_text"), encoder))

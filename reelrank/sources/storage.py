@@ -1,10 +1,8 @@
-"""Parquet tables, small JSON documents and scratch space on any file system that Hadoop can reach."""
+"""Parquet tables and small files on any file system that Hadoop can reach."""
 
 from __future__ import annotations
 
 import json
-import tempfile
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
 from typing import NamedTuple
@@ -13,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.settings import require
 
-_CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 
 class Materialized(NamedTuple):
     """A table as read from storage, and whether this run found it (``reused``) or made it (``written``)."""
@@ -23,7 +19,8 @@ class Materialized(NamedTuple):
     outcome: str
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -31,36 +28,36 @@ def _resolve(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def finished_names(spark: SparkSession, folder: str, table: str = "") -> list[str]:
     """The sorted names in a folder that are finished tables, or that hold a finished ``table``."""
     marker = f"{table}/_SUCCESS".lstrip("/")
-    file_system, pattern = _resolve(spark, f"{folder}/*/{marker}")
+    file_system, pattern = resolve(spark, f"{folder}/*/{marker}")
     found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
     return sorted(path.removesuffix(f"/{marker}").rsplit("/", 1)[1] for path in found)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, which makes it appear all at once."""
-    file_system, location = _resolve(spark, target)
+    file_system, location = resolve(spark, target)
     file_system.mkdirs(location.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], location):
+    if not file_system.rename(resolve(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(content)
 
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int = 1 << 20) -> bytes:
     """Read a small file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     require(file_system.getFileStatus(location).getLen() <= max_bytes, f"{path} is larger than {max_bytes} bytes")
@@ -83,6 +80,13 @@ def is_finished(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/_SUCCESS")
 
 
+def read_finished(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """Read a table, refusing one whose write didn't run to its end."""
+    if not is_finished(spark, table):
+        raise FileNotFoundError(f"{table} is missing or unfinished")
+    return spark.read.load(table, "parquet", schema)
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None
 ) -> DataFrame:
@@ -104,23 +108,3 @@ def materialize(
     if not overwrite and is_finished(spark, path):
         return Materialized(spark.read.parquet(path), "reused")
     return Materialized(write_table(build(), path, options=options), "written")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the cluster's shared checkpoint folder. It lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not shared:
-        require(context.master.startswith("local"), f"set {_CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/reelrank-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
-
-
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once into a scratch table, so that several readers share them and lost executors cost nothing."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows", partition_by)

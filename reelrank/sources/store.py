@@ -1,0 +1,47 @@
+"""What both stores share: a record of their last build, and of what each delivery did to their rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelrank.sources.storage import exists, read_document, write_document
+
+OUTCOME_COLUMNS = "delivery string, outcome string"
+
+
+class Store:
+    """Several tables in a folder. They can be read only while ``store.json`` says that their build finished."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._document = f"{folder}/store.json"
+
+    def exists(self) -> bool:
+        """Whether a build has finished here."""
+        return exists(self.spark, self._document) and read_document(self.spark, self._document)["finished"]
+
+    @contextmanager
+    def _building(self, **description) -> Iterator[None]:
+        write_document(self.spark, self._document, {"finished": False})
+        yield
+        write_document(self.spark, self._document, {"finished": True, **description})
+
+    def _description(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"no finished store in {self.folder}")
+        return read_document(self.spark, self._document)
+
+
+def with_outcome(rows: DataFrame, label: str, was_stored: Column) -> DataFrame:
+    """Mark records as inserted or updated by the delivery of this label."""
+    outcome = F.when(was_stored, "updated").otherwise("inserted")
+    return rows.withColumns({"delivery": F.lit(label), "outcome": outcome})
+
+
+def outcome_of(label: str) -> Column:
+    """What the latest delivery, named by its label, did to a record: inserted, updated or unchanged."""
+    return F.when(F.col("delivery") == label, F.col("outcome")).otherwise("unchanged")

@@ -14,47 +14,48 @@ from reelrank.operators.audience import ACTIVITY_COLUMNS, Audience, is_active, s
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
 from reelrank.sources.change_table import ChangeTable
-from reelrank.sources.outcomes import outcome_of, with_outcome, without_outcome
-from reelrank.sources.storage import is_finished, read_document, stage, write_document, write_table
+from reelrank.sources.scratch import stage
+from reelrank.sources.storage import write_table
+from reelrank.sources.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 from reelrank.sources.tables import Dataset
 
+_USERS = (
+    "user_id bigint, user_text string, n_train bigint, n_held_out bigint, last_train_s int, "
+    f"recent_ids array<bigint>, {OUTCOME_COLUMNS}"
+)
+_ACTIVITY = "user_id bigint, epoch_s int, rating int, movie_id bigint"
 _TITLES = "movie_id bigint, movie_text string"
 
 
-class UserStore:
+class UserStore(Store):
     """The store in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self._users = ChangeTable(spark, f"{folder}/users", ["user_id"])
-        self._activity = ChangeTable(spark, f"{folder}/activity", [], ACTIVITY_COLUMNS, follows=self._users)
-
-    def exists(self) -> bool:
-        """Whether a build has finished here."""
-        return self._users.exists() and self._activity.exists() and is_finished(self.spark, f"{self.folder}/titles")
+        super().__init__(spark, folder)
+        self._users = ChangeTable(spark, f"{folder}/users", _USERS, ["user_id"])
+        self._activity = ChangeTable(spark, f"{folder}/activity", _ACTIVITY, [], ACTIVITY_COLUMNS, follows=self._users)
 
     def build(self, dataset: Dataset, settings: Settings = DEFAULTS, subset: str = "predict") -> UserStore:
         """Write the store in place of any earlier one. ``subset`` chooses the users that ``records`` publishes."""
         require_choice("subset", subset, SUBSETS)
-        write_document(self.spark, f"{self.folder}/store.json", {"subset": subset, "settings": settings.to_dict()})
-        together(
-            self.spark,
-            lambda: self._users.replace(without_outcome(summarise_users(dataset.log, dataset.profiles, settings))),
-            lambda: self._activity.replace(dataset.log.select(*ACTIVITY_COLUMNS)),
-            lambda: write_table(dataset.titles, f"{self.folder}/titles"),
-        )
+        with self._building(subset=subset, settings=settings.to_dict()):
+            together(
+                self.spark,
+                lambda: self._users.replace(summarise_users(dataset.log, dataset.profiles, settings)),
+                lambda: self._activity.replace(dataset.log),
+                lambda: write_table(dataset.titles, f"{self.folder}/titles"),
+            )
         return self
 
     def audience(self) -> Audience:
         """The store as it is now."""
-        settings = DEFAULTS.updated(**read_document(self.spark, f"{self.folder}/store.json")["settings"])
         titles = self.spark.read.schema(_TITLES).parquet(f"{self.folder}/titles")
-        return Audience(self._users.read(), self._activity.read(), titles, settings)
+        return Audience(self._users.read(), self._activity.read(), titles, self._settings())
 
     def records(self) -> DataFrame:
         """Text, history and target of each user in the published subset."""
         audience = self.audience()
-        return audience.with_lists(audience.subset(read_document(self.spark, f"{self.folder}/store.json")["subset"]))
+        return audience.with_lists(audience.subset(self._description()["subset"]))
 
     def outcomes(self, label: str) -> DataFrame:
         """Every active user's record and id lists, with what the delivery of this label did to them."""
@@ -68,20 +69,25 @@ class UserStore:
         """
         if self._users.has(label):
             return
-        before = self.audience()
-        ratings = ratings.select(*ACTIVITY_COLUMNS)
-        touched = ratings.select("user_id").distinct().withColumn("new_text", F.lit(None).cast("string"))
-        if profiles is not None:
-            changed = profiles.join(before.users, ["user_id", "user_text"], "left_anti")
-            touched = touched.drop("new_text").join(changed.withColumnRenamed("user_text", "new_text"), "user_id", "full")
-        touched = touched.join(before.users, "user_id", "left")
-        touched = stage(
-            touched.select("user_id", F.coalesce("new_text", "user_text").alias("user_text"), is_active().alias("was_stored"))
-        )
+        settings, ratings = self._settings(), ratings.select(*ACTIVITY_COLUMNS)
+        touched = stage(self._touched(ratings, profiles))
         log = self._activity.read(only=touched.select("user_id")).unionByName(ratings)
         users, _ = together(
-            self.spark,
-            lambda: summarise_users(log, touched, before.settings),
-            lambda: self._activity.apply(label, ratings),
+            self.spark, lambda: summarise_users(log, touched, settings), lambda: self._activity.apply(label, ratings)
         )
         self._users.apply(label, with_outcome(users, label, F.col("was_stored")))
+
+    def _touched(self, ratings: DataFrame, profiles: DataFrame | None) -> DataFrame:
+        """The users who get a rating or another text, with their text to be and whether they were active before."""
+        named = ratings.select("user_id").distinct().withColumn("is_rated", F.lit(True))
+        if profiles is None:
+            named = named.withColumn("new_text", F.lit(None).cast("string"))
+        else:
+            named = named.join(profiles.withColumnRenamed("user_text", "new_text"), "user_id", "full")
+        compared = named.join(self._users.read(only=named.select("user_id")), "user_id", "left")
+        return compared.filter(F.col("is_rated") | ~F.col("new_text").eqNullSafe(F.col("user_text"))).select(
+            "user_id", F.coalesce("new_text", "user_text").alias("user_text"), is_active().alias("was_stored")
+        )
+
+    def _settings(self) -> Settings:
+        return DEFAULTS.updated(**self._description()["settings"])

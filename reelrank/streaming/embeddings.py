@@ -26,8 +26,7 @@ class LiveEmbeddings:
     def __init__(self, profiles: DataFrame, titles: DataFrame, text_model: TextModel, encoder: SequenceEncoder, folder: str):
         self.profiles, self.text_model, self.encoder, self.folder = profiles, text_model, encoder, folder
         self._movies = movie_text_vectors(titles, text_model)
-        self.table = ChangeTable(profiles.sparkSession, f"{folder}/embeddings", ["user_id"])
-        self.table.create(_SCHEMA)
+        self.table = ChangeTable(profiles.sparkSession, f"{folder}/embeddings", _SCHEMA, ["user_id"])
 
     def start(self, ratings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of ratings. Nothing is held out."""
@@ -35,14 +34,14 @@ class LiveEmbeddings:
 
     def add(self, label: str, ratings: DataFrame) -> None:
         """Embed and upsert the registered users among these ratings."""
-        limit = self.encoder.shape.history_len
+        limit, counts = self.encoder.shape.history_len, ratings.groupBy("user_id").count()
         arrived = latest_ratings(ratings, ["user_id"], limit).groupBy("user_id")
         arrived = arrived.agg(F.collect_list(F.struct(*TIMELINE)).alias("arrived"))
         latest = F.slice(F.sort_array(F.concat("arrived", F.coalesce("latest", F.array())), asc=False), 1, limit)
         users = (
-            arrived.join(ratings.groupBy("user_id").count(), "user_id")
+            arrived.join(counts, "user_id")
             .join(self.profiles, "user_id")
-            .join(self.table.read().drop("embedding"), "user_id", "left")
+            .join(self.table.read(only=counts.select("user_id")).drop("embedding"), "user_id", "left")
             .withColumns({"n_ratings": F.col("count") + F.coalesce("n_ratings", F.lit(0)), "latest": latest})
             .withColumn("recent_ids", F.col("latest.movie_id"))
         )

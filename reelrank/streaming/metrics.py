@@ -15,6 +15,8 @@ from reelrank.streaming.batches import each_batch
 
 _KEYS = ["ranker", "user_id"]
 _METRIC_COLUMNS = ", ".join(f"{name} double" for name in METRICS)
+_MEANS = f"ranker string, n_users bigint, {_METRIC_COLUMNS}"
+_LISTS = f"ranker string, user_id bigint, entries array<struct<movie_id: bigint, score: double>>, {_METRIC_COLUMNS}"
 
 
 class RankerMetrics:
@@ -29,12 +31,8 @@ class RankerMetrics:
         self._relevance = materialize(
             spark, f"{folder}/relevance", lambda: held_out_relevance(mark_training(log, settings.split))
         ).rows
-        self.table = ChangeTable(spark, f"{folder}/metrics", ["ranker"])
-        self.table.create(f"ranker string, n_users bigint, {_METRIC_COLUMNS}")
-        self._lists = ChangeTable(spark, f"{folder}/lists", _KEYS)
-        self._lists.create(
-            f"ranker string, user_id bigint, entries array<struct<movie_id: bigint, score: double>>, {_METRIC_COLUMNS}"
-        )
+        self.table = ChangeTable(spark, f"{folder}/metrics", _MEANS, ["ranker"])
+        self._lists = ChangeTable(spark, f"{folder}/lists", _LISTS, _KEYS)
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of logged scores."""

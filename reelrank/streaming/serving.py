@@ -22,8 +22,7 @@ class RequestStream:
 
     def __init__(self, bundle: Bundle, folder: str):
         self.bundle, self.folder, self._model = bundle, folder, bundle.recommender()
-        self.table = ChangeTable(bundle.spark, f"{folder}/responses", [], ["request_id"])
-        self.table.create(_SCHEMA)
+        self.table = ChangeTable(bundle.spark, f"{folder}/responses", _SCHEMA, order=["request_id"])
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of requests."""
@@ -31,5 +30,6 @@ class RequestStream:
 
     def answer(self, label: str, requests: DataFrame) -> None:
         """Append responses to those of the requests that have none yet."""
-        unanswered = requests.join(self.table.read().select("request_id"), "request_id", "left_anti")
+        answered = self.table.read(only=requests.select("request_id").distinct())
+        unanswered = requests.join(answered, "request_id", "left_anti")
         self.table.apply(label, with_model_version(self._model.respond(unanswered), self.bundle))

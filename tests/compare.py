@@ -14,6 +14,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _exact_part(value):
     """What identifies a value once its floats are left out."""
     if isinstance(value, dict):

@@ -82,6 +82,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         # Tiny jobs gain nothing from the optimising compiler.

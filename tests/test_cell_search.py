@@ -12,7 +12,7 @@ from reelrank.operators.cell_search import CellSearch
 from reelrank.operators.search import Queries
 from reelrank.session import TILE_ROWS
 from reelrank.settings import SearchSettings
-from reelrank.sources.storage import stage
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 from tests.brute_force import top_movies
 from tests.compare import assert_good_lists, lists_by, rows_of

@@ -17,16 +17,12 @@ from reelrank.queries import batches, evaluation, ingestion, preparation, recomm
 from reelrank.session import BROADCAST_BYTES
 from reelrank.settings import DEFAULTS
 from reelrank.sources.tables import read_dataset
+from tests.compare import plan_of
 from tests.conftest import session_settings
 
 NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(frame) -> str:
-    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def dataset(odd):
     return read_dataset(odd.spark, odd.folder)

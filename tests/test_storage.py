@@ -16,15 +16,17 @@ from reelrank.plans.prepare import prepare_files, prepare_tables
 from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries import preparation_sql, stores_sql
 from reelrank.queries.inputs import serving_checkpoint
+from reelrank.session import together
 from reelrank.sources import change_table
 from reelrank.sources.bundle import Bundle, bundle_versions
 from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.item_store import ItemStore
-from reelrank.sources.storage import scratch_folder
+from reelrank.sources.scratch import scratch_folder, scratch_step
+from reelrank.sources.storage import exists
 from reelrank.sources.tables import read_dataset, read_table, small_table
 from reelrank.sources.user_store import UserStore
 from tests.brute_force import encode, top_movies
-from tests.compare import assert_good_lists, assert_same_rows, lists_by, rows_of
+from tests.compare import assert_good_lists, assert_same_rows, lists_by, plan_of, rows_of
 
 
 def data_files(folder) -> set[Path]:
@@ -84,13 +86,14 @@ def test_a_repeated_id_fails_the_preparation(spark, tmp_path, repeated):
 
 def test_changes_apply_once_in_order_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_table, "MAX_PENDING_CHANGES", 2)
-    latest = ChangeTable(spark, f"{tmp_path}/latest", ["key"])
-    journal = ChangeTable(spark, f"{tmp_path}/journal", [], ["key"], follows=latest)
+    schema = "key int, value string"
+    latest = ChangeTable(spark, f"{tmp_path}/latest", schema, ["key"])
+    journal = ChangeTable(spark, f"{tmp_path}/journal", schema, order=["key"], follows=latest)
+    assert latest.read().isEmpty()
     changes = [("z", [(1, "a"), (2, "a")]), ("y", [(2, "b")]), ("z", [(1, "again")]), ("x", [(3, "c")]), ("w", [(3, "d")])]
     for label, rows in changes:
         for table in (journal, latest):
-            table.create("key int, value string")
-            table.apply(label, small_table(spark, rows, "key int, value string"))
+            table.apply(label, small_table(spark, rows, schema))
     assert sorted(latest.read().collect()) == [(1, "a"), (2, "b"), (3, "d")]
     assert sorted(row.value for row in journal.read().collect()) == list("aabcd")
     assert any("_snapshots" in path for path in latest.read().inputFiles())
@@ -153,6 +156,17 @@ def test_bundle_versions_accumulate_and_unfinished_ones_are_never_loaded(odd, tm
         check_bundle(first, replace(dataset, profiles=dataset.profiles.withColumn("user_text", F.lit("someone else"))))
 
 
-def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
-    folder = scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def test_scratch_space_is_shared_and_a_step_removes_only_its_own(spark):
+    earlier = scratch_folder(spark, "test")
+    assert earlier.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    with scratch_step():
+        [own], lasting = together(spark, lambda: scratch_folder(spark, "test")), scratch_folder(spark, "test", True)
+    assert [exists(spark, folder) for folder in (earlier, own, lasting)] == [True, False, True]
+
+
+@pytest.mark.parametrize(("n_keys", "pushed"), [(3, "In(key"), (300, "LessThanOrEqual(key,598)")])
+def test_reading_some_keys_narrows_the_scan(spark, tmp_path, n_keys, pushed):
+    table = ChangeTable(spark, f"{tmp_path}/table", "key bigint", ["key"])
+    table.replace(spark.range(1000).toDF("key"))
+    some = table.read(only=spark.range(0, 2 * n_keys, 2).toDF("key"))
+    assert some.count() == n_keys and pushed in plan_of(some)

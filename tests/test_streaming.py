@@ -16,7 +16,7 @@ from reelrank.streaming.ingest import RatingIngest
 from reelrank.streaming.metrics import RankerMetrics
 from reelrank.streaming.replay import replay
 from reelrank.streaming.stores import follow_ratings
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 def replay_with_a_crash(odd, monkeypatch, table, start, crash_after):
@@ -87,7 +87,7 @@ def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(odd, tmp_path
     plans = []
 
     def explain(label, ratings):
-        plans.append(ratings.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString())
+        plans.append(plan_of(ratings.groupBy("user_id").count()))
 
     def start(inbox):
         return [each_batch(read_stream(odd.spark, inbox, "ratings"), str(tmp_path), explain)]
