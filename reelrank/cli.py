@@ -12,11 +12,12 @@ from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans import evaluate, export, prepare, refresh, serve, train, tune
 from reelrank.session import build_session
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.bundle import DEFAULT_MODEL_NAME, Bundle
-from reelrank.sources.checkpoints import Checkpoint, load_checkpoint
 from reelrank.sources.storage import read_document
 from reelrank.sources.tables import Dataset, read_dataset, read_table
-from reelrank.sources.text_models import load_text_model
+from reelrank.stores.bundle import DEFAULT_MODEL_NAME, Bundle
+from reelrank.stores.checkpoints import Checkpoint, load_checkpoint
+from reelrank.stores.text_models import load_text_model
+from reelrank.stores.training_set import TrainingSet
 from reelrank.streaming.batches import read_stream
 from reelrank.streaming.ingest import RatingIngest
 from reelrank.streaming.serving import RequestStream
@@ -107,7 +108,7 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Search for the settings with the best validation NDCG."""
     settings = _settings(spark, args).updated(train={"validate": True})
-    data = train.TrainingSet.prepare(*_data(spark, args), f"{args.out}/data", settings)
+    data = TrainingSet.prepare(*_data(spark, args), f"{args.out}/data", settings)
     tune.tune(data, tune.draw_trials(args.trials, settings), args.out).show(args.trials)
 
 

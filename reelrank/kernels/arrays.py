@@ -12,6 +12,11 @@ def keep_freed_memory() -> None:
     np.empty(30 << 20, np.uint8)
 
 
+def chunks(rows: pa.Array | pa.RecordBatch, size: int) -> list:
+    """Consecutive slices of at most ``size`` rows."""
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+
+
 def to_numpy(values: pa.Array) -> np.ndarray:
     """A column of numbers without nulls."""
     return values.to_numpy(zero_copy_only=False)

@@ -6,6 +6,7 @@ Every step returns its output together with a function that carries a gradient b
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -52,6 +53,23 @@ def _layer_suffixes(shape: EncoderSettings) -> list[str]:
     return [f"_layer{layer + 1}" if layer else "" for layer in range(shape.layers)]
 
 
+class Dropout:
+    """Zeroes a random share of an array's numbers and scales the others up to make good for them."""
+
+    def __init__(self, rate: float, seed: Sequence[int] = (0,)):
+        self._rate = rate
+        self._random = np.random.default_rng(seed) if rate else None
+
+    def __call__(self, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+        if not self._rate:
+            return x, lambda slope: slope
+        kept = (self._random.random(x.shape, np.float32) >= self._rate).astype(x.dtype) / (1 - self._rate)
+        return x * kept, lambda slope: slope * kept
+
+
+NO_DROPOUT = Dropout(0)
+
+
 class Transformer:
     """The encoder over a flat weight vector, computing in that vector's precision."""
 
@@ -75,16 +93,19 @@ class Transformer:
             embeddings[chosen] = self.forward(vectors[rows], lengths[chosen])[0]
         return embeddings
 
-    def forward(self, vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Backward]:
+    def forward(
+        self, vectors: np.ndarray, lengths: np.ndarray, dropout: Dropout = NO_DROPOUT
+    ) -> tuple[np.ndarray, Backward]:
         """Embed sequences. The returned function turns a gradient by embedding into the gradient by weight."""
         sequences = Sequences(vectors.astype(self.dtype, copy=False), lengths, self.shape.pooling)
         x, steps = sequences.vectors, []
         if self.shape.layers:
-            x, back = self._add_positions(sequences)
-            steps.append(back)
+            x, positions_back = self._add_positions(sequences)
+            x, dropout_back = dropout(x)
+            steps += [positions_back, dropout_back]
         for suffix in _layer_suffixes(self.shape):
-            x, attention_back = self._attention_block(x, sequences, suffix)
-            x, feed_forward_back = self._feed_forward_block(x, suffix)
+            x, attention_back = self._attention_block(x, sequences, suffix, dropout)
+            x, feed_forward_back = self._feed_forward_block(x, suffix, dropout)
             steps += [attention_back, feed_forward_back]
         pooled, pool_back = sequences.pool(x)
         scale = inverse_norms(pooled)
@@ -110,27 +131,31 @@ class Transformer:
 
         return x, back
 
-    def _attention_block(self, x: np.ndarray, sequences: Sequences, suffix: str) -> tuple[np.ndarray, Backward]:
+    def _attention_block(
+        self, x: np.ndarray, sequences: Sequences, suffix: str, dropout: Dropout
+    ) -> tuple[np.ndarray, Backward]:
         y, projection_back = self._dense(x, "q" + suffix, "k" + suffix, "v" + suffix)
-        y, mix_back = _attend(y, sequences, self.shape.heads)
+        y, mix_back = _attend(y, sequences, self.shape.heads, dropout)
         y, output_back = self._dense(y, "o" + suffix)
+        y, dropout_back = dropout(y)
         y, norm_back = self._norm(np.add(y, x, out=y), "1" + suffix)
 
         def back(slope: np.ndarray) -> np.ndarray:
             slope = norm_back(slope)
-            return slope + projection_back(mix_back(output_back(slope)))
+            return slope + projection_back(mix_back(output_back(dropout_back(slope))))
 
         return y, back
 
-    def _feed_forward_block(self, x: np.ndarray, suffix: str) -> tuple[np.ndarray, Backward]:
+    def _feed_forward_block(self, x: np.ndarray, suffix: str, dropout: Dropout) -> tuple[np.ndarray, Backward]:
         y, first_back = self._dense(x, "1" + suffix)
         y, gelu_back = self._gelu(y)
         y, second_back = self._dense(y, "2" + suffix)
+        y, dropout_back = dropout(y)
         y, norm_back = self._norm(np.add(y, x, out=y), "2" + suffix)
 
         def back(slope: np.ndarray) -> np.ndarray:
             slope = norm_back(slope)
-            return slope + first_back(gelu_back(second_back(slope)))
+            return slope + first_back(gelu_back(second_back(dropout_back(slope))))
 
         return y, back
 
@@ -192,7 +217,7 @@ def _normal_cdf_series(dtype: np.dtype) -> np.ndarray:
     return series[: 4 if dtype == np.float64 else 2].astype(dtype)
 
 
-def _attend(projected: np.ndarray, sequences: Sequences, heads: int) -> tuple[np.ndarray, Backward]:
+def _attend(projected: np.ndarray, sequences: Sequences, heads: int, dropout: Dropout) -> tuple[np.ndarray, Backward]:
     """Self-attention within each sequence, from each vector's query, key and value side by side.
 
     A lone vector can only attend to itself, so it keeps its value.
@@ -206,7 +231,7 @@ def _attend(projected: np.ndarray, sequences: Sequences, heads: int) -> tuple[np
         place = np.arange(lengths.max())
         filled = place < lengths
         rows = first[band_of == band, None] + place * filled
-        output, band_back = _attend_padded(projected[rows], filled & sequences.live[rows], heads)
+        output, band_back = _attend_padded(projected[rows], filled & sequences.live[rows], heads, dropout)
         mixed[rows[filled]] = output[filled]
         bands.append((rows, filled, band_back))
 
@@ -220,7 +245,9 @@ def _attend(projected: np.ndarray, sequences: Sequences, heads: int) -> tuple[np
     return mixed, back
 
 
-def _attend_padded(projected: np.ndarray, visible: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+def _attend_padded(
+    projected: np.ndarray, visible: np.ndarray, heads: int, dropout: Dropout
+) -> tuple[np.ndarray, Backward]:
     """Softmax attention over sequences of one length, to the places that are visible."""
     count, length, width = *visible.shape, projected.shape[2] // 3
     scale = math.sqrt(heads / width)
@@ -237,18 +264,20 @@ def _attend_padded(projected: np.ndarray, visible: np.ndarray, heads: int) -> tu
         weights -= weights.max(axis=-1, keepdims=True)
     np.exp(weights, out=weights)
     totals = weights.reshape(count, -1, length) @ visible[..., None].astype(weights.dtype)
-    inverse = (1 / totals).reshape(count, heads, length).mT @ np.eye(heads, dtype=weights.dtype).repeat(width // heads, 1)
+    to_components = np.eye(heads, dtype=weights.dtype).repeat(width // heads, axis=1)
+    inverse = (1 / totals).reshape(count, heads, length).mT @ to_components
     output = np.empty_like(inverse)
-    np.matmul(weights, value, out=by_head(output)[0])
+    thinned, dropout_back = dropout(weights)
+    np.matmul(thinned, value, out=by_head(output)[0])
     output *= inverse
 
     def back(slope: np.ndarray) -> np.ndarray:
         [slope] = by_head(slope * inverse)
-        by_score = slope @ np.multiply(value.mT, scale, order="C")
+        by_score = dropout_back(slope @ np.multiply(value.mT, scale, order="C"))
         by_score -= scale * row_dots(slope, by_head(output)[0])[..., None]
         by_score *= weights
         by_projection = np.empty_like(projected)
-        for part, left, right in zip(by_head(by_projection), (by_score, by_score.mT, weights.mT), (key, query, slope)):
+        for part, left, right in zip(by_head(by_projection), (by_score, by_score.mT, thinned.mT), (key, query, slope)):
             np.matmul(left, right, out=part)
         by_projection[~visible, width:] = 0
         return by_projection

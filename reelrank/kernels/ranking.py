@@ -7,11 +7,11 @@ depend on how the arithmetic was divided.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from reelrank.kernels.arrays import locate, places
+from reelrank.kernels.arrays import locate, owners, places, starts, unit_rows
 
 SCORE_SCALE = 1e9
 # Below every cosine.
@@ -30,9 +30,9 @@ class Matches(NamedTuple):
 
 
 class QueryBlock(NamedTuple):
-    """Unit query vectors, each with its list length and the lowest score of interest.
+    """Unit query vectors, each with its list length and its ``floor``: a score that its list is known to reach.
 
-    ``excluded_rows`` ascends and names the query that each of ``excluded_ids`` is barred from.
+    ``excluded_ids`` ascends, and ``excluded_rows`` names the query that each of them is barred from.
     """
 
     vectors: np.ndarray
@@ -41,22 +41,35 @@ class QueryBlock(NamedTuple):
     excluded_rows: np.ndarray
     excluded_ids: np.ndarray
 
+    @classmethod
+    def of(cls, vectors: np.ndarray, top_k: np.ndarray, excluded_rows: np.ndarray, excluded_ids: np.ndarray) -> Self:
+        """Queries of any length, with exclusions in any order, that haven't seen a movie yet."""
+        order = np.argsort(excluded_ids)
+        floor = np.full(len(vectors), NO_FLOOR)
+        return cls(unit_rows(vectors), top_k.astype(np.int64), floor, excluded_rows[order], excluded_ids[order])
+
 
 def contenders(queries: QueryBlock, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> Iterator[Matches]:
-    """For the queries at ``rows``, the movies that can still reach their lists. ``rows`` and ``ids`` ascend."""
-    barred_column = locate(ids, queries.excluded_ids)
-    is_here = barred_column < len(ids)
-    barred_row, barred_column = locate(rows, queries.excluded_rows[is_here]), barred_column[is_here]
+    """For the queries at ``rows``, the movies that can still reach their lists. ``rows`` and ``ids`` ascend.
+
+    It raises those queries' floors, so that further blocks of movies yield fewer.
+    """
+    first_barred = np.searchsorted(queries.excluded_ids, ids)
+    n_barred = np.searchsorted(queries.excluded_ids, ids, side="right") - first_barred
+    barred_column = owners(n_barred)
+    barred_row = locate(rows, queries.excluded_rows[first_barred[barred_column] + places(n_barred)])
     for start in range(0, len(rows), _CHUNK_QUERIES):
         chunk = rows[start : start + _CHUNK_QUERIES]
         applies = (barred_row >= start) & (barred_row < start + len(chunk))
-        barred = barred_row[applies] - start, *np.divmod(barred_column[applies], _CHUNK_MOVIES)
+        own_row, own_column = barred_row[applies] - start, barred_column[applies]
         cut = _RisingCut(queries.top_k[chunk], queries.floor[chunk], len(ids))
-        for piece, first in enumerate(range(0, len(ids), _CHUNK_MOVIES)):
+        for first in range(0, len(ids), _CHUNK_MOVIES):
             scores = queries.vectors[chunk] @ vectors[first : first + _CHUNK_MOVIES].T
-            scores[barred[0][barred[1] == piece], barred[2][barred[1] == piece]] = -np.inf
+            is_here = (own_column >= first) & (own_column < first + _CHUNK_MOVIES)
+            scores[own_row[is_here], own_column[is_here] - first] = -np.inf
             row, column = cut.admit(scores)
             yield Matches(chunk[row], ids[first + column], scores[row, column])
+        queries.floor[chunk] = cut.floor
 
 
 class _RisingCut:
@@ -67,7 +80,7 @@ class _RisingCut:
     """
 
     def __init__(self, top_k: np.ndarray, floor: np.ndarray, n_movies: int):
-        self._top_k = top_k
+        self._top_k, self.floor = top_k, floor
         self._needed = np.rint(floor * SCORE_SCALE)
         self._maxima = np.full((len(top_k), max(1, min(n_movies, 1 << int(4 * top_k.max()).bit_length()))), NO_FLOOR)
         self._next_stripe = 0
@@ -77,9 +90,12 @@ class _RisingCut:
         n_rows, n_stripes = self._maxima.shape
         stripes = self._maxima[:, self._next_stripe : self._next_stripe + scores.shape[1]]
         width = stripes.shape[1]
-        np.maximum(stripes, scores[:, : scores.shape[1] // width * width].reshape(n_rows, -1, width).max(axis=1), out=stripes)
+        dealt = scores[:, : scores.shape[1] // width * width].reshape(n_rows, -1, width)
+        np.maximum(stripes, dealt.max(axis=1), out=stripes)
         self._next_stripe = (self._next_stripe + width) % n_stripes
         kth = np.sort(self._maxima, axis=1)[np.arange(n_rows), np.maximum(n_stripes - self._top_k, 0)]
+        kth[self._top_k > n_stripes] = NO_FLOOR
+        self.floor = np.maximum(self.floor, kth)
         cut = np.rint(kth * SCORE_SCALE)
 
         needed = np.maximum(self._needed, cut)
@@ -96,8 +112,13 @@ def ranked(parts: Iterable[Matches], top_k: np.ndarray) -> tuple[Matches, np.nda
     """Each query's best ``top_k`` among the parts, in order, with their ranks from 1."""
     nothing = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     row, movie_id, score = map(np.concatenate, zip(nothing, *parts))
-    order = np.lexsort((movie_id, -np.rint(score * SCORE_SCALE), row))
-    rank = places(np.bincount(row, minlength=len(top_k))) + 1
+    # One integer orders by row and then by score. Sorting it alone is fast, and leaves few to be sorted by id too.
+    key = (row << 32) - np.rint(score * SCORE_SCALE).astype(np.int64)
+    counts = np.bincount(row, minlength=len(top_k))
+    last_listed = starts(counts) + np.minimum(counts, top_k) - 1
+    order = np.flatnonzero(key <= np.sort(key)[last_listed[row]])
+    order = order[np.lexsort((movie_id[order], key[order]))]
+    rank = places(np.bincount(row[order], minlength=len(top_k))) + 1
     listed = rank <= top_k[row[order]]
     order = order[listed]
     return Matches(row[order], movie_id[order], score[order]), rank[listed].astype(np.int32)

@@ -6,7 +6,7 @@ No record grows with a user's activity. History and target are the ratings befor
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order
 from reelrank.operators.history import TIMELINE, activity_lists, latest_ratings
+from reelrank.operators.joins import key_filter
 from reelrank.operators.splits import mark_training, validates
 from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
 from reelrank.sources.scratch import stage
@@ -76,6 +77,11 @@ class Audience:
             return self.users.filter(is_active())
         return self.evaluated.filter(F.col("subset") == name)
 
+    def only(self, user_ids: DataFrame) -> Audience:
+        """Some distinct users, for lookups that should read no more of a large store than they need."""
+        wanted = key_filter(user_ids)
+        return replace(self, users=wanted(self.users), activity=wanted(self.activity))
+
     def ratings_of(self, users: DataFrame) -> DataFrame:
         """The ratings behind some user records, with ``is_train``."""
         rated = self.activity.join(users.select("user_id", "last_train_s"), "user_id")

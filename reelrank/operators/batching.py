@@ -60,7 +60,8 @@ def shuffle_shard(rows: DataFrame, epochs: int, shards: int, seed: int = 0) -> D
     epoch = F.col("epoch")
     repeated = rows.withColumn("epoch", F.explode(F.lit(list(range(epochs))).cast("array<int>")))
     numbered = number_by_digest(repeated, shuffle_key("row_id", seed, epoch), epoch, epochs)
-    dealt = numbered.rows.withColumn("position", F.col("position") - epoch.cast("bigint") * (numbered.count // max(epochs, 1)))
+    n_earlier = epoch.cast("bigint") * (numbered.count // max(epochs, 1))
+    dealt = numbered.rows.withColumn("position", F.col("position") - n_earlier)
     places = {"shard": (F.col("position") % shards).cast("int"), "pos": _whole_part("position", shards)}
     return dealt.withColumns(places).drop("position")
 
@@ -127,7 +128,9 @@ def pad_histories(batches: DataFrame, users: DataFrame, movies: DataFrame) -> Da
         return F.when(F.array_contains(f"unknown_{key}s", value), 0).otherwise(1)
 
     def mask(user: Column, history: Column) -> Column:
-        movies_known = F.transform(history, lambda movie: is_known(movie, "movie_id"))
+        one_by_one = F.transform(history, lambda movie: is_known(movie, "movie_id"))
+        all_known = F.array_repeat(F.lit(1), F.size(history))
+        movies_known = F.when(F.arrays_overlap(history, "unknown_movie_ids"), one_by_one).otherwise(all_known)
         return F.concat(F.array(is_known(user, "user_id")), pad(movies_known, F.col("longest"), F.lit(0)))
 
     return (

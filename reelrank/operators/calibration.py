@@ -57,20 +57,19 @@ def _sample(queries: Queries, width: int, seed: int) -> QueryBlock:
 
 def _true_neighbours(sample: QueryBlock, index: CellIndex) -> pa.Table:
     """The members on the sample's exact lists, with the query's row number as ``query_id``, ascending."""
+    n_queries, width = sample.vectors.shape
     carried = [name for name in ("cell", "codes") if name in index.members.columns]
 
     def scan(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = sample._replace(floor=sample.floor.copy())
         for table in tables:
             table = table.sort_by("movie_id")
-            ids, vectors = arrays.to_numpy(table["movie_id"]), arrays.to_matrix(table["vector"], block.vectors.shape[1])
-            matches, rank = ranked(contenders(block, np.arange(len(block.top_k)), ids, vectors), block.top_k)
-            top_k = block.top_k[matches.row]
-            block.floor[matches.row[rank == top_k]] = matches.score[rank == top_k]
+            ids, vectors = arrays.to_numpy(table["movie_id"]), arrays.to_matrix(table["vector"], width)
+            matches, _ = ranked(contenders(sample, np.arange(n_queries), ids, vectors), sample.top_k)
             members = table.select(carried).take(arrays.locate(ids, matches.movie_id))
-            yield pa.record_batch([*matches, top_k, *members.columns], ["query_id", "movie_id", "score", "top_k", *carried])
+            columns = [*matches, sample.top_k[matches.row], *members.columns]
+            yield pa.record_batch(columns, ["query_id", "movie_id", "score", "top_k", *carried])
 
-    types = ", ".join(f"{name} {dtype}" for name, dtype in index.members.select(*carried).dtypes)
+    types = index.members.select(*carried).schema.toDDL()
     matches = index.members.mapInArrow(scan, f"query_id bigint, movie_id bigint, score double, top_k bigint, {types}")
     return best_matches(matches, *carried).toArrow().sort_by("query_id")
 

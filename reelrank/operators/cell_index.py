@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators.clustering import Codebooks
 from reelrank.session import together
@@ -31,11 +30,10 @@ def fit_quantiser(movies: DataFrame, n_movies: int, width: int, search: SearchSe
 
 def index_rows(movies: DataFrame, cells: Codebooks, quantiser: Codebooks | None = None) -> DataFrame:
     """Each ``movie_id`` and ``vector`` with its ``cell``, its ``similarity`` to the centroid, and any ``codes``."""
-    placed = movies.select("movie_id", "vector", cells.assign("vector").alias("nearest"))
-    codes = [quantiser.assign("vector")["codes"].alias("codes")] if quantiser else []
-    return placed.select(
-        "movie_id", "vector", F.col("nearest.codes")[0].alias("cell"), F.col("nearest.fits")[0].alias("similarity"), *codes
+    placed = movies.withColumn("nearest", cells.assign("vector")).selectExpr(
+        "movie_id", "vector", "nearest.codes[0] AS cell", "nearest.fits[0] AS similarity"
     )
+    return placed.withColumn("codes", quantiser.assign("vector")["codes"]) if quantiser else placed
 
 
 @dataclass(frozen=True)

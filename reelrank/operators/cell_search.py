@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order, dot, unit
@@ -22,7 +22,7 @@ from reelrank.kernels.ranking import NO_FLOOR, contenders, ranked
 from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.clustering import Codebooks
-from reelrank.operators.search import Queries, best_matches, query_block
+from reelrank.operators.search import Queries, best_matches, query_block, query_chunks
 from reelrank.session import TILE_ROWS, size_limit, task_count
 from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.scratch import stage
@@ -31,6 +31,8 @@ from reelrank.sources.tables import small_table
 _CHUNK_SCORES = 1 << 20
 # Covers the rounding of angles near zero, so that a bound never rules out a cell by mistake.
 _BOUND_SLACK = 1e-6
+# A query that wants a long list counts as one row of a tile for each so many results.
+_RESULTS_PER_ROW = 64
 _ALL_CELLS = 2**31 - 1
 
 
@@ -75,8 +77,7 @@ class _CellMap:
         """One row per query and run of cells that share their blocks."""
         step = max(1, _CHUNK_SCORES // max(1, len(self.cell)))
         for table in tables:
-            for start in range(0, len(table), step):
-                chunk = table.slice(start, step)
+            for chunk in arrays.chunks(table, step):
                 visits = self.visits(chunk)
                 row, place = np.nonzero(visits)
                 key = np.stack([row, self.first_block[place], self.n_blocks[place]])
@@ -93,18 +94,23 @@ class _CellMap:
 def _score_tile(routes: pa.Table, members: pa.Table, width: int, quantiser: Codebooks | None) -> pa.Table:
     members = members.sort_by([("cell", "ascending"), ("movie_id", "ascending")])
     ids, member_cell = arrays.to_numpy(members["movie_id"]), arrays.to_numpy(members["cell"])
-    vectors = quantiser.decode(arrays.flat(members["codes"])) if quantiser else arrays.to_matrix(members["vector"], width)
-    block = query_block(routes, width)
-    visited = arrays.flat(routes["cells"])
-    order = np.argsort(visited, kind="stable")
-    visitor, visited = arrays.owners(arrays.list_lengths(routes["cells"]))[order], visited[order]
-    parts = []
-    for cell in np.unique(member_cell):
-        inside, asking = (slice(*np.searchsorted(cells, [cell, cell + 1])) for cells in (member_cell, visited))
-        parts += contenders(block, visitor[asking], ids[inside], vectors[inside])
-    matches, _ = ranked(parts, block.top_k)
-    found = routes.select(["query_id", "top_k"]).take(matches.row)
-    return found.append_column("movie_id", [matches.movie_id]).append_column("score", [matches.score])
+    if quantiser:
+        vectors = quantiser.decode(arrays.flat(members["codes"]))
+    else:
+        vectors = arrays.to_matrix(members["vector"], width)
+
+    def score(chunk: pa.Table) -> pa.Table:
+        block, visited, parts = query_block(chunk, width), arrays.flat(chunk["cells"]), []
+        order = np.argsort(visited, kind="stable")
+        visitor, visited = arrays.owners(arrays.list_lengths(chunk["cells"]))[order], visited[order]
+        for cell in np.unique(member_cell):
+            inside, asking = (slice(*np.searchsorted(cells, [cell, cell + 1])) for cells in (member_cell, visited))
+            parts += contenders(block, visitor[asking], ids[inside], vectors[inside])
+        matches, _ = ranked(parts, block.top_k)
+        found = chunk.select(["query_id", "top_k"]).take(matches.row)
+        return found.append_column("movie_id", [matches.movie_id]).append_column("score", [matches.score])
+
+    return pa.concat_tables(map(score, query_chunks(routes, len(ids))))
 
 
 def _at_effort(queries: Queries, search: SearchSettings) -> Queries:
@@ -140,8 +146,9 @@ class CellSearch:
             return best_matches(self._matches(queries))
         shortlists = best_matches(self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser))
         directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
-        pairs = shortlists.join(self.index.members.select("movie_id", "vector"), "movie_id").join(directions, "query_id")
-        return best_matches(pairs.withColumn("score", dot("direction", "vector")))
+        vectors = self.index.members.select("movie_id", "vector")
+        pairs = shortlists.join(vectors, "movie_id").join(directions, "query_id")
+        return best_matches(pairs.withColumn("score", dot("direction", "vector", self._map.centroid.shape[1])))
 
     def probe_sweep(self, queries: Queries, exact: DataFrame, probe_counts: Sequence[int]) -> DataFrame:
         """Per query and ``n_probes``: the movies scanned, the list they give, and its recall of the ``exact`` one."""
@@ -177,20 +184,21 @@ class CellSearch:
     def _matches(self, queries: Queries, quantiser: Codebooks | None = None) -> DataFrame:
         """Each query's best ``top_k`` from every tile that it visits, by its codes if given a quantiser."""
         routes, n_tasks, width = self._routes(queries), task_count(self.spark), self._map.centroid.shape[1]
-        demand = routes.groupBy("block").count().collect()
+        load = F.ceil(F.least("top_k", F.lit(self._tile_rows)) / _RESULTS_PER_ROW)
+        demand = routes.groupBy("block").agg(F.sum(load)).collect()
         lane_rows = min(self._tile_rows, 1 + sum(count for _, count in demand) // n_tasks)
         lanes = [(block, math.ceil(count / lane_rows)) for block, count in sorted(demand)]
         first_tiles = arrays.starts(np.array([count for _, count in lanes], np.int64)).tolist()
         tiles = [(*entry, first) for entry, first in zip(lanes, first_tiles)]
-        tiles = F.broadcast(small_table(self.spark, tiles, "block bigint, n_lanes bigint, first_tile bigint"))
+        tiles = F.broadcast(small_table(self.spark, tiles, "block bigint, n_lanes int, first_tile int"))
 
         routes = queries.attach_exclusions(routes, self._members.select("movie_id", "block")).join(tiles, "block")
-        routes = routes.withColumn("tile", F.col("first_tile") + F.pmod(F.xxhash64("query_id"), "n_lanes"))
+        routes = routes.withColumn("tile", F.col("first_tile") + F.pmod(F.hash("query_id"), "n_lanes"))
         every_lane = F.explode(F.sequence("first_tile", F.col("first_tile") + F.col("n_lanes") - 1))
         members = self._members.join(tiles, "block").select(
             every_lane.alias("tile"), "cell", "movie_id", "codes" if quantiser else "vector"
         )
-        sides = (side.repartition(n_tasks, "tile").groupBy("tile") for side in (routes, members))
+        sides = (side.repartitionById(n_tasks, "tile").groupBy("tile") for side in (routes, members))
         return next(sides).cogroup(next(sides)).applyInArrow(
             lambda left, right: _score_tile(left, right, width, quantiser),
             routes.select("query_id", "top_k").schema.add("movie_id", "long").add("score", "double"),

@@ -128,7 +128,8 @@ class Codebooks:
                 for place, points in enumerate(self._slices(table["vector"])):
                     totals[place] += _totals(points, self.centres[place], self.by_cosine)
             used = np.flatnonzero(totals[..., 0])
-            yield pa.record_batch({"centre": used, "totals": arrays.to_vectors(totals.reshape(slices * count, -1)[used])})
+            sums = arrays.to_vectors(totals.reshape(slices * count, -1)[used])
+            yield pa.record_batch({"centre": used, "totals": sums})
 
         summed = (
             movies.select("vector")

@@ -76,8 +76,8 @@ def _with_sequence_parts(users: DataFrame, movies: VectorTable) -> DataFrame:
 
 
 def _sequences(parts: pa.Array, read_movies: VectorReader, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(parts), _CHUNK_USERS):
-        profiles, recent = parts.slice(start, _CHUNK_USERS).flatten()
+    for chunk in arrays.chunks(parts, _CHUNK_USERS):
+        profiles, recent = chunk.flatten()
         yield arrays.prepend(arrays.to_matrix(profiles, width), read_movies(recent), arrays.list_lengths(recent))
 
 
@@ -126,12 +126,13 @@ def with_example_checks(examples: DataFrame, vectors: TextVectors) -> DataFrame:
         rated, negative = entries[first], entries[first + 1]
         is_known[first], is_known[first + 1] = profile.any(axis=1), False
         total = profile + np.add.reduceat(entries, first) - rated - negative
-        return np.add.reduceat(is_known, first, dtype=np.int32), arrays.row_dots(total, rated), arrays.row_dots(total, negative)
+        n_unmasked = np.add.reduceat(is_known, first, dtype=np.int32)
+        return n_unmasked, arrays.row_dots(total, rated), arrays.row_dots(total, negative)
 
     @F.arrow_udf("struct<n_unmasked: int, pos_dot: double, neg_dot: double>")
     def check_examples(parts: pa.Array) -> pa.Array:
         arrays.keep_freed_memory()
-        checks = [check(*parts.slice(start, _CHUNK_EXAMPLES).flatten()) for start in range(0, len(parts), _CHUNK_EXAMPLES)]
+        checks = [check(*chunk.flatten()) for chunk in arrays.chunks(parts, _CHUNK_EXAMPLES)]
         return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*checks))), ["n_unmasked", "pos_dot", "neg_dot"])
 
     fetched = vectors.users.fetch(examples, "row_id", F.array("user_id"), "user_vector")

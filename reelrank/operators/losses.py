@@ -7,7 +7,7 @@ task. They never become rows.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,50 +26,44 @@ from reelrank.settings import DEFAULTS, LOSSES, LossSettings
 _STACK_ROWS = 1024
 
 
-@dataclass(frozen=True)
 class BatchStack:
-    """Consecutive batch records of one size, seen as arrays."""
-
-    records: pa.RecordBatch
-
-    @staticmethod
-    def split(tables: Iterable[pa.RecordBatch], max_rows: int = _STACK_ROWS) -> Iterator[BatchStack]:
-        """Cut a task's records, in order, into stacks of at most ``max_rows`` examples or else one batch."""
+    """Consecutive batch records of one size, with their ids and ratings as matrices of batches by slots."""
+
+    def __init__(self, records: pa.RecordBatch):
+        self.records = records
+        self.batch_ids = arrays.to_numpy(records["batch_id"])
+        self.ratings, self.user_ids = self.column("ratings"), self.column("user_ids")
+        self.candidate_ids = np.hstack([self.column("movie_ids"), self.column("neg_movie_ids")])
+
+    @classmethod
+    def split(cls, tables: Iterable[pa.RecordBatch]) -> Iterator[BatchStack]:
+        """Cut a task's records, in order, into stacks of bounded size."""
+        arrays.keep_freed_memory()
         for table in tables:
             sizes = arrays.to_numpy(table["batch_size"])
-            edges = [*np.flatnonzero(np.diff(sizes, prepend=0)), len(sizes)]
-            for first, end in zip(edges, edges[1:]):
-                step = max(1, max_rows // int(sizes[first]))
-                for start in range(first, end, step):
-                    yield BatchStack(table.slice(start, min(step, end - start)))
+            for first, end in pairwise([*np.flatnonzero(np.diff(sizes, prepend=0)), len(sizes)]):
+                yield from map(cls, arrays.chunks(table[first:end], max(1, _STACK_ROWS // sizes[first])))
 
     def column(self, name: str) -> np.ndarray:
-        """A list column as a matrix of batches by slots."""
+        """A list column as a matrix."""
         return arrays.flat(self.records[name]).reshape(len(self.records), -1)
 
-    @property
-    def candidate_ids(self) -> np.ndarray:
-        """Each batch's rated movies followed by its sampled ones."""
-        return np.hstack([self.column("movie_ids"), self.column("neg_movie_ids")])
-
     def sequences(self, read_users: VectorReader, read_movies: VectorReader) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors and lengths of every row's user sequence, followed by those of every candidate."""
+        """The vectors and lengths of all sequences, batch by batch: first its candidates, then its users."""
+        n_batches, size = self.ratings.shape
+        n_movies = np.ones((n_batches, 3 * size), np.int64)
+        n_movies[:, -size:] = self.column("history_lens") if "history_lens" in self.records.schema.names else 0
+        profile_places = arrays.starts(n_movies.ravel()).reshape(n_movies.shape)[:, -size:].ravel()
         users, movies = read_users(self.records["user_vectors"]), read_movies(self.records["movie_vectors"])
-        lengths = np.ones(3 * len(users), np.int64)
-        if "history_lens" in self.records.schema.names:
-            n_candidates = 2 * len(users) // len(self.records)
-            in_history = arrays.places(arrays.list_lengths(self.records["movie_vectors"])) >= n_candidates
-            history_lens = arrays.flat(self.records["history_lens"])
-            users, lengths[: len(history_lens)] = arrays.prepend(users, movies[in_history], history_lens)
-            movies = movies[~in_history]
-        return np.concatenate([users, movies]), lengths
-
-    def objective(self, embeddings: np.ndarray, settings: LossSettings) -> Objective:
-        """The losses, given one embedding for each of ``sequences``."""
-        users, candidates = (
-            part.reshape(len(self.records), -1, part.shape[1]) for part in np.split(embeddings, [len(embeddings) // 3])
-        )
-        return Objective(users, candidates, self.column("ratings"), self.column("user_ids"), self.candidate_ids, settings)
+        n_movies[:, -size:] += 1
+        return np.insert(movies, profile_places, users, axis=0), n_movies.ravel()
+
+    def objective(self, embeddings: np.ndarray, settings: LossSettings, part: slice = slice(None)) -> Objective:
+        """The losses of all batches or a part of them, given one embedding for each of their sequences."""
+        size = self.ratings.shape[1]
+        by_batch = embeddings.reshape(-1, 3 * size, embeddings.shape[1])
+        labels = self.ratings[part], self.user_ids[part], self.candidate_ids[part]
+        return Objective(by_batch[:, -size:], by_batch[:, :-size], *labels, settings)
 
 
 def with_batch_vectors(batches: DataFrame, vectors: TextVectors) -> DataFrame:
@@ -119,12 +113,12 @@ def in_batch_negatives(batches: DataFrame) -> DataFrame:
 
     def find(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stack in BatchStack.split(tables):
-            valid = negative_mask(stack.column("user_ids"), stack.candidate_ids)
+            valid = negative_mask(stack.user_ids, stack.candidate_ids)
             batch, slot = np.indices(valid.shape[:2], np.int32).reshape(2, -1)
             counts = valid.sum(axis=2, dtype=np.int32).ravel()
             yield pa.record_batch(
                 {
-                    "batch_id": stack.records["batch_id"].take(batch),
+                    "batch_id": stack.batch_ids[batch],
                     "slot": slot,
                     "row_id": stack.column("row_ids").ravel(),
                     "n_negatives": counts,
@@ -132,8 +126,7 @@ def in_batch_negatives(batches: DataFrame) -> DataFrame:
                 }
             )
 
-    needed = batches.select("batch_id", "batch_size", "row_ids", "user_ids", "movie_ids", "neg_movie_ids")
-    return needed.mapInArrow(find, "batch_id bigint, slot int, row_id bigint, n_negatives int, negatives array<int>")
+    return batches.mapInArrow(find, "batch_id bigint, slot int, row_id bigint, n_negatives int, negatives array<int>")
 
 
 def hard_negatives(batches: DataFrame, vectors: TextVectors, settings: LossSettings) -> DataFrame:

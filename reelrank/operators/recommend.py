@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.audience import Audience
@@ -15,6 +15,10 @@ from reelrank.operators.metrics import held_out_relevance, mean_metrics, score_l
 from reelrank.operators.search import Queries
 
 
+def _query_vectors(rows: DataFrame, key: str, vector: Column | str, catalogue: Catalogue) -> DataFrame:
+    return rows.select(key, vector, F.lit(catalogue.settings.top_k)).toDF("query_id", "vector", "top_k")
+
+
 def recommend_unseen(
     users: DataFrame,
     audience: Audience,
@@ -32,23 +36,23 @@ def recommend_unseen(
     if exclusions is not None:
         barred = barred.unionByName(exclusions.select("user_id", "movie_id"))
     embedded = embed_users(users.select("user_id", "text_vector", "recent_ids"), catalogue.text_vectors, encoder)
-    vectors = embedded.select("user_id", "embedding", F.lit(catalogue.settings.top_k)).toDF("query_id", "vector", "top_k")
+    vectors = _query_vectors(embedded, "user_id", "embedding", catalogue)
     found = catalogue.search(Queries(vectors, barred.toDF("query_id", "movie_id")), exact)
     return found.withColumnRenamed("query_id", "user_id")
 
 
 def recommend_from_profiles(profiles: DataFrame, catalogue: Catalogue, encoder: SequenceEncoder) -> DataFrame:
     """The best movies for users known only by the ``text_vector`` of their profile."""
-    vectors = profiles.select("user_id", encoder.embed_single("text_vector"), F.lit(catalogue.settings.top_k))
+    vectors = _query_vectors(profiles, "user_id", encoder.embed_single("text_vector"), catalogue)
     found = catalogue.search(Queries.without_exclusions(vectors.toDF("query_id", "vector", "top_k")))
     return found.withColumnRenamed("query_id", "user_id")
 
 
 def similar_movies(catalogue: Catalogue, exact: bool = False) -> DataFrame:
     """For every ``seed_movie_id``, the most similar other movies."""
-    seeds = catalogue.embedded.withColumn("query_id", F.col("movie_id"))
-    vectors = seeds.select("query_id", "vector", F.lit(catalogue.settings.top_k).alias("top_k"))
-    found = catalogue.search(Queries(vectors, seeds.select("query_id", "movie_id")), exact)
+    vectors = _query_vectors(catalogue.embedded, "movie_id", "vector", catalogue)
+    themselves = vectors.select("query_id", F.col("query_id").alias("movie_id"))
+    found = catalogue.search(Queries(vectors, themselves), exact)
     return found.withColumnRenamed("query_id", "seed_movie_id")
 
 

@@ -17,9 +17,12 @@ SEARCH_ENDPOINTS = (
     "recommend_with_user",
     "recommend_with_user_id",
 )
+DESCRIBING_ENDPOINTS = ("recommend_with_item", "recommend_with_user")
 ENDPOINTS = ("item_id", "user_id", "embed_query", *SEARCH_ENDPOINTS)
 EXCLUSION_SOURCES = ("from_caller", "from_history", "from_target", "is_seed")
 
+_ACTIVITY_FIELDS = ("ts", "rating", "movie_id", "movie_text")
+
 
 def calls(*endpoints: str) -> Column:
     """Whether a request calls one of these endpoints."""
@@ -29,8 +32,8 @@ def calls(*endpoints: str) -> Column:
 def _faults(settings: Settings) -> dict[str, Column]:
     width = settings.encoder.width
 
-    def has_gap(entry: Column) -> Column:
-        return entry["ts"].isNull() | entry["rating"].isNull() | entry["movie_id"].isNull() | entry["movie_text"].isNull()
+    def has_gap(entries: str) -> Column:
+        return F.expr(f"exists({entries}, e -> {' OR '.join(f'e.{name} IS NULL' for name in _ACTIVITY_FIELDS)})")
 
     sound_sequence = F.size("inputs_embeds").between(1, settings.encoder.max_len) & F.forall(
         "inputs_embeds", lambda vector: is_sound(vector, width)
@@ -39,7 +42,7 @@ def _faults(settings: Settings) -> dict[str, Column]:
     needs_embedding = F.col("embedding").isNotNull() | calls("search_items")
     return {
         "endpoint": F.col("endpoint").isNull() | ~calls(*ENDPOINTS),
-        "activity": F.exists("history", has_gap) | F.exists("target", has_gap),
+        "activity": has_gap("history") | has_gap("target"),
         "inputs_embeds": needs_sequence & ~F.coalesce(sound_sequence, F.lit(False)),
         "embedding": needs_embedding & ~is_sound("embedding", width),
         "exclusions": F.exists("exclude_item_ids", lambda movie: movie.isNull()),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
-from reelrank.kernels.ranking import NO_FLOOR, SCORE_SCALE, QueryBlock, contenders, ranked
+from reelrank.kernels.ranking import SCORE_SCALE, QueryBlock, contenders, ranked
 from reelrank.operators.vector_table import VectorTable
 from reelrank.session import task_count
 
+_CHUNK_RESULTS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Queries:
@@ -33,7 +36,7 @@ class Queries:
     @classmethod
     def without_exclusions(cls, vectors: DataFrame) -> Queries:
         """Queries that may get any movie."""
-        return cls(vectors, vectors.select("query_id", F.lit(None).cast("bigint").alias("movie_id")).filter(F.lit(False)))
+        return cls(vectors, vectors.selectExpr("query_id", "bigint(null) AS movie_id").filter("false"))
 
     @property
     def id_type(self) -> str:
@@ -64,17 +67,26 @@ class Queries:
         return rows.join(lists, keys, "left")
 
 
+def query_chunks(table: pa.Table | pa.RecordBatch, n_movies: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Query rows of similar list length, a bounded number of results at a time."""
+    lengths = np.minimum(arrays.to_numpy(table["top_k"]), n_movies).astype(np.int64)
+    order = np.argsort(lengths, kind="stable")
+    chunk = arrays.starts(lengths[order]) // _CHUNK_RESULTS
+    return map(table.take, np.split(order, np.flatnonzero(np.diff(chunk)) + 1))
+
+
 def query_block(table: pa.Table | pa.RecordBatch, width: int) -> QueryBlock:
     """The arrays of some query rows."""
     arrays.keep_freed_memory()
-    floor = arrays.to_numpy(table["floor"]) if "floor" in table.schema.names else np.full(len(table), NO_FLOOR)
-    return QueryBlock(
-        arrays.unit_rows(arrays.to_matrix(table["vector"], width)),
-        arrays.to_numpy(table["top_k"]).astype(np.int64),
-        floor,
+    block = QueryBlock.of(
+        arrays.to_matrix(table["vector"], width),
+        arrays.to_numpy(table["top_k"]),
         arrays.owners(arrays.list_lengths(table["excluded"])),
         arrays.flat(table["excluded"]),
     )
+    if "floor" in table.schema.names:
+        block.floor[:] = arrays.to_numpy(table["floor"])
+    return block
 
 
 def best_matches(matches: DataFrame, *carried: str) -> DataFrame:
@@ -90,7 +102,7 @@ def scan_search(queries: Queries, movies: VectorTable) -> DataFrame:
 
     def scan(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors = shared.value
-        for table in tables:
+        for table in chain.from_iterable(query_chunks(table, len(ids)) for table in tables):
             block = query_block(table, width)
             matches, rank = ranked(contenders(block, np.arange(len(table)), ids, vectors[:-1]), block.top_k)
             query_ids = table["query_id"].take(matches.row)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,14 @@ from reelrank.operators.audience import Audience
 from reelrank.operators.catalogue import Catalogue
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import embed_users, encode_text_lists
-from reelrank.operators.requests import SEARCH_ENDPOINTS, calls, stated_exclusions, validate
+from reelrank.operators.requests import DESCRIBING_ENDPOINTS, SEARCH_ENDPOINTS, calls, stated_exclusions, validate
 from reelrank.operators.search import Queries
 from reelrank.operators.text_models import TextModel
 from reelrank.settings import Settings
 from reelrank.sources.scratch import stage
 
 _BY_STORED_USER = "recommend_with_user_id"
+_USER_ID_ENDPOINTS = ("user_id", _BY_STORED_USER)
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,20 @@ class Recommender:
 
     def queries(self, requests: DataFrame, *endpoints: str) -> Queries:
         """The search behind each accepted request to endpoints that don't read the user store."""
-        vectors = [self._vectors(requests.filter(calls(endpoint)), endpoint) for endpoint in endpoints]
-        vectors = reduce(DataFrame.unionByName, (rows.select("request_id", "vector", "top_k") for rows in vectors))
+        sources = {
+            ("search_items",): lambda rows: rows.withColumn("vector", F.col("embedding").cast("array<double>")),
+            ("recommend_with_item_id",): lambda rows: rows.join(self.catalogue.embedded, "movie_id"),
+            ("recommend_with_query",): self._embedded,
+            DESCRIBING_ENDPOINTS: lambda rows: self._embedded(
+                described_features(rows, self.text_model, self.encoder.shape.max_len)
+            ),
+        }
+        parts = [
+            with_vector(requests.filter(calls(*served))).select("request_id", "vector", "top_k")
+            for group, with_vector in sources.items()
+            if (served := [endpoint for endpoint in group if endpoint in endpoints])
+        ]
+        vectors = reduce(DataFrame.unionByName, parts)
         exclusions = stated_exclusions(requests.filter(calls(*endpoints))).drop("source")
         return Queries(*(rows.withColumnRenamed("request_id", "query_id") for rows in (vectors, exclusions)))
 
@@ -56,8 +69,12 @@ class Recommender:
         An ok response fills one of ``stored_text``, ``embedding`` and ``candidates``.
         """
         checked = stage(validate(requests, Settings(encoder=self.encoder.shape, search=self.catalogue.settings)))
+        asked_for = checked.filter(calls(*_USER_ID_ENDPOINTS)).select("user_id").dropna().distinct()
+        return replace(self, audience=self.audience.only(asked_for))._responses(checked)
+
+    def _responses(self, checked: DataFrame) -> DataFrame:
         valid = checked.filter("is_valid")
-        by_movie, by_user = calls("item_id", "recommend_with_item_id"), calls("user_id", _BY_STORED_USER)
+        by_movie, by_user = calls("item_id", "recommend_with_item_id"), calls(*_USER_ID_ENDPOINTS)
 
         def stored_text(wanted: Column, stored: DataFrame, key: str, text: str) -> DataFrame:
             found = valid.filter(wanted).select("request_id", key).join(stored, key)
@@ -79,28 +96,17 @@ class Recommender:
             answers = answers.join(part, "request_id", "left")
         is_missing = (by_movie | by_user) & F.col("stored_text").isNull()
         status = F.when(~F.col("is_valid"), "invalid").when(is_missing, "not_found").otherwise("ok")
+        is_searched = (status == "ok") & calls(*SEARCH_ENDPOINTS)
         return answers.select(
             "request_id",
             status.alias("status"),
             F.when(calls("item_id", "user_id"), F.col("stored_text")).alias("stored_text"),
             "embedding",
-            F.when((status == "ok") & calls(*SEARCH_ENDPOINTS), F.coalesce("candidates", F.array())).alias("candidates"),
+            F.when(is_searched, F.coalesce("candidates", F.array())).alias("candidates"),
         )
 
-    def _vectors(self, requests: DataFrame, endpoint: str) -> DataFrame:
-        if endpoint == "search_items":
-            return requests.withColumn("vector", F.col("embedding").cast("array<double>"))
-        if endpoint == "recommend_with_query":
-            return requests.withColumn("vector", self.encoder.embed("inputs_embeds"))
-        if endpoint == "recommend_with_item_id":
-            return requests.join(self.catalogue.embedded.select("movie_id", "vector"), "movie_id")
-        if endpoint == "recommend_with_item":
-            described = self.text_model.with_vector(requests.select("request_id", "top_k", "movie_text"), "movie_text")
-            return described.withColumn("vector", self.encoder.embed_single("text_vector"))
-        newest_first = F.reverse(F.coalesce("history.movie_text", F.array()))
-        texts = F.slice(F.concat(F.array("user_text"), newest_first), 1, self.encoder.shape.max_len)
-        described = encode_text_lists(requests.select("request_id", "top_k", texts.alias("texts")), "texts", self.text_model)
-        return described.withColumn("vector", self.encoder.embed("inputs_embeds"))
+    def _embedded(self, sequences: DataFrame) -> DataFrame:
+        return sequences.withColumn("vector", self.encoder.embed("inputs_embeds"))
 
     def _for_stored_users(self, requests: DataFrame, exact: bool) -> DataFrame:
         """Search once per user rather than per request, so that a much-requested heavy user stays cheap.
@@ -130,6 +136,17 @@ class Recommender:
         )
 
 
+def described_features(requests: DataFrame, text_model: TextModel, max_len: int) -> DataFrame:
+    """``inputs_embeds`` of the movie or user that each request describes in its own words, with its ``top_k``.
+
+    A user's sequence is their text and then their history from its last entry back, whatever the entries' times.
+    """
+    newest_first = F.reverse(F.coalesce("history.movie_text", F.array()))
+    of_user = F.slice(F.concat(F.array("user_text"), newest_first), 1, max_len)
+    texts = F.when(calls("recommend_with_user"), of_user).otherwise(F.array("movie_text"))
+    return encode_text_lists(requests.select("request_id", "top_k", texts.alias("texts")), "texts", text_model)
+
+
 def with_titles(found: DataFrame, titles: DataFrame) -> DataFrame:
     """Search results as answers to requests, with each movie's text."""
     answers = found.join(titles, "movie_id", "left")

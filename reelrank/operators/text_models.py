@@ -102,7 +102,8 @@ class TokenVectors(TextModel):
 
     def _sum_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         keyed = rows.withColumn("text_key", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
-        occurrences = keyed.dropDuplicates(["text_key"]).select("text_key", F.explode_outer(tokens(text)).alias("token"))
+        distinct = keyed.dropDuplicates(["text_key"])
+        occurrences = distinct.select("text_key", F.explode_outer(tokens(text)).alias("token"))
         totals = F.expr(f"array({', '.join(f'sum(vec[{place}])' for place in range(self.width))})")
         sums = (
             occurrences.join(self.table, "token", "left")
@@ -110,8 +111,8 @@ class TokenVectors(TextModel):
             .agg(F.count("token").alias("n_tokens"), F.count("vec").alias("n_known"), totals.alias("total"))
         )
         vec = F.when(F.col("n_known") > 0, unit("total")).otherwise(zeros(self.width))
-        encoded = stage(sums.select("text_key", F.struct("n_tokens", "n_known", vec).cast(ENCODED_TYPE).alias("encoded")))
-        return keyed.join(encoded, "text_key", "left").drop("text_key")
+        encoded = sums.select("text_key", F.struct("n_tokens", "n_known", vec).cast(ENCODED_TYPE).alias("encoded"))
+        return keyed.join(stage(encoded), "text_key", "left").drop("text_key")
 
 
 class HashedTokens(TextModel):

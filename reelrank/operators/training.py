@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
-from reelrank.kernels.attention import Transformer
+from reelrank.kernels.attention import Dropout, Transformer
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import TextVectors
 from reelrank.operators.losses import BatchStack, with_batch_vectors
@@ -60,24 +60,39 @@ class _Replica:
     """One task's copy of a learner."""
 
     def __init__(self, learner: Learner):
-        self.settings, self.steps = learner.settings, learner.steps
-        self.weights, self.moments = learner.encoder.weights.copy(), learner.moments.copy()
-        self.model = Transformer(learner.encoder.shape, self.weights)
-        self.losses = np.zeros(len(LOSSES))
-
-    def step(self, batch: BatchStack, inputs: np.ndarray, lengths: np.ndarray) -> None:
-        embeddings, backward = self.model.forward(inputs, lengths)
-        objective = batch.objective(embeddings, self.settings.loss)
-        self.losses += [objective.term(name).value[0] for name in LOSSES]
-        gradient = backward(np.concatenate(objective.term(self.settings.loss.name).gradients(), axis=1)[0])
-
-        self.steps += 1
-        train, (mean, square) = self.settings.train, self.moments
+        self._learner, self._settings = learner, learner.settings
+        self._weights, self._moments = learner.encoder.weights.copy(), learner.moments.copy()
+        self._model = Transformer(learner.encoder.shape, self._weights)
+        self._n_steps, self._n_examples, self._losses = 0, 0, np.zeros(len(LOSSES))
+
+    def train(self, stack: BatchStack, vectors: np.ndarray, lengths: np.ndarray) -> None:
+        """Take one step per batch, and add up all nine losses as they were before each step."""
+        loss, train, embedded = self._settings.loss, self._settings.train, []
+        lengths = lengths.reshape(len(stack.batch_ids), -1)
+        for place, inputs in enumerate(np.split(vectors, np.cumsum(lengths.sum(axis=1))[:-1])):
+            dropout = Dropout(train.dropout, (train.seed, self._learner.steps, stack.batch_ids[place]))
+            embeddings, backward = self._model.forward(inputs, lengths[place], dropout)
+            objective = stack.objective(embeddings, loss, slice(place, place + 1))
+            by_user, by_candidate = objective.term(loss.name).gradients()
+            self._update(backward(np.concatenate([by_candidate[0], by_user[0]])))
+            embedded.append(embeddings)
+        logged = stack.objective(np.concatenate(embedded), loss)
+        self._losses += [logged.term(name).value.sum() for name in LOSSES]
+        self._n_examples += stack.ratings.size
+
+    def totals(self) -> np.ndarray:
+        """What adds up over replicas: steps, examples, losses, and the state weighted by the steps behind it."""
+        state = np.append(self._weights, self._moments).astype(np.float64) * self._n_steps
+        return np.concatenate([[self._n_steps, self._n_examples], self._losses, state])
+
+    def _update(self, gradient: np.ndarray) -> None:
+        self._n_steps += 1
+        train, steps, (mean, square) = self._settings.train, self._learner.steps + self._n_steps, self._moments
         mean += (1 - _BETAS[0]) * (gradient - mean)
         square += (1 - _BETAS[1]) * (gradient * gradient - square)
-        spread = np.sqrt(square / (1 - _BETAS[1] ** self.steps)) + _EPSILON
-        self.weights *= 1 - train.learning_rate * train.weight_decay
-        self.weights -= train.learning_rate / (1 - _BETAS[0] ** self.steps) * mean / spread
+        spread = np.sqrt(square / (1 - _BETAS[1] ** steps)) + _EPSILON
+        self._weights *= 1 - train.learning_rate * train.weight_decay
+        self._weights -= train.learning_rate / (1 - _BETAS[0] ** steps) * mean / spread
 
 
 @dataclass(frozen=True)
@@ -114,15 +129,13 @@ class Epoch:
         readers = self.vectors.readers
 
         def run_replica(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            replicas, n_steps, n_examples = [_Replica(learner) for learner in learners], 0, 0
-            for batch in BatchStack.split(tables, max_rows=1):
-                inputs, lengths = batch.sequences(*readers)
-                n_steps, n_examples = n_steps + 1, n_examples + len(lengths) // 3
+            replicas = [_Replica(learner) for learner in learners]
+            for stack in BatchStack.split(tables):
+                sequences = stack.sequences(*readers)
                 for replica in replicas:
-                    replica.step(batch, inputs, lengths)
-            states = [np.append(replica.weights, replica.moments).astype(np.float64) * n_steps for replica in replicas]
-            sums = [np.concatenate([[n_steps, n_examples], one.losses, state]) for one, state in zip(replicas, states)]
-            yield pa.record_batch({"sums": arrays.to_vectors(np.concatenate(sums)[None])})
+                    replica.train(stack, *sequences)
+            totals = np.concatenate([replica.totals() for replica in replicas])
+            yield pa.record_batch({"sums": arrays.to_vectors(totals[None])})
 
         summed = (
             self.batches.filter(F.col("stretch") == stretch)

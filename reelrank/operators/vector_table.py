@@ -53,6 +53,11 @@ class VectorTable:
     def _staged(self) -> DataFrame:
         return stage(self.rows, lasting=True)
 
+    def ready(self) -> VectorTable:
+        """Broadcast or store the table now rather than on first use, so that this can overlap with other work."""
+        _ = self.broadcast if self.is_small else self._staged
+        return self
+
     def fetch(self, rows: DataFrame, key: str, ids: Column | str, into: str) -> DataFrame:
         """Add a column from which ``reader()`` gets the vectors of a list of ids. ``key`` must identify a row."""
         if self.is_small:

@@ -12,10 +12,10 @@ from reelrank.kernels.attention import weight_shapes
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans.evaluate import build_stores, measure
 from reelrank.session import together
-from reelrank.sources.bundle import DEFAULT_MODEL_NAME, Bundle
-from reelrank.sources.checkpoints import Checkpoint
 from reelrank.sources.storage import write_table
 from reelrank.sources.tables import SCHEMAS, Dataset, small_table
+from reelrank.stores.bundle import DEFAULT_MODEL_NAME, Bundle
+from reelrank.stores.checkpoints import Checkpoint
 
 
 class BundleCheckError(RuntimeError):
@@ -80,7 +80,7 @@ def describe_bundle(bundle: Bundle) -> DataFrame:
     shapes = weight_shapes(bundle.checkpoint.encoder.shape)
     columns = [F.flatten(name) if len(shape) == 2 else F.col(name) for name, shape in shapes.items()]
     audience = bundle.user_store.audience()
-    ratings = audience.ratings_of(audience.subset())
+    ratings = audience.ratings_of(audience.subset()).withColumn("size", F.abs(F.col("rating").cast("double")))
 
     def sizes(rows: DataFrame, values: Column | str) -> DataFrame:
         magnitude = F.aggregate(values, F.lit(0.0), lambda total, x: total + F.abs(x))
@@ -89,7 +89,7 @@ def describe_bundle(bundle: Bundle) -> DataFrame:
     records = {
         "weights": sizes(weights.select(F.explode(F.array(*columns)).alias("values")), "values"),
         "movies": sizes(bundle.item_store.records(), "embedding"),
-        "users": ratings.groupBy("user_id").agg(F.count("*"), F.sum(F.abs(F.col("rating").cast("double")))).drop("user_id"),
+        "users": ratings.groupBy("user_id").agg(F.count("*"), F.sum("size")).drop("user_id"),
     }
     if isinstance(bundle.text_model, TokenVectors):
         records["tokens"] = sizes(bundle.text_model.table, "vec")

@@ -8,9 +8,9 @@ from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
 from reelrank.session import together
 from reelrank.sources.delivery import RATINGS, fingerprint, latest_profiles, latest_titles
-from reelrank.sources.item_store import ItemStore
 from reelrank.sources.scratch import stage
-from reelrank.sources.user_store import UserStore
+from reelrank.stores.item_store import ItemStore
+from reelrank.stores.user_store import UserStore
 
 
 def refresh_items(store: ItemStore, delivery: DataFrame, text_model: TextModel, encoder: SequenceEncoder) -> DataFrame:

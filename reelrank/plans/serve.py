@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.requests import validate
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.bundle import Bundle
 from reelrank.sources.storage import write_table
+from reelrank.stores.bundle import Bundle
 
 
 def screen_requests(requests: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

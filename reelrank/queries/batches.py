@@ -23,7 +23,9 @@ def dealt_ratings(dataset: Dataset, with_history: bool = False) -> DataFrame:
     return batching.deal_batches(ratings, batching.negative_pool(dataset.titles, ratings))
 
 
-def shuffle_shard(spark: SparkSession, folder: str, epochs: int = 3, shards: int = 8, seed: int = _SHUFFLE_SEED) -> DataFrame:
+def shuffle_shard(
+    spark: SparkSession, folder: str, epochs: int = 3, shards: int = 8, seed: int = _SHUFFLE_SEED
+) -> DataFrame:
     """The training ratings for several epochs, each freshly shuffled and dealt into disjoint shards."""
     ratings = stage(batching.subset_ratings(read_log(spark, folder)).select("row_id", "user_id"))
     return batching.shuffle_shard(ratings, epochs, shards, seed).select("epoch", "row_id", "user_id", "shard", "pos")
@@ -45,7 +47,8 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nested training examples with the text vectors they refer to, and check each as read back."""
-    dataset, text_model, work = read_dataset(spark, folder), TokenVectors.read(spark, folder), scratch_folder(spark, "examples")
+    dataset, text_model = read_dataset(spark, folder), TokenVectors.read(spark, folder)
+    work = scratch_folder(spark, "examples")
     nested, users, movies = together(
         spark,
         lambda: write_table(batching.nest_examples(dealt_ratings(dataset, with_history=True)), f"{work}/examples"),
@@ -53,7 +56,9 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
         lambda: write_table(text_model.with_vector(dataset.titles, "movie_text"), f"{work}/movies"),
     )
     negative = F.col("negative.movie_id").alias("neg_movie_id")
-    examples = nested.select("row_id", "batch_id", "slot", "user.user_id", "item.movie_id", negative, "rating", "user.history_ids")
+    examples = nested.select(
+        "row_id", "batch_id", "slot", "user.user_id", "item.movie_id", negative, "rating", "user.history_ids"
+    )
     return with_example_checks(examples, TextVectors(users, movies, text_model.width))
 
 

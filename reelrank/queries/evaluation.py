@@ -14,9 +14,9 @@ from reelrank.plans.evaluate import compare_encoders, evaluate
 from reelrank.queries.inputs import read_checkpoints, serving_checkpoint, text_catalogue
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, POOLING_MODES
-from reelrank.sources.checkpoints import checkpoint_ids, load_checkpoint
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.tables import read_dataset, read_log, read_table, small_table
+from reelrank.stores.checkpoints import checkpoint_ids, load_checkpoint
 
 _TOP_K = DEFAULTS.search.top_k
 
@@ -27,7 +27,8 @@ def _ranker_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def _per_user(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     relevance = metrics.held_out_relevance(mark_training(read_log(spark, folder)))
-    return metrics.score_lists(_ranker_lists(spark, folder), relevance, _TOP_K, ["ranker"]).select("ranker", "user_id", *columns)
+    scored = metrics.score_lists(_ranker_lists(spark, folder), relevance, _TOP_K, ["ranker"])
+    return scored.select("ranker", "user_id", *columns)
 
 
 def _validate(spark: SparkSession, folder: str, encoders: dict[str, SequenceEncoder]) -> DataFrame:
@@ -69,7 +70,7 @@ def compare_rankers(spark: SparkSession, folder: str) -> DataFrame:
     """The outside rankers' six mean metrics, for validation and test users apart."""
     held_out = stage(mark_training(read_log(spark, folder)).filter(~F.col("is_train")))
     scored = metrics.score_lists(_ranker_lists(spark, folder), metrics.held_out_relevance(held_out), _TOP_K, ["ranker"])
-    subsets = validation_groups(held_out).select("user_id", F.when(F.col("is_val"), "val").otherwise("test").alias("subset"))
+    subsets = validation_groups(held_out).withColumn("subset", F.when(F.col("is_val"), "val").otherwise("test"))
     return metrics.mean_metrics(scored.join(subsets, "user_id"), "ranker", "subset")
 
 
@@ -77,7 +78,7 @@ def unreachable_targets(spark: SparkSession, folder: str) -> DataFrame:
     """How many held-out movies can never be recommended, and so the best recall that any model could reach."""
     audience = Audience.of(read_dataset(spark, folder))
     users = audience.evaluated
-    return metrics.recall_ceiling(audience.ratings_of(users), users.select("user_id", "subset"), audience.titles, _TOP_K)
+    return metrics.recall_ceiling(audience.ratings_of(users), users, audience.titles, _TOP_K)
 
 
 def evaluate_checkpoint(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import PAD_SIDES
+from reelrank.functions.vectors import PAD_SIDES, attention_mask
 from reelrank.operators import features
 from reelrank.operators.audience import Audience, summarise_users
 from reelrank.operators.batching import pad_in_batches
 from reelrank.operators.encoder import pool
+from reelrank.operators.requests import DESCRIBING_ENDPOINTS
 from reelrank.operators.sentence_model import SentenceModel
+from reelrank.operators.serving import described_features
 from reelrank.operators.text_models import HashedTokens, TextModel, TokenVectors
 from reelrank.operators.vector_table import VectorTable
 from reelrank.queries.inputs import accepted_requests, serving_checkpoint
@@ -21,33 +23,29 @@ from reelrank.sources.storage import write_table
 from reelrank.sources.tables import read_dataset, read_titles
 
 
-def _encode_all_texts(spark: SparkSession, folder: str, text_model: TextModel) -> DataFrame:
-    dataset = read_dataset(spark, folder)
-    texts = dataset.titles.select("movie_text").union(dataset.profiles.select("user_text"))
-    return write_table(text_model.encode_distinct(texts), f"{scratch_folder(spark, 'texts')}/text_vectors")
-
-
 def _active_users(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorTable]:
     dataset, text_model = read_dataset(spark, folder), TokenVectors.read(spark, folder)
     audience, movies = together(
-        spark, lambda: Audience.of(dataset), lambda: features.movie_text_vectors(dataset.titles, text_model)
+        spark, lambda: Audience.of(dataset), lambda: features.movie_text_vectors(dataset.titles, text_model).ready()
     )
     return text_model.with_vector(audience.subset(), "user_text"), movies
 
 
-def encode_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the vector of every distinct movie and user text, from the stored token vectors."""
-    return _encode_all_texts(spark, folder, TokenVectors.read(spark, folder))
+def encode_text(spark: SparkSession, folder: str, text_model: TextModel | None = None) -> DataFrame:
+    """Write the vector of every distinct movie and user text, by default from the stored token vectors."""
+    dataset, text_model = read_dataset(spark, folder), text_model or TokenVectors.read(spark, folder)
+    texts = dataset.titles.select("movie_text").union(dataset.profiles.select("user_text"))
+    return write_table(text_model.encode_distinct(texts), f"{scratch_folder(spark, 'texts')}/text_vectors")
 
 
 def encode_text_hashed(spark: SparkSession, folder: str) -> DataFrame:
     """Write a 384-wide vector of every distinct text by feature hashing, which leaves no token unknown."""
-    return _encode_all_texts(spark, folder, HashedTokens())
+    return encode_text(spark, folder, HashedTokens())
 
 
 def encode_text_pretrained(spark: SparkSession, folder: str) -> DataFrame:
     """Write the vector of every distinct text from the ONNX model that lies in the subfolder ``sentence_model``."""
-    return _encode_all_texts(spark, folder, SentenceModel.read(spark, f"{folder}/sentence_model"))
+    return encode_text(spark, folder, SentenceModel.read(spark, f"{folder}/sentence_model"))
 
 
 def text_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +68,18 @@ def user_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.user_features(*_active_users(spark, folder))
 
 
+def request_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input of each movie or user that a request describes, which shows how much of it the model can read."""
+    requests = accepted_requests(spark, folder, *DESCRIBING_ENDPOINTS)
+    described = described_features(requests, TokenVectors.read(spark, folder), DEFAULTS.encoder.max_len)
+    return described.select("request_id", "inputs_embeds", attention_mask("inputs_embeds").alias("attention_mask"))
+
+
 def user_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embed each active user from their profile and latest training movies."""
-    inputs, checkpoint = together(spark, lambda: _active_users(spark, folder), lambda: serving_checkpoint(spark, folder))
+    inputs, checkpoint = together(
+        spark, lambda: _active_users(spark, folder), lambda: serving_checkpoint(spark, folder)
+    )
     embedded = features.embed_users(*inputs, checkpoint.encoder)
     return embedded.select("user_id", (F.size("recent_ids") + 1).alias("seq_len"), "embedding")
 

@@ -11,8 +11,8 @@ from reelrank.operators.requests import accepted
 from reelrank.operators.serving import Recommender
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.session import together
-from reelrank.sources.checkpoints import Checkpoint, load_checkpoint
 from reelrank.sources.tables import read_dataset, read_table, read_titles
+from reelrank.stores.checkpoints import Checkpoint, load_checkpoint
 
 
 def read_checkpoints(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,13 +21,15 @@ from reelrank.sources.tables import read_dataset, read_log, read_table
 
 
 def _written(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    return materialize(spark, f"{scratch_folder(spark, 'prepared')}/{name}", build, options=prepare.LIST_TABLE_OPTIONS).rows
+    path = f"{scratch_folder(spark, 'prepared')}/{name}"
+    return materialize(spark, path, build, options=prepare.LIST_TABLE_OPTIONS).rows
 
 
 def _with_list_lengths(table: DataFrame) -> DataFrame:
     """Replace any lists by their lengths. One field of the entries tells those, so only that is read."""
     lists = [name for name in ("history", "target") if name in table.columns]
-    return table.withColumns({f"{name}_len": F.array_size(f"{name}.rating").cast("bigint") for name in lists}).drop(*lists)
+    lengths = {f"{name}_len": F.array_size(f"{name}.rating").cast("bigint") for name in lists}
+    return table.withColumns(lengths).drop(*lists)
 
 
 def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +37,9 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "dataset")
     tables = prepare.prepare_files(spark, unpack(read_table(spark, folder, "file_lines"), work), work)
     records = (_with_list_lengths(table.rows).withColumn("table_name", F.lit(name)) for name, table in tables.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), records).select(
-        "table_name", "user_id", "movie_id", "rating", "ts", "user_text", "movie_text", *splits.FLAGS, "history_len", "target_len"
-    )
+    everything = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), records)
+    fields = "user_id", "movie_id", "rating", "ts", "user_text", "movie_text"
+    return everything.select("table_name", *fields, *splits.FLAGS, "history_len", "target_len")
 
 
 def prepare_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +89,9 @@ def subset_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+def temporal_split(spark: SparkSession, folder: str, split: SplitSettings = DEFAULTS.split) -> DataFrame:
     """Split each user's ratings in time, and hand the heaviest users' holdout to validation."""
-    return splits.temporal_split(read_log(spark, folder)).drop("rating")
+    return splits.temporal_split(read_log(spark, folder), split).drop("rating")
 
 
 def temporal_split_by_movie(spark: SparkSession, folder: str) -> DataFrame:

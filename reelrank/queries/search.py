@@ -12,44 +12,49 @@ from reelrank.operators.search import Queries
 from reelrank.operators.serving import with_titles
 from reelrank.queries.inputs import accepted_requests, text_catalogue
 from reelrank.session import together
-from reelrank.settings import SearchSettings
+from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.storage import write_table
 
+_NINE_IN_TEN = SearchSettings(target_recall=0.9)
+
 
 def _vector_queries(spark: SparkSession, folder: str) -> Queries:
     requests = accepted_requests(spark, folder, "search_items")
     vector = F.col("embedding").cast("array<double>").alias("vector")
     queries = stage(requests.select(F.col("request_id").alias("query_id"), vector, "top_k", "exclude_item_ids"))
-    return Queries(queries.drop("exclude_item_ids"), queries.select("query_id", F.explode("exclude_item_ids").alias("movie_id")))
+    exclusions = queries.select("query_id", F.explode("exclude_item_ids").alias("movie_id"))
+    return Queries(queries.drop("exclude_item_ids"), exclusions)
 
 
-def _written_index(catalogue: Catalogue, with_codes: bool = False) -> CellIndex:
+def _written_index(catalogue: Catalogue, search: SearchSettings, with_codes: bool = False) -> CellIndex:
     spark = catalogue.titles.sparkSession
     folder = scratch_folder(spark, "index")
-    CellIndex.fit(stage(catalogue.embedded), catalogue.text_vectors.width, with_codes=with_codes).write(folder)
+    CellIndex.fit(stage(catalogue.embedded), catalogue.text_vectors.width, search, with_codes).write(folder)
     return CellIndex.read(spark, folder)
 
 
 def topk_search(spark: SparkSession, folder: str) -> DataFrame:
     """The exact nearest movies by cosine for each search request, under its own exclusions and limit."""
-    catalogue, queries = together(spark, lambda: text_catalogue(spark, folder).ready(), lambda: _vector_queries(spark, folder))
+    catalogue, queries = together(
+        spark, lambda: text_catalogue(spark, folder).ready(), lambda: _vector_queries(spark, folder)
+    )
     return with_titles(catalogue.search(queries), catalogue.titles)
 
 
-def ivf_index(spark: SparkSession, folder: str) -> DataFrame:
+def ivf_index(spark: SparkSession, folder: str, search: SearchSettings = DEFAULTS.search) -> DataFrame:
     """Cluster the movies into the cells of a search index, and show how near each lies to its centroid."""
-    index = _written_index(text_catalogue(spark, folder))
+    index = _written_index(text_catalogue(spark, folder), search)
     centroids = index.cells.to_table(spark).select(F.col("code").alias("cell"), F.col("centre").alias("centroid"))
     n_cells = F.lit(index.cells.centres.shape[1]).alias("n_cells")
     return index.members.join(centroids, "cell").select("movie_id", n_cells, "cell", "centroid", "similarity")
 
 
-def pq_codes(spark: SparkSession, folder: str) -> DataFrame:
+def pq_codes(spark: SparkSession, folder: str, search: SearchSettings = DEFAULTS.search) -> DataFrame:
     """Compress each movie's vector to one byte per slice, and show what each slice loses."""
     catalogue, work = text_catalogue(spark, folder), scratch_folder(spark, "codes")
     movies = stage(catalogue.embedded)
-    quantiser = fit_quantiser(movies, movies.count(), catalogue.text_vectors.width)
+    quantiser = fit_quantiser(movies, movies.count(), catalogue.text_vectors.width, search)
     coded = movies.select("movie_id", quantiser.assign("vector").alias("nearest")).select("movie_id", "nearest.*")
     codes, codebooks = together(
         spark, lambda: write_table(coded, f"{work}/codes"), lambda: quantiser.write(spark, f"{work}/codebooks")
@@ -60,18 +65,23 @@ def pq_codes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ann_search(spark: SparkSession, folder: str) -> DataFrame:
+def ann_search(spark: SparkSession, folder: str, search: SearchSettings = _NINE_IN_TEN) -> DataFrame:
     """Answer search requests from the cells and codes, with the least effort that finds nine in ten exact results."""
     catalogue = text_catalogue(spark, folder)
-    index, queries = together(spark, lambda: _written_index(catalogue, with_codes=True), lambda: _vector_queries(spark, folder))
-    return with_titles(CellSearch(index, SearchSettings(target_recall=0.9)).approximate(queries), catalogue.titles)
+    index, queries = together(
+        spark, lambda: _written_index(catalogue, search, with_codes=True), lambda: _vector_queries(spark, folder)
+    )
+    return with_titles(CellSearch(index, search).approximate(queries), catalogue.titles)
 
 
 def ann_probe_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How recall and work grow for each search request with the number of cells searched."""
     catalogue = text_catalogue(spark, folder)
     index, queries, _ = together(
-        spark, lambda: _written_index(catalogue), lambda: _vector_queries(spark, folder), catalogue.ready
+        spark,
+        lambda: _written_index(catalogue, DEFAULTS.search),
+        lambda: _vector_queries(spark, folder),
+        catalogue.ready,
     )
     sweep = CellSearch(index).probe_sweep(queries, catalogue.search(queries), [1, 2, 4, 8])
     return sweep.withColumnRenamed("query_id", "request_id")

@@ -9,11 +9,11 @@ from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans.export import describe_bundle, export_bundle
 from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries.inputs import serving_checkpoint
-from reelrank.sources.bundle import Bundle
-from reelrank.sources.item_store import ItemStore
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_dataset, read_table, read_titles
-from reelrank.sources.user_store import UserStore
+from reelrank.stores.bundle import Bundle
+from reelrank.stores.item_store import ItemStore
+from reelrank.stores.user_store import UserStore
 
 
 def new_user_store(spark: SparkSession, folder: str) -> UserStore:

@@ -24,6 +24,7 @@ SELECT user_id,
             OR len(earlier.history) + len(earlier.target) < len(later.history) + len(later.target) THEN 'updated'
         ELSE 'unchanged'
     END AS outcome,
-    later.user_text, [e.movie_id FOR e IN later.history] AS history_ids, [e.movie_id FOR e IN later.target] AS target_ids
+    later.user_text,
+    [e.movie_id FOR e IN later.history] AS history_ids, [e.movie_id FOR e IN later.target] AS target_ids
 FROM ({_MERGED_STORE}) AS later LEFT JOIN ({BUILD_USER_STORE}) AS earlier USING (user_id)
 """

@@ -103,6 +103,7 @@ class TrainSettings:
 
     learning_rate: float = 1e-3
     weight_decay: float = 0.01
+    dropout: float = 0.0
     seed: int = 0
     replicas: int | None = None
     sync_steps: int = 512
@@ -114,8 +115,9 @@ class TrainSettings:
 
     def __post_init__(self) -> None:
         require(self.replicas is None or self.replicas > 0, "replicas must be positive")
-        require(self.sync_steps > 0, "sync_steps must be positive")
-        require(self.max_epochs > 0, "max_epochs must be positive")
+        require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
+        for name in ("sync_steps", "max_epochs", "patience"):
+            require(getattr(self, name) > 0, f"{name} must be positive")
 
 
 @dataclass(frozen=True)

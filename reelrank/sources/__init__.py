@@ -1 +1 @@
-"""Readers and writers: raw inputs, stores, checkpoints and bundles."""
+"""Input tables and deliveries, and plain access to storage."""

@@ -16,15 +16,17 @@ from pyspark.sql import SparkSession
 from reelrank.operators.serving import Recommender
 from reelrank.operators.text_models import TextModel
 from reelrank.session import together
-from reelrank.sources.checkpoints import Checkpoint, load_checkpoint
-from reelrank.sources.item_store import ItemStore
 from reelrank.sources.storage import finished_names, write_table
 from reelrank.sources.tables import small_table
-from reelrank.sources.text_models import load_text_model, save_text_model
-from reelrank.sources.user_store import UserStore
+from reelrank.stores.checkpoints import Checkpoint, load_checkpoint
+from reelrank.stores.item_store import ItemStore
+from reelrank.stores.text_models import load_text_model, save_text_model
+from reelrank.stores.user_store import UserStore
 
 DEFAULT_MODEL_NAME = "reelrank"
 
+_MANIFEST = "model_name string, model_version string, ckpt_id bigint, settings string"
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -41,7 +43,9 @@ class Bundle:
         return cls(spark, registry, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
 
     @classmethod
-    def load(cls, spark: SparkSession, registry: str, name: str = DEFAULT_MODEL_NAME, version: str | None = None) -> Bundle:
+    def load(
+        cls, spark: SparkSession, registry: str, name: str = DEFAULT_MODEL_NAME, version: str | None = None
+    ) -> Bundle:
         """A finished version, by default the latest."""
         versions = [found for found in bundle_versions(spark, registry, name) if version in (None, found)]
         if not versions:
@@ -76,8 +80,7 @@ class Bundle:
     def publish(self, checkpoint: Checkpoint) -> None:
         """Write the manifest, which makes this version the one that is loaded."""
         row = self.name, self.version, checkpoint.ckpt_id, json.dumps(checkpoint.settings.to_dict())
-        manifest = small_table(self.spark, [row], "model_name string, model_version string, ckpt_id bigint, settings string")
-        write_table(manifest.coalesce(1), f"{self.folder}/manifest")
+        write_table(small_table(self.spark, [row], _MANIFEST), f"{self.folder}/manifest")
 
     def recommender(self) -> Recommender:
         """The model, from this bundle's files alone."""

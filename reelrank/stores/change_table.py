@@ -91,11 +91,11 @@ class ChangeTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their order and types; one that the rows lack is null."""
-        given = set(rows.columns)
-        values = {column.name: column.name if column.name in given else "null" for column in self.schema}
-        return rows.selectExpr(
-            *(f"cast({values[column.name]} AS {column.dataType.simpleString()}) {column.name}" for column in self.schema)
-        )
+        given, casts = set(rows.columns), []
+        for column in self.schema:
+            value = column.name if column.name in given else "null"
+            casts.append(f"cast({value} AS {column.dataType.simpleString()}) AS {column.name}")
+        return rows.selectExpr(*casts)
 
     def _changes(self) -> list[str]:
         return finished_names(self.spark, f"{self._leader.path}/_changes")

@@ -19,10 +19,9 @@ from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SearchSettings
-from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.scratch import stage
-from reelrank.sources.storage import write_table
-from reelrank.sources.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
+from reelrank.stores.change_table import ChangeTable
+from reelrank.stores.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 
 _MOVIES = (
     "movie_id bigint, movie_text string, text_vector array<double>, embedding array<float>, last_line_id bigint, "

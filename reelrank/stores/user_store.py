@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from reelrank.operators.audience import ACTIVITY_COLUMNS, Audience, is_active, summarise_users
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
-from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.scratch import stage
 from reelrank.sources.storage import write_table
-from reelrank.sources.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 from reelrank.sources.tables import Dataset
+from reelrank.stores.change_table import ChangeTable
+from reelrank.stores.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 
 _USERS = (
     "user_id bigint, user_text string, n_train bigint, n_held_out bigint, last_train_s int, "

@@ -10,8 +10,8 @@ from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import embed_users, movie_text_vectors
 from reelrank.operators.history import TIMELINE, latest_ratings
 from reelrank.operators.text_models import TextModel
-from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.tables import complete_ratings
+from reelrank.stores.change_table import ChangeTable
 from reelrank.streaming.batches import each_batch
 
 _SCHEMA = (
@@ -23,7 +23,9 @@ _SCHEMA = (
 class LiveEmbeddings:
     """The table ``embeddings``. A user's state is a count and as many ratings as the encoder reads, newest first."""
 
-    def __init__(self, profiles: DataFrame, titles: DataFrame, text_model: TextModel, encoder: SequenceEncoder, folder: str):
+    def __init__(
+        self, profiles: DataFrame, titles: DataFrame, text_model: TextModel, encoder: SequenceEncoder, folder: str
+    ):
         self.profiles, self.text_model, self.encoder, self.folder = profiles, text_model, encoder, folder
         self._movies = movie_text_vectors(titles, text_model)
         self.table = ChangeTable(profiles.sparkSession, f"{folder}/embeddings", _SCHEMA, ["user_id"])
@@ -45,4 +47,5 @@ class LiveEmbeddings:
             .withColumns({"n_ratings": F.col("count") + F.coalesce("n_ratings", F.lit(0)), "latest": latest})
             .withColumn("recent_ids", F.col("latest.movie_id"))
         )
-        self.table.apply(label, embed_users(self.text_model.with_vector(users, "user_text"), self._movies, self.encoder))
+        users = self.text_model.with_vector(users, "user_text")
+        self.table.apply(label, embed_users(users, self._movies, self.encoder))

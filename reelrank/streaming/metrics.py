@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators.metrics import METRICS, held_out_relevance, mean_metrics, rank_scores, score_lists
 from reelrank.operators.splits import mark_training
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.storage import materialize
+from reelrank.stores.change_table import ChangeTable
 from reelrank.streaming.batches import each_batch
 
 _KEYS = ["ranker", "user_id"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.plans.serve import with_model_version
-from reelrank.sources.bundle import Bundle
-from reelrank.sources.change_table import ChangeTable
+from reelrank.stores.bundle import Bundle
+from reelrank.stores.change_table import ChangeTable
 from reelrank.streaming.batches import each_batch
 
 _SCHEMA = (

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
 from reelrank.sources.delivery import latest_titles
-from reelrank.sources.item_store import ItemStore
 from reelrank.sources.tables import complete_ratings
-from reelrank.sources.user_store import UserStore
+from reelrank.stores.item_store import ItemStore
+from reelrank.stores.user_store import UserStore
 from reelrank.streaming.batches import each_batch
 
 

@@ -75,7 +75,9 @@ def list_metrics(listed: list[int], relevance: dict[int, int], k: int = 20) -> d
     hits = [rank for rank, gain in enumerate(gains, 1) if gain]
     if not hits:
         return dict.fromkeys(METRICS, 0.0)
-    dcg, ideal = (sum(gain / math.log2(rank + 1) for rank, gain in enumerate(order[:k], 1)) for order in (gains, relevant))
+    dcg, ideal = (
+        sum(gain / math.log2(rank + 1) for rank, gain in enumerate(order[:k], 1)) for order in (gains, relevant)
+    )
     precision = sum(count / rank for count, rank in enumerate(hits, 1)) / len(hits)
     return dict(zip(METRICS, [dcg / ideal, len(hits) / len(relevant), len(hits) / k, precision, 1.0, 1 / hits[0]]))
 
@@ -182,7 +184,8 @@ class BruteForce:
     def vector(self, text: str | None) -> np.ndarray:
         if text not in self._vectors:
             words = "".join(letter if letter.isalnum() else " " for letter in (text or "").lower()).split()
-            self._vectors[text] = unit(sum((self.tokens[word] for word in words if word in self.tokens), np.zeros(WIDTH)))
+            known = [self.tokens[word] for word in words if word in self.tokens]
+            self._vectors[text] = unit(sum(known, np.zeros(WIDTH)))
         return self._vectors[text]
 
     def sequence(self, user: int, oldest_first: list[int] | None = None) -> list[np.ndarray]:
@@ -202,8 +205,9 @@ class BruteForce:
 
     def mean_metrics(self, subset: str, weights: dict | None, mode: str = "mean") -> dict:
         lists = self.predictions(subset, weights, mode)
-        scored = [list_metrics([movie for movie, _ in listed[:20]], self.relevance(user)) for user, listed in lists.items()]
-        return {"n_users": len(scored)} | {name: sum(one[name] for one in scored) / max(len(scored), 1) for name in METRICS}
+        scored = [list_metrics(list(dict(listed[:20])), self.relevance(user)) for user, listed in lists.items()]
+        means = {name: sum(one[name] for one in scored) / max(len(scored), 1) for name in METRICS}
+        return {"n_users": len(scored), **means}
 
     def losses(self, examples: list[dict], weights: dict, ratio: float | None = None) -> list[dict]:
         """One row of losses per batch of the given examples."""
@@ -212,7 +216,10 @@ class BruteForce:
             user = encode(self.sequence(row["user_id"], row["history_ids"][::-1]), weights)
             rated, negative = (movies.get(row[name], np.zeros(WIDTH)) for name in ("movie_id", "neg_movie_id"))
             batches[row["batch_id"]].append({**row, "user": user, "movie": rated, "negative": negative})
-        return [{"batch_id": key, "batch_size": len(rows), **batch_losses(rows, ratio=ratio)} for key, rows in batches.items()]
+        return [
+            {"batch_id": key, "batch_size": len(rows), **batch_losses(rows, ratio=ratio)}
+            for key, rows in batches.items()
+        ]
 
     @cached_property
     def served_movies(self) -> dict[int, np.ndarray]:

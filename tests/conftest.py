@@ -23,7 +23,12 @@ from tests.brute_force import BruteForce
 from tests.compare import rows_of
 from tests.odd_tables import write_odd_tables
 
-SPREAD = {BROADCAST_BYTES: "0", HOT_KEY_ROWS: "30", TILE_ROWS: "16", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+SPREAD = {
+    BROADCAST_BYTES: "0",
+    HOT_KEY_ROWS: "30",
+    TILE_ROWS: "16",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
 
 # The cases that the tests make, with the tables that each leaves empty.
 MADE_CASES = {

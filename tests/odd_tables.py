@@ -127,7 +127,8 @@ def _requests(draw: random.Random) -> list[tuple]:
 
     def activity(length: int) -> list[dict]:
         texts = [" ".join(draw.sample(WORDS, draw.choice([0, 2, 2, 3]))) for _ in range(length)]
-        return [dict(ts=datetime(2023, 1, 1), rating=4, movie_id=draw.choice(MOVIE_IDS), movie_text=text) for text in texts]
+        watched = dict(ts=datetime(2023, 1, 1), rating=4)
+        return [dict(watched, movie_id=draw.choice(MOVIE_IDS), movie_text=text) for text in texts]
 
     def sound(endpoint: str) -> dict:
         return dict(
@@ -138,7 +139,9 @@ def _requests(draw: random.Random) -> list[tuple]:
             target=draw.choice([None, activity(2)]),
             movie_id=draw.choice([0, 1, 10, 10, 30, 900, None]),
             movie_text=draw.choice([None, "unheard of", "WORD2 word3 heist", "word9 trip"]),
-            inputs_embeds=[draw.choice([zero, _vector(draw), _vector(draw)]) for _ in range(draw.choice([1, 2, 5, 19]))],
+            inputs_embeds=[
+                draw.choice([zero, _vector(draw), _vector(draw)]) for _ in range(draw.choice([1, 2, 5, 19]))
+            ],
             embedding=draw.choice([zero, _vector(draw), _vector(draw), [1e-30 * x for x in _vector(draw)]]),
             exclude_item_ids=draw.choice([None, [], [0, 0, 999], draw.sample(MOVIE_IDS, 25), MOVIE_IDS[2:], MOVIE_IDS]),
             top_k=draw.choice([None, None, 1, 7, 2**31 - 1]),
@@ -148,7 +151,8 @@ def _requests(draw: random.Random) -> list[tuple]:
     calls.append(dict(endpoint="embed_query", inputs_embeds=[_vector(draw) for _ in range(32)]))
     calls += [dict(endpoint=endpoint) for endpoint in (None, "ITEM_ID", "recommend", *ENDPOINTS)]
     for vector in (None, [], zero[1:], *([bad, *zero[1:]] for bad in (None, float("nan"), float("-inf")))):
-        calls += [dict(endpoint="search_items", embedding=vector), dict(endpoint="embed_query", inputs_embeds=[zero, vector])]
+        calls.append(dict(endpoint="search_items", embedding=vector))
+        calls.append(dict(endpoint="embed_query", inputs_embeds=[zero, vector]))
     calls += [
         dict(endpoint="recommend_with_query", inputs_embeds=[]),
         dict(endpoint="recommend_with_query", inputs_embeds=[zero] * 33),
@@ -165,7 +169,7 @@ def _requests(draw: random.Random) -> list[tuple]:
 
 def _logged_scores(draw: random.Random) -> list[tuple]:
     rows = [
-        (user, ranker, draw.choice([*MOVIE_IDS, 900]), draw.choice([None, float("nan"), -1.0, 0.5, *[draw.random()] * 4]))
+        (user, ranker, draw.choice([*MOVIE_IDS, 900]), draw.choice([None, np.nan, -1.0, 0.5, *[draw.random()] * 4]))
         for ranker in ("amber", "Amber", "slate")
         for user in draw.sample([*USER_IDS, 500, 800, 801], 30)
         for _ in range(draw.choice([1, 4, 70]))

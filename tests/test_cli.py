@@ -11,29 +11,33 @@ from tests.compare import assert_good_lists, lists_by, rows_of
 
 
 def test_from_delimited_files_to_answers_with_another_text_model(odd, tmp_path, capsys):
+    # The files, bad line included, are made up for the test.
+    ratings = [f"{user}::{(user + time) % 12}::4::{time}" for user in range(8) for time in range(3 + user)]
     files = {
         "movies.dat": [f"{movie}::Film {movie} é::Kind{movie % 3}" for movie in range(12)],
         "users.dat": [f"{user}::F::{20 + user}::1::0{user}" for user in range(8)],
-        "ratings.dat": [f"{user}::{(user + time) % 12}::4::{time}" for user in range(8) for time in range(3 + user)] + ["bad"],
+        "ratings.dat": [*ratings, "bad"],
         "model.json": [json.dumps({"kind": "hashed_tokens", "width": 48})],
         "settings.json": [json.dumps({"encoder": {"heads": 4, "pooling": "cls"}, "examples": {"batch_size": 8}})],
     }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines), encoding="latin-1")
     data = f"--tables {odd.folder} --prepared {tmp_path}/prepared --text-model {tmp_path}"
+    settings = f"--settings {tmp_path}/settings.json --set loss.name=mine --set train.validate=false"
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd.folder}/requests.parquet", tmp_path / "inbox")
     for command in (
         f"prepare-files --files {tmp_path} --out {tmp_path}/prepared",
         f"prepare-files --files {tmp_path} --out {tmp_path}/prepared",
-        f"fit {data} --out {tmp_path}/run --settings {tmp_path}/settings.json --set loss.name=mine --set train.validate=false",
+        f"fit {data} --out {tmp_path}/run {settings}",
         f"export {data} --checkpoint {tmp_path}/run/best --registry {tmp_path}/models --name tiny",
         f"serve-stream --inbox {tmp_path}/inbox --registry {tmp_path}/models --name tiny --out {tmp_path}/served",
     ):
         main(command.split())
     printed = capsys.readouterr().out
     assert "ratings: written" in printed and "ratings: reused" in printed
-    assert odd.spark.read.parquet(f"{tmp_path}/prepared/rejected").select("raw_line", "reason").collect() == [(b"bad", "fields")]
+    rejected = odd.spark.read.parquet(f"{tmp_path}/prepared/rejected")
+    assert rejected.select("raw_line", "reason").collect() == [(b"bad", "fields")]
     responses = odd.spark.read.parquet(f"{tmp_path}/served/responses/_changes/*").collect()
     assert len(responses) == len({row["request_id"] for row in odd.brute.table("requests")})
     assert all(f"{row.model_name}:{row.model_version}" in printed for row in responses)
@@ -46,7 +50,8 @@ def test_predict_takes_a_checkpoint_a_length_and_exclusions(odd, tmp_path):
     eligible = odd.brute.predictions("predict", odd.brute.checkpoints[ckpt_id])
     favourites = [(user, ranking.pop(0)[0]) for user, ranking in eligible.items() if ranking]
     small_table(odd.spark, favourites, "user_id bigint, movie_id bigint").write.parquet(f"{tmp_path}/barred")
-    main(f"predict --tables {odd.folder} --out {tmp_path} --ckpt-id {ckpt_id} --top-k 3 --exclusions {tmp_path}/barred".split())
+    options = f"--ckpt-id {ckpt_id} --top-k 3 --exclusions {tmp_path}/barred"
+    main(f"predict --tables {odd.folder} --out {tmp_path} {options}".split())
     assert_good_lists(lists_by(rows_of(odd.spark.read.parquet(f"{tmp_path}/recommendations")), "user_id"), eligible, 3)
 
 

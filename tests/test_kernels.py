@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.kernels.arrays import unit_rows
-from reelrank.kernels.attention import Transformer, named_weights, weight_shapes
+from reelrank.kernels.attention import Dropout, Transformer, named_weights, weight_shapes
 from reelrank.kernels.objective import Objective, negative_mask
-from reelrank.kernels.ranking import NO_FLOOR, QueryBlock, contenders, ranked
+from reelrank.kernels.ranking import QueryBlock, contenders, ranked
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.settings import LOSSES, POOLING_MODES, EncoderSettings, LossSettings
 from tests import brute_force
@@ -61,16 +61,22 @@ def test_untrained_weights():
     assert weights["w_2"].std() == pytest.approx(0.02, rel=0.1) and weights["seg_emb"].all()
 
 
-@pytest.mark.parametrize("mode", POOLING_MODES)
-def test_every_weight_has_the_right_gradient(mode):
+@pytest.mark.parametrize(("mode", "dropout"), [*((mode, 0) for mode in POOLING_MODES), ("mean", 0.3)])
+def test_every_weight_has_the_right_gradient(mode, dropout):
     shape = EncoderSettings(width=8, layers=2, heads=2, pooling=mode)
     weights, vectors, draw = random_weights(shape), ragged_input(8), np.random.default_rng(3)
     pull = draw.normal(size=(len(LENGTHS), 8))
-    gradient = Transformer(shape, weights).forward(vectors, LENGTHS)[1](pull)
+
+    def forward(at):
+        return Transformer(shape, at).forward(vectors, LENGTHS, Dropout(dropout))
+
+    embeddings, backward = forward(weights)
+    assert np.allclose(embeddings, Transformer(shape, weights).embed(vectors, LENGTHS)) == (dropout == 0)
+    gradient = backward(pull)
     for name, dimensions in weight_shapes(shape).items():
         direction = np.zeros_like(weights)
         named_weights(shape, direction)[name][:] = draw.normal(size=dimensions)
-        measured = slope_along(lambda at: (Transformer(shape, at).embed(vectors, LENGTHS) * pull).sum(), weights, direction)
+        measured = slope_along(lambda at: (forward(at)[0] * pull).sum(), weights, direction)
         assert gradient @ direction == pytest.approx(measured, rel=1e-5, abs=1e-6), name
 
 
@@ -89,8 +95,16 @@ def test_accidental_hits_are_no_negatives():
     [
         ([5, 3, 1], {}, "1.4 0.933787 2.333787 19.456667 20.856667 8.559243 3.855244 6.584407 2.026667"),
         ([5, 3, 1], dict(mining_ratio=0.5), "1.4 -inf -inf 26.8 28.2 4.283810 -4.84 8.691616 4.16"),
-        ([5, -3, 0], dict(sigma=2, margin=0.5), "1 0.433436 1.433436 23.093333 24.093333 14.737826 8.698306 8.681731 7.26"),
-        ([5, -3, 0], dict(sigma=2, margin=0.5, mining_ratio=1), "1 -0.4 0.6 25.333333 26.333333 14.553844 8.511753 10.700052 9.5"),
+        (
+            [5, -3, 0],
+            dict(sigma=2, margin=0.5),
+            "1 0.433436 1.433436 23.093333 24.093333 14.737826 8.698306 8.681731 7.26",
+        ),
+        (
+            [5, -3, 0],
+            dict(sigma=2, margin=0.5, mining_ratio=1),
+            "1 -0.4 0.6 25.333333 26.333333 14.553844 8.511753 10.700052 9.5",
+        ),
     ],
 )
 def test_losses_of_a_batch_worked_by_hand(ratings, loss, expected):
@@ -101,7 +115,8 @@ def test_losses_of_a_batch_worked_by_hand(ratings, loss, expected):
 
 @pytest.mark.parametrize(("rating", "mine"), [(4, -math.inf), (0, 0)])
 def test_a_row_without_negatives(rating, mine):
-    objective = Objective(USERS[:, :1], CANDIDATES[:, [0, 4]], np.array([[rating]]), USER_IDS[:, :1], np.array([[10, 10]]), LossSettings())
+    labels = np.array([[rating]]), USER_IDS[:, :1], np.array([[10, 10]])
+    objective = Objective(USERS[:, :1], CANDIDATES[:, [0, 4]], *labels, LossSettings())
     values = {name: objective.term(name).value[0] for name in LOSSES}
     assert (values["mine"], values["uniformity"]) == (mine, -math.inf)
     assert values["contrastive"] == values["infonce"] == values["pairwise_hinge"] == values["pairwise_logistic"] == 0
@@ -116,10 +131,12 @@ def test_every_loss_has_the_right_gradient(name, ratio):
     labels = draw.integers(-1, 6, (2, 6)), draw.integers(0, 4, (2, 6)), draw.integers(0, 9, (2, 12))
 
     def term(at):
-        return Objective(at[:, :6], at[:, 6:], *labels, LossSettings(margin=0.7, sigma=1.5, mining_ratio=ratio)).term(name)
+        loss = LossSettings(margin=0.7, sigma=1.5, mining_ratio=ratio)
+        return Objective(at[:, :6], at[:, 6:], *labels, loss).term(name)
 
     gradient = np.concatenate(term(vectors).gradients(), axis=1)
-    assert (gradient * direction).sum() == pytest.approx(slope_along(lambda at: term(at).value.sum(), vectors, direction), rel=1e-5)
+    measured = slope_along(lambda at: term(at).value.sum(), vectors, direction)
+    assert (gradient * direction).sum() == pytest.approx(measured, rel=1e-5)
 
 
 @settings(max_examples=60, deadline=None, database=None)
@@ -129,8 +146,9 @@ def test_ranking_equals_a_full_sort(seed, n_movies, n_distinct, n_blocks):
     ids = np.arange(n_movies) * 3 - 9
     movies = unit_rows(draw.normal(size=(n_distinct, 6)))[draw.integers(0, n_distinct, n_movies)]
     queries = unit_rows(np.vstack([np.zeros(6), draw.normal(size=(4, 6))]))
-    top_k, excluded = draw.choice([1, 20, 20, 20, 20, 20, 33, 1500, 10**6], 5), draw.integers(-9, 3 * n_movies, (5, 400))
-    block = QueryBlock(queries, top_k, np.full(5, NO_FLOOR), np.repeat(np.arange(5), 400), excluded.ravel())
+    top_k = draw.choice([1, 20, 20, 20, 20, 20, 33, 1500, 10**6], 5)
+    excluded = draw.integers(-9, 3 * n_movies, (5, 400))
+    block = QueryBlock.of(queries, top_k, np.repeat(np.arange(5), 400), excluded.ravel())
     parts = [
         part
         for first in range(n_blocks)

@@ -34,7 +34,9 @@ def test_the_split_keeps_ties_together_and_validates_the_heaviest(spark, either_
     assert {(row.visitor, row.day) for row in flagged if row.is_test} == {(name, 4) for name in "afgh"}
 
 
-@pytest.mark.parametrize(("train_share", "val_share", "expected"), [(0.5, 0.5, (7, 5, 2)), (0.3, 1, (5, 9, 0)), (1, 0.2, (14, 0, 0))])
+@pytest.mark.parametrize(
+    ("train_share", "val_share", "expected"), [(0.5, 0.5, (7, 5, 2)), (0.3, 1, (5, 9, 0)), (1, 0.2, (14, 0, 0))]
+)
 def test_both_shares_are_settings(spark, either_route, train_share, val_share, expected):
     rows = [(user, time * 40_000) for user, count in ((1, 10), (2, 4)) for time in range(count)]
     split = SplitSettings(train_share=train_share, val_share=val_share)
@@ -49,7 +51,8 @@ def test_windows_are_open_at_both_ends(spark, either_route):
     log = small_table(spark, rows, "user_id bigint, movie_id bigint, rating int, epoch_s int")
     full = history.with_window_history(log, F.struct(*history.TIMELINE), 28 * DAY)
     assert dict(full.select("movie_id", "history.movie_id").collect()) == expected
-    recent = {row.movie_id: (row.n_window, row.history_ids) for row in history.with_recent_history(log, 28 * DAY, 1).collect()}
+    capped = history.with_recent_history(log, 28 * DAY, limit=1).collect()
+    recent = {row.movie_id: (row.n_window, row.history_ids) for row in capped}
     assert recent == {movie: (len(earlier), earlier[-1:]) for movie, earlier in expected.items()}
 
 
@@ -62,8 +65,9 @@ def test_the_last_rating_wins_over_the_whole_range_of_values(spark):
 
 def test_texts(spark):
     row = [('Zhavrolix "2"/é (2001)', "Heist|Road Trip|", "X", 37, None, "00917")]
-    rows = small_table(spark, row, "title string, genres string, gender string, age int, occupation int, zipcode string")
-    described = rows.withColumn("genres", split_genres("genres")).select(movie_text(), user_text(), tokens("title")).first()
+    schema = "title string, genres string, gender string, age int, occupation int, zipcode string"
+    rows = small_table(spark, row, schema).withColumn("genres", split_genres("genres"))
+    described = rows.select(movie_text(), user_text(), tokens("title")).first()
     assert described.movie_text == r'{"title":"Zhavrolix \"2\"/é (2001)","genres":["Heist","Road Trip",""]}'
     assert described.user_text == '{"gender":"X","age":37,"occupation":null,"zipcode":"00917"}'
     assert described[2] == ["zhavrolix", "2", "é", "2001"]
@@ -126,7 +130,7 @@ def test_shuffles_are_even_independent_and_reproducible(spark):
 
 def test_negatives_are_even_and_fresh_in_each_epoch(spark):
     rows, pool = spark.range(40_000).toDF("row_id"), spark.range(300).toDF("movie_id")
-    first, second = (batching.deal_batches(rows, pool, epoch=epoch).toPandas().sort_values("row_id") for epoch in (0, 1))
+    first, second = (batching.deal_batches(rows, pool, epoch=epoch).orderBy("row_id").toPandas() for epoch in (0, 1))
     assert set(Counter(first.neg_movie_id).values()) == {133, 134}
     assert sorted(first.batch_id * 32 + first.slot) == list(range(40_000))
     assert (first.neg_movie_id.values == second.neg_movie_id.values).mean() < 0.01
@@ -137,7 +141,7 @@ def test_exclusions_apply_before_the_cut_and_ties_go_to_the_smaller_id(spark, ei
     vectors = [[1.0, 0.0], [0.8, 0.6], [0.8, -0.6], [-1.0, 0.0]]
     movies = small_table(spark, list(enumerate(vectors)), "movie_id bigint, text_vector array<double>")
     queries = Queries(
-        small_table(spark, [(name, [5.0, 0.0], 2) for name in "abcd"], "query_id string, vector array<double>, top_k int"),
+        small_table(spark, [(q, [5.0, 0.0], 2) for q in "abcd"], "query_id string, vector array<double>, top_k int"),
         small_table(spark, list(zip("bbcccdddd", [0, 0, 0, 1, 2, 0, 1, 2, 3])), "query_id string, movie_id bigint"),
     )
     found = Catalogue.of(movies.withColumn("movie_text", F.lit("")), 2).search(queries)
@@ -145,7 +149,7 @@ def test_exclusions_apply_before_the_cut_and_ties_go_to_the_smaller_id(spark, ei
 
 
 def test_metrics_of_a_list_worked_by_hand(spark):
-    lists = small_table(spark, [(1, rank, 10 * rank) for rank in (1, 2, 3, 4, 5)], "user_id int, rank int, movie_id int")
+    lists = small_table(spark, [(1, rank, 10 * rank) for rank in range(1, 6)], "user_id int, rank int, movie_id int")
     relevance = small_table(spark, [(1, 20, 5), (1, 40, 3), (1, 50, 4)], "user_id int, movie_id int, relevance int")
     scored = metrics.score_lists(lists, relevance, top_k=4).select(*metrics.METRICS).first()
     assert scored == pytest.approx((0.492777, 2 / 3, 0.5, 0.5, 1, 0.5), abs=1e-6)

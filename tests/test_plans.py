@@ -12,11 +12,11 @@ from reelrank.operators.text_models import TokenVectors
 from reelrank.operators.training import Learner
 from reelrank.operators.vector_table import VectorTable
 from reelrank.plans.prepare import ratings_table
-from reelrank.plans.train import TrainingSet
 from reelrank.queries import batches, evaluation, ingestion, preparation, recommendations, serving
 from reelrank.session import BROADCAST_BYTES
 from reelrank.settings import DEFAULTS
 from reelrank.sources.tables import read_dataset
+from reelrank.stores.training_set import TrainingSet
 from tests.compare import plan_of
 from tests.conftest import session_settings
 
@@ -44,7 +44,8 @@ def test_relational_queries_stay_in_the_jvm_and_never_gather_in_one_task(odd, qu
 
 
 def test_search_never_joins_every_query_to_every_movie(odd, either_route):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(recommendations.recommend_cold_users(odd.spark, odd.folder)))
+    plan = plan_of(recommendations.recommend_cold_users(odd.spark, odd.folder))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
 def test_a_subset_scan_reads_only_what_it_needs(odd):

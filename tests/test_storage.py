@@ -17,14 +17,14 @@ from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries import preparation_sql, stores_sql
 from reelrank.queries.inputs import serving_checkpoint
 from reelrank.session import together
-from reelrank.sources import change_table
-from reelrank.sources.bundle import Bundle, bundle_versions
-from reelrank.sources.change_table import ChangeTable
-from reelrank.sources.item_store import ItemStore
 from reelrank.sources.scratch import scratch_folder, scratch_step
 from reelrank.sources.storage import exists
 from reelrank.sources.tables import read_dataset, read_table, small_table
-from reelrank.sources.user_store import UserStore
+from reelrank.stores import change_table
+from reelrank.stores.bundle import Bundle, bundle_versions
+from reelrank.stores.change_table import ChangeTable
+from reelrank.stores.item_store import ItemStore
+from reelrank.stores.user_store import UserStore
 from tests.brute_force import encode, top_movies
 from tests.compare import assert_good_lists, assert_same_rows, lists_by, plan_of, rows_of
 
@@ -71,13 +71,15 @@ def test_prepared_ratings_hold_whole_lists_with_each_user_together_in_time_order
         assert rows == sorted(rows, key=lambda row: (row["user_id"], row["ts"]))
         for row in rows:
             assert row["target"] == targets[row["user_id"], row["is_train"]]
-            expected = [(one["rating"], one["movie_id"], odd.brute.titles.get(one["movie_id"])) for one in windows[row["row_id"]]]
+            window = windows[row["row_id"]]
+            expected = [(one["rating"], one["movie_id"], odd.brute.titles.get(one["movie_id"])) for one in window]
             assert [(one["rating"], one["movie_id"], one["movie_text"]) for one in row["history"]] == expected
 
 
 @pytest.mark.parametrize("repeated", ["movies.dat", "users.dat"])
 def test_a_repeated_id_fails_the_preparation(spark, tmp_path, repeated):
-    for name, line in {"movies.dat": "1::A::B\n", "users.dat": "1::F::1::1::1\n", "ratings.dat": "1::1::5::0\n"}.items():
+    lines = {"movies.dat": "1::A::B\n", "users.dat": "1::F::1::1::1\n", "ratings.dat": "1::1::5::0\n"}
+    for name, line in lines.items():
         (tmp_path / name).write_text(line * (2 if name == repeated else 1))
     with pytest.raises(RepeatedKeyError):
         prepare_files(spark, str(tmp_path), f"{tmp_path}/prepared")
@@ -90,7 +92,7 @@ def test_changes_apply_once_in_order_and_survive_compaction(spark, tmp_path, mon
     latest = ChangeTable(spark, f"{tmp_path}/latest", schema, ["key"])
     journal = ChangeTable(spark, f"{tmp_path}/journal", schema, order=["key"], follows=latest)
     assert latest.read().isEmpty()
-    changes = [("z", [(1, "a"), (2, "a")]), ("y", [(2, "b")]), ("z", [(1, "again")]), ("x", [(3, "c")]), ("w", [(3, "d")])]
+    changes = zip("zyzxw", [[(1, "a"), (2, "a")], [(2, "b")], [(1, "again")], [(3, "c")], [(3, "d")]])
     for label, rows in changes:
         for table in (journal, latest):
             table.apply(label, small_table(spark, rows, schema))
@@ -134,9 +136,15 @@ def test_the_item_store_encodes_only_changes_and_keeps_its_index_current(odd, tm
     assert dict(store.catalogue().titles.collect()) == odd.brute.titles
 
     encoded, encode_texts = [], text_model.encode
-    monkeypatch.setattr(text_model, "encode", lambda rows, text: encoded.extend(rows.collect()) or encode_texts(rows, text))
+
+    def note_and_encode(rows, text):
+        encoded.extend(rows.collect())
+        return encode_texts(rows, text)
+
+    monkeypatch.setattr(text_model, "encode", note_and_encode)
     refreshed = refresh_items(store, delivery, text_model, encoder).collect()
-    assert sorted(row.movie_id for row in encoded) == sorted(row.movie_id for row in refreshed if row.outcome != "unchanged")
+    changed = [row.movie_id for row in refreshed if row.outcome != "unchanged"]
+    assert sorted(row.movie_id for row in encoded) == sorted(changed)
     vectors = {row.movie_id: encode([odd.brute.vector(row.movie_text)], odd.brute.weights) for row in refreshed}
     eligible = {seed: top_movies(vector, vectors, [seed]) for seed, vector in vectors.items()}
     assert_good_lists(lists_by(rows_of(similar_movies(store.catalogue())), "seed_movie_id"), eligible)

@@ -2,14 +2,13 @@
 
 from dataclasses import replace
 
-import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelrank.queries import stores_sql, streams_sql
-from reelrank.sources.change_table import ChangeTable
 from reelrank.sources.tables import read_dataset, read_log, read_table
-from reelrank.sources.user_store import UserStore
+from reelrank.stores.change_table import ChangeTable
+from reelrank.stores.user_store import UserStore
 from reelrank.streaming.batches import each_batch, read_stream
 from reelrank.streaming.history import RollingHistories
 from reelrank.streaming.ingest import RatingIngest
