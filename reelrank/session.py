@@ -55,8 +55,12 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for stages bound by arithmetic, which adaptive execution would merge for their few bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for stages bound by arithmetic, which adaptive execution would merge for their few bytes.
+
+    It is one per core, or the number of shuffle partitions if the session has chosen a higher one.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
 
 
 def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

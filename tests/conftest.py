@@ -91,7 +91,9 @@ def spark() -> SparkSession:
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         # Tiny jobs gain nothing from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
         # No result may depend on the time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelrank.operators import batching, splits
+from reelrank.operators import batching, losses, splits
 from reelrank.operators.audience import summarise_users
 from reelrank.operators.text_models import TokenVectors
 from reelrank.operators.training import Learner
@@ -92,6 +92,7 @@ def test_a_hot_id_in_a_vector_join_is_split(spark):
 
 
 def test_a_replica_that_dies_midway_is_run_again_with_the_same_result(odd, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(losses, "_STACK_ROWS", 64)
     settings = DEFAULTS.updated(train={"validate": False})
     data = TrainingSet.prepare(dataset, TokenVectors.read(odd.spark, odd.folder), f"{tmp_path}/data", settings)
     epoch, (read_users, read_movies), steps = data.epoch(settings.train, 0), data.vectors.readers, []
