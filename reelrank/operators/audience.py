@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order
 from reelrank.operators.history import TIMELINE, activity_lists, latest_ratings
-from reelrank.operators.joins import key_filter
+from reelrank.operators.joins import join_by_id, key_filter
+from reelrank.operators.skew import HotKeys
 from reelrank.operators.splits import mark_training, validates
 from reelrank.settings import DEFAULTS, SUBSETS, Settings, require_choice
 from reelrank.sources.scratch import stage
@@ -64,6 +65,10 @@ class Audience:
         users = stage(summarise_users(dataset.log, dataset.profiles, settings))
         return cls(users, dataset.log.select(*ACTIVITY_COLUMNS), dataset.titles, settings)
 
+    @cached_property
+    def _hot(self) -> HotKeys:
+        return HotKeys.among(self.users, "user_id", F.col("n_train") + F.col("n_held_out"))
+
     @cached_property
     def evaluated(self) -> DataFrame:
         """The active users who hold ratings out, with their ``subset``: val or test."""
@@ -83,13 +88,18 @@ class Audience:
         return replace(self, users=wanted(self.users), activity=wanted(self.activity))
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
-        """The ratings behind some user records, with ``is_train``."""
-        rated = self.activity.join(users.select("user_id", "last_train_s"), "user_id")
+        """The ratings behind some user records, with ``is_train``. Those of hot users aren't shuffled for it."""
+        cuts = users.select("user_id", "last_train_s")
+        rated = self._hot.route(
+            self.activity,
+            lambda ratings: join_by_id(ratings, cuts, "user_id"),
+            lambda ratings: ratings.join(F.broadcast(cuts.filter(self._hot.condition)), "user_id"),
+        )
         return rated.select(*ACTIVITY_COLUMNS, (F.col("epoch_s") <= F.col("last_train_s")).alias("is_train"))
 
     def with_lists(self, users: DataFrame) -> DataFrame:
         """``user_id``, ``user_text``, and the complete ``history`` and ``target`` of some active users."""
-        lists = activity_lists(self.ratings_of(users).join(self.titles, "movie_id", "left"))
+        lists = activity_lists(join_by_id(self.ratings_of(users), self.titles, "movie_id", "left"))
         return users.select("user_id", "user_text").join(lists, "user_id")
 
     def with_id_lists(self, users: DataFrame) -> DataFrame:

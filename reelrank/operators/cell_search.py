@@ -22,6 +22,7 @@ from reelrank.kernels.ranking import NO_FLOOR, contenders, ranked
 from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.clustering import Codebooks
+from reelrank.operators.joins import join_by_id
 from reelrank.operators.search import Queries, best_matches, query_block, query_chunks
 from reelrank.session import TILE_ROWS, size_limit, task_count
 from reelrank.settings import DEFAULTS, SearchSettings
@@ -147,7 +148,7 @@ class CellSearch:
         shortlists = best_matches(self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser))
         directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
         vectors = self.index.members.select("movie_id", "vector")
-        pairs = shortlists.join(vectors, "movie_id").join(directions, "query_id")
+        pairs = join_by_id(shortlists, vectors, "movie_id").join(directions, "query_id")
         return best_matches(pairs.withColumn("score", dot("direction", "vector", self._map.centroid.shape[1])))
 
     def probe_sweep(self, queries: Queries, exact: DataFrame, probe_counts: Sequence[int]) -> DataFrame:

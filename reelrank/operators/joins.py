@@ -21,6 +21,20 @@ class RepeatedKeyError(ValueError):
     """A key that must be unique occurs more than once."""
 
 
+def _needing_a_shuffle(records: DataFrame, key: str) -> DataFrame:
+    """Adaptive execution splits a hot key only where both sides of the join come straight from a shuffle.
+
+    Records that are already partitioned by their integer id would skip theirs, so the id passes through a no-op
+    that hides this from the planner. It costs nothing where the records are broadcast.
+    """
+    return records.withColumn(key, F.col(key).bitwiseOR(0))
+
+
+def join_by_id(facts: DataFrame, records: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join many rows, of which any share may have the same id, to one record per id."""
+    return facts.join(_needing_a_shuffle(records, key), key, how)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once. A key holding a null matches nothing, so it never counts."""
     return rows.select(*keys).dropna().groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
@@ -46,7 +60,7 @@ def validated_join(
 
 def look_up(wanted: DataFrame, stored: DataFrame, key: str, strict: bool = False) -> DataFrame:
     """Add the stored record and ``is_found`` to each wanted id. If ``strict``, a missing id fails the query."""
-    joined = wanted.join(stored.withColumn("is_found", F.lit(True)), key, "left").fillna({"is_found": False})
+    joined = join_by_id(wanted, stored.withColumn("is_found", F.lit(True)), key, "left").fillna({"is_found": False})
     if not strict:
         return joined
     message = F.concat(F.lit(f"{key} not found: "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
@@ -57,6 +71,7 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows of a sorted table that have one of these keys, reading as little as it can.
 
     The scan is given the keys themselves if they are few, and their range otherwise, so that it skips row groups.
+    The last key column must be an integer.
     """
     names = keys.columns
     count, low, high = keys.agg(F.count("*"), F.struct(*map(F.min, names)), F.struct(*map(F.max, names))).first()
@@ -67,4 +82,6 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
         bounds = [F.col(name).between(*ends) for name, ends in zip(names, zip(low, high))]
     if fits_broadcast(keys.sparkSession, count * len(names) * _BYTES_PER_KEY_COLUMN):
         keys = F.broadcast(keys)
+    else:
+        keys = _needing_a_shuffle(keys, names[-1])
     return lambda rows: reduce(DataFrame.filter, bounds, rows).join(keys, names, "left_semi")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import is_sound
 from reelrank.operators.audience import Audience
+from reelrank.operators.joins import join_by_id
+from reelrank.session import task_count
 from reelrank.settings import DEFAULTS, Settings
 
 SEARCH_ENDPOINTS = (
@@ -22,6 +24,7 @@ ENDPOINTS = ("item_id", "user_id", "embed_query", *SEARCH_ENDPOINTS)
 EXCLUSION_SOURCES = ("from_caller", "from_history", "from_target", "is_seed")
 
 _ACTIVITY_FIELDS = ("ts", "rating", "movie_id", "movie_text")
+_SHARE_ROWS = 1000
 
 
 def calls(*endpoints: str) -> Column:
@@ -83,18 +86,30 @@ def stated_exclusions(requests: DataFrame) -> DataFrame:
     )
 
 
+def _rated_by_their_users(requests: DataFrame, audience: Audience) -> DataFrame:
+    """``request_id``, ``movie_id`` and ``source`` of everything that each request's stored user has rated.
+
+    A much-requested heavy user yields far more rows than either side has, so their movies are dealt into shares.
+    """
+    users = audience.subset().join(requests.select("user_id").distinct(), "user_id", "left_semi")
+    shares = users.select("user_id", F.ceil((F.col("n_train") + F.col("n_held_out")) / _SHARE_ROWS).alias("n_shares"))
+    shares = shares.withColumn("n_shares", F.least("n_shares", F.lit(task_count(requests.sparkSession))))
+    source = F.when(F.col("is_train"), "from_history").otherwise("from_target").alias("source")
+    rated = audience.ratings_of(users).select("user_id", "movie_id", source).distinct()
+    rated = join_by_id(rated, shares, "user_id").withColumn("share", F.pmod(F.xxhash64("movie_id"), "n_shares"))
+    asking = join_by_id(requests.select("request_id", "user_id"), shares, "user_id")
+    asking = asking.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
+    return asking.join(rated, ["user_id", "share"]).select("request_id", "movie_id", "source")
+
+
 def exclusion_sets(requests: DataFrame, audience: Audience) -> DataFrame:
     """Per accepted search request and barred movie, a flag for each source. A request for an unknown id has none."""
     by_user, by_movie = calls("recommend_with_user_id"), calls("recommend_with_item_id")
-    user_requests = requests.filter(by_user).join(audience.subset(), "user_id", "left_semi")
     answerable = (
         requests.filter(~by_user & ~by_movie)
-        .unionByName(requests.filter(by_movie).join(audience.titles, "movie_id", "left_semi"))
-        .unionByName(user_requests)
+        .unionByName(join_by_id(requests.filter(by_movie), audience.titles, "movie_id", "left_semi"))
+        .unionByName(join_by_id(requests.filter(by_user), audience.subset(), "user_id", "left_semi"))
     )
-    asked_for = audience.subset().join(requests.filter(by_user).select("user_id").distinct(), "user_id", "left_semi")
-    source = F.when(F.col("is_train"), "from_history").otherwise("from_target").alias("source")
-    rated = audience.ratings_of(asked_for).select("user_id", "movie_id", source).distinct()
-    stored = requests.filter(by_user).select("request_id", "user_id").join(rated, "user_id").drop("user_id")
+    barred = stated_exclusions(answerable).unionByName(_rated_by_their_users(requests.filter(by_user), audience))
     flags = [F.bool_or(F.col("source") == name).alias(name) for name in EXCLUSION_SOURCES]
-    return stated_exclusions(answerable).unionByName(stored).groupBy("request_id", "movie_id").agg(*flags)
+    return barred.groupBy("request_id", "movie_id").agg(*flags)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
 from reelrank.kernels.ranking import SCORE_SCALE, QueryBlock, contenders, ranked
+from reelrank.operators.joins import join_by_id
 from reelrank.operators.vector_table import VectorTable
 from reelrank.session import task_count
 
@@ -63,7 +64,8 @@ class Queries:
         of the row's own part of the catalogue, which bounds it.
         """
         keys = ["query_id", *(name for name in movies.columns if name != "movie_id")]
-        lists = self.exclusions.join(movies, "movie_id").groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))
+        placed = join_by_id(self.exclusions, movies, "movie_id")
+        lists = placed.groupBy(*keys).agg(F.collect_set("movie_id").alias("excluded"))
         return rows.join(lists, keys, "left")
 
 

@@ -13,6 +13,7 @@ from reelrank.operators.audience import Audience
 from reelrank.operators.catalogue import Catalogue
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import embed_users, encode_text_lists
+from reelrank.operators.joins import join_by_id
 from reelrank.operators.requests import DESCRIBING_ENDPOINTS, SEARCH_ENDPOINTS, calls, stated_exclusions, validate
 from reelrank.operators.search import Queries
 from reelrank.operators.text_models import TextModel
@@ -48,7 +49,7 @@ class Recommender:
         """The search behind each accepted request to endpoints that don't read the user store."""
         sources = {
             ("search_items",): lambda rows: rows.withColumn("vector", F.col("embedding").cast("array<double>")),
-            ("recommend_with_item_id",): lambda rows: rows.join(self.catalogue.embedded, "movie_id"),
+            ("recommend_with_item_id",): lambda rows: join_by_id(rows, self.catalogue.embedded, "movie_id"),
             ("recommend_with_query",): self._embedded,
             DESCRIBING_ENDPOINTS: lambda rows: self._embedded(
                 described_features(rows, self.text_model, self.encoder.shape.max_len)
@@ -77,7 +78,7 @@ class Recommender:
         by_movie, by_user = calls("item_id", "recommend_with_item_id"), calls(*_USER_ID_ENDPOINTS)
 
         def stored_text(wanted: Column, stored: DataFrame, key: str, text: str) -> DataFrame:
-            found = valid.filter(wanted).select("request_id", key).join(stored, key)
+            found = join_by_id(valid.filter(wanted).select("request_id", key), stored, key)
             return found.select("request_id", F.col(text).alias("stored_text"))
 
         texts = stored_text(by_movie, self.catalogue.titles, "movie_id", "movie_text").unionByName(
@@ -122,8 +123,11 @@ class Recommender:
         users = self.audience.subset().join(searches, "user_id", "left_semi")
         profiles = self.text_model.with_vector(users.select("user_id", "user_text", "recent_ids"), "user_text")
         vectors = embed_users(profiles, self.catalogue.text_vectors, self.encoder).join(searches, "user_id")
-        rated = self.audience.activity.join(searches, "user_id").select("query_id", "movie_id")
-        queries = Queries(vectors.select("query_id", "embedding", "depth").toDF("query_id", "vector", "top_k"), rated)
+        rated = self.audience.ratings_of(users).select("user_id", "movie_id").distinct()
+        queries = Queries(
+            vectors.select("query_id", "embedding", "depth").toDF("query_id", "vector", "top_k"),
+            rated.join(searches, "user_id").select("query_id", "movie_id"),
+        )
 
         shared = self.catalogue.search(queries, exact).groupBy("query_id")
         shared = shared.agg(collect_in_order(F.struct("movie_id", "score"), "rank").alias("matches"))
@@ -149,5 +153,5 @@ def described_features(requests: DataFrame, text_model: TextModel, max_len: int)
 
 def with_titles(found: DataFrame, titles: DataFrame) -> DataFrame:
     """Search results as answers to requests, with each movie's text."""
-    answers = found.join(titles, "movie_id", "left")
+    answers = join_by_id(found, titles, "movie_id", "left")
     return answers.select(F.col("query_id").alias("request_id"), "rank", "movie_id", "movie_text", "score")

@@ -25,8 +25,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
         """One pre-aggregated pass over the column."""
-        heavy = rows.groupBy(column).count().filter(F.col("count") > size_limit(rows.sparkSession, HOT_KEY_ROWS))
-        heaviest = heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        return cls.among(rows.groupBy(column).count(), column, F.col("count"))
+
+    @classmethod
+    def among(cls, keys: DataFrame, column: str, n_rows: Column) -> HotKeys:
+        """From a table that already knows how many rows each key has."""
+        heavy = keys.filter(n_rows > size_limit(keys.sparkSession, HOT_KEY_ROWS))
+        heaviest = heavy.orderBy(n_rows.desc()).select(column).limit(MAX_HOT_KEYS).collect()
         return cls(column, tuple(row[column] for row in heaviest))
 
     @property

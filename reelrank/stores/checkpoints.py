@@ -56,7 +56,7 @@ class Checkpoint:
             "epoch": [self.epoch],
             "val_ndcgs": _cell(np.array(self.val_ndcgs, np.float64)),
         }
-        write_table(spark.createDataFrame(pa.table(row)).coalesce(1), path)
+        write_table(spark.createDataFrame(pa.table(row)), path)
 
 
 def checkpoint_ids(checkpoints: DataFrame) -> list[int]:

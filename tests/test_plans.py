@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import batching, losses, splits
 from reelrank.operators.audience import summarise_users
+from reelrank.operators.joins import join_by_id
 from reelrank.operators.text_models import TokenVectors
 from reelrank.operators.training import Learner
 from reelrank.operators.vector_table import VectorTable
@@ -21,6 +22,13 @@ from tests.compare import plan_of
 from tests.conftest import session_settings
 
 NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_PARTITIONS = {
+    **NO_BROADCAST_JOINS,
+    BROADCAST_BYTES: "0",
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 @pytest.fixture(scope="module")
@@ -74,17 +82,17 @@ def test_the_rows_of_a_hot_user_stay_spread_over_tasks(spark):
     assert max(count for _, count in placed.groupBy("task").count().collect()) < 4_000
 
 
+def test_a_hot_id_is_split_even_if_its_records_are_already_partitioned(spark):
+    facts = spark.range(12_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"), F.rand(1))
+    with session_settings(spark, TINY_PARTITIONS):
+        joined = join_by_id(facts, facts.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 12_000 and "skew=true" in plan_of(joined)
+
+
 def test_a_hot_id_in_a_vector_join_is_split(spark):
-    tiny_partitions = {
-        **NO_BROADCAST_JOINS,
-        BROADCAST_BYTES: "0",
-        "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     vectors = VectorTable(spark.range(9_000).withColumn("v", F.array(F.rand(1))), "id", "v", 1)
     rows = spark.range(4_000).withColumn("ids", F.array(F.lit(0), "id", F.col("id") + 4_000))
-    with session_settings(spark, tiny_partitions):
+    with session_settings(spark, TINY_PARTITIONS):
         fetched = vectors.fetch(rows, "id", "ids", "vectors")
         assert len(fetched.collect()) == 4_000 and "skew=true" in plan_of(fetched)
         with pytest.raises(ValueError, match="too many to broadcast"):
