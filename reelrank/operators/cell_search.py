@@ -1,19 +1,17 @@
 """Search through the cell index, for catalogues of any size.
 
-Cells are packed into blocks of bounded size, and a crowded cell is split over several. Each query is routed to
-the blocks of the cells it visits, and a popular block's queries are dealt into lanes. One lane of one block is a
-tile: a bounded matrix product that emits only each query's best few.
+Each query is routed to the blocks of the cells it visits, and a popular block's queries are dealt into lanes. One
+lane of one block is a tile: a bounded matrix product that emits only each query's best few.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order, dot, unit
@@ -23,97 +21,56 @@ from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.clustering import Codebooks
 from reelrank.operators.joins import join_by_id
+from reelrank.operators.routing import Router
 from reelrank.operators.search import Queries, best_matches, query_block, query_chunks
 from reelrank.session import TILE_ROWS, size_limit, task_count
 from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 
-_CHUNK_SCORES = 1 << 20
-# Covers the rounding of angles near zero, so that a bound never rules out a cell by mistake.
-_BOUND_SLACK = 1e-6
 # A query that wants a long list counts as one row of a tile for each so many results.
 _RESULTS_PER_ROW = 64
 _ALL_CELLS = 2**31 - 1
 
 
-@dataclass(frozen=True, eq=False)
-class _CellMap:
-    """The cells that have members, ascending, with their sizes, angular radii and blocks."""
-
-    cell: np.ndarray
-    centroid: np.ndarray
-    size: np.ndarray
-    radius: np.ndarray
-    first_block: np.ndarray
-    n_blocks: np.ndarray
-
-    @classmethod
-    def of(cls, index: CellIndex, block_rows: int) -> _CellMap:
-        stats = index.members.groupBy("cell").agg(F.count("*"), F.min("similarity")).toArrow().sort_by("cell")
-        cell, size, similarity = map(arrays.to_numpy, stats.columns)
-        first_block = arrays.starts(size) // block_rows
-        n_blocks = np.maximum(1, (np.cumsum(size) // block_rows) - first_block)
-        return cls(cell, index.cells.centres[0, cell], size, np.arccos(similarity.clip(-1, 1)), first_block, n_blocks)
-
-    def visits(self, table: pa.RecordBatch) -> np.ndarray:
-        """Which cells each query visits.
-
-        These are its ``probes`` nearest, and more while they hold under ``reach`` movies. A query with a ``floor``
-        has seen those, and visits every other cell that could hold a movie scoring that high.
-        """
-        vectors = arrays.unit_rows(arrays.to_matrix(table["vector"], self.centroid.shape[1]))
-        similarity = vectors @ self.centroid.T
-        order = np.argsort(-similarity, axis=1, kind="stable")
-        wanted = np.arange(len(self.cell)) < arrays.to_numpy(table["probes"])[:, None]
-        wanted |= np.cumsum(self.size[order], axis=1) - self.size[order] < arrays.to_numpy(table["reach"])[:, None]
-        nearest = np.zeros_like(wanted)
-        np.put_along_axis(nearest, order, wanted, axis=1)
-        if "floor" not in table.schema.names:
-            return nearest
-        ceiling = np.cos(np.maximum(np.arccos(similarity.clip(-1, 1)) - self.radius, 0))
-        return ~nearest & (ceiling + _BOUND_SLACK >= arrays.to_numpy(table["floor"])[:, None])
-
-    def route(self, tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per query and run of cells that share their blocks."""
-        step = max(1, _CHUNK_SCORES // max(1, len(self.cell)))
-        for table in tables:
-            for chunk in arrays.chunks(table, step):
-                visits = self.visits(chunk)
-                row, place = np.nonzero(visits)
-                key = np.stack([row, self.first_block[place], self.n_blocks[place]])
-                first = np.flatnonzero(np.diff(key, prepend=-1).any(axis=0))
-                yield (
-                    chunk.take(row[first])
-                    .append_column("n_scanned", pa.array((visits @ self.size)[row[first]]))
-                    .append_column("first_block", pa.array(key[1, first]))
-                    .append_column("n_blocks", pa.array(key[2, first]))
-                    .append_column("cells", arrays.to_lists(self.cell[place], np.diff(first, append=len(row))))
-                )
-
-
 def _score_tile(routes: pa.Table, members: pa.Table, width: int, quantiser: Codebooks | None) -> pa.Table:
-    members = members.sort_by([("cell", "ascending"), ("movie_id", "ascending")])
-    ids, member_cell = arrays.to_numpy(members["movie_id"]), arrays.to_numpy(members["cell"])
+    """Each routed query's best matches among the members of the parts that it visits."""
+    members = members.sort_by([("part", "ascending"), ("movie_id", "ascending")])
+    ids, member_part = arrays.to_numpy(members["movie_id"]), arrays.to_numpy(members["part"])
     if quantiser:
         vectors = quantiser.decode(arrays.flat(members["codes"]))
     else:
         vectors = arrays.to_matrix(members["vector"], width)
 
     def score(chunk: pa.Table) -> pa.Table:
-        block, visited, parts = query_block(chunk, width), arrays.flat(chunk["cells"]), []
+        block, visited, found = query_block(chunk, width), arrays.flat(chunk["parts"]), []
         order = np.argsort(visited, kind="stable")
-        visitor, visited = arrays.owners(arrays.list_lengths(chunk["cells"]))[order], visited[order]
-        for cell in np.unique(member_cell):
-            inside, asking = (slice(*np.searchsorted(cells, [cell, cell + 1])) for cells in (member_cell, visited))
-            parts += contenders(block, visitor[asking], ids[inside], vectors[inside])
-        matches, _ = ranked(parts, block.top_k)
-        found = chunk.select(["query_id", "top_k"]).take(matches.row)
-        return found.append_column("movie_id", [matches.movie_id]).append_column("score", [matches.score])
+        visitor, visited = arrays.owners(arrays.list_lengths(chunk["parts"]))[order], visited[order]
+        for part in np.unique(member_part):
+            inside, asking = (slice(*np.searchsorted(parts, [part, part + 1])) for parts in (member_part, visited))
+            found += contenders(block, visitor[asking], ids[inside], vectors[inside])
+        matches, _ = ranked(found, block.top_k)
+        asked = chunk.select(["query_id", "top_k"]).take(matches.row)
+        return asked.append_column("movie_id", [matches.movie_id]).append_column("score", [matches.score])
 
     return pa.concat_tables(map(score, query_chunks(routes, len(ids))))
 
 
+def _lanes(routes: DataFrame) -> DataFrame:
+    """Per visited ``block``, enough lanes to bound its tiles and to occupy every task, numbered from ``first_tile``."""
+    spark = routes.sparkSession
+    tile_rows = size_limit(spark, TILE_ROWS)
+    load = F.ceil(F.least("top_k", F.lit(tile_rows)) / _RESULTS_PER_ROW)
+    demand = sorted(routes.groupBy("block").agg(F.sum(load)).collect())
+    lane_rows = min(tile_rows, 1 + sum(rows for _, rows in demand) // task_count(spark))
+    lanes, first_tile = [], 0
+    for block, rows in demand:
+        n_lanes = math.ceil(rows / lane_rows)
+        lanes.append((block, n_lanes, first_tile))
+        first_tile += n_lanes
+    return F.broadcast(small_table(spark, lanes, "block bigint, n_lanes int, first_tile int"))
+
+
 def _at_effort(queries: Queries, search: SearchSettings) -> Queries:
     """A query visits enough cells to fill its shortlist. A zero vector is equally near to all, and visits them all."""
     probes = F.when(F.exists("vector", lambda x: x != 0), search.probes).otherwise(_ALL_CELLS)
@@ -124,13 +81,9 @@ class CellSearch:
     """Exact and approximate searches of one index. Queries are read more than once, so they should be stored."""
 
     def __init__(self, index: CellIndex, search: SearchSettings = DEFAULTS.search):
-        self.index, self.search, self.spark = index, search, index.members.sparkSession
-        self._tile_rows = size_limit(self.spark, TILE_ROWS)
-        self._map = _CellMap.of(index, self._tile_rows)
-        blocks = zip(self._map.cell.tolist(), self._map.first_block.tolist(), self._map.n_blocks.tolist())
-        layout = small_table(self.spark, list(blocks), "cell int, first_block bigint, n_blocks bigint")
-        block = F.col("first_block") + F.pmod(F.xxhash64("movie_id"), "n_blocks")
-        self._members = index.members.join(F.broadcast(layout), "cell").withColumn("block", block)
+        self.index, self.search = index, search
+        self._width = index.cells.centres.shape[2]
+        self._router = Router(index)
 
     def exact(self, queries: Queries) -> DataFrame:
         """Exact lists. The nearest cells give each query a score to beat, and only cells that might are searched."""
@@ -149,14 +102,14 @@ class CellSearch:
         directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
         vectors = self.index.members.select("movie_id", "vector")
         pairs = join_by_id(shortlists, vectors, "movie_id").join(directions, "query_id")
-        return best_matches(pairs.withColumn("score", dot("direction", "vector", self._map.centroid.shape[1])))
+        return best_matches(pairs.withColumn("score", dot("direction", "vector", self._width)))
 
     def probe_sweep(self, queries: Queries, exact: DataFrame, probe_counts: Sequence[int]) -> DataFrame:
         """Per query and ``n_probes``: the movies scanned, the list they give, and its recall of the ``exact`` one."""
         probing = queries.repeated(probe_counts).with_columns(probes=F.col("query_id.level"), reach=F.lit(0))
         in_order = collect_in_order("movie_id", "rank")
         found = best_matches(self._matches(probing)).groupBy("query_id").agg(in_order.alias("movie_ids"))
-        scanned = self._routes(probing).groupBy("query_id").agg(F.max("n_scanned").alias("n_scanned"))
+        scanned = self._router.routes(probing).groupBy("query_id").agg(F.max("n_scanned").alias("n_scanned"))
         wanted = exact.groupBy(F.col("query_id").alias("id")).agg(in_order.alias("exact_ids"))
         movie_ids, exact_ids = (F.coalesce(name, F.array()) for name in ("movie_ids", "exact_ids"))
         recall = F.try_divide(F.size(F.array_intersect(movie_ids, exact_ids)), F.size(exact_ids))
@@ -175,32 +128,20 @@ class CellSearch:
             )
         )
 
-    def _routes(self, queries: Queries) -> DataFrame:
-        added = "n_scanned bigint, first_block bigint, n_blocks bigint, cells array<int>"
-        carried = ", ".join(f"{name} {dtype}" for name, dtype in queries.vectors.dtypes)
-        routes = queries.vectors.mapInArrow(self._map.route, f"{carried}, {added}")
-        blocks = F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)
-        return routes.withColumn("block", F.explode(blocks)).drop("first_block", "n_blocks", "probes", "reach")
-
     def _matches(self, queries: Queries, quantiser: Codebooks | None = None) -> DataFrame:
-        """Each query's best ``top_k`` from every tile that it visits, by its codes if given a quantiser."""
-        routes, n_tasks, width = self._routes(queries), task_count(self.spark), self._map.centroid.shape[1]
-        load = F.ceil(F.least("top_k", F.lit(self._tile_rows)) / _RESULTS_PER_ROW)
-        demand = routes.groupBy("block").agg(F.sum(load)).collect()
-        lane_rows = min(self._tile_rows, 1 + sum(count for _, count in demand) // n_tasks)
-        lanes = [(block, math.ceil(count / lane_rows)) for block, count in sorted(demand)]
-        first_tiles = arrays.starts(np.array([count for _, count in lanes], np.int64)).tolist()
-        tiles = [(*entry, first) for entry, first in zip(lanes, first_tiles)]
-        tiles = F.broadcast(small_table(self.spark, tiles, "block bigint, n_lanes int, first_tile int"))
-
-        routes = queries.attach_exclusions(routes, self._members.select("movie_id", "block")).join(tiles, "block")
-        routes = routes.withColumn("tile", F.col("first_tile") + F.pmod(F.hash("query_id"), "n_lanes"))
+        """Each query's best ``top_k`` from every tile that it visits, by the movies' codes if given a quantiser."""
+        routes, members, width = self._router.routes(queries), self._router.members, self._width
+        lanes, n_tasks = _lanes(routes), task_count(routes.sparkSession)
+        one_lane = F.col("first_tile") + F.pmod(F.hash("query_id"), "n_lanes")
         every_lane = F.explode(F.sequence("first_tile", F.col("first_tile") + F.col("n_lanes") - 1))
-        members = self._members.join(tiles, "block").select(
-            every_lane.alias("tile"), "cell", "movie_id", "codes" if quantiser else "vector"
-        )
-        sides = (side.repartitionById(n_tasks, "tile").groupBy("tile") for side in (routes, members))
-        return next(sides).cogroup(next(sides)).applyInArrow(
+
+        def by_tile(rows: DataFrame, tile: Column) -> GroupedData:
+            tiled = rows.join(lanes, "block").withColumn("tile", tile).drop(*lanes.columns)
+            return tiled.repartitionById(n_tasks, "tile").groupBy("tile")
+
+        asking = by_tile(queries.attach_exclusions(routes, members.select("movie_id", "block")), one_lane)
+        searched = by_tile(members.select("block", "part", "movie_id", "codes" if quantiser else "vector"), every_lane)
+        return asking.cogroup(searched).applyInArrow(
             lambda left, right: _score_tile(left, right, width, quantiser),
             routes.select("query_id", "top_k").schema.add("movie_id", "long").add("score", "double"),
         )

@@ -47,20 +47,20 @@ class Recommender:
 
     def queries(self, requests: DataFrame, *endpoints: str) -> Queries:
         """The search behind each accepted request to endpoints that don't read the user store."""
-        sources = {
-            ("search_items",): lambda rows: rows.withColumn("vector", F.col("embedding").cast("array<double>")),
-            ("recommend_with_item_id",): lambda rows: join_by_id(rows, self.catalogue.embedded, "movie_id"),
-            ("recommend_with_query",): self._embedded,
-            DESCRIBING_ENDPOINTS: lambda rows: self._embedded(
-                described_features(rows, self.text_model, self.encoder.shape.max_len)
-            ),
-        }
-        parts = [
-            with_vector(requests.filter(calls(*served))).select("request_id", "vector", "top_k")
-            for group, with_vector in sources.items()
-            if (served := [endpoint for endpoint in group if endpoint in endpoints])
-        ]
-        vectors = reduce(DataFrame.unionByName, parts)
+        parts, embedding = [], self.encoder.embed("inputs_embeds")
+        if "search_items" in endpoints:
+            supplied = F.col("embedding").cast("array<double>")
+            parts.append(requests.filter(calls("search_items")).withColumn("vector", supplied))
+        if "recommend_with_query" in endpoints:
+            parts.append(requests.filter(calls("recommend_with_query")).withColumn("vector", embedding))
+        if "recommend_with_item_id" in endpoints:
+            by_id = requests.filter(calls("recommend_with_item_id"))
+            parts.append(join_by_id(by_id, self.catalogue.embedded, "movie_id"))
+        if describing := [endpoint for endpoint in endpoints if endpoint in DESCRIBING_ENDPOINTS]:
+            described = requests.filter(calls(*describing))
+            sequences = described_features(described, self.text_model, self.encoder.shape.max_len)
+            parts.append(sequences.withColumn("vector", embedding))
+        vectors = reduce(DataFrame.unionByName, (part.select("request_id", "vector", "top_k") for part in parts))
         exclusions = stated_exclusions(requests.filter(calls(*endpoints))).drop("source")
         return Queries(*(rows.withColumnRenamed("request_id", "query_id") for rows in (vectors, exclusions)))
 
@@ -106,13 +106,11 @@ class Recommender:
             F.when(is_searched, F.coalesce("candidates", F.array())).alias("candidates"),
         )
 
-    def _embedded(self, sequences: DataFrame) -> DataFrame:
-        return sequences.withColumn("vector", self.encoder.embed("inputs_embeds"))
-
     def _for_stored_users(self, requests: DataFrame, exact: bool) -> DataFrame:
         """Search once per user rather than per request, so that a much-requested heavy user stays cheap.
 
         The shared list is deep enough to stay full after each caller's own exclusions are taken out of it.
+        Depths are rounded up to a power of two, so a user is searched only a few times however the requests differ.
         """
         excluded = F.coalesce("exclude_item_ids", F.array())
         needed = F.col("top_k").cast("bigint") + F.size(excluded)

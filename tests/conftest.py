@@ -25,7 +25,7 @@ from tests.odd_tables import write_odd_tables
 
 SPREAD = {
     BROADCAST_BYTES: "0",
-    HOT_KEY_ROWS: "30",
+    HOT_KEY_ROWS: "12",
     TILE_ROWS: "16",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
 }

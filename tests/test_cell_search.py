@@ -4,13 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import unit_rows
 from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.cell_search import CellSearch
+from reelrank.operators.routing import Router
 from reelrank.operators.search import Queries
-from reelrank.session import TILE_ROWS
+from reelrank.session import HOT_KEY_ROWS, TILE_ROWS
 from reelrank.settings import SearchSettings
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
@@ -39,7 +41,7 @@ def movies(spark):
 def index(spark, movies, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("index"))
     CellIndex.fit(movies, 12, LOW_EFFORT, with_codes=True).write(folder)
-    with session_settings(spark, {TILE_ROWS: "100"}):
+    with session_settings(spark, {TILE_ROWS: "100", HOT_KEY_ROWS: "30"}):
         yield CellIndex.read(spark, folder)
 
 
@@ -64,6 +66,16 @@ def test_exact_search_is_exact_at_any_effort(index, queries):
     assert_good_lists(lists_by(rows_of(CellSearch(index, LOW_EFFORT).exact(queries)), "query_id"), ELIGIBLE, TOP_K)
 
 
+def test_only_deep_queries_meet_every_copy_of_a_vector(index, queries):
+    router = Router(index)
+    assert max(count for _, count in router.members.groupBy("block").count().collect()) < 300
+    routes = router.routes(queries.with_columns(probes=F.lit(1), reach=F.lit(0)))
+    visited = routes.select("query_id", "block", F.explode("parts").alias("part"))
+    met = dict(visited.join(router.members, ["block", "part"]).groupBy("query_id").count().collect())
+    long_list, ordinary, many_exclusions = met[0], met[3], met[39]
+    assert ordinary < 100 and long_list == many_exclusions >= 499
+
+
 def test_effort_is_raised_to_reach_the_target_recall(index, queries):
     raised = calibrate(queries, index, LOW_EFFORT)
     assert 1 < raised.probes < 24 and raised.refine > 1
