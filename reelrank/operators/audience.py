@@ -30,6 +30,7 @@ def summarise_users(log: DataFrame, profiles: DataFrame, settings: Settings = DE
     It holds ``user_text`` (null without a profile), ``n_train``, ``n_held_out``, ``last_train_s`` and
     ``recent_ids``, the latest training movies that fit the encoder, newest first.
     """
+    settings.split.require_user_timelines()
     training = mark_training(log, settings.split).filter("is_train")
     raters = (
         latest_ratings(training, ["user_id"], settings.encoder.history_len)

@@ -42,6 +42,7 @@ def point_in_time_examples(log: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     Whatever precedes a training rating trains too, so held-out ratings can go before histories are built.
     """
+    settings.split.require_user_timelines()
     hot = HotKeys.find(log, "user_id")
     training = subset_ratings(log, "train", settings, hot)
     return with_recent_history(training, settings.examples.window_s, settings.encoder.history_len, hot).drop("n_window")

@@ -47,5 +47,9 @@ def number_by_id(rows: DataFrame, id_column: str) -> Numbered:
     n_ranges = task_count(rows.sparkSession)
     shares = [(step + 1) / n_ranges for step in range(n_ranges)]
     bounds = _longs(rows.agg(F.percentile_approx(id_column, shares, 100 * n_ranges)).first()[0] or [0])
-    key = F.col(id_column)
-    return _number(rows, key, F.size(F.filter(bounds, lambda end: end < key)), n_ranges + 1)
+    key, halvings = F.col(id_column), F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
+
+    return _number(rows, key, F.aggregate(halvings, F.lit(0), bisect), n_ranges + 1)

@@ -56,7 +56,7 @@ def similar_movies(catalogue: Catalogue, exact: bool = False) -> DataFrame:
     return found.withColumnRenamed("query_id", "seed_movie_id")
 
 
-def judge(lists: dict[str, DataFrame], users: DataFrame, audience: Audience) -> DataFrame:
+def evaluate_lists(lists: dict[str, DataFrame], users: DataFrame, audience: Audience) -> DataFrame:
     """The mean metrics per ``variant`` (a key of ``lists``) and ``subset`` of some evaluated users."""
     combined = reduce(DataFrame.unionByName, (rows.withColumn("variant", F.lit(name)) for name, rows in lists.items()))
     relevance = held_out_relevance(audience.ratings_of(users))

@@ -47,7 +47,8 @@ def mark_training(rows: DataFrame, split: SplitSettings = DEFAULTS.split, hot: H
     Rows without a group or a time are dropped.
     """
     rows = rows.dropna(subset=[split.group, split.order])
-    hot = hot or HotKeys.find(rows, split.group)
+    if hot is None or hot.column != split.group:
+        hot = HotKeys.find(rows, split.group)
     return hot.route(rows, lambda part: _mark_by_rank(part, split), lambda part: _mark_by_cut(part, split))
 
 
@@ -63,31 +64,39 @@ def _mark_by_rank(rows: DataFrame, split: SplitSettings) -> DataFrame:
     )
 
 
+def _last_training_bin(bins: DataFrame, split: SplitSettings) -> DataFrame:
+    """Of each hot group's bins, the one in which its training share is reached.
+
+    ``bins`` has a ``count`` per group and ``bin``, the group's ``n_rows``, and the ``n_skipped`` before its first bin.
+    The result is one row per hot key, so it is collected once and broadcast.
+    """
+    through = F.col("n_skipped") + F.sum("count").over(Window.partitionBy(split.group).orderBy("bin"))
+    last = (
+        bins.withColumn("n_through", through)
+        .withColumn("n_before", F.col("n_through") - F.col("count"))
+        .filter(F.col("n_before") / F.col("n_rows") < split.train_share)
+        .filter(F.col("n_through") / F.col("n_rows") >= split.train_share)
+    )
+    return F.broadcast(bins.sparkSession.createDataFrame(last.toArrow(), last.schema))
+
+
 def _mark_by_cut(rows: DataFrame, split: SplitSettings) -> DataFrame:
     """Find each hot group's last training time from two histograms, so that its rows are never shuffled."""
     time = F.col(split.order)
     is_number = isinstance(rows.schema[split.order].dataType, NumericType)
-    span = F.shiftright(time.cast("bigint") if is_number else epoch_seconds(time), _SPAN_BITS)
-    group = Window.partitionBy(split.group)
-
-    def last_training_bin(bins: DataFrame) -> DataFrame:
-        through = F.col("n_skipped") + F.sum("count").over(group.orderBy("bin"))
-        share = F.col("n_train") / F.col("n_rows")
-        share_before = (F.col("n_train") - F.col("count")) / F.col("n_rows")
-        last = bins.withColumn("n_train", through).filter(
-            (share_before < split.train_share) & (share >= split.train_share)
-        )
-        return F.broadcast(rows.sparkSession.createDataFrame(last.toArrow(), last.schema))
-
-    spans = rows.groupBy(split.group, span.alias("bin")).count()
-    last_span = last_training_bin(spans.withColumns({"n_rows": F.sum("count").over(group), "n_skipped": F.lit(0)}))
-    inside = rows.select(split.group, span.alias("bin"), time.alias("time")).join(last_span, [split.group, "bin"])
-    n_skipped = (F.col("n_train") - F.col("count")).alias("n_skipped")
-    cuts = last_training_bin(inside.groupBy(split.group, F.col("time").alias("bin"), "n_rows", n_skipped).count())
-    cuts = cuts.select(
-        split.group, F.col("bin").alias("cut"), "n_train", (F.col("n_rows") - F.col("n_train")).alias("n_held_out")
-    )
-    return rows.join(cuts, split.group).withColumn("is_train", time <= F.col("cut")).drop("cut")
+    span = F.shiftright(time.cast("bigint") if is_number else epoch_seconds(time), _SPAN_BITS).alias("bin")
+
+    n_rows = F.sum("count").over(Window.partitionBy(split.group))
+    spans = rows.groupBy(split.group, span).count().withColumns({"n_rows": n_rows, "n_skipped": F.lit(0)})
+    last_span = _last_training_bin(spans, split)
+
+    inside = rows.select(split.group, span, time.alias("time")).join(last_span, [split.group, "bin"])
+    times = inside.groupBy(split.group, "time", "n_rows", "n_before").count()
+    last_time = _last_training_bin(times.withColumnsRenamed({"time": "bin", "n_before": "n_skipped"}), split)
+
+    sides = {"is_train": time <= F.col("bin"), "n_held_out": F.col("n_rows") - F.col("n_train")}
+    cuts = last_time.select(split.group, "bin", "n_rows", F.col("n_through").alias("n_train"))
+    return rows.join(cuts, split.group).withColumns(sides).drop("bin", "n_rows")
 
 
 def holdout_counts(marked: DataFrame, split: SplitSettings = DEFAULTS.split) -> DataFrame:

@@ -44,6 +44,10 @@ class SplitSettings:
         require(0 < self.train_share <= 1, "train_share must be above 0 and at most 1")
         require(0 <= self.val_share <= 1, "val_share must lie between 0 and 1")
 
+    def require_user_timelines(self) -> None:
+        """Refuse a split under which a held-out rating could precede one of its user's training ratings."""
+        require((self.group, self.order) == ("user_id", "epoch_s"), "models need the split by user_id and epoch_s")
+
 
 @dataclass(frozen=True)
 class ExampleSettings:
