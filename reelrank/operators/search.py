@@ -110,7 +110,8 @@ def scan_search(queries: Queries, movies: VectorTable) -> DataFrame:
             query_ids = table["query_id"].take(matches.row)
             yield pa.record_batch([query_ids, rank, *matches[1:]], ["query_id", "rank", "movie_id", "score"])
 
-    spark = queries.vectors.sparkSession
-    rows = queries.vectors.select("query_id", "vector", "top_k").repartition(task_count(spark), "query_id")
+    n_tasks = task_count(queries.vectors.sparkSession)
+    rows = queries.vectors.select("query_id", "vector", "top_k").repartition(n_tasks, "query_id")
     rows = queries.attach_exclusions(rows, F.broadcast(movies.rows.select(F.col("id").alias("movie_id"))))
-    return rows.mapInArrow(scan, f"query_id {queries.id_type}, rank int, movie_id bigint, score double")
+    schema = f"query_id {queries.id_type}, rank int, movie_id bigint, score double"
+    return rows.coalesce(n_tasks).mapInArrow(scan, schema)

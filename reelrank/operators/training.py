@@ -26,8 +26,9 @@ from reelrank.sources.scratch import stage
 # AdamW's constants (Loshchilov and Hutter, 2019).
 _BETAS = (0.9, 0.999)
 _EPSILON = 1e-8
-# Averaging gains little from replicas that have barely moved, so small datasets use fewer of them.
-_MIN_STEPS_PER_REPLICA = 256
+# Averaging gains little from replicas that have barely moved. Each takes about this many steps per epoch for every
+# replica there is, so that their number grows with the square root of the data.
+_STEPS_PER_PEER = 64
 # With more stretches than this, batches are gathered by stretch before they are written.
 _MAX_FILES_PER_TASK = 8
 
@@ -116,7 +117,7 @@ class Epoch:
     ) -> Epoch:
         """Store batch records, with any vectors that must be joined, so that each stretch reads only its own."""
         available = train.replicas or batches.sparkSession.sparkContext.defaultParallelism
-        replicas = min(available, max(2, math.ceil(n_batches / _MIN_STEPS_PER_REPLICA)))
+        replicas = min(available, max(2, math.ceil(math.sqrt(n_batches / _STEPS_PER_PEER))))
         n_stretches = max(min_stretches, math.ceil(n_batches / (replicas * train.sync_steps)))
         stretch = F.expr(f"batch_id * {n_stretches} div {max(n_batches, 1)}")
         cut = with_batch_vectors(batches, vectors).withColumn("stretch", stretch)

@@ -25,9 +25,16 @@ def _ranker_lists(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rank_scores(read_table(spark, folder, "logged_scores"), ["ranker", "user_id"], _TOP_K)
 
 
+def _lists_and_relevance(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return together(
+        spark,
+        lambda: stage(_ranker_lists(spark, folder)),
+        lambda: stage(metrics.held_out_relevance(mark_training(read_log(spark, folder)))),
+    )
+
+
 def _per_user(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    relevance = metrics.held_out_relevance(mark_training(read_log(spark, folder)))
-    scored = metrics.score_lists(_ranker_lists(spark, folder), relevance, _TOP_K, ["ranker"])
+    scored = metrics.score_lists(*_lists_and_relevance(spark, folder), _TOP_K, ["ranker"])
     return scored.select("ranker", "user_id", *columns)
 
 
@@ -42,8 +49,7 @@ def _validate(spark: SparkSession, folder: str, encoders: dict[str, SequenceEnco
 
 def align_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Line up each ranker's top twenty with each user's held-out movies, keeping the misses on both sides."""
-    relevance = metrics.held_out_relevance(mark_training(read_log(spark, folder)))
-    return metrics.align(_ranker_lists(spark, folder), relevance, ["ranker"])
+    return metrics.align(*_lists_and_relevance(spark, folder), ["ranker"])
 
 
 def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
