@@ -89,13 +89,8 @@ class Audience:
         return replace(self, users=wanted(self.users), activity=wanted(self.activity))
 
     def ratings_of(self, users: DataFrame) -> DataFrame:
-        """The ratings behind some user records, with ``is_train``. Those of hot users aren't shuffled for it."""
-        cuts = users.select("user_id", "last_train_s")
-        rated = self._hot.route(
-            self.activity,
-            lambda ratings: join_by_id(ratings, cuts, "user_id"),
-            lambda ratings: ratings.join(F.broadcast(cuts.filter(self._hot.condition)), "user_id"),
-        )
+        """The ratings behind some user records, with ``is_train``."""
+        rated = self._hot.join(self.activity, users.select("user_id", "last_train_s"))
         return rated.select(*ACTIVITY_COLUMNS, (F.col("epoch_s") <= F.col("last_train_s")).alias("is_train"))
 
     def with_lists(self, users: DataFrame) -> DataFrame:

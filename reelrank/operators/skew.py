@@ -30,7 +30,7 @@ class HotKeys:
     @classmethod
     def among(cls, keys: DataFrame, column: str, n_rows: Column) -> HotKeys:
         """From a table that already knows how many rows each key has."""
-        heavy = keys.filter(n_rows > size_limit(keys.sparkSession, HOT_KEY_ROWS))
+        heavy = keys.dropna(subset=[column]).filter(n_rows > size_limit(keys.sparkSession, HOT_KEY_ROWS))
         heaviest = heavy.orderBy(n_rows.desc()).select(column).limit(MAX_HOT_KEYS).collect()
         return cls(column, tuple(row[column] for row in heaviest))
 
@@ -45,4 +45,13 @@ class HotKeys:
         """Send the rows of hot keys through a plan that splits them, and the rest through the cheaper one."""
         if not self.values:
             return ordinary(rows)
-        return ordinary(rows.filter(~self.condition)).unionByName(hot(rows.filter(self.condition)))
+        others = rows.filter(~self.condition | F.col(self.column).isNull())
+        return ordinary(others).unionByName(hot(rows.filter(self.condition)))
+
+    def join(self, rows: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to one record per key. The hot keys' records are broadcast, so their rows aren't shuffled."""
+        return self.route(
+            rows,
+            lambda others: others.join(records, self.column, how),
+            lambda hot: hot.join(F.broadcast(records.filter(self.condition)), self.column, how),
+        )

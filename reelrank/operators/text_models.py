@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.texts import tokens
 from reelrank.functions.vectors import unit, zeros
 from reelrank.kernels import arrays
+from reelrank.operators.skew import HotKeys
 from reelrank.session import fits_broadcast
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import read_table
@@ -106,7 +107,8 @@ class TokenVectors(TextModel):
         occurrences = distinct.select("text_key", F.explode_outer(tokens(text)).alias("token"))
         totals = F.expr(f"array({', '.join(f'sum(vec[{place}])' for place in range(self.width))})")
         sums = (
-            occurrences.join(self.table, "token", "left")
+            HotKeys.find(occurrences, "token")
+            .join(occurrences, self.table, "left")
             .groupBy("text_key")
             .agg(F.count("token").alias("n_tokens"), F.count("vec").alias("n_known"), totals.alias("total"))
         )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order, zeros
 from reelrank.kernels import arrays
+from reelrank.operators.skew import HotKeys
 from reelrank.session import fits_broadcast
 from reelrank.sources.scratch import stage
 
@@ -63,9 +64,10 @@ class VectorTable:
         if self.is_small:
             return rows.withColumn(into, F.col(ids) if isinstance(ids, str) else ids)
         rows = stage(rows)
+        wanted = rows.select(F.col(key).alias("row"), F.posexplode(ids).alias("place", "id"))
         fetched = (
-            rows.select(F.col(key).alias("row"), F.posexplode(ids).alias("place", "id"))
-            .join(self._staged, "id", "left")
+            HotKeys.find(wanted, "id")
+            .join(wanted, self._staged, "left")
             .groupBy(F.col("row").alias(key))
             .agg(collect_in_order(F.coalesce("vector", zeros(self.width)), "place").alias(into))
         )

@@ -14,7 +14,7 @@ from reelrank.operators.training import Learner
 from reelrank.operators.vector_table import VectorTable
 from reelrank.plans.prepare import ratings_table
 from reelrank.queries import batches, evaluation, ingestion, preparation, recommendations, serving
-from reelrank.session import BROADCAST_BYTES
+from reelrank.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from reelrank.settings import DEFAULTS
 from reelrank.sources.tables import read_dataset
 from reelrank.stores.training_set import TrainingSet
@@ -24,7 +24,6 @@ from tests.conftest import session_settings
 NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     **NO_BROADCAST_JOINS,
-    BROADCAST_BYTES: "0",
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -89,12 +88,13 @@ def test_a_hot_id_is_split_even_if_its_records_are_already_partitioned(spark):
         assert len(joined.collect()) == 12_000 and "skew=true" in plan_of(joined)
 
 
-def test_a_hot_id_in_a_vector_join_is_split(spark):
-    vectors = VectorTable(spark.range(9_000).withColumn("v", F.array(F.rand(1))), "id", "v", 1)
-    rows = spark.range(4_000).withColumn("ids", F.array(F.lit(0), "id", F.col("id") + 4_000))
-    with session_settings(spark, TINY_PARTITIONS):
-        fetched = vectors.fetch(rows, "id", "ids", "vectors")
-        assert len(fetched.collect()) == 4_000 and "skew=true" in plan_of(fetched)
+def test_only_the_hot_vectors_of_a_large_table_are_broadcast(spark):
+    vectors = VectorTable(spark.range(9_000).withColumn("v", F.array(F.col("id") + 0.5)), "id", "v", 1)
+    rows = spark.range(4_000).withColumn("ids", F.array("id", F.lit(7), F.lit(-1) - F.col("id")))
+    with session_settings(spark, {**NO_BROADCAST_JOINS, BROADCAST_BYTES: "0", HOT_KEY_ROWS: "100"}):
+        fetched = vectors.fetch(rows, "id", "ids", "vectors").select("id", "vectors")
+        assert plan_of(fetched).count("BroadcastExchange") == 1 and "EqualTo(id,7)" in plan_of(fetched)
+        assert dict(fetched.collect()) == {number: [[number + 0.5], [7.5], [0]] for number in range(4_000)}
         with pytest.raises(ValueError, match="too many to broadcast"):
             _ = vectors.broadcast
 
