@@ -34,6 +34,7 @@ _OPTIONS = {
     "checkpoint": dict(help="checkpoint table (default: the one among the tables)"),
     "ckpt-id": dict(type=int, help="which checkpoint of that table (default: the highest)"),
     "fine-tune": dict(action="store_true", help="start from the checkpoint instead of random weights"),
+    "training-set": dict(help="folder of a training set to share between runs (default: inside the run's)"),
     "overwrite": dict(action="store_true", help="rebuild finished tables too"),
     "max-epochs": dict(type=int, help="a new limit for the run"),
     "trials": dict(type=int, default=8),
@@ -95,13 +96,13 @@ def _prepare_files(spark: SparkSession, args: Namespace) -> None:
 def _fit(spark: SparkSession, args: Namespace) -> None:
     """Train an encoder and write its best checkpoint."""
     start = _checkpoint(spark, args) if args.fine_tune else None
-    run = train.fit(*_data(spark, args), args.out, _settings(spark, args), start)
+    run = train.fit(*_data(spark, args), args.out, _settings(spark, args), start, args.training_set)
     print(f"trained {run.finished_epochs()[-1]} epochs; the best checkpoint is {run.checkpoint_path()}")
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Continue a stopped training run."""
-    run = train.resume(spark, args.out, args.max_epochs)
+    run = train.resume(spark, args.out, args.max_epochs, args.training_set)
     print(f"trained {run.finished_epochs()[-1]} epochs; the best checkpoint is {run.checkpoint_path()}")
 
 
@@ -165,8 +166,8 @@ def _ingest_stream(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "prepare": (_prepare, "tables", "out", "settings", "set", "overwrite"),
     "prepare-files": (_prepare_files, "files", "out", "settings", "set", "overwrite"),
-    "fit": (_fit, *_DATA, "out", "fine-tune", *_CHECKPOINT),
-    "resume": (_resume, "out", "max-epochs"),
+    "fit": (_fit, *_DATA, "out", "training-set", "fine-tune", *_CHECKPOINT),
+    "resume": (_resume, "out", "training-set", "max-epochs"),
     "tune": (_tune, *_DATA, "out", "trials"),
     "evaluate": (_evaluate, *_DATA, "out", *_CHECKPOINT, "subset"),
     "predict": (_predict, *_DATA, "out", *_CHECKPOINT, "top-k", "exclusions"),
