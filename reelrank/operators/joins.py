@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.session import fits_broadcast
@@ -15,6 +15,7 @@ CARDINALITIES = ("many_to_one", "one_to_one")
 
 _MAX_LISTED_KEYS = 200
 _BYTES_PER_KEY_COLUMN = 32
+_BYTES_PER_BROADCAST_ROW = 64
 
 
 class RepeatedKeyError(ValueError):
@@ -35,6 +36,12 @@ def join_by_id(facts: DataFrame, records: DataFrame, key: str, how: str = "inner
     return facts.join(_needing_a_shuffle(records, key), key, how)
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcast if its measured size is within the limit. Otherwise its joins shuffle."""
+    n_bytes = stored.agg(F.sum(F.lit(row_bytes) + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
+    return F.broadcast(stored) if fits_broadcast(stored.sparkSession, n_bytes) else stored
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur more than once. A key holding a null matches nothing, so it never counts."""
     return rows.select(*keys).dropna().groupBy(*keys).count().filter(F.col("count") > 1).drop("count")

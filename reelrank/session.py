@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.reelrank.broadcastBytes"
 HOT_KEY_ROWS = "spark.reelrank.hotKeyRows"
@@ -54,13 +55,23 @@ def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= size_limit(spark, BROADCAST_BYTES)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for stages bound by arithmetic, which adaptive execution would merge for their few bytes.
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that these rows come from. One of unknown size counts as empty."""
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
 
-    It is one per core, or the number of shuffle partitions if the session has chosen a higher one.
+
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Partitions for a stage that is bound by arithmetic, which adaptive execution would merge for its few bytes.
+
+    There is one per core, one per shuffle partition that the session has chosen, or one per file split's worth of
+    ``n_bytes``, whichever is most.
     """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(chosen or 0))
+    by_size = math.ceil(n_bytes / spark._jconf.filesMaxPartitionBytes())
+    return max(spark.sparkContext.defaultParallelism, int(chosen or 0), by_size)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], object]) -> list:

@@ -1,8 +1,10 @@
-"""Scratch space in the cluster's shared checkpoint folder, for results that several plans read."""
+"""Scratch space for results that several plans read.
+
+It lies in the cluster's shared checkpoint folder. A local session that names none uses its warehouse folder.
+"""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,8 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) ->
     shared = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
         require(context.master.startswith("local"), f"set {_CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-        shared = context.getCheckpointDir()
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{shared.rstrip('/')}/reelrank-{purpose}-{uuid.uuid4().hex}"
     file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
