@@ -16,21 +16,22 @@ def brute_force(rows: list[tuple], items: list[tuple], size: int = 13) -> list[d
     expected = []
     for doc_id, text in rows:
         words = words_of(text, WORD)
-        found = [(item, n, len(own)) for item, own in windows for n in range(len(words)) if words[n : n + len(own)] == own]
+        places = range(len(words))
+        found = [(item, n, len(own)) for item, own in windows for n in places if words[n : n + len(own)] == own]
         n_hit = len({place for _, first, length in found for place in range(first, first + length)})
         item_ids = sorted({str(item) for item, _, _ in found if item is not None})
-        contaminated = n_hit > 0 and 20 * n_hit >= len(words)
-        expected.append(dict(doc_id=doc_id, n_words=len(words), n_hit=n_hit, item_ids=item_ids, contaminated=contaminated))
+        counts = dict(doc_id=doc_id, n_words=len(words), n_hit=n_hit, item_ids=item_ids)
+        expected.append(counts | dict(contaminated=n_hit > 0 and 20 * n_hit >= len(words)))
     return expected
 
 
 def test_odd_rows_and_items_equal_brute_force(spark):
     passage, window = prose(100, 30), prose(101, 13)
-    items = [(10, passage), (9, passage + "more"), (10, passage), (2, window), (3, "Solo"), (4, "two words"), (5, "é b c d")]
-    items += [(6, None), (7, " ?! "), (None, "no id here")]
+    items = [(10, passage), (9, passage + "more"), (10, passage), (2, window), (3, "Solo"), (4, "two words")]
+    items += [(5, "é b c d"), (6, None), (7, " ?! "), (None, "no id here")]
     texts = [prose(1, 40) + passage.upper(), window + prose(2, 247), window + prose(3, 248), prose(4, 9000) + passage]
-    texts += [" ".join(passage.split()[:12]), "two", "words solo, SOLO", "two-words", "É b c d", "x é b c d", "no id here"]
-    rows = with_odd_rows(texts)
+    texts += [" ".join(passage.split()[:12]), "two", "words solo, SOLO", "two-words", "É b c d", "x é b c d"]
+    rows = with_odd_rows([*texts, "no id here"])
     docs, benchmark, expected = documents(spark, rows), small_table(spark, items, ITEMS), brute_force(rows, items)
     assert [row["contaminated"] for row in expected[:5]] == [True, True, False, False, False]
     assert_same_rows(rows_of(find_contamination(docs, benchmark)), expected)

@@ -33,7 +33,8 @@ def clustered(tmp_path_factory) -> str:
     odd = [None, [], [0.0] * 32, [None, *vectors[0][1:]], [math.nan] * 32, [math.inf, *vectors[0][1:]], [1.0, 2.0]]
     vectors += [*odd, *odd, [2.0, 4.1]]
     ids = (random.permutation(len(vectors)) - 9) * 5_000_000_011
-    return write_tables(tmp_path_factory.mktemp("vectors"), embeddings={"vec_id": ids, "embedding": vectors, "node": ids})
+    columns = {"vec_id": ids, "embedding": vectors, "node": ids}
+    return write_tables(tmp_path_factory.mktemp("vectors"), embeddings=columns)
 
 
 def test_links_and_groups_equal_those_of_all_pairs(spark, clustered):

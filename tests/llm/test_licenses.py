@@ -40,7 +40,8 @@ def test_reformatted_licences_match_and_reworded_ones_do_not(spark):
     scanned = scan_licenses(documents(spark, rows))
     verdicts = {text: verdict for text, *verdict in cases}
     expected = [(doc_id, *verdicts.get(text, (None, None))) for doc_id, text in rows]
-    assert sorted(map(tuple, scanned.select("doc_id", "license", "scope").collect()), key=repr) == sorted(expected, key=repr)
+    found = map(tuple, scanned.select("doc_id", "license", "scope").collect())
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
 
@@ -61,5 +62,6 @@ def test_an_own_catalogue_with_odd_rows_and_an_empty_table(spark):
     entries = [("B", "Use it freely."), ("A", "USE IT, FREELY"), ("A", None), ("C", " !"), (None, "other")]
     catalogue = small_table(spark, entries, "license string, text string")
     scanned = scan_licenses(documents(spark, [(1, "use\nit freely"), (2, ""), (3, "other")]), catalogue)
-    assert sorted(scanned.select("doc_id", "licenses", "license").collect()) == [(1, ["A", "B"], "A"), (2, [], None), (3, [], None)]
+    found = scanned.select("doc_id", "licenses", "license").collect()
+    assert sorted(found) == [(1, ["A", "B"], "A"), (2, [], None), (3, [], None)]
     assert scan_licenses(documents(spark, []), catalogue).count() == 0

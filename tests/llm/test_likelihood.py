@@ -29,8 +29,8 @@ def segmentations(string: bytes) -> list[list[int]]:
 
 def whole_text_score(text: str | None, model: PieceModel) -> float:
     """The forward recursion over the entire text at once, rather than word by word."""
-    string, weights = "".join(f" {word}" for word in words_of(text)).encode(), dict(zip(model.pieces, model.log_weights))
-    forward = [0.0]
+    string = "".join(f" {word}" for word in words_of(text)).encode()
+    weights, forward = dict(zip(model.pieces, model.log_weights)), [0.0]
     for end in range(1, len(string) + 1):
         starts = (start for start in range(max(0, end - 48), end) if string[start:end] in weights)
         forward.append(np.logaddexp.reduce([forward[start] + weights[string[start:end]] for start in starts]))
@@ -97,6 +97,7 @@ def test_the_query_counts_exactly_and_its_adapted_model_explains_held_out_texts_
 
 def test_no_training_rows_and_no_rows(spark):
     rows = [(1, "ab b"), (2, None)]
-    expected = [row | {"score": whole_text_score(text, SMALL)} for row, (_, text) in zip(word_counts(rows, lambda _: False), rows)]
+    counts = word_counts(rows, lambda _: False)
+    expected = [row | {"score": whole_text_score(text, SMALL)} for row, (_, text) in zip(counts, rows)]
     assert_same_rows(rows_of(score_likelihood(documents(spark, rows), SMALL, trains=False)), expected)
     assert score_likelihood(documents(spark, []), SMALL).count() == 0

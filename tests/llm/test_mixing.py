@@ -36,7 +36,8 @@ def test_each_document_has_its_poisson_draw_of_copies(spark, either_route):
     docs = documents(spark, rows, SOURCE)
     mixed = mix_sources(docs, Mixture(weights, epochs=0.5))
     assert mixed.select("document.*").columns == docs.columns
-    assert Counter(map(tuple, mixed.select("document.doc_id", "document.text", "document.source", "copy").collect())) == expected
+    copies = mixed.select("document.doc_id", "document.text", "document.source", "copy").collect()
+    assert Counter(map(tuple, copies)) == expected
     assert (77, "tiny", "rare", 1000) in expected
 
 

@@ -19,20 +19,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rows = with_odd_rows(texts)
     labels = {"doc_id": [doc_id for doc_id, _ in rows[:60]], "quality": [int(n % 3 > 0) for n in range(1, 61)]}
     folder = write_tables(tmp_path, labels=labels, benchmark={"item_id": [1], "text": [passage]})
-    docs = documents(spark, [(*row, [None, "web", "web", "books"][n % 4]) for n, row in enumerate(rows)], ", source string")
+    sourced = [(*row, [None, "web", "web", "books"][n % 4]) for n, row in enumerate(rows)]
+    docs = documents(spark, sourced, ", source string")
     columns, results = docs.columns, []
     for name, apply in corpus_pipeline.STAGES:
         assert docs.columns == columns
         apply(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        results.append([row for file in sorted(Path(folder, name).glob("part-*")) for row in pq.read_table(file).to_pylist()])
+        files = sorted(Path(folder, name).glob("part-*"))
+        results.append([row for file in files for row in pq.read_table(file).to_pylist()])
     good, unique, clean, mixed = ([(row["doc_id"], row["text"]) for row in result] for result in results[:4])
 
     assert [row in good for row in rows[60:92]] == [True, True, False] * 10 + [True, True]
     firsts = {row for row, result in zip(good, test_simhash.brute_force(good)) if result["kept"]}
     assert sorted(unique, key=repr) == sorted(firsts, key=repr) and rows[90] not in unique
     judged = test_decontamination.brute_force(unique, [(1, passage)])
-    assert set(unique) - set(clean) == {row for row, result in zip(unique, judged) if result["contaminated"]} == {rows[91]}
+    contaminated = {row for row, result in zip(unique, judged) if result["contaminated"]}
+    assert set(unique) - set(clean) == contaminated == {rows[91]}
     assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed)
     assert_same_rows(results[4], summaries(tokenizer_file(queries.TOKENIZER), results[3]))
 

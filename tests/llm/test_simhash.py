@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple]) -> list[dict]:
 def rows() -> list[tuple]:
     long = prose(0, 2000)
     growing = [long + prose(1, 12 * step) for step in range(25)]
-    return with_odd_rows([prose(2, 50), prose(3, 30_000), *growing, long.upper(), "A", "b c d", "b  C\nd", "x y " * 900])
+    short = ["A", "b c d", "b  C\nd"]
+    return with_odd_rows([prose(2, 50), prose(3, 30_000), *growing, long.upper(), *short, "x y " * 900])
 
 
 def test_groups_equal_those_of_all_pairs(spark, rows):
