@@ -22,10 +22,10 @@ def default_cell_count(n_movies: int) -> int:
     return 1 << (max(n_movies, 1).bit_length() - 1) // 2
 
 
-def fit_quantiser(movies: DataFrame, n_movies: int, width: int, search: SearchSettings = DEFAULTS.search) -> Codebooks:
+def fit_quantiser(movies: DataFrame, width: int, search: SearchSettings = DEFAULTS.search) -> Codebooks:
     """Codebooks that compress a vector to one byte per slice."""
     slices = search.subspaces or max(1, width // _SLICE_WIDTH)
-    return Codebooks.fit(movies, n_movies, width, _CODES_PER_SLICE, slices, by_cosine=False, seed=search.seed)
+    return Codebooks.fit(movies, width, _CODES_PER_SLICE, slices, by_cosine=False, seed=search.seed)
 
 
 def index_rows(movies: DataFrame, cells: Codebooks, quantiser: Codebooks | None = None) -> DataFrame:
@@ -45,29 +45,36 @@ class CellIndex:
     quantiser: Codebooks | None = None
 
     @classmethod
-    def fit(
-        cls, movies: DataFrame, width: int, search: SearchSettings = DEFAULTS.search, with_codes: bool = False
-    ) -> CellIndex:
-        """Index a stored table of ``movie_id`` and unit ``vector``. Zero vectors go to cell 0."""
-        n_movies = movies.count()
-        n_cells = search.cells or default_cell_count(n_movies)
+    def fit(cls, movies: DataFrame, width: int, search: SearchSettings = DEFAULTS.search) -> CellIndex:
+        """Index a stored table of ``movie_id`` and unit ``vector``, with codes if the search uses them.
+
+        Zero vectors go to cell 0.
+        """
+        n_cells = search.cells or default_cell_count(movies.count())
         cells, quantiser = together(
             movies.sparkSession,
-            lambda: Codebooks.fit(movies, n_movies, width, n_cells, 1, by_cosine=True, seed=search.seed),
-            lambda: fit_quantiser(movies, n_movies, width, search) if with_codes else None,
+            lambda: Codebooks.fit(movies, width, n_cells, 1, by_cosine=True, seed=search.seed),
+            lambda: fit_quantiser(movies, width, search) if search.method == "codes" else None,
         )
         return cls(cells, index_rows(movies, cells, quantiser), quantiser)
 
-    def write(self, folder: str) -> None:
-        """Write the centroids, the members grouped by cell, and any codebooks."""
+    def write_codebooks(self, folder: str) -> None:
+        """Write the centroids and any codebooks."""
         spark = self.members.sparkSession
         together(
             spark,
             lambda: self.cells.write(spark, f"{folder}/centroids"),
-            lambda: write_table(self.members.orderBy(*MEMBER_ORDER), f"{folder}/members"),
             lambda: self.quantiser and self.quantiser.write(spark, f"{folder}/codebooks"),
         )
 
+    def write(self, folder: str) -> None:
+        """Write the centroids, the members grouped by cell, and any codebooks."""
+        together(
+            self.members.sparkSession,
+            lambda: self.write_codebooks(folder),
+            lambda: write_table(self.members.orderBy(*MEMBER_ORDER), f"{folder}/members"),
+        )
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> CellIndex:
         """An index as it was written."""

@@ -1,28 +1,33 @@
 """k-means for the search index: by cosine over whole vectors, or by distance over all their slices at once.
 
-Centres are seeded from a bounded sample. Lloyd's passes then run over the whole table until one more would gain
-almost nothing. Each pass is a map-side sum per centre and a small aggregation.
+Every step is a pass over the whole table: a map-side sum per centre and a small aggregation. Seeding follows
+k-means|| (Bahmani et al., 2012): all rows weigh a larger set of candidates, which is then reduced to the centres.
+Lloyd's passes follow until one more would gain almost nothing in any slice and no centre lies idle without need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.kernels import arrays
-from reelrank.operators.sampling import bounded_sample
 from reelrank.settings import require
 from reelrank.sources.storage import read_finished, write_table
 
-_SAMPLE_PER_CENTRE = 64
-_MAX_SAMPLE = 1 << 15
+_CANDIDATES_PER_CENTRE = 16
+_LEAST_CANDIDATES = 2048
 _MAX_CENTRE_BYTES = 1 << 29
 _SEEDING_PASSES = 25
+_MAX_PASSES = 200
+# A point at a smaller squared distance than this sits on its centre, as far as rounding can tell.
+_NEGLIGIBLE_GAP = 1e-12
 _CHUNK_SCORES = 1 << 18
 # A pass that changes the total similarity, or the total squared error, by less than this share is the last.
 _COSINE_TOLERANCE = 0.003
@@ -39,39 +44,79 @@ def _nearest(points: np.ndarray, centres: np.ndarray, by_cosine: bool) -> tuple[
     return code, arrays.row_dots(points, centres[code]) if by_cosine else arrays.row_dots(gap, gap)
 
 
-def _totals(points: np.ndarray, centres: np.ndarray, by_cosine: bool) -> np.ndarray:
-    """Per centre: the number of its points, their summed fit, and their sum."""
-    code, fit = _nearest(points, centres, by_cosine)
-    return np.column_stack([np.bincount(code, values, len(centres)) for values in (np.ones(len(fit)), fit, *points.T)])
+def _slices(vectors: pa.Array, centres: np.ndarray) -> list[np.ndarray]:
+    slices, _, slice_width = centres.shape
+    return np.split(arrays.to_matrix(vectors, slices * slice_width), slices, axis=1)
 
 
-def _moved(centres: np.ndarray, totals: np.ndarray, by_cosine: bool) -> np.ndarray:
+def _sums(code: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The rows of ``values`` added up by centre."""
+    return np.column_stack([np.bincount(code, column, count) for column in values.T])
+
+
+def _moved(centres: np.ndarray, counts: np.ndarray, sums: np.ndarray, by_cosine: bool) -> np.ndarray:
     """Centres moved to the mean of their points; one without points stays."""
-    counts, sums = totals[..., :1], totals[..., 2:]
     if by_cosine:
         return np.where(sums.any(axis=-1, keepdims=True), arrays.unit_rows(sums), centres)
-    return np.where(counts > 0, sums / np.maximum(counts, 1), centres)
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts[:, None], 1), centres)
 
 
-def _seed_centres(points: np.ndarray, count: int, by_cosine: bool, seed: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on a sample. With too few distinct points, the first repeats."""
-    if by_cosine:
-        points = points[points.any(axis=1)] if points.any() else np.eye(1, points.shape[1])
-    centres = np.repeat(points[:1], count, axis=0)
-    if len(points) <= count:
-        centres[: len(points)] = points
+@dataclass(frozen=True)
+class _Tally:
+    """What a pass found for one slice's ``centres``: their points' counts, fit and sums, and each one's worst point."""
+
+    centres: np.ndarray
+    by_cosine: bool
+    counts: np.ndarray
+    fit: float
+    sums: np.ndarray
+    worst_gaps: np.ndarray
+    worst_points: np.ndarray
+
+    @property
+    def stragglers(self) -> np.ndarray:
+        """The worst-fitted points, as many as there are idle centres to give them."""
+        n_wanted = min(np.count_nonzero(self.counts == 0), np.count_nonzero(self.worst_gaps > _NEGLIGIBLE_GAP))
+        return self.worst_points[np.argsort(-self.worst_gaps.round(12), kind="stable")[:n_wanted]]
+
+    def improved(self) -> np.ndarray:
+        """The next centres. Idle ones go to the stragglers, or else repeat a centre that wins the tie."""
+        centres, idle = _moved(self.centres, self.counts, self.sums, self.by_cosine), np.flatnonzero(self.counts == 0)
+        centres[idle] = centres[np.argmax(self.counts > 0)]
+        centres[idle[: len(self.stragglers)]] = self.stragglers
+        return centres
+
+    def reduced(self, count: int, seed: int) -> np.ndarray:
+        """Fewer centres, by weighted k-means++ (Arthur and Vassilvitskii, 2007) on the means of these."""
+        used = self.counts > 0
+        means, weights = _moved(self.centres, self.counts, self.sums, self.by_cosine)[used], self.counts[used]
+        centres = np.repeat(means[:1], count, axis=0)
+        if len(means) <= count:
+            centres[: len(means)] = means
+            return centres
+        random, gap = np.random.default_rng(seed), np.full(len(means), np.inf)
+        for number in range(1, count):
+            offset = means - centres[number - 1]
+            gap = np.minimum(gap, arrays.row_dots(offset, offset))
+            reach = np.cumsum(gap * weights)
+            centres[number] = means[np.searchsorted(reach, random.random() * reach[-1])]
+        for _ in range(_SEEDING_PASSES):
+            code, previous = _nearest(means, centres, self.by_cosine)[0], centres
+            sums = _sums(code, self.sums[used], count)
+            centres = _moved(centres, np.bincount(code, weights, count), sums, self.by_cosine)
+            if np.array_equal(previous, centres):
+                break
         return centres
-    random, gap = np.random.default_rng(seed), np.full(len(points), np.inf)
-    for number in range(1, count):
-        offset = points - centres[number - 1]
-        gap = np.minimum(gap, arrays.row_dots(offset, offset))
-        reach = np.cumsum(gap)
-        centres[number] = points[np.searchsorted(reach, random.random() * reach[-1])]
-    for _ in range(_SEEDING_PASSES):
-        previous, centres = centres, _moved(centres, _totals(points, centres, by_cosine), by_cosine)
-        if np.array_equal(previous, centres):
-            break
-    return centres
+
+
+def _candidates(movies: DataFrame, width: int, wanted: int, by_cosine: bool, seed: int) -> np.ndarray:
+    """About ``wanted`` distinct vectors, drawn by their hashes, so that a much-copied one has no better chance."""
+    draw = F.pmod(F.xxhash64("vector", F.lit(seed)), F.lit(2**53)) / 2**53
+    drawn = movies.select("vector", draw.alias("draw"))
+    n_distinct = drawn.agg(F.approx_count_distinct("draw")).first()[0]
+    chosen = drawn.filter(F.col("draw") * n_distinct < wanted).distinct().toArrow().sort_by("draw")
+    vectors = arrays.to_matrix(chosen["vector"], width)
+    return vectors[vectors.any(axis=1)] if by_cosine else vectors
 
 
 @dataclass(frozen=True, eq=False)
@@ -82,88 +127,101 @@ class Codebooks:
     by_cosine: bool
 
     @classmethod
-    def fit(
-        cls, movies: DataFrame, n_movies: int, width: int, count: int, slices: int, by_cosine: bool, seed: int = 0
-    ) -> Codebooks:
-        """Learn ``count`` centres per slice from a stored table of ``movie_id`` and ``vector``."""
+    def fit(cls, movies: DataFrame, width: int, count: int, slices: int, by_cosine: bool, seed: int = 0) -> Codebooks:
+        """Learn ``count`` centres per slice from every ``vector`` of a stored table."""
         require(count > 0 and slices > 0 and width % slices == 0, "a vector must divide evenly into its slices")
-        require(count * width * 8 <= _MAX_CENTRE_BYTES, f"{count} centres are too many to send to every task")
-        if not n_movies:
+        n_candidates = max(count * _CANDIDATES_PER_CENTRE, _LEAST_CANDIDATES)
+        require(n_candidates * width * 8 <= _MAX_CENTRE_BYTES, f"{count} centres are too many to broadcast")
+        candidates = _candidates(movies, width, n_candidates, by_cosine, seed)
+        if not len(candidates):
             return cls(np.tile(np.eye(1, width // slices), (slices, count, 1)), by_cosine)
+        weighed = cls(np.stack(np.split(candidates, slices, axis=1)), by_cosine)._tallies(movies)
+        return cls(np.stack([tally.reduced(count, seed) for tally in weighed]), by_cosine)._converged(movies)
 
-        def seed_slice(sample: pa.Table) -> pa.Table:
-            points = arrays.to_matrix(sample.sort_by("movie_id")["points"], width // slices)
-            centres = _seed_centres(points, count, by_cosine, seed)
-            return pa.table({"slice": sample["slice"][:1], "centres": arrays.to_vectors(centres.reshape(1, -1))})
-
-        size = max(count, min(count * _SAMPLE_PER_CENTRE, _MAX_SAMPLE))
-        pieces = [F.slice("vector", 1 + place * width // slices, width // slices) for place in range(slices)]
-        seeded = (
-            bounded_sample(movies.select("movie_id", "vector"), "movie_id", n_movies, size, seed)
-            .select("movie_id", F.posexplode(F.array(*pieces)).alias("slice", "points"))
-            .repartitionById(slices, "slice")
-            .groupBy("slice")
-            .applyInArrow(seed_slice, "slice int, centres array<double>")
-        )
-        start = arrays.flat(seeded.toArrow().sort_by("slice")["centres"]).reshape(slices, count, -1)
-        return cls(start, by_cosine)._converged(movies)
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return SparkContext.getOrCreate().broadcast(self.centres)
 
     def _converged(self, movies: DataFrame) -> Codebooks:
+        """Each slice keeps the first centres that have no straggler to take up and that a move hardly improves."""
         tolerance = _COSINE_TOLERANCE if self.by_cosine else _DISTANCE_TOLERANCE
-        current = self
-        fit, moved = current._lloyd_pass(movies)
-        while True:
-            next_fit, next_moved = moved._lloyd_pass(movies)
-            if abs(next_fit - fit) <= max(tolerance * abs(fit), 1e-9):
-                return current
-            current, fit, moved = moved, next_fit, next_moved
-
-    def _lloyd_pass(self, movies: DataFrame) -> tuple[float, Codebooks]:
-        """How well these centres fit all movies, and where that moves them."""
-        slices, count, slice_width = self.centres.shape
+        tallies, settled = self._tallies(movies), {}
+        for _ in range(_MAX_PASSES):
+            following = Codebooks(np.stack([tally.improved() for tally in tallies]), self.by_cosine)._tallies(movies)
+            for place, (now, then) in enumerate(zip(tallies, following)):
+                if not len(now.stragglers) and abs(then.fit - now.fit) <= max(tolerance * abs(now.fit), 1e-9):
+                    settled.setdefault(place, now.centres)
+            if len(settled) == len(tallies):
+                return Codebooks(np.stack([settled[place] for place in sorted(settled)]), self.by_cosine)
+            tallies = following
+        raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes")
+
+    def _tallies(self, movies: DataFrame) -> list[_Tally]:
+        """One pass over all movies."""
+        (slices, count, slice_width), shared, by_cosine = self.centres.shape, self._shared, self.by_cosine
 
         def sum_by_centre(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((slices, count, 2 + slice_width))
+            totals, worst = np.zeros((slices, count, 2 + slice_width)), np.zeros((slices, count, 1 + slice_width))
             for table in tables:
-                for place, points in enumerate(self._slices(table["vector"])):
-                    totals[place] += _totals(points, self.centres[place], self.by_cosine)
+                for place, points in enumerate(_slices(table["vector"], shared.value)):
+                    code, fit = _nearest(points, shared.value[place], by_cosine)
+                    totals[place] += _sums(code, np.column_stack([np.ones(len(fit)), fit, points]), count)
+                    gap = (2 - 2 * fit) * points.any(axis=1) if by_cosine else fit
+                    np.maximum.at(worst[place, :, 0], code, gap)
+                    is_worst = gap == worst[place, code, 0]
+                    worst[place, code[is_worst], 1:] = points[is_worst]
             used = np.flatnonzero(totals[..., 0])
-            sums = arrays.to_vectors(totals.reshape(slices * count, -1)[used])
-            yield pa.record_batch({"centre": used, "totals": sums})
+            found = (arrays.to_vectors(values.reshape(slices * count, -1)[used]) for values in (totals, worst))
+            yield pa.record_batch([used, *found], ["centre", "totals", "worst"])
 
         summed = (
             movies.select("vector")
-            .mapInArrow(sum_by_centre, "centre bigint, totals array<double>")
-            .select("centre", F.posexplode("totals").alias("place", "value"))
+            .mapInArrow(sum_by_centre, "centre bigint, totals array<double>, worst array<double>")
+            .select("centre", "worst", F.posexplode("totals").alias("place", "value"))
             .groupBy("centre", "place")
-            .agg(F.sum("value").alias("value"))
+            .agg(F.sum("value").alias("value"), F.max(F.when(F.col("place") == 0, F.col("worst"))).alias("worst"))
             .toArrow()
         )
-        totals = np.zeros((slices * count, 2 + slice_width))
-        totals[summed["centre"].to_numpy(), summed["place"].to_numpy()] = summed["value"].to_numpy()
-        require(np.isfinite(totals).all(), "vectors must hold finite numbers only")
-        moved = _moved(self.centres, totals.reshape(slices, count, -1), self.by_cosine)
-        return totals[:, 1].sum(), Codebooks(moved, self.by_cosine)
-
-    def _slices(self, vectors: pa.Array) -> list[np.ndarray]:
-        slices, _, slice_width = self.centres.shape
-        return np.split(arrays.to_matrix(vectors, slices * slice_width), slices, axis=1)
+        centre, place, value = map(arrays.to_numpy, summed.columns[:3])
+        require(np.isfinite(value).all(), "vectors must hold finite numbers only")
+        totals, worst = np.zeros((slices * count, 2 + slice_width)), np.zeros((slices * count, 1 + slice_width))
+        totals[centre, place], worst[centre[place == 0]] = value, arrays.to_matrix(summed["worst"], 1 + slice_width)
+        return [
+            _Tally(centres, by_cosine, own[:, 0], own[:, 1].sum(), own[:, 2:], own_worst[:, 0], own_worst[:, 1:])
+            for centres, own, own_worst in zip(self.centres, np.split(totals, slices), np.split(worst, slices))
+        ]
 
     def assign(self, vector: Column | str) -> Column:
         """Per slice of a vector, ``codes`` of the nearest centres and ``fits``: similarities or squared errors."""
+        shared, by_cosine = self._shared, self.by_cosine
 
         @F.arrow_udf("struct<codes: array<int>, fits: array<double>>")
         def nearest_centres(vectors: pa.Array) -> pa.Array:
-            found = [_nearest(*pair, self.by_cosine) for pair in zip(self._slices(vectors), self.centres)]
+            found = [_nearest(*pair, by_cosine) for pair in zip(_slices(vectors, shared.value), shared.value)]
             columns = [arrays.to_vectors(np.column_stack(values)) for values in zip(*found)]
             return pa.StructArray.from_arrays(columns, ["codes", "fits"])
 
         return nearest_centres(vector)
 
-    def decode(self, codes: np.ndarray) -> np.ndarray:
-        """The vectors that rows of codes stand for."""
-        slices = len(self.centres)
-        return self.centres[np.arange(slices), codes.reshape(-1, slices)].reshape(-1, slices * self.centres.shape[2])
+    def decoder(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function for tasks: from a column of codes to the vectors that they stand for."""
+        shared, (slices, _, slice_width) = self._shared, self.centres.shape
+
+        def decode(codes: pa.Array) -> np.ndarray:
+            chosen = shared.value[np.arange(slices), arrays.flat(codes).reshape(-1, slices)]
+            return chosen.reshape(-1, slices * slice_width)
+
+        return decode
+
+    def decode(self, codes: Column | str) -> Column:
+        """The vector that a list of codes stands for."""
+        decoder = self.decoder()
+
+        @F.arrow_udf("array<double>")
+        def decoded_vectors(lists: pa.Array) -> pa.Array:
+            return arrays.to_vectors(decoder(lists))
+
+        return decoded_vectors(codes)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``slice`` and ``code``, with its ``centre``."""

@@ -64,3 +64,27 @@ def assert_good_lists(lists: dict, eligible: dict, top_k: dict | int = 20, min_r
         assert len(listed) <= len(exact), key
         n_found, n_exact = n_found + sum(movie in movies for movie, _ in exact), n_exact + len(exact)
     assert n_found >= min_recall * n_exact, f"found {n_found} of {n_exact}"
+
+
+def assert_nearest(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """No other chosen centre is nearer to a point than its own. Returns the squared distances."""
+    gaps = ((points - chosen) ** 2).sum(axis=1)
+    assert np.all(gaps <= _smallest_gaps(points, np.unique(chosen, axis=0)) + 1e-6)
+    return gaps
+
+
+def assert_settled(points: np.ndarray, chosen: np.ndarray, by_cosine: bool) -> None:
+    """The centres chosen for the points are the nearest, at least half are in use, and moving them gains little."""
+    gaps, (centres, code) = assert_nearest(points, chosen), np.unique(chosen, axis=0, return_inverse=True)
+    available = 2 ** math.floor(math.log2(len(points)) / 2) if by_cosine else 256
+    assert len(centres) >= min(available, len(np.unique(points, axis=0))) / 2
+    moved = np.array([points[code == number].mean(axis=0) for number in range(len(centres))])
+    if by_cosine:
+        moved /= np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-300)
+        assert (points @ moved.T).max(axis=1).sum() < 1.005 * (points * chosen).sum()
+    else:
+        assert gaps.sum() - _smallest_gaps(points, moved).sum() < max(0.02 * gaps.sum(), 1e-6)
+
+
+def _smallest_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points**2).sum(axis=1) + ((centres**2).sum(axis=1) - 2 * points @ centres.T).min(axis=1)
