@@ -1,4 +1,4 @@
-"""The embedded catalogue and the choice of how to search it."""
+"""The embedded catalogue and its search."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from reelrank.operators.cell_search import CellSearch
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.search import Queries, scan_search
 from reelrank.operators.vector_table import VectorTable
+from reelrank.session import together
 from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.scratch import stage
 
@@ -54,17 +55,25 @@ class Catalogue:
         index = CellIndex.fit(stage(self.embedded), self.text_vectors.width, self.settings)
         return CellSearch(replace(index, members=stage(index.members, lasting=True)), self.settings)
 
+    def searched_by(self, method: str) -> Catalogue:
+        """The same movies, with another search method."""
+        return self if method == self.settings.method else replace(self, settings=replace(self.settings, method=method))
+
+    @property
+    def _is_scanned(self) -> bool:
+        """An exact search scans a catalogue within the broadcast limit, and finds the same by cells beyond it."""
+        return self.settings.method == "exact" and self._vectors.is_small
+
     def ready(self) -> Catalogue:
         """Do now what the first search would have to, so that it can overlap with other work."""
-        _ = self._vectors.broadcast if self._vectors.is_small else self._cell_search
+        _ = self._vectors.broadcast if self._is_scanned else self._cell_search
         return self
 
-    def search(self, queries: Queries, exact: bool = True) -> DataFrame:
-        """Each query's list. A catalogue within the broadcast limit is scanned, which is always exact.
-
-        A larger one is searched through its cell index, only as far as the target recall needs unless ``exact``.
-        """
-        if self._vectors.is_small:
+    def search(self, queries: Queries) -> DataFrame:
+        """Each query's list, by the method of the settings."""
+        if self._is_scanned:
             return scan_search(queries, self._vectors)
-        queries = Queries(stage(queries.vectors), stage(queries.exclusions))
-        return self._cell_search.exact(queries) if exact else self._cell_search.approximate(queries)
+        search, vectors = together(self.titles.sparkSession, lambda: self._cell_search, lambda: stage(queries.vectors))
+        if self.settings.method == "exact":
+            return search.exact(Queries(vectors, stage(queries.exclusions)))
+        return search.approximate(Queries(vectors, queries.exclusions))

@@ -7,7 +7,8 @@ lane of one block is a tile: a bounded matrix product that emits only each query
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +18,31 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import collect_in_order, dot, unit
 from reelrank.kernels import arrays
 from reelrank.kernels.ranking import NO_FLOOR, contenders, ranked
-from reelrank.operators.calibration import calibrate
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.clustering import Codebooks
 from reelrank.operators.joins import join_by_id
+from reelrank.operators.numbering import Numbered, number_by_id
 from reelrank.operators.routing import Router
 from reelrank.operators.search import Queries, best_matches, query_block, query_chunks
 from reelrank.session import TILE_ROWS, size_limit, task_count
-from reelrank.settings import DEFAULTS, SearchSettings
+from reelrank.settings import DEFAULTS, SearchSettings, require
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 
 # A query that wants a long list counts as one row of a tile for each so many results.
 _RESULTS_PER_ROW = 64
-_ALL_CELLS = 2**31 - 1
+# The default effort for an index of up to so many cells.
+_BASE_CELLS, _BASE_PROBES, _BASE_REFINE = 8, 8, 4
+# Codes misplace a movie by some ranks however short the list is, so the default shortlist is longer by so many.
+_SHORTLIST_SLACK = 32
 
 
-def _score_tile(routes: pa.Table, members: pa.Table, width: int, quantiser: Codebooks | None) -> pa.Table:
+def _score_tile(routes: pa.Table, members: pa.Table, width: int, decode: Callable | None) -> pa.Table:
     """Each routed query's best matches among the members of the parts that it visits."""
     members = members.sort_by([("part", "ascending"), ("movie_id", "ascending")])
     ids, member_part = arrays.to_numpy(members["movie_id"]), arrays.to_numpy(members["part"])
-    if quantiser:
-        vectors = quantiser.decode(arrays.flat(members["codes"]))
-    else:
-        vectors = arrays.to_matrix(members["vector"], width)
+    # Movies have length 1, so scaling what their codes stand for takes one error out of the estimates.
+    vectors = arrays.unit_rows(decode(members["codes"])) if decode else arrays.to_matrix(members["vector"], width)
 
     def score(chunk: pa.Table) -> pa.Table:
         block, visited, found = query_block(chunk, width), arrays.flat(chunk["parts"]), []
@@ -71,45 +73,52 @@ def _lanes(routes: DataFrame) -> DataFrame:
     return F.broadcast(small_table(spark, lanes, "block bigint, n_lanes int, first_tile int"))
 
 
-def _at_effort(queries: Queries, search: SearchSettings) -> Queries:
-    """A query visits enough cells to fill its shortlist. A zero vector is equally near to all, and visits them all."""
-    probes = F.when(F.exists("vector", lambda x: x != 0), search.probes).otherwise(_ALL_CELLS)
-    return queries.with_columns(probes=probes, reach=F.col("top_k").cast("bigint") * search.refine)
+def _has_direction() -> Column:
+    return F.exists("vector", lambda x: x != 0)
+
+
+def _longest_and_blank(queries: Queries) -> tuple[int, int]:
+    """The largest ``top_k``, and the number of zero vectors."""
+    return queries.vectors.agg(F.coalesce(F.max("top_k"), F.lit(1)), F.count_if(~_has_direction())).first()
 
 
 class CellSearch:
-    """Exact and approximate searches of one index. Queries are read more than once, so they should be stored."""
+    """Exact and approximate searches of one index. Queries are read more than once, so they should be stored.
+
+    The effort follows from the settings and the index, so a query gets the same list alone as among any others.
+    """
 
     def __init__(self, index: CellIndex, search: SearchSettings = DEFAULTS.search):
-        self.index, self.search = index, search
-        self._width = index.cells.centres.shape[2]
-        self._router = Router(index)
+        _, n_cells, self._width = index.cells.centres.shape
+        growth = math.sqrt(max(n_cells / _BASE_CELLS, 1))
+        self.index, self.search, self._router = index, search, Router(index)
+        self.probes = search.probes or math.ceil(_BASE_PROBES * growth)
+        self.refine = search.refine or math.ceil(_BASE_REFINE * growth)
+        self._slack = 0 if search.refine else _SHORTLIST_SLACK
 
     def exact(self, queries: Queries) -> DataFrame:
         """Exact lists. The nearest cells give each query a score to beat, and only cells that might are searched."""
-        queries = _at_effort(queries, self.search)
-        near = stage(best_matches(self._matches(queries), "top_k"))
+        (longest, n_blank), directed = _longest_and_blank(queries), self._directed(queries)
+        near = stage(best_matches(self._matches(directed), longest, "top_k"))
         floors = near.filter(F.col("rank") == F.col("top_k")).select("query_id", F.col("score").alias("floor"))
-        bounded = queries.vectors.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
-        return best_matches(self._matches(Queries(bounded, queries.exclusions)).unionByName(near.drop("rank")))
+        bounded = directed.vectors.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
+        matches = self._matches(Queries(bounded, queries.exclusions)).unionByName(near.drop("rank"))
+        return best_matches(matches.unionByName(self._ties(queries)) if n_blank else matches, longest)
 
     def approximate(self, queries: Queries) -> DataFrame:
-        """Lists from the nearest cells only. If the index has codes, they pick a shortlist that is scored exactly."""
-        queries = _at_effort(queries, calibrate(queries, self.index, self.search))
-        if not self.index.quantiser:
-            return best_matches(self._matches(queries))
-        shortlists = best_matches(self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser))
-        directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
-        vectors = self.index.members.select("movie_id", "vector")
-        pairs = join_by_id(shortlists, vectors, "movie_id").join(directions, "query_id")
-        return best_matches(pairs.withColumn("score", dot("direction", "vector", self._width)))
+        """Lists from the nearest cells only. With the method ``codes``, only a shortlist of their movies is scored."""
+        (longest, n_blank), directed = _longest_and_blank(queries), self._directed(queries)
+        matches = self._shortlisted(directed, longest) if self.search.method == "codes" else self._matches(directed)
+        return best_matches(matches.unionByName(self._ties(queries)) if n_blank else matches, longest)
 
     def probe_sweep(self, queries: Queries, exact: DataFrame, probe_counts: Sequence[int]) -> DataFrame:
         """Per query and ``n_probes``: the movies scanned, the list they give, and its recall of the ``exact`` one."""
         probing = queries.repeated(probe_counts).with_columns(probes=F.col("query_id.level"), reach=F.lit(0))
         in_order = collect_in_order("movie_id", "rank")
-        found = best_matches(self._matches(probing)).groupBy("query_id").agg(in_order.alias("movie_ids"))
-        scanned = self._router.routes(probing).groupBy("query_id").agg(F.max("n_scanned").alias("n_scanned"))
+        routes = stage(self._router.routes(probing))
+        found = best_matches(self._matches(probing, routes=routes), _longest_and_blank(queries)[0])
+        found = found.groupBy("query_id").agg(in_order.alias("movie_ids"))
+        scanned = routes.groupBy("query_id").agg(F.max("n_scanned").alias("n_scanned"))
         wanted = exact.groupBy(F.col("query_id").alias("id")).agg(in_order.alias("exact_ids"))
         movie_ids, exact_ids = (F.coalesce(name, F.array()) for name in ("movie_ids", "exact_ids"))
         recall = F.try_divide(F.size(F.array_intersect(movie_ids, exact_ids)), F.size(exact_ids))
@@ -128,9 +137,42 @@ class CellSearch:
             )
         )
 
-    def _matches(self, queries: Queries, quantiser: Codebooks | None = None) -> DataFrame:
+    def _directed(self, queries: Queries) -> Queries:
+        """The queries that have a direction. Each visits its nearest cells, and enough to fill its shortlist."""
+        reach = F.col("top_k").cast("bigint") * self.refine + self._slack
+        directed = Queries(queries.vectors.filter(_has_direction()), queries.exclusions)
+        return directed.with_columns(probes=F.lit(self.probes), reach=reach)
+
+    @cached_property
+    def _by_id(self) -> Numbered:
+        return number_by_id(self.index.members.select("movie_id"), "movie_id")
+
+    def _ties(self, queries: Queries) -> DataFrame:
+        """A zero vector scores 0 against everything, so its matches are the smallest ids that it doesn't exclude."""
+        blank = queries.vectors.filter(~_has_direction()).select("query_id", "top_k")
+        barred = queries.exclusions.join(blank, "query_id", "left_semi")
+        depth = F.least(F.col("top_k") + F.zeroifnull("count"), F.lit(max(self._by_id.count, 1)))
+        counted = blank.join(barred.groupBy("query_id").count(), "query_id", "left")
+        places = counted.withColumn("position", F.explode(F.sequence(F.lit(0), depth - 1)))
+        eligible = join_by_id(places, self._by_id.rows, "position").join(barred, ["query_id", "movie_id"], "left_anti")
+        return eligible.select("query_id", "top_k", "movie_id", F.lit(0.0).alias("score"))
+
+    def _shortlisted(self, queries: Queries, longest: int) -> DataFrame:
+        """Each query's best movies by their codes, with their true scores."""
+        require(self.index.quantiser is not None, "this index has no codes; build it with the search method 'codes'")
+        estimated = self._matches(queries.with_columns(top_k=F.col("reach")), self.index.quantiser)
+        directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
+        vectors = self.index.members.select("movie_id", "vector")
+        pairs = join_by_id(best_matches(estimated, longest * self.refine + self._slack), vectors, "movie_id")
+        score = dot("direction", "vector", self._width).alias("score")
+        return pairs.join(directions, "query_id").select("query_id", "top_k", "movie_id", score)
+
+    def _matches(
+        self, queries: Queries, quantiser: Codebooks | None = None, routes: DataFrame | None = None
+    ) -> DataFrame:
         """Each query's best ``top_k`` from every tile that it visits, by the movies' codes if given a quantiser."""
-        routes, members, width = self._router.routes(queries), self._router.members, self._width
+        routes = stage(self._router.routes(queries)) if routes is None else routes
+        members, width, decode = self._router.members, self._width, quantiser and quantiser.decoder()
         lanes, n_tasks = _lanes(routes), task_count(routes.sparkSession)
         one_lane = F.col("first_tile") + F.pmod(F.hash("query_id"), "n_lanes")
         every_lane = F.explode(F.sequence("first_tile", F.col("first_tile") + F.col("n_lanes") - 1))
@@ -142,6 +184,6 @@ class CellSearch:
         asking = by_tile(queries.attach_exclusions(routes, members.select("movie_id", "block")), one_lane)
         searched = by_tile(members.select("block", "part", "movie_id", "codes" if quantiser else "vector"), every_lane)
         return asking.cogroup(searched).applyInArrow(
-            lambda left, right: _score_tile(left, right, width, quantiser),
+            lambda left, right: _score_tile(left, right, width, decode),
             routes.select("query_id", "top_k").schema.add("movie_id", "long").add("score", "double"),
         )

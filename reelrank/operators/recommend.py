@@ -24,7 +24,6 @@ def recommend_unseen(
     audience: Audience,
     catalogue: Catalogue,
     encoder: SequenceEncoder,
-    exact: bool = True,
     exclusions: DataFrame | None = None,
 ) -> DataFrame:
     """``rank``, ``movie_id`` and ``score`` of the best movies for user records that have a ``text_vector``.
@@ -37,7 +36,7 @@ def recommend_unseen(
         barred = barred.unionByName(exclusions.select("user_id", "movie_id"))
     embedded = embed_users(users.select("user_id", "text_vector", "recent_ids"), catalogue.text_vectors, encoder)
     vectors = _query_vectors(embedded, "user_id", "embedding", catalogue)
-    found = catalogue.search(Queries(vectors, barred.toDF("query_id", "movie_id")), exact)
+    found = catalogue.search(Queries(vectors, barred.toDF("query_id", "movie_id")))
     return found.withColumnRenamed("query_id", "user_id")
 
 
@@ -48,11 +47,11 @@ def recommend_from_profiles(profiles: DataFrame, catalogue: Catalogue, encoder:
     return found.withColumnRenamed("query_id", "user_id")
 
 
-def similar_movies(catalogue: Catalogue, exact: bool = False) -> DataFrame:
+def similar_movies(catalogue: Catalogue) -> DataFrame:
     """For every ``seed_movie_id``, the most similar other movies."""
     vectors = _query_vectors(catalogue.embedded, "movie_id", "vector", catalogue)
     themselves = vectors.select("query_id", F.col("query_id").alias("movie_id"))
-    found = catalogue.search(Queries(vectors, themselves), exact)
+    found = catalogue.search(Queries(vectors, themselves))
     return found.withColumnRenamed("query_id", "seed_movie_id")
 
 

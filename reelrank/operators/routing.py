@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from reelrank.kernels import arrays
 from reelrank.kernels.ranking import SCORE_SCALE
 from reelrank.operators.cell_index import CellIndex
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.search import Queries
 from reelrank.operators.skew import HotKeys
 from reelrank.session import HOT_KEY_ROWS, TILE_ROWS, size_limit
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 
 # Up to this rank, Spark trims each group on the map side.
@@ -33,13 +35,13 @@ def _with_parts(members: DataFrame, leading_copies: int) -> DataFrame:
     """Add ``part``: twice the cell, plus 1 for a spare copy."""
     members = members.withColumn("part", F.col("cell") * 2)
     copied = HotKeys.find(members.select(F.xxhash64("vector").alias("digest")), "digest")
-    if not copied.values:
+    if not copied:
         return members
     members = members.withColumn("digest", F.xxhash64("vector"))
     place = F.row_number().over(Window.partitionBy("vector").orderBy("movie_id"))
-    last_leading = members.filter(copied.condition).withColumn("place", place).filter(F.col("place") == leading_copies)
-    cuts = last_leading.select("vector", F.col("movie_id").alias("cut")).collect()
-    cuts = F.broadcast(small_table(members.sparkSession, cuts, "vector array<double>, cut bigint"))
+    last_leading = copied.hot_rows(members).withColumn("place", place).filter(F.col("place") == leading_copies)
+    cuts = stage(last_leading.select("vector", F.col("movie_id").alias("cut")), lasting=True)
+    cuts = broadcast_if_small(cuts, 8 * F.size("vector"))
     part = F.col("part") + F.when(F.col("movie_id") > F.col("cut"), 1).otherwise(0)
     return members.join(cuts, "vector", "left").withColumn("part", part).drop("digest", "cut")
 

@@ -19,7 +19,7 @@ from reelrank.kernels import arrays
 from reelrank.kernels.ranking import SCORE_SCALE, QueryBlock, contenders, ranked
 from reelrank.operators.joins import join_by_id
 from reelrank.operators.vector_table import VectorTable
-from reelrank.session import task_count
+from reelrank.session import input_bytes, task_count
 
 _CHUNK_RESULTS = 1 << 18
 
@@ -48,6 +48,10 @@ class Queries:
         """The same queries with columns added or replaced."""
         return Queries(self.vectors.withColumns(columns), self.exclusions)
 
+    def union(self, others: Queries) -> Queries:
+        """These queries and others with different ids."""
+        return Queries(self.vectors.unionByName(others.vectors), self.exclusions.unionByName(others.exclusions))
+
     def repeated(self, levels: Sequence[int]) -> Queries:
         """Every query once per level, under the id ``(id, level)``."""
 
@@ -91,11 +95,14 @@ def query_block(table: pa.Table | pa.RecordBatch, width: int) -> QueryBlock:
     return block
 
 
-def best_matches(matches: DataFrame, *carried: str) -> DataFrame:
-    """Merge the partial lists of each query, given as rows with its ``top_k``, into the final one."""
+def best_matches(matches: DataFrame, longest: int, *carried: str) -> DataFrame:
+    """Merge the partial lists of each query, given as rows with its ``top_k``, into the final one.
+
+    No ``top_k`` is above ``longest``. Knowing that, Spark trims the lists before it shuffles them.
+    """
     best_first = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * SCORE_SCALE).desc(), "movie_id")
-    listed = matches.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= F.col("top_k"))
-    return listed.select("query_id", "rank", "movie_id", "score", *carried)
+    listed = matches.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= longest)
+    return listed.filter(F.col("rank") <= F.col("top_k")).select("query_id", "rank", "movie_id", "score", *carried)
 
 
 def scan_search(queries: Queries, movies: VectorTable) -> DataFrame:
@@ -110,7 +117,7 @@ def scan_search(queries: Queries, movies: VectorTable) -> DataFrame:
             query_ids = table["query_id"].take(matches.row)
             yield pa.record_batch([query_ids, rank, *matches[1:]], ["query_id", "rank", "movie_id", "score"])
 
-    n_tasks = task_count(queries.vectors.sparkSession)
+    n_tasks = task_count(queries.vectors.sparkSession, input_bytes(queries.vectors))
     rows = queries.vectors.select("query_id", "vector", "top_k").repartition(n_tasks, "query_id")
     rows = queries.attach_exclusions(rows, F.broadcast(movies.rows.select(F.col("id").alias("movie_id"))))
     schema = f"query_id {queries.id_type}, rank int, movie_id bigint, score double"

@@ -24,6 +24,37 @@ _BY_STORED_USER = "recommend_with_user_id"
 _USER_ID_ENDPOINTS = ("user_id", _BY_STORED_USER)
 
 
+@dataclass(frozen=True)
+class _SharedSearches:
+    """One search per stored user rather than per request, so that a much-requested heavy user stays cheap.
+
+    The shared list is deep enough to stay full after each caller's own exclusions are taken out of it. Depths are
+    rounded up to a power of two, so a user is searched only a few times however the requests differ.
+    """
+
+    requests: DataFrame
+    searches: DataFrame
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> _SharedSearches:
+        excluded = F.coalesce("exclude_item_ids", F.array()).alias("excluded")
+        needed = F.col("top_k").cast("bigint") + F.size(excluded)
+        depth = F.pow(F.lit(2), F.length(F.bin(needed - 1))).cast("bigint")
+        requests = requests.select("request_id", "user_id", "top_k", excluded, depth.alias("depth"))
+        return cls(requests, stage(requests.groupBy("user_id", "depth").agg(F.min("request_id").alias("query_id"))))
+
+    def handed_out(self, found: DataFrame) -> DataFrame:
+        """Search results with each shared list replaced by the lists of its requests."""
+        shared = found.join(self.searches, "query_id").groupBy(*self.searches.columns)
+        shared = shared.agg(collect_in_order("movie_id", "rank").alias("movie_ids"))
+        own = F.slice(F.array_except("movie_ids", "excluded"), 1, "top_k")
+        listed = self.requests.join(shared, ["user_id", "depth"])
+        listed = listed.select("request_id", "query_id", F.posexplode(own).alias("place", "movie_id"))
+        scored = listed.join(found, ["query_id", "movie_id"])
+        answers = scored.select("request_id", F.col("place") + 1, "movie_id", "score")
+        return found.join(self.searches, "query_id", "left_anti").union(answers)
+
+
 @dataclass(frozen=True)
 class Recommender:
     """A model with the movies, and optionally the users, that it knows."""
@@ -33,17 +64,18 @@ class Recommender:
     catalogue: Catalogue
     audience: Audience | None = None
 
-    def recommend(self, requests: DataFrame, *endpoints: str, exact: bool = True) -> DataFrame:
+    def recommend(self, requests: DataFrame, *endpoints: str) -> DataFrame:
         """``request_id``, ``rank``, ``movie_id``, ``movie_text`` and ``score`` for accepted search requests.
 
         A request for an id that isn't stored gives no rows.
         """
-        found = []
-        if direct := [endpoint for endpoint in endpoints if endpoint != _BY_STORED_USER]:
-            found.append(self.catalogue.search(self.queries(requests, *direct), exact))
-        if _BY_STORED_USER in endpoints:
-            found.append(self._for_stored_users(requests.filter(calls(_BY_STORED_USER)), exact))
-        return with_titles(reduce(DataFrame.unionByName, found), self.catalogue.titles)
+        direct = [endpoint for endpoint in endpoints if endpoint != _BY_STORED_USER]
+        parts = [self.queries(requests, *direct)] if direct else []
+        if _BY_STORED_USER not in endpoints:
+            return with_titles(self.catalogue.search(*parts), self.catalogue.titles)
+        shared = _SharedSearches.of(requests.filter(calls(_BY_STORED_USER)))
+        found = self.catalogue.search(reduce(Queries.union, parts, self._stored_user_queries(shared.searches)))
+        return with_titles(shared.handed_out(stage(found)), self.catalogue.titles)
 
     def queries(self, requests: DataFrame, *endpoints: str) -> Queries:
         """The search behind each accepted request to endpoints that don't read the user store."""
@@ -88,7 +120,7 @@ class Recommender:
             "request_id", self.encoder.embed("inputs_embeds").alias("embedding")
         )
         lists = (
-            self.recommend(valid, *SEARCH_ENDPOINTS, exact=False)
+            self.recommend(valid, *SEARCH_ENDPOINTS)
             .groupBy("request_id")
             .agg(collect_in_order(F.struct("movie_id", "movie_text", "score"), "rank").alias("candidates"))
         )
@@ -106,37 +138,16 @@ class Recommender:
             F.when(is_searched, F.coalesce("candidates", F.array())).alias("candidates"),
         )
 
-    def _for_stored_users(self, requests: DataFrame, exact: bool) -> DataFrame:
-        """Search once per user rather than per request, so that a much-requested heavy user stays cheap.
-
-        The shared list is deep enough to stay full after each caller's own exclusions are taken out of it.
-        Depths are rounded up to a power of two, so a user is searched only a few times however the requests differ.
-        """
-        excluded = F.coalesce("exclude_item_ids", F.array())
-        needed = F.col("top_k").cast("bigint") + F.size(excluded)
-        depth = F.pow(F.lit(2), F.length(F.bin(needed - 1))).cast("bigint")
-        requests = requests.select("request_id", "user_id", "top_k", excluded.alias("excluded"), depth.alias("depth"))
-        searches = requests.groupBy("user_id", "depth").agg(F.min("request_id").alias("query_id"))
-
+    def _stored_user_queries(self, searches: DataFrame) -> Queries:
         users = self.audience.subset().join(searches, "user_id", "left_semi")
         profiles = self.text_model.with_vector(users.select("user_id", "user_text", "recent_ids"), "user_text")
         vectors = embed_users(profiles, self.catalogue.text_vectors, self.encoder).join(searches, "user_id")
         rated = self.audience.ratings_of(users).select("user_id", "movie_id").distinct()
-        queries = Queries(
+        return Queries(
             vectors.select("query_id", "embedding", "depth").toDF("query_id", "vector", "top_k"),
             rated.join(searches, "user_id").select("query_id", "movie_id"),
         )
 
-        shared = self.catalogue.search(queries, exact).groupBy("query_id")
-        shared = shared.agg(collect_in_order(F.struct("movie_id", "score"), "rank").alias("matches"))
-        own = F.filter("matches", lambda match: ~F.array_contains("excluded", match["movie_id"]))
-        return (
-            requests.join(shared.join(searches, "query_id"), ["user_id", "depth"])
-            .select("request_id", "top_k", F.posexplode(own).alias("place", "match"))
-            .filter(F.col("place") < F.col("top_k"))
-            .select(F.col("request_id").alias("query_id"), (F.col("place") + 1).alias("rank"), "match.*")
-        )
-
 
 def described_features(requests: DataFrame, text_model: TextModel, max_len: int) -> DataFrame:
     """``inputs_embeds`` of the movie or user that each request describes in its own words, with its ``top_k``.

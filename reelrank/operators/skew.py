@@ -8,19 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.session import HOT_KEY_ROWS, size_limit
+from reelrank.sources.scratch import stage
 
-# Bounds what is collected and broadcast about hot keys. Any further key holds under 1 / MAX_HOT_KEYS of the rows
-# and takes the ordinary route, which is just as exact.
-MAX_HOT_KEYS = 10_000
+# Up to so many hot keys are listed in the plan, where scans can use them. More are joined, to the same effect.
+MAX_LISTED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of a column."""
+    """All values of a column that have too many rows: the ``listed`` ones, or else a ``table`` of them."""
 
     column: str
-    values: tuple
+    listed: tuple = ()
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
@@ -30,28 +32,42 @@ class HotKeys:
     @classmethod
     def among(cls, keys: DataFrame, column: str, n_rows: Column) -> HotKeys:
         """From a table that already knows how many rows each key has."""
-        heavy = keys.dropna(subset=[column]).filter(n_rows > size_limit(keys.sparkSession, HOT_KEY_ROWS))
-        heaviest = heavy.orderBy(n_rows.desc()).select(column).limit(MAX_HOT_KEYS).collect()
-        return cls(column, tuple(row[column] for row in heaviest))
+        heavy = keys.dropna(subset=[column]).filter(n_rows > size_limit(keys.sparkSession, HOT_KEY_ROWS)).select(column)
+        first = heavy.orderBy(column).limit(MAX_LISTED_KEYS + 1).collect()
+        if len(first) <= MAX_LISTED_KEYS:
+            return cls(column, tuple(row[column] for row in first))
+        return cls(column, table=broadcast_if_small(stage(heavy), F.octet_length(F.col(column).cast("string"))))
 
-    @property
-    def condition(self) -> Column:
-        """Whether a row has a hot key."""
-        return F.col(self.column).isin(*self.values) if self.values else F.lit(False)
+    def __bool__(self) -> bool:
+        return bool(self.listed) or self.table is not None
+
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        if self.table is None:
+            return rows.filter(F.col(self.column).isin(*self.listed))
+        return rows.join(self.table, self.column, "left_semi")
+
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that have another key, or none."""
+        if self.table is None:
+            return rows.filter(~F.col(self.column).isin(*self.listed) | F.col(self.column).isNull())
+        return rows.join(self.table, self.column, "left_anti")
 
     def route(
         self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Send the rows of hot keys through a plan that splits them, and the rest through the cheaper one."""
-        if not self.values:
-            return ordinary(rows)
-        others = rows.filter(~self.condition | F.col(self.column).isNull())
-        return ordinary(others).unionByName(hot(rows.filter(self.condition)))
+        return ordinary(self.other_rows(rows)).unionByName(hot(self.hot_rows(rows))) if self else ordinary(rows)
 
     def join(self, rows: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to one record per key. The hot keys' records are broadcast, so their rows aren't shuffled."""
+        """Join rows to one record per key. Listed keys' records are broadcast, so their rows aren't shuffled.
+
+        With more hot keys than that, adaptive execution splits them.
+        """
+        if self.table is not None:
+            return rows.join(stage(records), self.column, how)
         return self.route(
             rows,
             lambda others: others.join(records, self.column, how),
-            lambda hot: hot.join(F.broadcast(records.filter(self.condition)), self.column, how),
+            lambda hot: hot.join(F.broadcast(self.hot_rows(records)), self.column, how),
         )

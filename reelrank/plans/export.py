@@ -12,6 +12,7 @@ from reelrank.kernels.attention import weight_shapes
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans.evaluate import build_stores, measure
 from reelrank.session import together
+from reelrank.sources.scratch import stage
 from reelrank.sources.storage import write_table
 from reelrank.sources.tables import SCHEMAS, Dataset, small_table
 from reelrank.stores.bundle import DEFAULT_MODEL_NAME, Bundle
@@ -53,7 +54,10 @@ def export_bundle(
 
 
 def check_bundle(bundle: Bundle, dataset: Dataset) -> None:
-    """From the bundle's files, look up its first movie and its first user and recommend for each."""
+    """From the bundle's files, look up its first movie and its first user and recommend for each.
+
+    A list may be empty only if there is no movie left to recommend.
+    """
     model = bundle.recommender()
 
     def probes(stored: DataFrame, source: DataFrame, key: str, lookup: str, first_id: int) -> DataFrame:
@@ -68,8 +72,16 @@ def check_bundle(bundle: Bundle, dataset: Dataset) -> None:
         probes(model.audience.subset(), dataset.profiles, "user_id", "user_id", 2),
     ):
         requests = requests.unionByName(part, allowMissingColumns=True)
+    requests = stage(requests)
     answers = model.respond(requests).join(requests.select("request_id", "endpoint", "expected"), "request_id")
-    wrong = answers.filter((F.col("status") != "ok") | ~F.col("stored_text").eqNullSafe(F.col("expected"))).first()
+    rated = dataset.log.join(requests, "user_id", "left_semi")
+    has_choice = {
+        "recommend_with_item_id": dataset.titles.count() > 1,
+        "recommend_with_user_id": not dataset.titles.join(rated, "movie_id", "left_anti").isEmpty(),
+    }
+    is_bare = F.col("endpoint").isin(*filter(has_choice.get, has_choice)) & (F.size("candidates") == 0)
+    is_misread = ~F.col("stored_text").eqNullSafe(F.col("expected"))
+    wrong = answers.filter((F.col("status") != "ok") | is_misread | is_bare).first()
     if wrong is not None:
         raise BundleCheckError(f"{bundle.name}:{bundle.version} gave a wrong answer: {wrong}")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from reelrank.sources.tables import read_dataset, read_log, read_table, small_ta
 from reelrank.stores.checkpoints import checkpoint_ids, load_checkpoint
 
 _TOP_K = DEFAULTS.search.top_k
+_CHECKPOINTS_AT_ONCE = 8
 
 
 def _ranker_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,13 +41,13 @@ def _per_user(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return scored.select("ranker", "user_id", *columns)
 
 
-def _validate(spark: SparkSession, folder: str, encoders: dict[str, SequenceEncoder]) -> DataFrame:
+def _validator(spark: SparkSession, folder: str) -> Callable[[dict[str, SequenceEncoder]], DataFrame]:
     text_model = TokenVectors.read(spark, folder)
     audience, catalogue = together(
         spark, lambda: Audience.of(read_dataset(spark, folder)), lambda: text_catalogue(spark, folder, text_model)
     )
     users = stage(text_model.with_vector(audience.subset("val"), "user_text"))
-    return compare_encoders(encoders, users, audience, catalogue).drop("subset")
+    return lambda encoders: compare_encoders(encoders, users, audience, catalogue).drop("subset")
 
 
 def align_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,9 +99,12 @@ def evaluate_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 def select_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every stored checkpoint, and pick the earliest of those with the best NDCG."""
     stored = read_checkpoints(spark, folder)
-    ids = checkpoint_ids(stored)
-    measured = _validate(spark, folder, {str(ckpt_id): load_checkpoint(stored, ckpt_id).encoder for ckpt_id in ids})
-    results = dict.fromkeys(ids, (0, 0.0)) | {int(row.variant): (row.n_users, row.ndcg) for row in measured.collect()}
+    ids, validate = checkpoint_ids(stored), _validator(spark, folder)
+    results = dict.fromkeys(ids, (0, 0.0))
+    for first in range(0, len(ids), _CHECKPOINTS_AT_ONCE):
+        group = ids[first : first + _CHECKPOINTS_AT_ONCE]
+        measured = validate({str(ckpt_id): load_checkpoint(stored, ckpt_id).encoder for ckpt_id in group})
+        results |= {int(row.variant): (row.n_users, row.ndcg) for row in measured.collect()}
     best = max(ids, key=lambda ckpt_id: round(results[ckpt_id][1], 9))
     rows = [(ckpt_id, *results[ckpt_id], ckpt_id == best) for ckpt_id in ids]
     return small_table(spark, rows, "ckpt_id bigint, n_users bigint, val_ndcg double, is_best boolean")
@@ -107,4 +113,4 @@ def select_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 def compare_pooling_modes(spark: SparkSession, folder: str) -> DataFrame:
     """The validation metrics of each pooling mode on plain text vectors, before any training time is spent."""
     encoders = {mode: SequenceEncoder.pooling_only(DEFAULTS.encoder.width, mode) for mode in POOLING_MODES}
-    return _validate(spark, folder, encoders).withColumnRenamed("variant", "pooling_mode")
+    return _validator(spark, folder)(encoders).withColumnRenamed("variant", "pooling_mode")

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.audience import Audience
 from reelrank.operators.catalogue import Catalogue
-from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.requests import accepted
 from reelrank.operators.serving import Recommender
 from reelrank.operators.text_models import TextModel, TokenVectors
-from reelrank.session import together
 from reelrank.sources.tables import read_dataset, read_table, read_titles
 from reelrank.stores.checkpoints import Checkpoint, load_checkpoint
 
@@ -31,20 +29,19 @@ def accepted_requests(spark: SparkSession, folder: str, *endpoints: str) -> Data
 
 
 def text_catalogue(spark: SparkSession, folder: str, text_model: TextModel | None = None) -> Catalogue:
-    """The movies, standing for their text vectors."""
+    """The movies, standing for their text vectors and searched exactly."""
     text_model = text_model or TokenVectors.read(spark, folder)
-    return Catalogue.of(text_model.with_vector(read_titles(spark, folder), "movie_text"), text_model.width)
+    movies = text_model.with_vector(read_titles(spark, folder), "movie_text")
+    return Catalogue.of(movies, text_model.width).searched_by("exact")
 
 
-def serving_model(spark: SparkSession, folder: str, with_users: bool = False) -> Recommender:
-    """The model in service, straight from the input tables."""
-    text_model = TokenVectors.read(spark, folder)
+def serving_model(spark: SparkSession, folder: str, method: str = "exact") -> Recommender:
+    """The model in service with its movies, straight from the input tables."""
+    text_model, encoder = TokenVectors.read(spark, folder), serving_checkpoint(spark, folder).encoder
+    catalogue = text_catalogue(spark, folder, text_model).embedded_by(encoder).searched_by(method)
+    return Recommender(text_model, encoder, catalogue.ready())
 
-    def embed_catalogue() -> tuple[SequenceEncoder, Catalogue]:
-        encoder = serving_checkpoint(spark, folder).encoder
-        return encoder, text_catalogue(spark, folder, text_model).embedded_by(encoder).ready()
 
-    embedded, audience = together(
-        spark, embed_catalogue, lambda: Audience.of(read_dataset(spark, folder)) if with_users else None
-    )
-    return Recommender(text_model, *embedded, audience)
+def requested_users(spark: SparkSession, folder: str, requests: DataFrame) -> Audience:
+    """The users that some stored requests name. Nobody else's ratings are split or summarised."""
+    return Audience.of(read_dataset(spark, folder).of_users(requests))

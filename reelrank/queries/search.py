@@ -16,7 +16,7 @@ from reelrank.settings import DEFAULTS, SearchSettings
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.storage import write_table
 
-_NINE_IN_TEN = SearchSettings(target_recall=0.9)
+_BY_CODES = SearchSettings(method="codes")
 
 
 def _vector_queries(spark: SparkSession, folder: str) -> Queries:
@@ -27,10 +27,10 @@ def _vector_queries(spark: SparkSession, folder: str) -> Queries:
     return Queries(queries.drop("exclude_item_ids"), exclusions)
 
 
-def _written_index(catalogue: Catalogue, search: SearchSettings, with_codes: bool = False) -> CellIndex:
+def _written_index(catalogue: Catalogue, search: SearchSettings) -> CellIndex:
     spark = catalogue.titles.sparkSession
     folder = scratch_folder(spark, "index")
-    CellIndex.fit(stage(catalogue.embedded), catalogue.text_vectors.width, search, with_codes).write(folder)
+    CellIndex.fit(stage(catalogue.embedded), catalogue.text_vectors.width, search).write(folder)
     return CellIndex.read(spark, folder)
 
 
@@ -54,7 +54,7 @@ def pq_codes(spark: SparkSession, folder: str, search: SearchSettings = DEFAULTS
     """Compress each movie's vector to one byte per slice, and show what each slice loses."""
     catalogue, work = text_catalogue(spark, folder), scratch_folder(spark, "codes")
     movies = stage(catalogue.embedded)
-    quantiser = fit_quantiser(movies, movies.count(), catalogue.text_vectors.width, search)
+    quantiser = fit_quantiser(movies, catalogue.text_vectors.width, search)
     coded = movies.select("movie_id", quantiser.assign("vector").alias("nearest")).select("movie_id", "nearest.*")
     codes, codebooks = together(
         spark, lambda: write_table(coded, f"{work}/codes"), lambda: quantiser.write(spark, f"{work}/codebooks")
@@ -65,12 +65,10 @@ def pq_codes(spark: SparkSession, folder: str, search: SearchSettings = DEFAULTS
     )
 
 
-def ann_search(spark: SparkSession, folder: str, search: SearchSettings = _NINE_IN_TEN) -> DataFrame:
-    """Answer search requests from the cells and codes, with the least effort that finds nine in ten exact results."""
+def ann_search(spark: SparkSession, folder: str, search: SearchSettings = _BY_CODES) -> DataFrame:
+    """Answer search requests from the cells and codes, scoring only a shortlist exactly."""
     catalogue = text_catalogue(spark, folder)
-    index, queries = together(
-        spark, lambda: _written_index(catalogue, search, with_codes=True), lambda: _vector_queries(spark, folder)
-    )
+    index, queries = together(spark, lambda: _written_index(catalogue, search), lambda: _vector_queries(spark, folder))
     return with_titles(CellSearch(index, search).approximate(queries), catalogue.titles)
 
 

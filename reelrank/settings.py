@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, fields, replace
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, fields, replace
 
 SUBSETS = ("train", "val", "test", "predict")
 POOLING_MODES = ("mean", "mean_sqrt_len_tokens", "max", "weightedmean", "lasttoken", "cls")
@@ -18,6 +18,8 @@ LOSSES = (
     "pairwise_logistic",
     "pairwise_hinge",
 )
+CUSTOM_LOSS = "pairwise_custom"
+SEARCH_METHODS = ("exact", "cells", "codes")
 
 
 def require(condition: bool, message: str) -> None:
@@ -82,17 +84,33 @@ class EncoderSettings:
         return self.max_len - 1
 
 
+@dataclass(frozen=True)
+class PairwiseLoss:
+    """A caller's own loss: ``term`` maps an array of scores, which are negative within the margin, to their costs.
+
+    A score is ``sigma * sign(rating) * (distance to a negative - distance to the rated movie) - margin``. ``slope``
+    is the derivative of ``term``; without it, central differences stand in.
+    """
+
+    term: Callable
+    slope: Callable | None = None
+
+
 @dataclass(frozen=True)
 class LossSettings:
-    """The training objective. With a ``mining_ratio``, a row keeps its hardest ``ratio * batch size`` negatives."""
+    """The training objective. With a ``mining_ratio``, a row keeps its hardest ``ratio * batch size`` negatives.
+
+    The loss named ``pairwise_custom`` is the ``custom`` one. That is code, so it isn't saved with the settings.
+    """
 
     name: str = "pairwise_hinge"
     margin: float = 1.0
     sigma: float = 1.0
     mining_ratio: float | None = None
+    custom: PairwiseLoss | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
-        require_choice("loss", self.name, LOSSES)
+        require_choice("loss", self.name, (*LOSSES, CUSTOM_LOSS))
         require(self.mining_ratio is None or self.mining_ratio >= 0, "mining_ratio must not be negative")
 
 
@@ -100,48 +118,56 @@ class LossSettings:
 class TrainSettings:
     """The optimiser, its spread over the cluster, and when to stop.
 
-    Up to ``replicas`` copies of the model (default: one per core) each take at most ``sync_steps`` steps
-    before they are merged. Training ends after ``max_epochs``, after ``patience`` validations in a row that
-    gained no more than ``min_delta``, or with the epoch during which ``max_seconds`` ran out.
+    Exactly ``replicas`` copies of the model each take ``sync_steps`` steps before they are merged, whatever the
+    cluster and the data, so the weights follow from the settings alone. Raise both for a large log. Training ends
+    after ``max_epochs``, after ``patience`` validations in a row that gained no more than ``min_delta``, or with the
+    epoch during which ``max_seconds`` ran out.
+
+    Every batch's losses are logged. With ``audit`` they are computed in double precision, and the log also holds the
+    weights at step 0, at every power of two and at each epoch's last step.
     """
 
     learning_rate: float = 1e-3
     weight_decay: float = 0.01
     dropout: float = 0.0
     seed: int = 0
-    replicas: int | None = None
-    sync_steps: int = 512
+    replicas: int = 4
+    sync_steps: int = 64
     max_epochs: int = 1
     max_seconds: float | None = None
     validate: bool = True
     patience: int = 3
     min_delta: float = 1e-3
+    audit: bool = False
 
     def __post_init__(self) -> None:
-        require(self.replicas is None or self.replicas > 0, "replicas must be positive")
         require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
-        for name in ("sync_steps", "max_epochs", "patience"):
+        for name in ("replicas", "sync_steps", "max_epochs", "patience"):
             require(getattr(self, name) > 0, f"{name} must be positive")
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """List length, index shape and search effort.
+    """List length, search method, index shape and search effort. The method holds for a catalogue of any size.
 
-    An approximate search visits ``probes`` cells and, with compressed codes, re-scores ``refine * top_k``
-    movies. If ``target_recall`` is set, both are raised until a sample of the queries reaches it.
+    ``exact`` finds the true lists. ``cells`` scores the movies of the ``probes`` nearest cells. ``codes`` shortlists
+    ``refine * top_k`` of those by their compressed codes, and scores only the shortlist. Left unset, the effort is 8
+    probes and a factor of 4 up to 8 cells and grows with the root of the index's cells, which keeps recall level,
+    and every shortlist has 32 further places.
     """
 
     top_k: int = 20
+    method: str = "cells"
     cells: int | None = None
     subspaces: int | None = None
-    probes: int = 8
-    refine: int = 4
-    target_recall: float | None = 0.95
+    probes: int | None = None
+    refine: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require(min(self.top_k, self.probes, self.refine) > 0, "top_k, probes and refine must be positive")
+        require_choice("search method", self.method, SEARCH_METHODS)
+        for name in ("top_k", "probes", "refine"):
+            require(getattr(self, name) is None or getattr(self, name) > 0, f"{name} must be positive")
 
 
 @dataclass(frozen=True)
@@ -163,7 +189,9 @@ class Settings:
 
     def to_dict(self) -> dict:
         """The form that ``Settings().updated(**values)`` reads back."""
-        return asdict(self)
+        values = asdict(self)
+        del values["loss"]["custom"]
+        return values
 
 
 DEFAULTS = Settings()

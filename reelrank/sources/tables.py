@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.functions.texts import movie_text, split_genres, user_text
+from reelrank.operators.joins import join_by_id
 from reelrank.session import tune
 
 _ACTIVITY = "array<struct<ts: timestamp_ntz, rating: int, movie_id: bigint, movie_text: string>>"
@@ -42,6 +43,12 @@ class Dataset:
     titles: DataFrame
     profiles: DataFrame
 
+    def of_users(self, wanted: DataFrame) -> Dataset:
+        """Only the ratings and profiles of each ``user_id`` in a table. Their time splits don't depend on others."""
+        ids = wanted.select("user_id").distinct()
+        log, profiles = (join_by_id(rows, ids, "user_id", "left_semi") for rows in (self.log, self.profiles))
+        return Dataset(log, self.titles, profiles)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<folder>/<name>.parquet``."""

@@ -7,20 +7,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.kernels.arrays import unit_rows
-from reelrank.operators.calibration import calibrate
+from reelrank.operators.catalogue import Catalogue
 from reelrank.operators.cell_index import CellIndex
 from reelrank.operators.cell_search import CellSearch
+from reelrank.operators.clustering import Codebooks
 from reelrank.operators.routing import Router
 from reelrank.operators.search import Queries
-from reelrank.session import HOT_KEY_ROWS, TILE_ROWS
+from reelrank.session import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 from reelrank.settings import SearchSettings
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 from tests.brute_force import top_movies
-from tests.compare import assert_good_lists, lists_by, rows_of
+from tests.compare import assert_good_lists, assert_settled, lists_by, rows_of
 from tests.conftest import session_settings
 
-LOW_EFFORT = SearchSettings(cells=48, subspaces=2, probes=1, refine=1)
+LOW_EFFORT = SearchSettings(method="codes", cells=48, subspaces=2, probes=1, refine=1)
 
 _draw = np.random.default_rng(7)
 VECTORS = unit_rows(_draw.normal(size=(20, 12))[_draw.integers(0, 20, 1500)] + 0.6 * _draw.normal(size=(1500, 12)))
@@ -40,7 +41,7 @@ def movies(spark):
 @pytest.fixture(scope="module")
 def index(spark, movies, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("index"))
-    CellIndex.fit(movies, 12, LOW_EFFORT, with_codes=True).write(folder)
+    CellIndex.fit(movies, 12, LOW_EFFORT).write(folder)
     with session_settings(spark, {TILE_ROWS: "100", HOT_KEY_ROWS: "30"}):
         yield CellIndex.read(spark, folder)
 
@@ -56,7 +57,7 @@ def queries(spark):
 
 
 def test_the_same_seed_gives_the_same_index_however_rows_are_divided(movies, index):
-    again = CellIndex.fit(movies.repartition(3), 12, LOW_EFFORT, with_codes=True)
+    again = CellIndex.fit(movies.repartition(3), 12, LOW_EFFORT)
     assert index.cells.centres.shape == (1, 48, 12) and index.quantiser.centres.shape == (2, 256, 6)
     assert np.allclose(again.cells.centres, index.cells.centres)
     assert np.allclose(again.quantiser.centres, index.quantiser.centres)
@@ -76,16 +77,50 @@ def test_only_deep_queries_meet_every_copy_of_a_vector(index, queries):
     assert ordinary < 100 and long_list == many_exclusions >= 499
 
 
-def test_effort_is_raised_to_reach_the_target_recall(index, queries):
-    raised = calibrate(queries, index, LOW_EFFORT)
-    assert 1 < raised.probes < 24 and raised.refine > 1
-    lists = lists_by(rows_of(CellSearch(index, LOW_EFFORT).approximate(queries)), "query_id")
-    assert_good_lists(lists, ELIGIBLE, TOP_K, min_recall=LOW_EFFORT.target_recall)
+@pytest.mark.parametrize("method", ["cells", "codes"])
+def test_the_default_effort_recalls_alike_alone_in_a_batch_and_at_any_size(index, queries, method):
+    settings = replace(LOW_EFFORT, method=method, probes=None, refine=None)
+    movies = index.members.selectExpr("movie_id", "'' AS movie_text", "vector AS text_vector")
+
+    def search(asking: Queries) -> dict:
+        return lists_by(rows_of(replace(Catalogue.of(movies, 12, settings), index=index).search(asking)), "query_id")
+
+    lists = search(queries)
+    assert_good_lists(lists, ELIGIBLE, TOP_K, min_recall=0.95)
+    with session_settings(movies.sparkSession, {BROADCAST_BYTES: "0", TILE_ROWS: "700"}):
+        few = search(Queries(queries.vectors.filter("query_id % 20 = 5"), queries.exclusions))
+    assert len(few) == 4 and all(dict(listed) == pytest.approx(dict(lists[key])) for key, listed in few.items())
 
 
-def test_without_a_target_the_effort_stays_and_scores_stay_true(index, queries):
-    search = CellSearch(index, replace(LOW_EFFORT, target_recall=None))
-    lists = lists_by(rows_of(search.approximate(queries)), "query_id")
+def test_a_given_effort_stays_and_scores_stay_true(index, queries):
+    lists = lists_by(rows_of(CellSearch(index, LOW_EFFORT).approximate(queries)), "query_id")
     assert_good_lists(lists, ELIGIBLE, TOP_K, min_recall=0.3)
     with pytest.raises(AssertionError, match="found"):
         assert_good_lists(lists, ELIGIBLE, TOP_K, min_recall=0.9)
+
+
+def test_routes_are_computed_once_and_zero_vectors_take_none(index, queries, monkeypatch):
+    routes, routed = Router.routes, []
+    monkeypatch.setattr(Router, "routes", lambda *given: routed.append(routes(*given)) or routed[-1])
+    blank = Queries(queries.vectors.filter("query_id IN (5, 6)"), queries.exclusions)
+    lists = lists_by(rows_of(CellSearch(index, LOW_EFFORT).approximate(blank)), "query_id")
+    assert_good_lists(lists, {number: ELIGIBLE[number] for number in (5, 6)}, TOP_K)
+    assert [rows.count() for rows in routed] == [0]
+
+
+@pytest.mark.parametrize(("count", "slices", "by_cosine"), [(128, 1, True), (256, 6, False)])
+def test_a_flood_of_copies_leaves_no_centre_idle(spark, count, slices, by_cosine):
+    distinct = unit_rows(np.random.default_rng(8).normal(size=(200, 48)))
+    rows = small_table(spark, list(zip(distinct, [59_801] + [1] * 199)), "vector array<double>, copies int")
+    movies = stage(rows.select(F.explode(F.array_repeat("vector", "copies")).alias("vector")))
+    vectors = np.vstack([distinct, np.tile(distinct[0], (59_800, 1))])
+    fitted = Codebooks.fit(movies, 48, count, slices, by_cosine)
+    for points, centres in zip(np.split(vectors, slices, 1), fitted.centres):
+        assert_settled(points, centres[(points @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)], by_cosine)
+
+
+def test_idle_centres_go_to_the_rows_that_seeding_missed(spark):
+    vectors = np.random.default_rng(9).normal(size=(20_000, 2))
+    vectors[40:, 1] = 0
+    movies = stage(small_table(spark, list(zip(vectors)), "vector array<double>"))
+    assert [len(np.unique(centres)) for centres in Codebooks.fit(movies, 2, 16, 2, by_cosine=False).centres] == [16, 16]
