@@ -19,6 +19,8 @@ _SUMS = {
     "alignment_uniformity": ("alignment", "uniformity"),
     "alignment_contrastive": ("alignment", "contrastive"),
 }
+# The step of the central differences that stand in for a derivative.
+_NUDGE = 1e-6
 
 
 class Term(NamedTuple):
@@ -156,6 +158,18 @@ class Objective:
         terms = np.maximum(violations, 0) + np.log1p(np.exp(-np.abs(violations)))
         return self._pairwise(terms, lambda: np.exp(violations - terms))
 
+    def pairwise_custom(self) -> Term:
+        """The caller's own function of each negative's score, which is minus its violation."""
+        custom, scores = self.settings.custom, -self.violations()
+
+        def derivative() -> np.ndarray:
+            if custom.slope:
+                return -custom.slope(scores)
+            below, above = (custom.term(scores.astype(np.float64) + step) for step in (-_NUDGE, _NUDGE))
+            return ((below - above) / (2 * _NUDGE)).astype(scores.dtype)
+
+        return self._pairwise(custom.term(scores), derivative)
+
     def _mean_shares(self, terms: np.ndarray) -> np.ndarray:
         kept = _largest(terms, self.is_negative, self.mined_count()).astype(terms.dtype)
         return kept / np.maximum(kept.sum(axis=-1, keepdims=True), 1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,8 @@ from reelrank.functions.vectors import attention_mask, collect_in_order
 from reelrank.kernels import arrays
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
-from reelrank.operators.vector_table import VectorReader, VectorTable
-from reelrank.session import task_count, together
+from reelrank.operators.vector_table import VectorReader, VectorTable, map_with_vectors
+from reelrank.session import input_bytes, task_count, together
 from reelrank.sources.tables import Dataset
 
 # Users whose sequences are laid out in memory at a time.
@@ -34,7 +34,11 @@ class TextVectors:
     def __init__(self, users: DataFrame, movies: DataFrame, width: int):
         self.users = VectorTable(users, "user_id", "text_vector", width)
         self.movies = VectorTable(movies, "movie_id", "text_vector", width)
-        self.readers: list[VectorReader] = together(users.sparkSession, self.users.reader, self.movies.reader)
+
+    def ready(self) -> TextVectors:
+        """Broadcast or store both tables now, side by side."""
+        together(self.users.rows.sparkSession, self.users.ready, self.movies.ready)
+        return self
 
     @classmethod
     def of(cls, dataset: Dataset, text_model: TextModel) -> TextVectors:
@@ -69,47 +73,43 @@ def item_features(titles: DataFrame, text_model: TextModel) -> DataFrame:
     )
 
 
-def _with_sequence_parts(users: DataFrame, movies: VectorTable) -> DataFrame:
-    fetched = movies.fetch(users, "user_id", "recent_ids", "recent")
-    parts = F.struct("text_vector", "recent")
-    return fetched.withColumn("parts", parts).drop("recent").repartition(task_count(users.sparkSession), "user_id")
+def _map_sequences(
+    users: DataFrame, movies: VectorTable, column: str, compute: Callable[[np.ndarray, np.ndarray], pa.Array]
+) -> DataFrame:
+    """Replace the users' ``text_vector`` by a column computed from the vectors and lengths of their sequences."""
+    kept, width = users.drop("text_vector"), movies.width
+    kept_names, name = kept.columns, column.split()[0]
 
+    def work(batches: Iterator[pa.RecordBatch], read_movies: VectorReader) -> Iterator[pa.RecordBatch]:
+        for chunk in (chunk for batch in batches for chunk in arrays.chunks(batch, _CHUNK_USERS)):
+            profiles, recent = arrays.to_matrix(chunk["text_vector"], width), chunk["recent_ids"]
+            sequences = arrays.prepend(profiles, read_movies(recent), arrays.list_lengths(recent))
+            yield chunk.select(kept_names).append_column(name, compute(*sequences))
 
-def _sequences(parts: pa.Array, read_movies: VectorReader, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for chunk in arrays.chunks(parts, _CHUNK_USERS):
-        profiles, recent = chunk.flatten()
-        yield arrays.prepend(arrays.to_matrix(profiles, width), read_movies(recent), arrays.list_lengths(recent))
+    schema = ", ".join([*(f"{kept_name} {kind}" for kept_name, kind in kept.dtypes), column])
+    dealt = users.repartition(task_count(users.sparkSession, input_bytes(users)), "user_id")
+    return map_with_vectors(dealt if movies.is_small else users, {"recent_ids": movies}, work, schema, "user_id")
 
 
 def user_features(users: DataFrame, movies: VectorTable) -> DataFrame:
     """Hashed ``idx``, ``inputs_embeds`` and ``attention_mask`` of user records that have a ``text_vector``."""
-    read_movies, width = movies.reader(), movies.width
-
-    @F.arrow_udf("array<array<double>>")
-    def lay_out(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for parts in batches:
-            for vectors, lengths in _sequences(parts, read_movies, width):
-                yield arrays.to_lists(arrays.to_vectors(vectors), lengths)
-
-    laid_out = _with_sequence_parts(users, movies).select(
-        "user_id", training_index("user_id").alias("idx"), lay_out("parts").alias("inputs_embeds")
+    laid_out = _map_sequences(
+        users.select("user_id", "text_vector", "recent_ids"),
+        movies,
+        "inputs_embeds array<array<double>>",
+        lambda vectors, lengths: arrays.to_lists(arrays.to_vectors(vectors), lengths),
     )
-    return laid_out.withColumn("attention_mask", attention_mask("inputs_embeds"))
+    mask = attention_mask("inputs_embeds").alias("attention_mask")
+    return laid_out.select("user_id", training_index("user_id").alias("idx"), "inputs_embeds", mask)
 
 
 def embed_users(users: DataFrame, movies: VectorTable, encoder: SequenceEncoder) -> DataFrame:
     """Add the ``embedding`` of user records that have a ``text_vector`` and ``recent_ids``."""
-    read_movies = movies.reader()
 
-    @F.arrow_udf("array<double>")
-    def embed_profiles_and_movies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = encoder.transformer()
-        for parts in batches:
-            for vectors, lengths in _sequences(parts, read_movies, encoder.shape.width):
-                yield arrays.to_vectors(model.embed(vectors, lengths))
+    def embed(vectors: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        return arrays.to_vectors(encoder.transformer().embed(vectors, lengths))
 
-    embedded = _with_sequence_parts(users, movies).withColumn("embedding", embed_profiles_and_movies("parts"))
-    return embedded.drop("parts", "text_vector")
+    return _map_sequences(users, movies, "embedding array<double>", embed)
 
 
 def with_example_checks(examples: DataFrame, vectors: TextVectors) -> DataFrame:
@@ -118,25 +118,26 @@ def with_example_checks(examples: DataFrame, vectors: TextVectors) -> DataFrame:
     ``n_unmasked`` counts the known entries of the user's sequence. ``pos_dot`` and ``neg_dot`` are the dot products
     of its sum with the rated movie and with the negative.
     """
-    read_users, read_movies = vectors.readers
-
-    def check(user: pa.Array, movies: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        profile, entries, lengths = read_users(user), read_movies(movies), arrays.list_lengths(movies)
-        first, is_known = arrays.starts(lengths), arrays.row_dots(entries, entries) > 0
-        rated, negative = entries[first], entries[first + 1]
-        is_known[first], is_known[first + 1] = profile.any(axis=1), False
-        total = profile + np.add.reduceat(entries, first) - rated - negative
-        n_unmasked = np.add.reduceat(is_known, first, dtype=np.int32)
-        return n_unmasked, arrays.row_dots(total, rated), arrays.row_dots(total, negative)
-
-    @F.arrow_udf("struct<n_unmasked: int, pos_dot: double, neg_dot: double>")
-    def check_examples(parts: pa.Array) -> pa.Array:
+    names = examples.columns
+
+    def check(
+        batches: Iterator[pa.RecordBatch], read_users: VectorReader, read_movies: VectorReader
+    ) -> Iterator[pa.RecordBatch]:
+        def figures(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            profile, entries = read_users(chunk["users"]), read_movies(chunk["movies"])
+            first, is_known = arrays.starts(arrays.list_lengths(chunk["movies"])), arrays.row_dots(entries, entries) > 0
+            rated, negative = entries[first], entries[first + 1]
+            is_known[first], is_known[first + 1] = profile.any(axis=1), False
+            total = profile + np.add.reduceat(entries, first) - rated - negative
+            n_unmasked = np.add.reduceat(is_known, first, dtype=np.int32)
+            return n_unmasked, arrays.row_dots(total, rated), arrays.row_dots(total, negative)
+
         arrays.keep_freed_memory()
-        checks = [check(*chunk.flatten()) for chunk in arrays.chunks(parts, _CHUNK_EXAMPLES)]
-        return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*checks))), ["n_unmasked", "pos_dot", "neg_dot"])
-
-    fetched = vectors.users.fetch(examples, "row_id", F.array("user_id"), "user_vector")
-    movie_ids = F.concat(F.array("movie_id", "neg_movie_id"), "history_ids")
-    fetched = vectors.movies.fetch(fetched, "row_id", movie_ids, "movie_vectors")
-    checked = fetched.withColumn("checks", check_examples(F.struct("user_vector", "movie_vectors")))
-    return checked.select(*examples.columns, "checks.*")
+        for batch in batches:
+            checks = map(np.concatenate, zip(*map(figures, arrays.chunks(batch, _CHUNK_EXAMPLES))))
+            yield pa.record_batch([*batch.select(names).columns, *checks], [*names, "n_unmasked", "pos_dot", "neg_dot"])
+
+    lists = {"users": F.array("user_id"), "movies": F.concat(F.array("movie_id", "neg_movie_id"), "history_ids")}
+    schema = ", ".join([*map(" ".join, examples.dtypes), "n_unmasked int, pos_dot double, neg_dot double"])
+    tables = {"users": vectors.ready().users, "movies": vectors.movies}
+    return map_with_vectors(examples.withColumns(lists), tables, check, schema, "row_id")

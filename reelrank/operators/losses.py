@@ -6,7 +6,7 @@ task. They never become rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.vectors import dot
 from reelrank.kernels import arrays
 from reelrank.kernels.objective import Objective, negative_mask
 from reelrank.kernels.ranking import SCORE_SCALE
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import TextVectors
-from reelrank.operators.vector_table import VectorReader
+from reelrank.operators.joins import join_by_id
+from reelrank.operators.vector_table import VectorReader, map_with_vectors
 from reelrank.settings import DEFAULTS, LOSSES, LossSettings
 
 # Examples whose batches are scored together.
@@ -54,7 +56,7 @@ class BatchStack:
         n_movies = np.ones((n_batches, 3 * size), np.int64)
         n_movies[:, -size:] = self.column("history_lens") if "history_lens" in self.records.schema.names else 0
         profile_places = arrays.starts(n_movies.ravel()).reshape(n_movies.shape)[:, -size:].ravel()
-        users, movies = read_users(self.records["user_vectors"]), read_movies(self.records["movie_vectors"])
+        users, movies = read_users(self.records["user_ids"]), read_movies(self.records["all_movie_ids"])
         n_movies[:, -size:] += 1
         return np.insert(movies, profile_places, users, axis=0), n_movies.ravel()
 
@@ -66,16 +68,36 @@ class BatchStack:
         return Objective(by_batch[:, -size:], by_batch[:, :-size], *labels, settings)
 
 
-def with_batch_vectors(batches: DataFrame, vectors: TextVectors) -> DataFrame:
-    """Prepare batch records for ``BatchStack.sequences``. Without histories, a user is their profile alone."""
-    if "movie_vectors" in batches.columns:
-        return batches
+def map_batches(
+    batches: DataFrame,
+    vectors: TextVectors,
+    work: Callable[..., Iterator[pa.RecordBatch]],
+    schema: str,
+    n_blocks: int | None = None,
+) -> DataFrame:
+    """Run ``work(records, read_users, read_movies)`` on batch records, ready for ``BatchStack.sequences``.
+
+    Without histories, a user is their profile alone. ``n_blocks`` deals the batches in turn to so many calls.
+    """
     movie_ids = F.concat("movie_ids", "neg_movie_ids")
     if "history_ids" in batches.columns:
         movie_ids = F.concat(movie_ids, F.flatten("history_ids"))
         batches = batches.withColumn("history_lens", F.transform("history_ids", lambda ids: F.size(ids)))
-    fetched = vectors.users.fetch(batches, "batch_id", "user_ids", "user_vectors")
-    return vectors.movies.fetch(fetched, "batch_id", movie_ids, "movie_vectors").drop("history_ids")
+    records = batches.withColumn("all_movie_ids", movie_ids).drop("history_ids")
+    tables = {"user_ids": vectors.users, "all_movie_ids": vectors.movies}
+    return map_with_vectors(records, tables, work, schema, "batch_id", n_blocks)
+
+
+def alignment(dealt: DataFrame, vectors: TextVectors) -> DataFrame:
+    """Per batch of dealt ratings, the alignment ``loss`` on text vectors. It needs no negatives, and so no matrix."""
+    width = vectors.users.width
+    for kind, table in (("user", vectors.users), ("movie", vectors.movies)):
+        records = table.rows.withColumn("square", dot("vector", "vector", width))
+        dealt = join_by_id(dealt, records.toDF(f"{kind}_id", f"{kind}_vector", f"{kind}_square"), f"{kind}_id", "left")
+    squares = F.zeroifnull("user_square") + F.zeroifnull("movie_square")
+    distance = squares / 2 - F.zeroifnull(dot("user_vector", "movie_vector", width))
+    batch_size, loss = F.count("*").cast("int"), F.sum(F.col("rating") * distance)
+    return dealt.groupBy("batch_id").agg(batch_size.alias("batch_size"), loss.alias("loss"))
 
 
 def batch_losses(
@@ -90,9 +112,8 @@ def batch_losses(
     Besides the nine losses, ``repelling``, ``user_spread`` and ``item_spread`` can be named. Without an encoder,
     users and movies stand for their text vectors.
     """
-    readers = vectors.readers
 
-    def score(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(tables: Iterator[pa.RecordBatch], *readers: VectorReader) -> Iterator[pa.RecordBatch]:
         model = encoder and encoder.transformer()
         for table in tables:
             values = []
@@ -105,7 +126,7 @@ def batch_losses(
 
     needed = batches.drop("row_ids") if encoder else batches.drop("row_ids", "history_ids")
     schema = ", ".join(["batch_id bigint", "batch_size int", *(f"{name} double" for name in names)])
-    return with_batch_vectors(needed, vectors).mapInArrow(score, schema)
+    return map_batches(needed, vectors, score, schema)
 
 
 def in_batch_negatives(batches: DataFrame) -> DataFrame:
@@ -131,9 +152,8 @@ def in_batch_negatives(batches: DataFrame) -> DataFrame:
 
 def hard_negatives(batches: DataFrame, vectors: TextVectors, settings: LossSettings) -> DataFrame:
     """The negatives that mining keeps for each row, ranked by their hinge ``term`` on text vectors."""
-    readers = vectors.readers
 
-    def mine(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mine(tables: Iterator[pa.RecordBatch], *readers: VectorReader) -> Iterator[pa.RecordBatch]:
         for stack in BatchStack.split(tables):
             objective = stack.objective(stack.sequences(*readers)[0], settings)
             terms = np.maximum(objective.violations(), 0)
@@ -152,6 +172,5 @@ def hard_negatives(batches: DataFrame, vectors: TextVectors, settings: LossSetti
                 }
             )
 
-    return with_batch_vectors(batches.drop("history_ids"), vectors).mapInArrow(
-        mine, "row_id bigint, rank int, candidate int, movie_id bigint, distance double, term double"
-    )
+    schema = "row_id bigint, rank int, candidate int, movie_id bigint, distance double, term double"
+    return map_batches(batches.drop("history_ids"), vectors, mine, schema)

@@ -30,6 +30,11 @@ class TextModel(ABC):
 
     width: int
 
+    @property
+    def identity(self) -> str:
+        """A name that differs between models that give different vectors. It is saved with whatever holds them."""
+        return f"{type(self).__name__}-{self.width}"
+
     @abstractmethod
     def encode(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``encoded``: the ``n_tokens`` of a text column, how many were ``n_known``, and its ``vec``."""
@@ -71,6 +76,11 @@ class TokenVectors(TextModel):
     def width(self) -> int:
         return self._size[0]
 
+    @cached_property
+    def identity(self) -> str:
+        digest = self.table.agg(F.bit_xor(F.xxhash64("token", "vec"))).first()[0]
+        return f"{super().identity}-{digest % 2**64:016x}"
+
     @cached_property
     def _vocabulary(self) -> Broadcast:
         table = self.table.toArrow()
@@ -138,3 +148,21 @@ class HashedTokens(TextModel):
 
         hashed = F.transform(tokens(text), lambda token: F.conv(F.substring(F.md5(token), 1, 8), 16, 10).cast("bigint"))
         return rows.withColumn("encoded", count_hashes(hashed))
+
+
+class DigestTokens(TextModel):
+    """Random indexing, which knows every token: its vector is the 48 bytes of its SHA-384 digest, centred on zero."""
+
+    width = 48
+
+    def encode(self, rows: DataFrame, text: str) -> DataFrame:
+        width = self.width
+
+        @F.arrow_udf(ENCODED_TYPE)
+        def sum_digests(lists: pa.Array) -> pa.Array:
+            n_tokens, digests = arrays.list_lengths(lists), b"".join(pc.list_flatten(lists).to_pylist())
+            vectors = np.frombuffer(digests, np.uint8).reshape(-1, width) - 127.5
+            return encoded_array(n_tokens, n_tokens, arrays.reduce_lists(np.add, vectors, n_tokens))
+
+        digests = F.transform(tokens(text), lambda token: F.unhex(F.sha2(token, 384)))
+        return rows.withColumn("encoded", sum_digests(digests))

@@ -14,24 +14,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelrank.kernels import arrays
 from reelrank.kernels.attention import Dropout, Transformer
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import TextVectors
-from reelrank.operators.losses import BatchStack, with_batch_vectors
-from reelrank.settings import LOSSES, Settings, TrainSettings, require
+from reelrank.operators.losses import BatchStack, map_batches
+from reelrank.operators.vector_table import VectorReader
+from reelrank.settings import CUSTOM_LOSS, LOSSES, Settings, TrainSettings, require
 from reelrank.sources.scratch import stage
 
 # AdamW's constants (Loshchilov and Hutter, 2019).
 _BETAS = (0.9, 0.999)
 _EPSILON = 1e-8
-# Averaging gains little from replicas that have barely moved. Each takes about this many steps per epoch for every
-# replica there is, so that their number grows with the square root of the data.
-_STEPS_PER_PEER = 64
 # With more stretches than this, batches are gathered by stretch before they are written.
 _MAX_FILES_PER_TASK = 8
 
+LOSS_LOG = ", ".join(
+    ["batch_id bigint", "step bigint", "batch_size int", *(f"{name} double" for name in LOSSES), "weights array<float>"]
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Learner:
@@ -60,31 +63,37 @@ class Learner:
 class _Replica:
     """One task's copy of a learner."""
 
-    def __init__(self, learner: Learner):
-        self._learner, self._settings = learner, learner.settings
+    def __init__(self, learner: Learner, last_step: int):
+        self._learner, self._settings, self._last_step = learner, learner.settings, last_step
         self._weights, self._moments = learner.encoder.weights.copy(), learner.moments.copy()
         self._model = Transformer(learner.encoder.shape, self._weights)
-        self._n_steps, self._n_examples, self._losses = 0, 0, np.zeros(len(LOSSES))
+        self._n_steps, self._n_examples = 0, 0
 
-    def train(self, stack: BatchStack, vectors: np.ndarray, lengths: np.ndarray) -> None:
-        """Take one step per batch, and add up all nine losses as they were before each step."""
-        loss, train, embedded = self._settings.loss, self._settings.train, []
+    def train(self, stack: BatchStack, vectors: np.ndarray, lengths: np.ndarray) -> dict[str, Sequence]:
+        """Take one step per batch, and return the log's columns: all nine losses as they were before each step."""
+        loss, train, embedded, snapshots = self._settings.loss, self._settings.train, [], []
         lengths = lengths.reshape(len(stack.batch_ids), -1)
+        steps = self._learner.steps + self._n_steps + np.arange(len(lengths))
         for place, inputs in enumerate(np.split(vectors, np.cumsum(lengths.sum(axis=1))[:-1])):
             dropout = Dropout(train.dropout, (train.seed, self._learner.steps, stack.batch_ids[place]))
             embeddings, backward = self._model.forward(inputs, lengths[place], dropout)
+            met = train.audit and SequenceEncoder(self._settings.encoder, self._weights.copy())
+            embedded.append(met.transformer().embed(inputs, lengths[place]) if met else embeddings)
+            is_landmark = steps[place].bit_count() <= 1 or steps[place] == self._last_step
+            snapshots.append(met.weights if met and is_landmark else None)
             objective = stack.objective(embeddings, loss, slice(place, place + 1))
             by_user, by_candidate = objective.term(loss.name).gradients()
             self._update(backward(np.concatenate([by_candidate[0], by_user[0]])))
-            embedded.append(embeddings)
-        logged = stack.objective(np.concatenate(embedded), loss)
-        self._losses += [logged.term(name).value.sum() for name in LOSSES]
         self._n_examples += stack.ratings.size
+        logged = stack.objective(np.concatenate(embedded), loss)
+        losses = {name: logged.term(name).value for name in LOSSES}
+        batches = {"batch_id": stack.batch_ids, "step": steps, "batch_size": stack.records["batch_size"]}
+        return batches | losses | {"weights": snapshots}
 
     def totals(self) -> np.ndarray:
-        """What adds up over replicas: steps, examples, losses, and the state weighted by the steps behind it."""
+        """What adds up over replicas: steps, examples, and the state weighted by the steps behind it."""
         state = np.append(self._weights, self._moments).astype(np.float64) * self._n_steps
-        return np.concatenate([[self._n_steps, self._n_examples], self._losses, state])
+        return np.append([self._n_steps, self._n_examples], state)
 
     def _update(self, gradient: np.ndarray) -> None:
         self._n_steps += 1
@@ -103,66 +112,70 @@ class Epoch:
     batches: DataFrame
     vectors: TextVectors
     replicas: int
-    n_stretches: int
+    sync_steps: int
+    n_steps: int
 
     @classmethod
     def plan(
-        cls,
-        batches: DataFrame,
-        n_batches: int,
-        vectors: TextVectors,
-        train: TrainSettings,
-        min_stretches: int = 1,
-        lasting: bool = False,
+        cls, batches: DataFrame, n_batches: int, vectors: TextVectors, train: TrainSettings, lasting: bool = False
     ) -> Epoch:
-        """Store batch records, with any vectors that must be joined, so that each stretch reads only its own."""
-        available = train.replicas or batches.sparkSession.sparkContext.defaultParallelism
-        replicas = min(available, max(2, math.ceil(math.sqrt(n_batches / _STEPS_PER_PEER))))
-        n_stretches = max(min_stretches, math.ceil(n_batches / (replicas * train.sync_steps)))
-        stretch = F.expr(f"batch_id * {n_stretches} div {max(n_batches, 1)}")
-        cut = with_batch_vectors(batches, vectors).withColumn("stretch", stretch)
-        if n_stretches > _MAX_FILES_PER_TASK:
+        """Store batch records, which hold only ids, so that each stretch reads just its own."""
+        per_stretch = train.replicas * train.sync_steps
+        cut = batches.withColumn("stretch", F.expr(f"batch_id div {per_stretch}"))
+        if n_batches > per_stretch * _MAX_FILES_PER_TASK:
             cut = cut.hint("rebalance", "stretch")
-        return cls(stage(cut, ["stretch"], lasting), vectors, replicas, n_stretches)
-
-    def train(self, stretch: int, learners: Sequence[Learner]) -> list[tuple[Learner, dict[str, float]]]:
-        """Take several learners through one stretch in one job. Each comes back with its nine mean batch losses."""
-        readers = self.vectors.readers
-
-        def run_replica(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            replicas = [_Replica(learner) for learner in learners]
+        n_steps = math.ceil(n_batches / train.replicas)
+        return cls(stage(cut, ["stretch"], lasting), vectors, train.replicas, train.sync_steps, n_steps)
+
+    @property
+    def n_stretches(self) -> int:
+        """How often the replicas are merged."""
+        return max(1, math.ceil(self.n_steps / self.sync_steps))
+
+    def train(self, stretch: int, learners: Sequence[Learner]) -> list[tuple[Learner, DataFrame]]:
+        """Take several learners through one stretch in one job. Each comes back with the log of its batches."""
+        for loss in (learner.settings.loss for learner in learners):
+            require(loss.name != CUSTOM_LOSS or loss.custom is not None, f"{CUSTOM_LOSS} needs its function")
+        schema, steps_left = f"learner int, {LOSS_LOG}, sums array<double>", self.n_steps - stretch * self.sync_steps
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+
+        def report(number: int, columns: dict[str, Sequence]) -> pa.RecordBatch:
+            n_rows = len(next(iter(columns.values())))
+            nulls = dict.fromkeys(layout.names, [None] * n_rows)
+            return pa.record_batch(nulls | columns | {"learner": [number] * n_rows}, schema=layout)
+
+        def run_replica(tables: Iterator[pa.RecordBatch], *readers: VectorReader) -> Iterator[pa.RecordBatch]:
+            replicas = [_Replica(learner, learner.steps + steps_left - 1) for learner in learners]
             for stack in BatchStack.split(tables):
                 sequences = stack.sequences(*readers)
-                for replica in replicas:
-                    replica.train(stack, *sequences)
-            totals = np.concatenate([replica.totals() for replica in replicas])
-            yield pa.record_batch({"sums": arrays.to_vectors(totals[None])})
-
-        summed = (
-            self.batches.filter(F.col("stretch") == stretch)
-            .repartitionById(self.replicas, (F.col("batch_id") % self.replicas).cast("int"))
-            .sortWithinPartitions("batch_id")
-            .mapInArrow(run_replica, "sums array<double>")
-            .select(F.posexplode("sums").alias("place", "value"))
-            .groupBy("place")
-            .agg(F.sum("value").alias("value"))
-        )
-        sums = summed.toArrow().sort_by("place")["value"].to_numpy()
-        ends = np.cumsum([2 + len(LOSSES) + 3 * len(learner.encoder.weights) for learner in learners])
-        return [self._merged(learner, part) for learner, part in zip(learners, np.split(sums, ends))]
-
-    def _merged(self, learner: Learner, sums: np.ndarray) -> tuple[Learner, dict[str, float]]:
+                for number, replica in enumerate(replicas):
+                    yield report(number, replica.train(stack, *sequences))
+            for number, replica in enumerate(replicas):
+                yield report(number, {"sums": [replica.totals()]})
+
+        own = self.batches.filter(F.col("stretch") == stretch)
+        reports = stage(map_batches(own, self.vectors, run_replica, schema, self.replicas))
+        values = reports.select("learner", F.posexplode("sums").alias("place", "value"))
+        summed = values.groupBy("learner", "place").agg(F.sum("value").alias("value")).toArrow()
+        sums = summed.sort_by([("learner", "ascending"), ("place", "ascending")])["value"].to_numpy()
+        parts = np.split(sums, np.cumsum([2 + 3 * len(learner.encoder.weights) for learner in learners]))
+        logs = reports.dropna(subset="batch_id").drop("sums")
+        return [
+            (self._merged(learner, part), logs.filter(F.col("learner") == number).drop("learner"))
+            for number, (learner, part) in enumerate(zip(learners, parts))
+        ]
+
+    def _merged(self, learner: Learner, sums: np.ndarray) -> Learner:
         if not sums[:1].any():
-            return learner, dict.fromkeys(LOSSES, 0.0)
-        (n_steps, n_examples), losses, state = np.split(sums, [2, 2 + len(LOSSES)])
-        state = (state / n_steps).astype(np.float32).reshape(3, -1)
+            return learner
+        n_steps, n_examples = sums[:2]
+        state = (sums[2:] / n_steps).astype(np.float32).reshape(3, -1)
         if not np.isfinite(state).all():
             raise FloatingPointError("training diverged; lower the learning rate")
-        merged = Learner(
+        return Learner(
             learner.settings,
             SequenceEncoder(learner.encoder.shape, state[0]),
             state[1:],
             learner.steps + math.ceil(n_steps / self.replicas),
             learner.n_examples + int(n_examples),
         )
-        return merged, dict(zip(LOSSES, (losses / n_steps).tolist()))

@@ -1,28 +1,46 @@
 """Vectors by id, for tasks that need many of them per row.
 
-A sequence of vectors is fifty times the size of its ids. So a table within the broadcast limit is looked up inside
-the task, and only ids are shuffled. A larger table is joined. Task code is the same either way.
+A sequence of vectors is fifty times the size of its ids, so rows only ever carry ids. A table within the broadcast
+limit is looked up inside the task. From a larger one, each block of rows is sent the distinct vectors that it names,
+once, however often it names them. Task code is the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+import math
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelrank.functions.vectors import collect_in_order, zeros
 from reelrank.kernels import arrays
-from reelrank.operators.skew import HotKeys
-from reelrank.session import fits_broadcast
+from reelrank.operators.joins import join_by_id
+from reelrank.session import fits_broadcast, task_count
 from reelrank.sources.scratch import stage
 
+# From a column of id lists to the vectors of all those ids, end to end.
 VectorReader = Callable[[pa.Array], np.ndarray]
 
+# About the most that one block's vectors take up, if none of its ids repeats.
+_BLOCK_BYTES = 64 << 20
+
+
+def _sorted_vectors(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending ids and their vectors, with one more row of zeros."""
+    table = table.sort_by("id")
+    return arrays.to_numpy(table["id"]), np.vstack([arrays.to_matrix(table["vector"], width), np.zeros(width)])
+
+
+def _reader(ids: np.ndarray, vectors: np.ndarray) -> VectorReader:
+    return lambda lists: vectors[arrays.locate(ids, arrays.flat(lists))]
+
 
 class VectorTable:
     """One vector per id. An id that isn't there has the zero vector."""
@@ -46,9 +64,7 @@ class VectorTable:
         """A small table's ascending ids and their vectors, with one more row of zeros."""
         if not self.is_small:
             raise ValueError(f"{self.count} vectors are too many to broadcast")
-        table = self.rows.toArrow().sort_by("id")
-        vectors = np.vstack([arrays.to_matrix(table["vector"], self.width), np.zeros(self.width)])
-        return self.rows.sparkSession.sparkContext.broadcast((arrays.to_numpy(table["id"]), vectors))
+        return self.rows.sparkSession.sparkContext.broadcast(_sorted_vectors(self.rows.toArrow(), self.width))
 
     @cached_property
     def _staged(self) -> DataFrame:
@@ -59,29 +75,47 @@ class VectorTable:
         _ = self.broadcast if self.is_small else self._staged
         return self
 
-    def fetch(self, rows: DataFrame, key: str, ids: Column | str, into: str) -> DataFrame:
-        """Add a column from which ``reader()`` gets the vectors of a list of ids. ``key`` must identify a row."""
-        if self.is_small:
-            return rows.withColumn(into, F.col(ids) if isinstance(ids, str) else ids)
+    def named_by(self, blocks: DataFrame, ids: str) -> DataFrame:
+        """For each ``block``, the ``id`` and ``vector`` of every distinct id in its rows' lists."""
+        return join_by_id(blocks.select("block", F.explode(ids).alias("id")).distinct(), self._staged, "id")
+
+
+def map_with_vectors(
+    rows: DataFrame,
+    tables: Mapping[str, VectorTable],
+    work: Callable[..., Iterator[pa.RecordBatch]],
+    schema: str,
+    key: str,
+    n_blocks: int | None = None,
+) -> DataFrame:
+    """Run ``work(batches, *readers)`` over rows. ``tables`` says where the ids of which list columns are looked up.
+
+    With ``n_blocks``, the rows are dealt in turn by their integer ``key`` to so many calls, which get them in the
+    order of that key. Otherwise the key only has to spread the rows evenly.
+    """
+    shared = {name: table.broadcast for name, table in tables.items() if table.is_small}
+    widths, spark = {name: table.width for name, table in tables.items()}, rows.sparkSession
+    large = [name for name in tables if name not in shared]
+    if n_blocks:
+        rows = rows.withColumn("block", F.pmod(key, F.lit(n_blocks)).cast("int"))
+    if not large:
+        rows = rows.repartitionById(n_blocks, "block").sortWithinPartitions(key) if n_blocks else rows
+        return rows.mapInArrow(lambda batches: work(batches, *(_reader(*one.value) for one in shared.values())), schema)
+
+    if not n_blocks:
         rows = stage(rows)
-        wanted = rows.select(F.col(key).alias("row"), F.posexplode(ids).alias("place", "id"))
-        fetched = (
-            HotKeys.find(wanted, "id")
-            .join(wanted, self._staged, "left")
-            .groupBy(F.col("row").alias(key))
-            .agg(collect_in_order(F.coalesce("vector", zeros(self.width)), "place").alias(into))
-        )
-        return rows.join(fetched, key, "left")
-
-    def reader(self) -> VectorReader:
-        """A function for tasks: from a fetched column to the vectors of all its lists, end to end."""
-        if not self.is_small:
-            width = self.width
-            return lambda fetched: arrays.to_matrix(fetched, width)
-        shared = self.broadcast
-
-        def look_up(fetched: pa.Array) -> np.ndarray:
-            ids, vectors = shared.value
-            return vectors[arrays.locate(ids, arrays.flat(fetched))]
-
-        return look_up
+        n_bytes = rows.agg(F.sum(sum(F.size(name) * 8 * widths[name] for name in large))).first()[0] or 0
+        n_blocks = max(task_count(spark), math.ceil(n_bytes / _BLOCK_BYTES))
+        rows = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+    named = (tables[name].named_by(rows, name).withColumn("list", F.lit(name)) for name in large)
+    vectors = reduce(DataFrame.unionByName, named).selectExpr("block + 0 AS block", "list", "id", "vector")
+    result_type = to_arrow_schema(StructType.fromDDL(schema))
+
+    def work_on_block(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        local = {name: _sorted_vectors(fetched.filter(pc.field("list") == name), widths[name]) for name in large}
+        readers = (_reader(*(local[name] if name in local else shared[name].value)) for name in widths)
+        results = work(block.sort_by(key).to_batches(), *readers)
+        return pa.Table.from_batches([batch.cast(result_type) for batch in results], result_type)
+
+    own_rows, own_vectors = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (rows, vectors))
+    return own_rows.cogroup(own_vectors).applyInArrow(work_on_block, schema)

@@ -11,16 +11,16 @@ from reelrank.operators.text_models import TokenVectors
 from reelrank.session import together
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.storage import write_table
-from reelrank.sources.tables import Dataset, read_dataset, read_log
+from reelrank.sources.tables import read_dataset, read_log, read_titles
 
 _SHUFFLE_SEED = 1
 
 
-def dealt_ratings(dataset: Dataset, with_history: bool = False) -> DataFrame:
+def dealt_ratings(spark: SparkSession, folder: str, with_history: bool = False) -> DataFrame:
     """The training ratings in their standard batches, optionally with their point-in-time histories."""
-    ratings = batching.point_in_time_examples(dataset.log) if with_history else batching.subset_ratings(dataset.log)
-    ratings = stage(ratings.drop("epoch_s"))
-    return batching.deal_batches(ratings, batching.negative_pool(dataset.titles, ratings))
+    examples = batching.point_in_time_examples if with_history else batching.subset_ratings
+    ratings = stage(examples(read_log(spark, folder)).drop("epoch_s"))
+    return batching.deal_batches(ratings, batching.negative_pool(read_titles(spark, folder), ratings))
 
 
 def shuffle_shard(
@@ -33,15 +33,15 @@ def shuffle_shard(
 
 def negative_sample(spark: SparkSession, folder: str, subset: str = "train", seed: int = _SHUFFLE_SEED) -> DataFrame:
     """Each rating of a subset with one negative movie, drawn evenly from that subset's catalogue."""
-    dataset = read_dataset(spark, folder)
-    ratings = stage(batching.subset_ratings(dataset.log, subset).select("row_id", "user_id", "movie_id"))
-    dealt = batching.deal_batches(ratings, batching.negative_pool(dataset.titles, ratings, subset), seed=seed)
+    ratings = stage(batching.subset_ratings(read_log(spark, folder), subset).select("row_id", "user_id", "movie_id"))
+    pool = batching.negative_pool(read_titles(spark, folder), ratings, subset)
+    dealt = batching.deal_batches(ratings, pool, seed=seed)
     return dealt.select("row_id", "user_id", "movie_id", "neg_movie_id")
 
 
 def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The training ratings in reproducible shuffled batches, each with its sampled negative."""
-    dealt = dealt_ratings(read_dataset(spark, folder))
+    dealt = dealt_ratings(spark, folder)
     return dealt.select("batch_id", "slot", "row_id", "user_id", "movie_id", "rating", "neg_movie_id")
 
 
@@ -51,7 +51,7 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "examples")
     nested, users, movies = together(
         spark,
-        lambda: write_table(batching.nest_examples(dealt_ratings(dataset, with_history=True)), f"{work}/examples"),
+        lambda: write_table(batching.nest_examples(dealt_ratings(spark, folder, True)), f"{work}/examples"),
         lambda: write_table(text_model.with_vector(dataset.profiles, "user_text"), f"{work}/profiles"),
         lambda: write_table(text_model.with_vector(dataset.titles, "movie_text"), f"{work}/movies"),
     )
@@ -65,7 +65,7 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
 def collate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch as one record, with its histories padded and masked."""
     dataset = read_dataset(spark, folder)
-    batches = stage(batching.collate(dealt_ratings(dataset, with_history=True).drop("row_id")))
+    batches = stage(batching.collate(dealt_ratings(spark, folder, with_history=True).drop("row_id")))
     return batching.pad_histories(batches, dataset.profiles, dataset.titles).select(
         "batch_id", "batch_size", "ratings", "user_ids", "movie_ids", "neg_movie_ids", "history_ids", "present"
     )
@@ -73,4 +73,4 @@ def collate_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def in_batch_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row's valid negatives among its batch's rated and sampled movies."""
-    return losses.in_batch_negatives(batching.collate(dealt_ratings(read_dataset(spark, folder))))
+    return losses.in_batch_negatives(batching.collate(dealt_ratings(spark, folder)))

@@ -20,7 +20,7 @@ from reelrank.session import together
 from reelrank.settings import DEFAULTS
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.storage import write_table
-from reelrank.sources.tables import read_dataset, read_titles
+from reelrank.sources.tables import read_dataset, read_profiles, read_titles
 
 
 def _active_users(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorTable]:
@@ -33,8 +33,8 @@ def _active_users(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorTa
 
 def encode_text(spark: SparkSession, folder: str, text_model: TextModel | None = None) -> DataFrame:
     """Write the vector of every distinct movie and user text, by default from the stored token vectors."""
-    dataset, text_model = read_dataset(spark, folder), text_model or TokenVectors.read(spark, folder)
-    texts = dataset.titles.select("movie_text").union(dataset.profiles.select("user_text"))
+    text_model = text_model or TokenVectors.read(spark, folder)
+    texts = read_titles(spark, folder).select("movie_text").union(read_profiles(spark, folder).select("user_text"))
     return write_table(text_model.encode_distinct(texts), f"{scratch_folder(spark, 'texts')}/text_vectors")
 
 

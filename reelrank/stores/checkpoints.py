@@ -7,7 +7,7 @@ checkpoint is either complete or unfinished.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelrank.kernels import arrays
 from reelrank.kernels.attention import named_weights, weight_shapes
 from reelrank.operators.encoder import SequenceEncoder
+from reelrank.operators.text_models import TextModel
 from reelrank.operators.training import Learner
 from reelrank.settings import DEFAULTS, Settings, require
 from reelrank.sources.storage import write_table
@@ -28,12 +29,16 @@ def _cell(values: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """A learner after ``epoch`` epochs of a run, with the validation NDCG of each epoch that was validated."""
+    """A learner after ``epoch`` epochs of a run, with the validation NDCG of each epoch that was validated.
+
+    ``text_model`` is the identity of the text model that it was trained on, if that is known.
+    """
 
     ckpt_id: int
     learner: Learner
     epoch: int = 0
     val_ndcgs: tuple[float, ...] = ()
+    text_model: str | None = None
 
     @property
     def encoder(self) -> SequenceEncoder:
@@ -43,6 +48,15 @@ class Checkpoint:
     def settings(self) -> Settings:
         return self.learner.settings
 
+    def updated(self, **sections: dict) -> Checkpoint:
+        """The same checkpoint with some settings changed."""
+        return replace(self, learner=replace(self.learner, settings=self.settings.updated(**sections)))
+
+    def require_text_model(self, text_model: TextModel) -> None:
+        """Refuse another text model than the one that the weights were trained on."""
+        if self.text_model is not None:
+            require(self.text_model == text_model.identity, f"the checkpoint needs the text model {self.text_model}")
+
     def write(self, spark: SparkSession, path: str) -> None:
         """Write this checkpoint as a table of one row."""
         weights = named_weights(self.encoder.shape, self.encoder.weights)
@@ -55,6 +69,7 @@ class Checkpoint:
             "n_examples": [self.learner.n_examples],
             "epoch": [self.epoch],
             "val_ndcgs": _cell(np.array(self.val_ndcgs, np.float64)),
+            "text_model": pa.array([self.text_model], pa.string()),
         }
         write_table(spark.createDataFrame(pa.table(row)), path)
 
@@ -79,6 +94,6 @@ def load_checkpoint(checkpoints: DataFrame, ckpt_id: int | None = None, settings
     encoder = SequenceEncoder(settings.encoder, np.concatenate(list(weights.values()), dtype=np.float32))
     if not is_resumable:
         return Checkpoint(table["ckpt_id"][0].as_py(), Learner.start(settings, encoder))
-    row = table.select(["ckpt_id", "steps", "n_examples", "epoch", "val_ndcgs"]).to_pylist()[0]
+    row = table.drop_columns([*weights, "moments"]).to_pylist()[0]
     learner = Learner(settings, encoder, arrays.flat(table["moments"]).reshape(2, -1), row["steps"], row["n_examples"])
-    return Checkpoint(row["ckpt_id"], learner, row["epoch"], tuple(row["val_ndcgs"]))
+    return Checkpoint(row["ckpt_id"], learner, row["epoch"], tuple(row["val_ndcgs"]), row.get("text_model"))

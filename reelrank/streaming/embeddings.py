@@ -45,7 +45,7 @@ class LiveEmbeddings:
             .join(self.profiles, "user_id")
             .join(self.table.read(only=counts.select("user_id")).drop("embedding"), "user_id", "left")
             .withColumns({"n_ratings": F.col("count") + F.coalesce("n_ratings", F.lit(0)), "latest": latest})
-            .withColumn("recent_ids", F.col("latest.movie_id"))
+            .select("user_id", "user_text", "n_ratings", "latest", F.col("latest.movie_id").alias("recent_ids"))
         )
         users = self.text_model.with_vector(users, "user_text")
         self.table.apply(label, embed_users(users, self._movies, self.encoder))
