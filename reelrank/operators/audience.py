@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import collect_in_order
-from reelrank.operators.history import TIMELINE, activity_lists, latest_ratings
+from reelrank.operators.history import TIMELINE, activity_entry, by_side, latest_ratings
 from reelrank.operators.joins import join_by_id, key_filter
 from reelrank.operators.skew import HotKeys
 from reelrank.operators.splits import mark_training, validates
@@ -95,18 +95,11 @@ class Audience:
 
     def with_lists(self, users: DataFrame) -> DataFrame:
         """``user_id``, ``user_text``, and the complete ``history`` and ``target`` of some active users."""
-        lists = activity_lists(join_by_id(self.ratings_of(users), self.titles, "movie_id", "left"))
+        lists = by_side(join_by_id(self.ratings_of(users), self.titles, "movie_id", "left"), activity_entry())
         return users.select("user_id", "user_text").join(lists, "user_id")
 
     def with_id_lists(self, users: DataFrame) -> DataFrame:
         """Add ``history_ids``, ``target_ids`` and ``last_epoch_s`` to the records of some active users."""
-
-        def movies(included: Column) -> Column:
-            return F.sort_array(F.collect_list(F.when(included, F.struct(*TIMELINE))))["movie_id"]
-
-        lists = self.ratings_of(users).groupBy("user_id").agg(
-            movies(F.col("is_train")).alias("history_ids"),
-            movies(~F.col("is_train")).alias("target_ids"),
-            F.max("epoch_s").alias("last_epoch_s"),
-        )
-        return users.join(lists, "user_id")
+        lists = by_side(self.ratings_of(users), F.struct(*TIMELINE), ["epoch_s"])
+        ids = lists.select("user_id", "history.movie_id", "target.movie_id", "epoch_s")
+        return users.join(ids.toDF("user_id", "history_ids", "target_ids", "last_epoch_s"), "user_id")

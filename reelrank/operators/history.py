@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from reelrank.functions.times import utc_time
 from reelrank.functions.vectors import collect_in_order
 from reelrank.operators.skew import HotKeys
-from reelrank.session import task_count
+from reelrank.operators.timelines import Timelines, user_range
 
 TIMELINE = ("epoch_s", "rating", "movie_id")
 
+_PIECE_SECONDS = 28 * 24 * 3600
+
 
 def activity_entry() -> Column:
     """A rating as an entry of a ``history`` or ``target`` list. Entries sort in timeline order."""
@@ -29,31 +31,44 @@ def period_of(window_s: int) -> Column:
     return F.floor(F.col("epoch_s") / window_s)
 
 
-def user_period(hot: HotKeys, window_s: int) -> Column:
-    """The part of a user's timeline that one task handles: one period of a hot user, all of anyone else's."""
-    return F.when(hot.condition, period_of(window_s)).otherwise(0).alias("period")
-
+def with_window_history(
+    log: DataFrame,
+    entry: Column,
+    window_s: int,
+    hot: HotKeys | None = None,
+    per_user: DataFrame | None = None,
+    n_buckets: int = 1,
+) -> DataFrame:
+    """Add ``history``, the ``entry`` of every rating in the window, oldest first, and any columns of ``per_user``.
 
-def with_window_history(log: DataFrame, entry: Column, window_s: int, hot: HotKeys | None = None) -> DataFrame:
-    """Add ``history``: the ``entry`` of every rating in the window, oldest first, and the ``period`` it fell in.
-
-    The lists are built after the only shuffle. The result is partitioned by user and period, and in time order.
+    Lists reach the ratings only after the one shuffle. A user's record, and what a hot user's slice looks back on,
+    travel once per task. Each task's rows come out ordered by ``user_bucket``, user and time, and a hot user's
+    slices are consecutive tasks of their own.
     """
-    hot = hot or HotKeys.find(log, "user_id")
-    period = user_period(hot, window_s)
-    periods = F.when(hot.condition, F.array(period, period + 1)).otherwise(F.array(period))
-    placed = (
-        log.select("*", F.posexplode(periods).alias("is_context", "period"))
-        .repartition(task_count(log.sparkSession), "user_id", "period")
-        .withColumns({"second": F.col("epoch_s").cast("bigint"), "entry": entry})
-    )
-    window = Window.partitionBy("user_id", "period").orderBy("second").rangeBetween(1 - window_s, -1)
-    return (
-        placed.withColumn("history", F.collect_list("entry").over(window))
-        .filter(F.col("is_context") == 0)
-        .withColumn("history", F.sort_array("history"))
-        .drop("is_context", "second", "entry")
-    )
+    timelines = Timelines.plan(log, HotKeys.find(log, "user_id") if hot is None else hot)
+    ratings = log.withColumns({"second": F.col("epoch_s").cast("bigint"), "entry": entry})
+    records = [] if per_user is None else [timelines.repeat(per_user)]
+    if timelines.hot:
+        reached = timelines.reached(ratings.select("user_id", "epoch_s", "second", "entry"), window_s)
+        nearby = F.sort_array(F.collect_list(F.struct("second", "entry"))).alias("nearby")
+        records.append(reached.groupBy("user_id", "task").agg(nearby))
+    rows = timelines.deal(ratings)
+    for record in records:
+        rows = rows.unionByName(record, allowMissingColumns=True)
+    placed = rows.withColumn("user_bucket", user_range(n_buckets)).repartitionById(timelines.n_tasks, "task")
+
+    timeline = Window.partitionBy("user_bucket", "user_id", "task").orderBy("second")
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = [name for record in records for name in record.columns if name not in ("user_id", "task")]
+    columns = {name: F.first(name, ignorenulls=True).over(whole) for name in carried}
+    unsliced = F.when(F.col("task") < timelines.n_shared, F.col("entry"))
+    columns["history"] = F.collect_list(unsliced).over(timeline.rangeBetween(1 - window_s, -1))
+    history = F.sort_array("history")
+    if timelines.hot:
+        in_window = F.filter("nearby", lambda one: (F.col("second") - one["second"]).between(1, window_s - 1))
+        history = F.coalesce(in_window["entry"], history)
+    listed = placed.withColumns(columns).filter(F.col("second").isNotNull())
+    return listed.withColumn("history", history).drop("second", "entry", "task", "nearby")
 
 
 def latest_ratings(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -67,7 +82,7 @@ def with_recent_history(log: DataFrame, window_s: int, limit: int, hot: HotKeys
 
     Unlike the full history, this costs the same for every rating however active its user is.
     """
-    hot = hot or HotKeys.find(log, "user_id")
+    hot = HotKeys.find(log, "user_id") if hot is None else hot
     return hot.route(
         log, lambda part: _recent_by_row(part, window_s, limit), lambda part: _recent_by_second(part, window_s, limit)
     )
@@ -119,48 +134,46 @@ def _recent_by_second(log: DataFrame, window_s: int, limit: int) -> DataFrame:
     return log.join(histories.select(*keys, "n_window", _newest(F.col("earlier"), limit).alias("history_ids")), keys)
 
 
-def _targets(included: Column) -> Column:
-    in_order = F.sort_array(F.collect_list(F.when(included, F.struct(*TIMELINE))))
-    return F.transform(in_order, lambda entry: entry.dropFields("epoch_s"))
+def timeline_lists(ratings: DataFrame, keys: Sequence[str], maxima: Sequence[str] = (), **entries: Column) -> DataFrame:
+    """Per key, each named list of its non-null ``entries``, which sort by time, and the largest of some columns.
 
+    Entries are sorted period by period in parallel, and only the finished pieces meet to be put end to end.
+    """
+    largest = [F.max(name).alias(name) for name in maxima]
+    pieces = ratings.groupBy(*keys, period_of(_PIECE_SECONDS).alias("period")).agg(
+        *(F.sort_array(F.collect_list(entry)).alias(name) for name, entry in entries.items()), *largest
+    )
+    joined = (F.flatten(collect_in_order(name, "period")).alias(name) for name in entries)
+    return pieces.groupBy(*keys).agg(*joined, *largest)
 
-def side_targets(marked: DataFrame) -> DataFrame:
-    """Per user and side of the split, ``target``: every (rating, movie_id) on that side in timeline order."""
-    return marked.groupBy("user_id", "is_train").agg(_targets(F.lit(True)).alias("target"))
 
+def _without_times(entries: str) -> Column:
+    return F.transform(entries, lambda entry: entry.dropFields("epoch_s")).alias(entries)
 
-def with_side_targets(rows: DataFrame, marked: DataFrame, hot: HotKeys, window_s: int) -> DataFrame:
-    """Add each rating's same-side ``target`` list to the output of ``with_window_history``.
 
-    A user's two lists travel once per period, and are copied onto the ratings only after the shuffle. The ratings
-    stream through a merge join that needs neither a shuffle nor a sort of them, so they keep their order.
-    """
-    sides = marked.groupBy("user_id").agg(
-        _targets(F.col("is_train")).alias("training"),
-        _targets(~F.col("is_train")).alias("held_out"),
-        F.collect_set(user_period(hot, window_s)).alias("periods"),
-    )
-    sides = sides.withColumn("period", F.explode("periods")).drop("periods")
-    sides = sides.repartition(task_count(rows.sparkSession), "user_id", "period").hint("merge")
-    target = F.when(F.col("is_train"), F.col("training")).otherwise(F.col("held_out"))
-    return rows.join(sides, ["user_id", "period"], "left").withColumn("target", target).drop("training", "held_out")
+def side_targets(marked: DataFrame) -> DataFrame:
+    """Per user and side of the split, ``target``: every (rating, movie_id) on that side in timeline order."""
+    sides = timeline_lists(marked, ["user_id", "is_train"], target=F.struct(*TIMELINE))
+    return sides.select("user_id", "is_train", _without_times("target"))
 
 
-def activity_lists(activity: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per user, training ratings as ``history`` and held-out ones as ``target``, with any further aggregates."""
+def by_side(marked: DataFrame, entry: Column, maxima: Sequence[str] = ()) -> DataFrame:
+    """Per user, the ``entry`` of each training rating as ``history`` and of each held-out one as ``target``."""
+    history, target = F.when(F.col("is_train"), entry), F.when(~F.col("is_train"), entry)
+    return timeline_lists(marked, ["user_id"], maxima, history=history, target=target)
 
-    def listed(included: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(included, activity_entry())))
 
-    training = F.col("is_train")
-    return activity.groupBy("user_id").agg(
-        listed(training).alias("history"), listed(~training).alias("target"), *aggregates
-    )
+def both_side_targets(marked: DataFrame) -> DataFrame:
+    """Per user, the two lists of ``side_targets`` as ``training`` and ``held_out``."""
+    sides = by_side(marked, F.struct(*TIMELINE)).select("user_id", *map(_without_times, ("history", "target")))
+    return sides.toDF("user_id", "training", "held_out")
 
 
 def last_ratings(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key and movie, the latest ``rating`` (the highest on a tie) and the ``n_entries`` that it stands for."""
-    # Time and rating packed into one number keep the aggregate fixed-width, so that it needs no sort.
-    packed = F.shiftleft(F.col("epoch_s").cast("bigint"), 32).bitwiseOR(F.col("rating").cast("bigint") + 2**31)
-    rating = (F.pmod(F.max(packed), F.lit(2**32)) - 2**31).cast("int")
+    rating = F.max(F.struct("epoch_s", "rating"))["rating"]
+    if {kind for _, kind in rows.select("epoch_s", "rating").dtypes} == {"int"}:
+        # Time and rating packed into one number keep the aggregate fixed-width, so that it needs no sort.
+        packed = F.shiftleft(F.col("epoch_s").cast("bigint"), 32).bitwiseOR(F.col("rating").cast("bigint") + 2**31)
+        rating = (F.pmod(F.max(packed), F.lit(2**32)) - 2**31).cast("int")
     return rows.groupBy(*keys, "movie_id").agg(rating.alias("rating"), F.count("*").alias("n_entries"))

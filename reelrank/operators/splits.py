@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from reelrank.functions.times import epoch_seconds
+from reelrank.operators.joins import broadcast_if_small
 from reelrank.operators.skew import HotKeys
 from reelrank.settings import DEFAULTS, SUBSETS, SplitSettings, require_choice
+from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
 
 FLAGS = tuple(f"is_{subset}" for subset in SUBSETS)
@@ -68,7 +70,7 @@ def _last_training_bin(bins: DataFrame, split: SplitSettings) -> DataFrame:
     """Of each hot group's bins, the one in which its training share is reached.
 
     ``bins`` has a ``count`` per group and ``bin``, the group's ``n_rows``, and the ``n_skipped`` before its first bin.
-    The result is one row per hot key, so it is collected once and broadcast.
+    The result is one row per hot key, so it is stored once and broadcast if it is small.
     """
     through = F.col("n_skipped") + F.sum("count").over(Window.partitionBy(split.group).orderBy("bin"))
     last = (
@@ -77,7 +79,7 @@ def _last_training_bin(bins: DataFrame, split: SplitSettings) -> DataFrame:
         .filter(F.col("n_before") / F.col("n_rows") < split.train_share)
         .filter(F.col("n_through") / F.col("n_rows") >= split.train_share)
     )
-    return F.broadcast(bins.sparkSession.createDataFrame(last.toArrow(), last.schema))
+    return broadcast_if_small(stage(last), F.octet_length(F.col(split.group).cast("string")) + 8 * len(last.columns))
 
 
 def _mark_by_cut(rows: DataFrame, split: SplitSettings) -> DataFrame:
@@ -129,9 +131,13 @@ def validation_groups(marked: DataFrame, split: SplitSettings = DEFAULTS.split)
     return groups.join(F.broadcast(sizes), "n_held_out").select(split.group, *HoldoutSize._fields)
 
 
-def temporal_split(rows: DataFrame, split: SplitSettings = DEFAULTS.split, hot: HotKeys | None = None) -> DataFrame:
-    """Add the four subset flags. Exactly one of train, val and test holds for a row, and predict always does."""
-    marked = mark_training(rows, split, hot)
+def with_flags(marked: DataFrame, split: SplitSettings = DEFAULTS.split) -> DataFrame:
+    """Complete the four subset flags. Exactly one of train, val and test holds for a row, and predict always does."""
     held_out, validating = ~F.col("is_train"), validates(holdout_counts(marked, split), split)
     flags = {"is_val": held_out & validating, "is_test": held_out & ~validating, "is_predict": F.lit(True)}
-    return marked.withColumns(flags).select(*rows.columns, *FLAGS)
+    return marked.withColumns(flags).drop("n_train", "n_held_out")
+
+
+def temporal_split(rows: DataFrame, split: SplitSettings = DEFAULTS.split, hot: HotKeys | None = None) -> DataFrame:
+    """Add the four subset flags."""
+    return with_flags(mark_training(rows, split, hot), split).select(*rows.columns, *FLAGS)

@@ -12,12 +12,13 @@ from reelrank.operators import splits
 from reelrank.operators.history import TIMELINE, last_ratings, side_targets, with_window_history
 from reelrank.operators.joins import validated_join
 from reelrank.plans import prepare
+from reelrank.queries.inputs import accepted_requests
 from reelrank.session import together
 from reelrank.settings import DEFAULTS, SplitSettings
 from reelrank.sources.delivery import RATINGS, unpack
 from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.storage import materialize, write_table
-from reelrank.sources.tables import read_dataset, read_log, read_table
+from reelrank.sources.tables import read_dataset, read_log, read_profiles, read_table, read_titles
 
 
 def _written(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -44,14 +45,22 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prepared ratings, and return them with the lengths of their lists as read back."""
-    ratings = _written(spark, "ratings", lambda: prepare.ratings_table(read_dataset(spark, folder)))
-    return _with_list_lengths(ratings).drop("epoch_s")
+    ratings = prepare.write_ratings(read_dataset(spark, folder), f"{scratch_folder(spark, 'prepared')}/ratings").rows
+    return _with_list_lengths(ratings).drop("epoch_s", "user_bucket")
+
+
+def lookup_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the prepared ratings, and fetch those of the requested users from their buckets alone."""
+    path = f"{scratch_folder(spark, 'prepared')}/ratings"
+    prepare.write_ratings(read_dataset(spark, folder), path)
+    found = _with_list_lengths(prepare.read_ratings_of(spark, path, accepted_requests(spark, folder, "user_id")))
+    return found.select(*found.drop("epoch_s", "user_bucket").columns, F.col("user_bucket").cast("bigint"))
 
 
 def prepare_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prepared catalogue: each movie's text and subsets."""
-    dataset = read_dataset(spark, folder)
-    return _written(spark, "movies", lambda: prepare.movies_table(dataset.titles, splits.mark_training(dataset.log)))
+    titles, marked = read_titles(spark, folder), splits.mark_training(read_log(spark, folder))
+    return _written(spark, "movies", lambda: prepare.movies_table(titles, marked))
 
 
 def prepare_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +128,6 @@ def split_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered user's history and target reduced to one rating per movie, the last one winning."""
-    dataset = read_dataset(spark, folder)
-    marked = splits.mark_training(dataset.log).join(dataset.profiles, "user_id", "left_semi")
+    marked = splits.mark_training(read_log(spark, folder)).join(read_profiles(spark, folder), "user_id", "left_semi")
     activity = F.when(F.col("is_train"), "history").otherwise("target")
     return last_ratings(marked.withColumn("activity", activity), "user_id", "activity")

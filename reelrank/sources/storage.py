@@ -40,6 +40,12 @@ def finished_names(spark: SparkSession, folder: str, table: str = "") -> list[st
     return sorted(path.removesuffix(f"/{marker}").rsplit("/", 1)[1] for path in found)
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of a partition column for which a table has a folder."""
+    file_system, pattern = resolve(spark, f"{table}/{column}=*")
+    return [status.getPath().getName().split("=", 1)[1] for status in file_system.globStatus(pattern) or []]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, which makes it appear all at once."""
     file_system, location = resolve(spark, target)
@@ -103,8 +109,9 @@ def materialize(
     build: Callable[[], DataFrame],
     overwrite: bool = False,
     options: dict[str, str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> Materialized:
     """Reuse a finished table untouched, unless told to overwrite; otherwise build and write it."""
     if not overwrite and is_finished(spark, path):
         return Materialized(spark.read.parquet(path), "reused")
-    return Materialized(write_table(build(), path, options=options), "written")
+    return Materialized(write_table(build(), path, partition_by, options), "written")
