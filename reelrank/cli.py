@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans import evaluate, export, prepare, refresh, serve, train, tune
 from reelrank.session import build_session
-from reelrank.settings import DEFAULTS, Settings
+from reelrank.settings import DEFAULTS, Settings, require
 from reelrank.sources.storage import read_document
 from reelrank.sources.tables import Dataset, read_dataset, read_table
 from reelrank.stores.bundle import DEFAULT_MODEL_NAME, Bundle
@@ -51,9 +51,9 @@ _CHECKPOINT = ("checkpoint", "ckpt-id")
 _BUNDLE = ("registry", "name", "version")
 
 
-def _settings(spark: SparkSession, args: Namespace) -> Settings:
-    settings = DEFAULTS.updated(**read_document(spark, args.settings)) if args.settings else DEFAULTS
-    changes: dict[str, dict] = {}
+def _changes(spark: SparkSession, args: Namespace) -> dict[str, dict]:
+    """The settings that the command names, by section."""
+    changes = read_document(spark, args.settings) if args.settings else {}
     for assignment in args.set:
         key, text = assignment.split("=", 1)
         section, name = key.split(".")
@@ -62,7 +62,11 @@ def _settings(spark: SparkSession, args: Namespace) -> Settings:
         except json.JSONDecodeError:
             value = text
         changes.setdefault(section, {})[name] = value
-    return settings.updated(**changes)
+    return changes
+
+
+def _settings(spark: SparkSession, args: Namespace) -> Settings:
+    return DEFAULTS.updated(**_changes(spark, args))
 
 
 def _data(spark: SparkSession, args: Namespace) -> tuple[Dataset, TextModel]:
@@ -77,6 +81,15 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> Checkpoint:
     return load_checkpoint(table, args.ckpt_id, _settings(spark, args))
 
 
+def _checkpoint_to_search_with(spark: SparkSession, args: Namespace) -> Checkpoint:
+    """The search may be changed after training. The other settings describe the weights, and must stay."""
+    checkpoint, changes = _checkpoint(spark, args), _changes(spark, args)
+    changed = checkpoint.updated(search=changes.get("search", {}))
+    is_all = changed.settings.updated(**changes) == changed.settings
+    require(is_all, "only the search settings of a trained checkpoint can be changed")
+    return changed
+
+
 def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     return Bundle.load(spark, args.registry, args.name, args.version)
 
@@ -115,13 +128,13 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Report a checkpoint's six ranking metrics."""
-    evaluate.evaluate(*_data(spark, args), _checkpoint(spark, args), args.out, args.subset).show()
+    evaluate.evaluate(*_data(spark, args), _checkpoint_to_search_with(spark, args), args.out, args.subset).show()
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Write a checkpoint's recommendations for every active user."""
     exclusions = spark.read.parquet(args.exclusions) if args.exclusions else None
-    evaluate.predict(*_data(spark, args), _checkpoint(spark, args), args.out, args.top_k, exclusions)
+    evaluate.predict(*_data(spark, args), _checkpoint_to_search_with(spark, args), args.out, args.top_k, exclusions)
 
 
 def _fit_and_predict(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +144,8 @@ def _fit_and_predict(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Package a checkpoint and both stores as a new version of a bundle."""
-    bundle = export.export_bundle(*_data(spark, args), _checkpoint(spark, args), args.registry, args.name)
+    checkpoint = _checkpoint_to_search_with(spark, args)
+    bundle = export.export_bundle(*_data(spark, args), checkpoint, args.registry, args.name)
     print(f"{bundle.name}:{bundle.version}")
 
 
@@ -143,6 +157,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         print(name, dict(sorted(rows.groupBy("outcome").count().collect())))
 
 
+def _retrain_index(spark: SparkSession, args: Namespace) -> None:
+    """Fit a bundle's search index anew to all its movies, and clear out what deliveries have superseded."""
+    _bundle(spark, args).item_store.retrain()
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer the table requests from a bundle."""
     responses = serve.serve(_bundle(spark, args), read_table(spark, args.tables, "requests"), args.out)
@@ -174,6 +193,7 @@ _COMMANDS = {
     "fit-and-predict": (_fit_and_predict, *_DATA, "out"),
     "export": (_export, *_DATA, *_CHECKPOINT, "registry", "name"),
     "refresh": (_refresh, "tables", *_BUNDLE),
+    "retrain-index": (_retrain_index, *_BUNDLE),
     "serve": (_serve, "tables", "out", *_BUNDLE),
     "serve-stream": (_serve_stream, "inbox", "out", *_BUNDLE, "interval"),
     "ingest-stream": (_ingest_stream, "inbox", "out", "interval"),

@@ -14,8 +14,11 @@ from reelrank.stores.user_store import UserStore
 
 
 def refresh_items(store: ItemStore, delivery: DataFrame, text_model: TextModel, encoder: SequenceEncoder) -> DataFrame:
-    """Upsert the delivered movies, and return every stored movie with its ``outcome``."""
-    label = fingerprint(delivery)
+    """Upsert the delivered movies, and return every stored movie with its ``outcome``.
+
+    Delivering an earlier catalogue again after another one rolls its movies back.
+    """
+    label = store.label_for(fingerprint(delivery))
     store.upsert(label, latest_titles(delivery), text_model, encoder)
     return store.outcomes(label)
 

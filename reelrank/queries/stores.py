@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans.export import describe_bundle, export_bundle
 from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries.inputs import serving_checkpoint
-from reelrank.sources.scratch import scratch_folder
+from reelrank.settings import SearchSettings
+from reelrank.sources.scratch import scratch_folder, stage
 from reelrank.sources.tables import read_dataset, read_table, read_titles
 from reelrank.stores.bundle import Bundle
 from reelrank.stores.item_store import ItemStore
@@ -21,10 +23,12 @@ def new_user_store(spark: SparkSession, folder: str) -> UserStore:
     return UserStore(spark, scratch_folder(spark, "user-store")).build(read_dataset(spark, folder))
 
 
-def new_item_store(spark: SparkSession, folder: str, text_model: TextModel, encoder: SequenceEncoder) -> ItemStore:
+def new_item_store(
+    spark: SparkSession, folder: str, text_model: TextModel, encoder: SequenceEncoder, method: str = "cells"
+) -> ItemStore:
     """An item store of the input tables, in scratch space."""
     movies = text_model.with_vector(read_titles(spark, folder), "movie_text")
-    return ItemStore(spark, scratch_folder(spark, "item-store")).build(movies, encoder)
+    return ItemStore(spark, scratch_folder(spark, "item-store")).build(movies, encoder, SearchSettings(method=method))
 
 
 def new_bundle(spark: SparkSession, folder: str, verify: bool) -> Bundle:
@@ -50,6 +54,31 @@ def refresh_item_store(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_items(new_item_store(spark, folder, *model), read_table(spark, folder, "file_lines"), *model)
 
 
+def _indexed_movies(store: ItemStore, name: str) -> DataFrame:
+    """A copy of what the store and its index say about each movie at this stage."""
+    index = store.index()
+    described = store.records().join(index.members, "movie_id").select(
+        F.lit(name).alias("stage"),
+        "movie_id",
+        "embedding",
+        F.lit(index.cells.centres.shape[1]).alias("n_cells"),
+        "cell",
+        index.cells.decode(F.array("cell")).alias("centroid"),
+        "codes",
+        index.quantiser.decode("codes").alias("decoded"),
+    )
+    return stage(described)
+
+
+def optimize_item_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The item store's cells and codes as built, as kept valid through a delivery, and as retrained afterwards."""
+    model = TokenVectors.read(spark, folder), serving_checkpoint(spark, folder).encoder
+    store = new_item_store(spark, folder, *model, "codes")
+    built = _indexed_movies(store, "built")
+    refresh_items(store, read_table(spark, folder, "file_lines"), *model)
+    return built.union(_indexed_movies(store, "upserted")).union(_indexed_movies(store.retrain(), "retrained"))
+
+
 def refresh_user_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the delivered profiles and ratings into the user store, splitting only the touched users anew."""
     users = refresh_users(new_user_store(spark, folder), read_table(spark, folder, "file_lines"))

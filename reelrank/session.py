@@ -63,6 +63,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < unknown)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
 def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
     """Partitions for a stage that is bound by arithmetic, which adaptive execution would merge for its few bytes.
 
@@ -70,7 +75,7 @@ def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
     ``n_bytes``, whichever is most.
     """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    by_size = math.ceil(n_bytes / spark._jconf.filesMaxPartitionBytes())
+    by_size = math.ceil(n_bytes / split_bytes(spark))
     return max(spark.sparkContext.defaultParallelism, int(chosen or 0), by_size)
 
 

@@ -3,31 +3,45 @@
 Each change is written beside the table under its own label, and counts once Spark has marked that write finished.
 So a stop midway leaves the earlier state readable, a label applies only once, and nothing is changed in place.
 There must be one writer at a time.
+
+A table that outgrows a file split is kept in hash buckets. A read of some keys opens only their buckets, and
+compaction rewrites only the buckets that have changed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.operators.joins import key_filter
+from reelrank.session import input_bytes, split_bytes
 from reelrank.settings import require
-from reelrank.sources.storage import finished_names, is_finished, write_table
+from reelrank.sources.storage import finished_names, is_finished, partition_values, write_table
 from reelrank.sources.tables import small_table
 
 # Readers merge at most this many changes; before the next one, they are folded into a snapshot.
 MAX_PENDING_CHANGES = 64
+_MOST_BUCKETS = 1 << 14
+
+
+class _Base(NamedTuple):
+    """What reading starts from: the folder of each bucket, and how many changes are already in there."""
+
+    folders: dict[str, str]
+    n_buckets: int
+    n_folded: int
 
 
 class ChangeTable:
     """Rows stored in ``order``. A later row replaces one with the same ``keys``; without keys, changes add rows.
 
     A table that ``follows`` another changes together with it: its part of a change is written first, and is read
-    only once the other's part is finished.
+    only once the other's part is finished. Buckets go by the column ``bucket_by``, by default the first of ``order``.
     """
 
     def __init__(
@@ -38,10 +52,11 @@ class ChangeTable:
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
         follows: ChangeTable | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
         self.keys, self.order = list(keys), list(order or keys)
-        self._leader = follows or self
+        self._leader, self._bucket_by = follows or self, bucket_by or self.order[0]
 
     def exists(self) -> bool:
         """Whether ``replace`` has finished. Until then, the table consists of its changes alone."""
@@ -49,11 +64,15 @@ class ChangeTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start over from these rows, sorted so that Parquet's statistics can skip to a key."""
-        write_table(self._conform(rows).orderBy(*self.order), self.path)
+        self._write(self._conform(rows), self.path, self._buckets_for(rows))
+
+    def labels(self) -> list[str]:
+        """The labels of the changes applied so far, oldest first."""
+        return [name.split("-", 1)[1] for name in self._changes()]
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been applied."""
-        return any(name.split("-", 1)[1] == label for name in self._changes())
+        return label in self.labels()
 
     def apply(self, label: str, rows: DataFrame) -> None:
         """Write a change, unless it has been applied before."""
@@ -61,21 +80,28 @@ class ChangeTable:
         if self.has(label):
             return
         n_changes = len(self._changes())
-        if n_changes - self._snapshot()[1] >= MAX_PENDING_CHANGES:
+        if n_changes - self._base().n_folded >= MAX_PENDING_CHANGES:
             self.compact()
         change = self._conform(rows).sortWithinPartitions(*self.order)
         write_table(change, f"{self.path}/_changes/{n_changes:010d}-{label}")
 
     def compact(self) -> None:
         """Fold all changes so far into a snapshot that later reads start from."""
-        n_changes = len(self._changes())
-        if n_changes > self._snapshot()[1]:
-            write_table(self.read().orderBy(*self.order), f"{self.path}/_snapshots/{n_changes:010d}")
+        base, n_changes, current = self._base(), len(self._changes()), self.read()
+        if n_changes == base.n_folded:
+            return
+        n_buckets = max(base.n_buckets, self._buckets_for(current))
+        if n_buckets == base.n_buckets:
+            changed = self.spark.read.schema(self.schema).parquet(*self._pending(base))
+            current = self._merged(self._holding(base, changed), self._pending(base))
+        self._write(current, f"{self.path}/_snapshots/{n_changes:010d}", n_buckets)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those matching ``only`` in columns that no change to a row alters."""
-        base, n_folded = self._snapshot()
-        pending = [f"{self.path}/_changes/{name}" for name in self._changes()[n_folded:]]
+        base = self._base()
+        return self._merged(self._holding(base, only), self._pending(base), only)
+
+    def _merged(self, base: list[str], pending: list[str], only: DataFrame | None = None) -> DataFrame:
         if not base and not pending:
             return small_table(self.spark, [], self.schema.toDDL())
         wanted = (lambda rows: rows) if only is None else key_filter(only)
@@ -100,8 +126,38 @@ class ChangeTable:
     def _changes(self) -> list[str]:
         return finished_names(self.spark, f"{self._leader.path}/_changes")
 
-    def _snapshot(self) -> tuple[list[str], int]:
-        """The folder that reading starts from, if there is one, and how many changes are already in there."""
-        if names := finished_names(self.spark, f"{self.path}/_snapshots"):
-            return [f"{self.path}/_snapshots/{names[-1]}"], int(names[-1])
-        return [self.path] if self.exists() else [], 0
+    def _pending(self, base: _Base) -> list[str]:
+        return [f"{self.path}/_changes/{name}" for name in self._changes()[base.n_folded :]]
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        """A power of two, so that a growing table is dealt anew only when it has doubled."""
+        return min(1 << (input_bytes(rows) // split_bytes(self.spark)).bit_length(), _MOST_BUCKETS)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        value = F.col(self._bucket_by).cast(self.schema[self._bucket_by].dataType)
+        return F.format_string(f"%dof{n_buckets}", F.pmod(F.xxhash64(value), F.lit(n_buckets)))
+
+    def _write(self, rows: DataFrame, path: str, n_buckets: int) -> None:
+        if n_buckets == 1:
+            write_table(rows.orderBy(*self.order), path)
+        else:
+            bucketed = rows.withColumn("bucket", self._bucket(n_buckets))
+            write_table(bucketed.orderBy("bucket", *self.order), path, ["bucket"])
+
+    def _base(self) -> _Base:
+        """Each bucket from the latest write that has it. A write with another number of buckets has them all."""
+        snapshots = finished_names(self.spark, f"{self.path}/_snapshots")
+        n_buckets, folders = 1, {}
+        for path in [self.path] * self.exists() + [f"{self.path}/_snapshots/{name}" for name in snapshots]:
+            names = partition_values(self.spark, path, "bucket")
+            count = int(names[0].split("of")[1]) if names else 1
+            written = {name: f"{path}/bucket={name}" for name in names} or {"0of1": path}
+            n_buckets, folders = count, folders | written if count == n_buckets else written
+        return _Base(folders, n_buckets, int(snapshots[-1]) if snapshots else 0)
+
+    def _holding(self, base: _Base, rows: DataFrame | None) -> list[str]:
+        """The folders of the buckets that can hold these rows."""
+        if rows is None or base.n_buckets == 1 or self._bucket_by not in rows.columns:
+            return list(base.folders.values())
+        wanted = {row[0] for row in rows.select(self._bucket(base.n_buckets)).distinct().collect()}
+        return [folder for name, folder in base.folders.items() if name in wanted]

@@ -1,12 +1,13 @@
 """The item store: the embedded catalogue, arranged for lookup by id, with its cosine search index.
 
 ``movies`` keeps embeddings as 32-bit floats. The index keeps them unrounded, so that searching the store ranks
-exactly as the model does. Delivered movies join the nearest existing cell.
+exactly as the model does. Delivered movies get the nearest existing cell and codewords, until ``retrain`` fits
+those anew.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ _MOVIES = (
     "movie_id bigint, movie_text string, text_vector array<double>, embedding array<float>, last_line_id bigint, "
     f"{OUTCOME_COLUMNS}"
 )
-_MEMBERS = "movie_id bigint, vector array<double>, cell int, similarity double"
+_MEMBERS = "movie_id bigint, vector array<double>, cell int, similarity double, codes array<int>"
 
 
 def _with_embedding(movies: DataFrame) -> DataFrame:
@@ -43,24 +44,38 @@ class ItemStore(Store):
         self._members = ChangeTable(spark, f"{folder}/members", _MEMBERS, ["movie_id"], MEMBER_ORDER, self._movies)
 
     @cached_property
-    def _cells(self) -> Codebooks:
-        return Codebooks.read(self.spark, f"{self.folder}/centroids", by_cosine=True)
+    def _codebooks(self) -> tuple[Codebooks, Codebooks | None]:
+        """The centroids, and the codewords if the store has codes."""
+        cells = Codebooks.read(self.spark, f"{self.folder}/centroids", by_cosine=True)
+        if self._search().method != "codes":
+            return cells, None
+        return cells, Codebooks.read(self.spark, f"{self.folder}/centroids/_codewords", by_cosine=False)
+
+    def _search(self) -> SearchSettings:
+        return SearchSettings(**self._description()["search"])
 
     def build(self, movies: DataFrame, encoder: SequenceEncoder, search: SearchSettings = DEFAULTS.search) -> ItemStore:
         """Embed and index movies that have a ``movie_text`` and ``text_vector``, in place of any earlier store."""
         movies = movies.select("movie_id", "movie_text", "text_vector").hint("rebalance")
-        embedded = stage(embed_movies(movies, encoder))
+        return self._write(stage(embed_movies(movies, encoder)), encoder.shape.width, search)
+
+    def retrain(self, search: SearchSettings | None = None) -> ItemStore:
+        """Fit the index anew to all stored movies and rebuild the store from them, without its superseded rows."""
+        current = self._movies.read().join(self._members.read().select("movie_id", "vector"), "movie_id")
+        return self._write(stage(current), self._description()["width"], search or self._search())
+
+    def _write(self, embedded: DataFrame, width: int, search: SearchSettings) -> ItemStore:
+        def write_codebooks(cells: Codebooks, quantiser: Codebooks | None) -> None:
+            cells.write(self.spark, f"{self.folder}/centroids")
+            if quantiser:
+                quantiser.write(self.spark, f"{self.folder}/centroids/_codewords")
 
         def write_index() -> None:
-            index = CellIndex.fit(embedded, encoder.shape.width, search)
-            self._cells = index.cells
-            together(
-                self.spark,
-                lambda: self._members.replace(index.members),
-                lambda: index.cells.write(self.spark, f"{self.folder}/centroids"),
-            )
-
-        with self._building(width=encoder.shape.width):
+            index = CellIndex.fit(embedded, width, search)
+            self._codebooks = codebooks = index.cells, index.quantiser
+            together(self.spark, lambda: self._members.replace(index.members), lambda: write_codebooks(*codebooks))
+
+        with self._building(width=width, search=asdict(search)):
             together(self.spark, write_index, lambda: self._movies.replace(_with_embedding(embedded)))
         return self
 
@@ -72,10 +87,21 @@ class ItemStore(Store):
         """Every movie's text and embedding, with what the delivery of this label did to it."""
         return self._movies.read().select("movie_id", outcome_of(label).alias("outcome"), "movie_text", "embedding")
 
-    def catalogue(self, search: SearchSettings = DEFAULTS.search) -> Catalogue:
-        """The store as it is now, ready to be searched."""
-        movies, members = Catalogue.of(self._movies.read(), self._description()["width"], search), self._members.read()
-        return replace(movies, embedded=members.select("movie_id", "vector"), index=CellIndex(self._cells, members))
+    def index(self) -> CellIndex:
+        """The cells, members and any codes as they are now."""
+        cells, quantiser = self._codebooks
+        return CellIndex(cells, self._members.read(), quantiser)
+
+    def catalogue(self, search: SearchSettings | None = None) -> Catalogue:
+        """The store as it is now, ready to be searched with the settings that it was built with, or with others."""
+        movies = Catalogue.of(self._movies.read(), self._description()["width"], search or self._search())
+        index = self.index()
+        return replace(movies, embedded=index.members.select("movie_id", "vector"), index=index)
+
+    def label_for(self, fingerprint: str) -> str:
+        """The latest delivery's label if it had this content, and a new one otherwise, even for content seen before."""
+        labels = self._movies.labels()
+        return labels[-1] if labels and labels[-1].startswith(f"{fingerprint}.") else f"{fingerprint}.{len(labels)}"
 
     def upsert(
         self, label: str, titles: DataFrame, text_model: TextModel, encoder: SequenceEncoder, by_line: bool = False
@@ -96,5 +122,5 @@ class ItemStore(Store):
         changed = stage(embed_movies(text_model.with_vector(changed, "movie_text"), encoder))
         confirmed = F.col("stored").withField("last_line_id", F.col("last_line_id")).alias("stored")
         confirmed = compared.filter(is_same).select(confirmed).select("stored.*")
-        self._members.apply(label, index_rows(changed, self._cells))
+        self._members.apply(label, index_rows(changed, *self._codebooks))
         self._movies.apply(label, _with_embedding(changed).unionByName(confirmed))

@@ -24,7 +24,7 @@ _USERS = (
     f"recent_ids array<bigint>, {OUTCOME_COLUMNS}"
 )
 _ACTIVITY = "user_id bigint, epoch_s int, rating int, movie_id bigint"
-_TITLES = "movie_id bigint, movie_text string"
+TITLES = "movie_id bigint, movie_text string"
 
 
 class UserStore(Store):
@@ -49,7 +49,7 @@ class UserStore(Store):
 
     def audience(self) -> Audience:
         """The store as it is now."""
-        titles = self.spark.read.schema(_TITLES).parquet(f"{self.folder}/titles")
+        titles = self.spark.read.schema(TITLES).parquet(f"{self.folder}/titles")
         return Audience(self._users.read(), self._activity.read(), titles, self._settings())
 
     def records(self) -> DataFrame:

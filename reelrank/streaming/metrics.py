@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.operators.metrics import METRICS, held_out_relevance, mean_metrics, rank_scores, score_lists
+from reelrank.operators.metrics import METRICS, held_out_relevance, rank_scores, score_lists
 from reelrank.operators.splits import mark_training
 from reelrank.settings import DEFAULTS, Settings
-from reelrank.sources.storage import materialize
+from reelrank.sources.scratch import stage
 from reelrank.stores.change_table import ChangeTable
 from reelrank.streaming.batches import each_batch
 
 _KEYS = ["ranker", "user_id"]
 _METRIC_COLUMNS = ", ".join(f"{name} double" for name in METRICS)
+_RELEVANCE = "user_id bigint, movie_id bigint, relevance int"
 _MEANS = f"ranker string, n_users bigint, {_METRIC_COLUMNS}"
 _LISTS = f"ranker string, user_id bigint, entries array<struct<movie_id: bigint, score: double>>, {_METRIC_COLUMNS}"
 
@@ -23,16 +24,16 @@ class RankerMetrics:
     """The table ``metrics`` per ranker, over the table ``lists`` per ranker and user.
 
     A movie counts with its highest score, so one that has fallen out of a list can only return with a new score.
-    The list is therefore all the state that a user needs.
+    The list is therefore all the state that a user needs, and the means are kept up from the lists that change.
     """
 
     def __init__(self, log: DataFrame, folder: str, settings: Settings = DEFAULTS):
         spark, self.folder, self.top_k = log.sparkSession, folder, settings.search.top_k
-        self._relevance = materialize(
-            spark, f"{folder}/relevance", lambda: held_out_relevance(mark_training(log, settings.split))
-        ).rows
+        self._relevance = ChangeTable(spark, f"{folder}/relevance", _RELEVANCE, order=["user_id"])
+        if not self._relevance.exists():
+            self._relevance.replace(held_out_relevance(mark_training(log, settings.split)))
         self.table = ChangeTable(spark, f"{folder}/metrics", _MEANS, ["ranker"])
-        self._lists = ChangeTable(spark, f"{folder}/lists", _LISTS, _KEYS)
+        self._lists = ChangeTable(spark, f"{folder}/lists", _LISTS, _KEYS, follows=self.table, bucket_by="user_id")
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of logged scores."""
@@ -40,8 +41,18 @@ class RankerMetrics:
 
     def add(self, label: str, scores: DataFrame) -> None:
         """Revise the lists that these scores touch, and then the rankers' means."""
-        kept = self._lists.read(only=scores.select(*_KEYS).distinct()).select(*_KEYS, F.inline("entries"))
-        lists = rank_scores(scores.unionByName(kept), _KEYS, self.top_k)
+        if self.table.has(label):
+            return
+        touched = stage(scores.select(*_KEYS).distinct())
+        stored = stage(self._lists.read(only=touched))
+        lists = rank_scores(scores.unionByName(stored.select(*_KEYS, F.inline("entries"))), _KEYS, self.top_k)
         entries = lists.groupBy(*_KEYS).agg(F.collect_list(F.struct("movie_id", "score")).alias("entries"))
-        self._lists.apply(label, score_lists(lists, self._relevance, self.top_k, ["ranker"]).join(entries, _KEYS))
-        self.table.apply(label, mean_metrics(self._lists.read(), "ranker"))
+        relevance = self._relevance.read(only=touched.select("user_id").distinct())
+        revised = stage(score_lists(lists, relevance, self.top_k, ["ranker"]).join(entries, _KEYS))
+        self._lists.apply(label, revised)
+
+        weighted = self.table.read()
+        for rows, weight in ((revised, 1), (stored, -1)):
+            weighted = weighted.union(rows.select("ranker", F.lit(weight), *METRICS))
+        means = ((F.sum(F.col(name) * F.col("n_users")) / F.sum("n_users")).alias(name) for name in METRICS)
+        self.table.apply(label, weighted.groupBy("ranker").agg(F.sum("n_users").alias("n_users"), *means))

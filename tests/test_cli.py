@@ -6,6 +6,8 @@ import shutil
 import pytest
 
 from reelrank.cli import main
+from reelrank.plans import evaluate
+from reelrank.queries.inputs import serving_checkpoint
 from reelrank.sources.tables import small_table
 from tests.compare import assert_good_lists, lists_by, rows_of
 
@@ -55,6 +57,16 @@ def test_predict_takes_a_checkpoint_a_length_and_exclusions(odd, tmp_path):
     assert_good_lists(lists_by(rows_of(odd.spark.read.parquet(f"{tmp_path}/recommendations")), "user_id"), eligible, 3)
 
 
+def test_only_the_search_of_a_trained_checkpoint_can_be_changed(odd, tmp_path, monkeypatch):
+    serving_checkpoint(odd.spark, odd.folder).updated(search={"top_k": 7}).write(odd.spark, f"{tmp_path}/trained")
+    used, command = [], f"evaluate --tables {odd.folder} --out {tmp_path} --checkpoint {tmp_path}/trained --set".split()
+    monkeypatch.setattr(evaluate, "evaluate", lambda *args: used.append(args[2].settings.search) or odd.spark.range(0))
+    main([*command, "search.probes=3"])
+    assert [(search.probes, search.top_k) for search in used] == [(3, 7)]
+    with pytest.raises(ValueError, match="only the search settings"):
+        main([*command, "encoder.pooling=max"])
+
+
 def test_a_missing_option_is_reported(capsys):
     with pytest.raises(SystemExit):
         main(["evaluate", "--tables", "somewhere"])

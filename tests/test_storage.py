@@ -1,7 +1,9 @@
 """Tables, stores and bundles across stops, reruns and rebuilds."""
 
+import re
 import shutil
 from dataclasses import replace
+from itertools import chain, groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,16 +12,17 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.joins import RepeatedKeyError
 from reelrank.operators.recommend import similar_movies
+from reelrank.operators.serving import Recommender
 from reelrank.operators.text_models import TokenVectors
 from reelrank.plans.export import BundleCheckError, check_bundle, export_bundle
-from reelrank.plans.prepare import prepare_files, prepare_tables
+from reelrank.plans.prepare import prepare_files, prepare_tables, read_ratings_of, write_ratings
 from reelrank.plans.refresh import refresh_items, refresh_users
 from reelrank.queries import preparation_sql, stores_sql
 from reelrank.queries.inputs import serving_checkpoint
-from reelrank.session import together
+from reelrank.session import HOT_KEY_ROWS, together
 from reelrank.sources.scratch import scratch_folder, scratch_step
 from reelrank.sources.storage import exists
-from reelrank.sources.tables import read_dataset, read_table, small_table
+from reelrank.sources.tables import SCHEMAS, read_dataset, read_table, small_table
 from reelrank.stores import change_table
 from reelrank.stores.bundle import Bundle, bundle_versions
 from reelrank.stores.change_table import ChangeTable
@@ -27,6 +30,8 @@ from reelrank.stores.item_store import ItemStore
 from reelrank.stores.user_store import UserStore
 from tests.brute_force import encode, top_movies
 from tests.compare import assert_good_lists, assert_same_rows, lists_by, plan_of, rows_of
+from tests.conftest import session_settings
+from tests.odd_tables import HOT_USER
 
 
 def data_files(folder) -> set[Path]:
@@ -61,12 +66,21 @@ def test_preparation_reuses_finished_tables_and_redoes_the_rest(odd, tmp_path):
     assert_same_rows(rows_of(rebuilt["users"].rows), odd.sql(preparation_sql.PREPARE_USERS))
 
 
-def test_prepared_ratings_hold_whole_lists_with_each_user_together_in_time_order(odd, tmp_path):
-    prepare_tables(read_dataset(odd.spark, odd.folder), str(tmp_path))
+@pytest.mark.parametrize("hot_rows", [10_000, 50])
+def test_prepared_ratings_hold_whole_lists_with_each_user_together_in_time_order(odd, tmp_path, hot_rows):
+    with session_settings(odd.spark, {HOT_KEY_ROWS: str(hot_rows)}):
+        write_ratings(read_dataset(odd.spark, odd.folder), f"{tmp_path}/ratings")
     windows = {row["row_id"]: row["history"] for row in odd.sql(preparation_sql.ROLLING_HISTORY)}
     targets = {(row["user_id"], row["is_train"]): row["target"] for row in odd.sql(preparation_sql.SPLIT_TARGETS)}
-    files = [pq.read_table(path).to_pylist() for path in data_files(tmp_path / "ratings")]
-    assert sum(len({row["user_id"] for row in rows}) for rows in files) == len(odd.brute.timelines)
+    files = [pq.read_table(path).to_pylist() for path in sorted(data_files(tmp_path / "ratings"))]
+    timelines = [[row["ts"] for row in rows] for _, rows in groupby(chain(*files), lambda row: row["user_id"])]
+    assert len(timelines) == len(odd.brute.timelines) and all(times == sorted(times) for times in timelines)
+    company = [users for rows in files if HOT_USER in (users := {row["user_id"] for row in rows})]
+    assert len(company) == 1 if hot_rows == 10_000 else len(company) > 2 and all(len(users) == 1 for users in company)
+
+    found = read_ratings_of(odd.spark, f"{tmp_path}/ratings", small_table(odd.spark, [(HOT_USER,)], "user_id int"))
+    assert found.count() == len(odd.brute.timelines[HOT_USER])
+    assert re.search(r"PartitionFilters: \[[^]]*\(user_bucket#\d+ = \d+\)", plan_of(found))
     for rows in files:
         assert rows == sorted(rows, key=lambda row: (row["user_id"], row["ts"]))
         for row in rows:
@@ -150,7 +164,18 @@ def test_the_item_store_encodes_only_changes_and_keeps_its_index_current(odd, tm
     assert_good_lists(lists_by(rows_of(similar_movies(store.catalogue())), "seed_movie_id"), eligible)
 
 
-def test_bundle_versions_accumulate_and_unfinished_ones_are_never_loaded(odd, tmp_path):
+def test_delivering_an_earlier_catalogue_again_rolls_it_back(odd, tmp_path):
+    model = TokenVectors.read(odd.spark, odd.folder), serving_checkpoint(odd.spark, odd.folder).encoder
+    movies = model[0].with_vector(small_table(odd.spark, [], "movie_id bigint, movie_text string"), "movie_text")
+    store = ItemStore(odd.spark, str(tmp_path)).build(movies, model[1])
+    for title in "ABAA":
+        delivery = small_table(odd.spark, [(1, "movies.dat", f"1::{title}::X".encode())], SCHEMAS["file_lines"])
+        [stored] = refresh_items(store, delivery, *model).collect()
+    assert (stored.outcome, stored.movie_text) == ("updated", '{"title":"A","genres":["X"]}')
+    assert len(list((tmp_path / "movies" / "_changes").iterdir())) == 3
+
+
+def test_bundle_versions_accumulate_and_unfinished_ones_are_never_loaded(odd, tmp_path, monkeypatch):
     spark, registry, dataset = odd.spark, str(tmp_path), read_dataset(odd.spark, odd.folder)
     model = TokenVectors.read(spark, odd.folder), serving_checkpoint(spark, odd.folder)
     first, second = (export_bundle(dataset, *model, registry, "films", verify=False) for _ in range(2))
@@ -162,11 +187,15 @@ def test_bundle_versions_accumulate_and_unfinished_ones_are_never_loaded(odd, tm
         Bundle.load(spark, registry, "films", unfinished.version)
     with pytest.raises(BundleCheckError):
         check_bundle(first, replace(dataset, profiles=dataset.profiles.withColumn("user_text", F.lit("someone else"))))
+    nothing = small_table(spark, [], "request_id bigint, rank int, movie_id bigint, movie_text string, score double")
+    monkeypatch.setattr(Recommender, "recommend", lambda *_: nothing)
+    with pytest.raises(BundleCheckError, match=r"candidates=\[\]"):
+        check_bundle(first, dataset)
 
 
 def test_scratch_space_is_shared_and_a_step_removes_only_its_own(spark):
     earlier = scratch_folder(spark, "test")
-    assert earlier.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert earlier.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir"))
     with scratch_step():
         [own], lasting = together(spark, lambda: scratch_folder(spark, "test")), scratch_folder(spark, "test", True)
     assert [exists(spark, folder) for folder in (earlier, own, lasting)] == [True, False, True]
@@ -178,3 +207,17 @@ def test_reading_some_keys_narrows_the_scan(spark, tmp_path, n_keys, pushed):
     table.replace(spark.range(1000).toDF("key"))
     some = table.read(only=spark.range(0, 2 * n_keys, 2).toDF("key"))
     assert some.count() == n_keys and pushed in plan_of(some)
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_buckets(spark, tmp_path):
+    table = ChangeTable(spark, f"{tmp_path}/table", "key bigint, value bigint", ["key"])
+    batch = small_table(spark, [(5, -1), (99_999, -2)], "key int, value int")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        table.replace(spark.range(100_000).selectExpr("id AS key", "1 AS value"))
+    all_files = table.read().inputFiles()
+    assert len(all_files) >= 16 and len(table.read(only=batch.select("key")).inputFiles()) <= 3
+    table.apply("batch", batch)
+    table.compact()
+    assert 0 < len(set(table.read().inputFiles()) - set(all_files)) <= 3
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (100_000, 99_995)
+    assert sorted(table.read(only=batch.select("key")).collect()) == [(5, -1), (99_999, -2)]
