@@ -16,3 +16,8 @@ def utc_time(epoch_s: Column | str) -> Column:
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds from 1970 to a date or timestamp."""
     return F.timestamp_diff("SECOND", F.expr(_EPOCH), time)
+
+
+def epoch_microseconds(time: Column | str) -> Column:
+    """Microseconds from 1970 to a date or timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
