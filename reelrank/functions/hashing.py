@@ -2,20 +2,51 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The five primes of the XXH32 specification.
+_P1, _P2, _P3, _P4, _P5 = 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1
+
+
+def _rotated(values: np.ndarray, bits: int | np.ndarray) -> np.ndarray:
+    return values << bits | values >> 32 - bits
+
+
+def _xxh32(texts: np.ndarray) -> np.ndarray:
+    """XXH32 with seed 0 of each row of a byte matrix that is less than 32 wide."""
+    n_texts, length = texts.shape
+    words, state = texts[:, : length // 4 * 4].copy().view("<u4"), np.full(n_texts, _P5, np.uint32)
+    if length >= 16:
+        lanes = np.array([_P1 + _P2, _P2, 0, -_P1]).astype(np.uint32) + words[:, :4] * _P2
+        lanes = _rotated(_rotated(lanes, 13) * _P1, np.array([1, 7, 12, 18], np.uint32))
+        words, state = words[:, 4:], lanes.sum(axis=1, dtype=np.uint32)
+    state += length
+    for word in words.T:
+        state = _rotated(state + word * _P3, 17) * _P4
+    for byte in texts[:, length // 4 * 4 :].T.astype(np.uint32):
+        state = _rotated(state + byte * _P5, 11) * _P1
+    for shift, prime in ((15, _P2), (13, _P3), (16, 1)):
+        state = (state ^ state >> shift) * prime
+    return state
+
 
 def training_index(identifier: str) -> Column:
     """Unsigned XXH32, seed 0, of a non-null id written in decimal. Spark only has the 64-bit variant built in."""
 
     @F.arrow_udf("bigint")
-    def xxh32(digits: pa.Array) -> pa.Array:
-        return pa.array(map(xxhash.xxh32_intdigest, digits.to_numpy(zero_copy_only=False)), pa.int64())
+    def hash_digits(digits: pa.Array) -> pa.Array:
+        lengths, hashes = pc.binary_length(digits).to_numpy(), np.empty(len(digits), np.int64)
+        for length in np.unique(lengths).tolist():
+            alike = digits.filter(lengths == length)
+            texts = np.frombuffer(alike.buffers()[2], np.uint8, len(alike) * length)
+            hashes[lengths == length] = _xxh32(texts.reshape(-1, length))
+        return pa.array(hashes)
 
-    return xxh32(F.col(identifier).cast("string"))
+    return hash_digits(F.col(identifier).cast("bigint").cast("string"))
 
 
 def shuffle_key(identifier: str, seed: int = 0, epoch: Column | int = 0) -> Column:

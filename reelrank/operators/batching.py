@@ -11,7 +11,7 @@ from reelrank.operators.history import with_recent_history
 from reelrank.operators.numbering import number_by_digest, number_by_id
 from reelrank.operators.skew import HotKeys
 from reelrank.operators.splits import in_subset, mark_training, temporal_split
-from reelrank.session import task_count, together
+from reelrank.session import input_bytes, task_count, together
 from reelrank.settings import DEFAULTS, Settings, require
 
 # A batch record's list for each field of its rows.
@@ -94,7 +94,7 @@ def collate(dealt: DataFrame) -> DataFrame:
     """One record per batch, with ``batch_size`` and every other column as a list in slot order."""
     fields = [name for name in dealt.columns if name not in ("batch_id", "slot")]
     stacked = (
-        dealt.repartition(task_count(dealt.sparkSession), "batch_id")
+        dealt.repartition(task_count(dealt.sparkSession, input_bytes(dealt)), "batch_id")
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list(F.struct("slot", *fields))).alias("rows"))
     )

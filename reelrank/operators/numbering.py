@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import digest_range
-from reelrank.session import task_count
+from reelrank.session import input_bytes, task_count
 
 
 class Numbered(NamedTuple):
@@ -32,19 +32,20 @@ def _number(rows: DataFrame, key: Column, key_range: Column, n_ranges: int) -> N
     offsets = list(accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0))
     place = F.row_number().over(Window.partitionBy("sort_range").orderBy(key)) - 1
     position = F.get(_longs(offsets), "sort_range") + place
-    numbered = ranged.repartitionById(task_count(rows.sparkSession), "sort_range").withColumn("position", position)
+    n_tasks = task_count(rows.sparkSession, input_bytes(rows))
+    numbered = ranged.repartitionById(n_tasks, "sort_range").withColumn("position", position)
     return Numbered(numbered.drop("sort_range"), offsets[-1])
 
 
 def number_by_digest(rows: DataFrame, digest: Column, section: Column | int = 0, n_sections: int = 1) -> Numbered:
     """Number rows by ``section`` (from 0) and then by a unique hexadecimal digest, which spreads them evenly."""
-    per_section = task_count(rows.sparkSession)
+    per_section = task_count(rows.sparkSession, input_bytes(rows))
     return _number(rows, digest, digest_range(digest, per_section) + section * per_section, per_section * n_sections)
 
 
 def number_by_id(rows: DataFrame, id_column: str) -> Numbered:
     """Number rows by a unique integer column of any distribution, cut into ranges at its quantiles."""
-    n_ranges = task_count(rows.sparkSession)
+    n_ranges = task_count(rows.sparkSession, input_bytes(rows))
     shares = [(step + 1) / n_ranges for step in range(n_ranges)]
     bounds = _longs(rows.agg(F.percentile_approx(id_column, shares, 100 * n_ranges)).first()[0] or [0])
     key, halvings = F.col(id_column), F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])

@@ -105,6 +105,8 @@ def case_named(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     @cache
     def named(name: str) -> Case:
         if name not in MADE_CASES:
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
             return Case(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))
         folder = tmp_path_factory.mktemp(name)
         write_odd_tables(folder, MADE_CASES[name])

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import training_index
@@ -78,6 +79,12 @@ def test_training_indexes_can_collide(spark):
     assert [row[0] for row in ids.select(training_index("id")).collect()] == [4084666324] * 2
 
 
+def test_training_indexes_of_ids_of_every_length(spark):
+    ids = [0, -(2**63), 2**63 - 1, *(sign * 7**power for power in range(23) for sign in (1, -1))]
+    found = small_table(spark, list(zip(ids)), "id bigint").select("id", training_index("id"))
+    assert dict(found.collect()) == {one: xxhash.xxh32_intdigest(str(one)) for one in ids}
+
+
 def test_padding_masks_and_unit_vectors(spark):
     rows = small_table(spark, [([7], [[3.0, 4.0], [0.0, -0.0]])], "flat array<int>, nested array<array<double>>")
     three, zero = F.lit(3), F.lit(0)

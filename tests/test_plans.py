@@ -1,24 +1,39 @@
 """The shape of physical plans, and what happens when tasks fail."""
 
+import math
 import re
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from reelrank.operators import batching, losses, splits
+from reelrank.operators import batching, history, losses, skew, splits
 from reelrank.operators.audience import summarise_users
 from reelrank.operators.joins import join_by_id
 from reelrank.operators.text_models import TokenVectors
 from reelrank.operators.training import Learner
-from reelrank.operators.vector_table import VectorTable
+from reelrank.operators.vector_table import VectorTable, map_with_vectors
 from reelrank.plans.prepare import ratings_table
-from reelrank.queries import batches, evaluation, ingestion, preparation, recommendations, serving
-from reelrank.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from reelrank.queries import (
+    batches,
+    evaluation,
+    features,
+    ingestion,
+    preparation,
+    preparation_sql,
+    recommendations,
+    serving,
+    streams,
+)
+from reelrank.queries.inputs import requested_users
+from reelrank.queries.losses import loss_alignment
+from reelrank.session import BROADCAST_BYTES, HOT_KEY_ROWS, input_bytes
 from reelrank.settings import DEFAULTS
-from reelrank.sources.tables import read_dataset
+from reelrank.sources.tables import read_dataset, small_table
 from reelrank.stores.training_set import TrainingSet
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from tests.conftest import session_settings
 
 NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,6 +70,10 @@ def test_search_never_joins_every_query_to_every_movie(odd, either_route):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_alignment_is_a_join_and_a_sum(odd):
+    assert not re.search("InArrow|collect_list", plan_of(loss_alignment(odd.spark, odd.folder)))
+
+
 def test_a_subset_scan_reads_only_what_it_needs(odd):
     plan = plan_of(preparation.scan_subset(odd.spark, odd.folder))
     assert "IsNotNull(is_val)" in plan and "epoch_s" not in plan and "is_train" not in plan
@@ -71,7 +90,7 @@ def test_a_user_summary_shuffles_the_log_and_the_profiles_once_each(dataset):
 def test_the_lists_of_prepared_ratings_are_never_shuffled_or_sorted(spark, dataset):
     with session_settings(spark, NO_BROADCAST_JOINS):
         plan = plan_of(ratings_table(dataset))
-    assert not re.search(r"Exchange|Sort \[", plan[: plan.index("Window [collect_list")])
+    assert not re.search(r"Exchange|Sort \[", plan[: plan.index("Window [")])
 
 
 def test_the_rows_of_a_hot_user_stay_spread_over_tasks(spark):
@@ -88,32 +107,86 @@ def test_a_hot_id_is_split_even_if_its_records_are_already_partitioned(spark):
         assert len(joined.collect()) == 12_000 and "skew=true" in plan_of(joined)
 
 
-def test_only_the_hot_vectors_of_a_large_table_are_broadcast(spark):
+def test_a_large_table_sends_each_block_its_distinct_vectors_once(spark):
     vectors = VectorTable(spark.range(9_000).withColumn("v", F.array(F.col("id") + 0.5)), "id", "v", 1)
     rows = spark.range(4_000).withColumn("ids", F.array("id", F.lit(7), F.lit(-1) - F.col("id")))
-    with session_settings(spark, {**NO_BROADCAST_JOINS, BROADCAST_BYTES: "0", HOT_KEY_ROWS: "100"}):
-        fetched = vectors.fetch(rows, "id", "ids", "vectors").select("id", "vectors")
-        assert plan_of(fetched).count("BroadcastExchange") == 1 and "EqualTo(id,7)" in plan_of(fetched)
-        assert dict(fetched.collect()) == {number: [[number + 0.5], [7.5], [0]] for number in range(4_000)}
+
+    def look_up(batches, read):
+        for batch in batches:
+            yield batch.select(["id"]).append_column("vectors", read(batch["ids"]).reshape(-1, 3).tolist())
+
+    with session_settings(spark, {**NO_BROADCAST_JOINS, BROADCAST_BYTES: "0"}):
+        fetched = map_with_vectors(rows, {"ids": vectors}, look_up, "id bigint, vectors array<double>", "id")
+        assert "BroadcastExchange" not in plan_of(fetched)
+        assert dict(fetched.collect()) == {number: [number + 0.5, 7.5, 0] for number in range(4_000)}
+        assert vectors.named_by(rows.withColumn("block", F.col("id") % 2), "ids").count() == 4_001
         with pytest.raises(ValueError, match="too many to broadcast"):
             _ = vectors.broadcast
 
 
+def test_hot_keys_beyond_the_listed_ones_are_split_too(odd, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    with session_settings(odd.spark, {HOT_KEY_ROWS: "12"}):
+        log = read_dataset(odd.spark, odd.folder).log
+        hot = {row.user_id for row in skew.HotKeys.find(log, "user_id").hot_rows(log).collect()}
+        assert len(hot) > 1 and hot == {user for user, rated in odd.brute.timelines.items() if len(rated) > 12}
+        assert_same_rows(odd.run(preparation.prepare_ratings), odd.sql(preparation_sql.PREPARE_RATINGS))
+
+
+def test_a_burst_within_one_period_is_spread_over_tasks_in_time_order(spark):
+    log = spark.range(900).selectExpr("id AS row_id", "1L AS user_id", "int(id div 300) AS epoch_s")
+    with session_settings(spark, {HOT_KEY_ROWS: "100"}):
+        listed = history.with_window_history(log, F.col("row_id"), 1000)
+        rows = listed.select("epoch_s", F.size("history"), F.spark_partition_id()).collect()
+    assert [row[:2] for row in rows] == [(second, 300 * second) for second in range(3) for _ in range(300)]
+    assert max(Counter(row[2] for row in rows).values()) < 450
+
+
+def test_partitions_follow_the_size_of_the_data(spark, dataset):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        n_tasks = math.ceil(input_bytes(dataset.log) / 1000)
+        collated = batching.collate(dataset.log.selectExpr("row_id AS batch_id", "0 AS slot", "rating"))
+        assert n_tasks > 4 and re.search(rf"hashpartitioning\(batch_id#\d+L, {n_tasks}\)", plan_of(collated))
+
+
+def test_a_lookup_splits_only_the_requested_users(odd):
+    wanted = small_table(odd.spark, [(1,), (2,), (None,)], "user_id bigint")
+    assert sorted(row.user_id for row in requested_users(odd.spark, odd.folder, wanted).users.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (features.encode_text, "movies user_profiles token_vectors"),
+        (preparation.user_activity, "ratings user_profiles"),
+        (preparation.prepare_movies, "ratings movies"),
+        (batches.negative_sample, "ratings movies"),
+        (batches.training_batches, "ratings movies"),
+        (batches.in_batch_negatives, "ratings movies"),
+        (streams.stream_user_store, "ratings user_profiles"),
+    ],
+)
+def test_a_query_opens_only_the_tables_that_it_needs(odd, tmp_path, query, tables):
+    for table in tables.split():
+        shutil.copy(f"{odd.folder}/{table}.parquet", tmp_path)
+    assert not query(odd.spark, str(tmp_path)).isEmpty()
+
+
 def test_a_replica_that_dies_midway_is_run_again_with_the_same_result(odd, dataset, tmp_path, monkeypatch):
     monkeypatch.setattr(losses, "_STACK_ROWS", 64)
     settings = DEFAULTS.updated(train={"validate": False})
     data = TrainingSet.prepare(dataset, TokenVectors.read(odd.spark, odd.folder), f"{tmp_path}/data", settings)
-    epoch, (read_users, read_movies), steps = data.epoch(settings.train, 0), data.vectors.readers, []
+    epoch, sequences, steps = data.epoch(settings.train, 0), losses.BatchStack.sequences, []
     [(undisturbed, _)] = epoch.train(0, [Learner.start(settings)])
 
-    def read_or_die(fetched):
+    def read_or_die(stack, *readers):
         steps.append(1)
-        if len(steps) == 5 and TaskContext.get().attemptNumber() == 0:
+        if len(steps) == 3 and TaskContext.get().attemptNumber() == 0:
             (tmp_path / "died").touch()
             raise OSError("made-up loss of an executor")
-        return read_users(fetched)
+        return sequences(stack, *readers)
 
-    monkeypatch.setattr(data.vectors, "readers", [read_or_die, read_movies])
+    monkeypatch.setattr(losses.BatchStack, "sequences", read_or_die)
     [(disturbed, _)] = epoch.train(0, [Learner.start(settings)])
     assert (tmp_path / "died").exists() and disturbed.n_examples == undisturbed.n_examples
     assert (disturbed.encoder.weights == undisturbed.encoder.weights).all()
