@@ -16,10 +16,16 @@ DOC = "doc struct<doc_id: bigint, digest: bigint>"
 DOC_BYTES = 64
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as ``<folder>/<name>.parquet``."""
+    """The table stored as ``<folder>/<name>.parquet``.
+
+    A batch of texts is held several times on its way to Python, so batches get small unless the session has chosen.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return tune(spark).read.parquet(f"{folder}/{name}.parquet")
 
 

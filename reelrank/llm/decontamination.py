@@ -4,7 +4,7 @@ Each window of a benchmark item is a set of shingles, ordered by their rarity in
 the window holds every one of them, so the necessary prefix is the rarest alone. The documents' shingles are joined to
 these prefix tokens, length and position rule out what can't fit, and the words themselves are compared.
 
-Neither side has to be small. Only bitmaps of bounded size are broadcast, to keep hopeless shingles from the shuffle.
+Neither side has to be small. Only filters of bounded size are broadcast, to keep hopeless shingles from the shuffle.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from reelrank.settings import require
 from reelrank.sources.scratch import stage
 
 _SHINGLE_WORDS = 3
-_BITS_PER_TOKEN = 1 << 12
+_BITS_PER_TOKEN = 128
 _MAX_SLOT_BITS = 28
 
 
@@ -46,7 +46,10 @@ class Contamination:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """A bitmap that lets through every token of a set, and few other shingles of the same ``sizes``."""
+    """A Bloom filter that lets through every token of a set, and few other shingles of the same ``sizes``.
+
+    A token sets two bits, one by each of its halves.
+    """
 
     bitmap: np.ndarray
     slot_bits: int
@@ -57,19 +60,24 @@ class _Sieve:
         size = F.least(F.size("words"), F.lit(_SHINGLE_WORDS))
         n_tokens, sizes = tokens.agg(F.count("*"), F.collect_set(size)).first()
         slot_bits = min(((n_tokens + 1) * _BITS_PER_TOKEN).bit_length(), _MAX_SLOT_BITS)
-        slots = tokens.select(F.shiftrightunsigned("token", 64 - slot_bits).alias("slot"))
+        both = (F.shiftrightunsigned(F.shiftleft("token", skipped), 64 - slot_bits) for skipped in (0, 32))
+        slots = tokens.select(F.explode(F.array(*both)).alias("slot"))
         filled = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
         bitmap = np.zeros(1 << slot_bits - 6, "<i8")
         np.put(bitmap, *map(arrays.to_numpy, filled.columns))
         return tokens.sparkSession.sparkContext.broadcast(cls(bitmap.view(np.uint8), slot_bits, sizes))
 
+    def _passing(self, values: np.ndarray) -> np.ndarray:
+        slots = (values >> 64 - self.slot_bits).view(np.int64)
+        return np.flatnonzero(self.bitmap[slots >> 3] >> (slots.astype(np.uint8) & 7) & 1)
+
     def sift(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size of which any shingles pass: that size, their first words and their tokens."""
         hashes, text_ends = words.hashes(), np.cumsum(words.counts)
         for size in self.sizes:
             tokens = rolling(hashes, size)
-            slots = (tokens >> 64 - self.slot_bits).view(np.int64)
-            first = np.flatnonzero(self.bitmap[slots >> 3] >> (slots.astype(np.uint8) & 7) & 1)
+            first = self._passing(tokens)
+            first = first[self._passing(tokens[first] << 32)]
             first = first[first + size <= text_ends[np.searchsorted(text_ends, first, side="right")]]
             if len(first):
                 yield size, first, tokens[first].view(np.int64)

@@ -31,12 +31,17 @@ LOWER_ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 def text_chunks(
     batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 20, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows that hold about ``n_bytes`` in the column. A longer value is never cut."""
+    """Consecutive rows that hold about ``n_bytes`` in the column. A longer value is never cut.
+
+    Workers outlive their tasks. So Arrow and NumPy share one heap, whose free memory goes back after the last chunk.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     arrays.keep_freed_memory()
     for batch in batches:
         chunk = arrays.starts(arrays.to_numpy(pc.binary_length(batch[column]))) // n_bytes
         for first, end in pairwise([*np.flatnonzero(np.diff(chunk, prepend=-1)), len(batch)]):
             yield batch.slice(first, end - first)
+    pa.system_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
