@@ -33,7 +33,8 @@ _LETTER = r"\p{L}"
 _ONLY_LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _EXCERPT_BYTES = 256
 _BLOCK_BYTES = 2048
-_LEVEL = 3
+# Faster levels, and shorter matches, take chance references that cost more than the letters they replace.
+_LEVEL, _SHORTEST_MATCH = 6, 6
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
@@ -44,8 +45,11 @@ def _letters(texts: pa.Array) -> list[bytes]:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=content)
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=_BLOCK_BYTES, dict_size=len(dictionary), min_match=_SHORTEST_MATCH
+    )
+    content.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
 
 
 def _blocks(text: bytes, n_bytes: int) -> list[bytes]:
