@@ -25,7 +25,7 @@ _RANDOM_BITS = 52
 
 @dataclass(frozen=True)
 class Mixture:
-    """Each source's share of the bytes, in a mixture ``epochs`` times the size of the corpus.
+    """Each source's share of the bytes, in a mixture ``epochs`` times the size of the sources that have a share.
 
     Shares follow ``weights``, in which a source that isn't named has none. Without them they follow the
     ``temperature``-th root of each source's size: 1 keeps the corpus's shares, and more evens them out.
