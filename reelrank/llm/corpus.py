@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,16 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("digest")).alias("doc")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give every core a file split. A larger one stays where it is."""
+def spread(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Deal out a table that is too small to give every core a file split. A larger one stays where it is.
+
+    Dealt rows arrive in any order. Sorted by ``order``, they reach every attempt of a task alike, as a file's rows do.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    if not 0 < input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    dealt = rows.repartition(cores)
+    return dealt.sortWithinPartitions(*order) if order else dealt
 
 
 def _join_keys(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

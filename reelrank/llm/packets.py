@@ -48,7 +48,11 @@ class Buckets:
         schema: str,
         combine: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ) -> DataFrame:
-        """Run ``work`` on each bucket's records. ``combine`` may pre-aggregate any of them on their way."""
+        """Run ``work`` on each bucket's records. ``combine`` may pre-aggregate any of them on their way.
+
+        When an executor is lost, some receivers have read a task's first attempt and the others read its second.
+        Both must send the same packets, so each step sorts those that reach it.
+        """
 
         def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, _RELAYED_BYTES, "packet"):
@@ -56,12 +60,13 @@ class Buckets:
                 yield _pack(records, records["bucket"])
 
         def receive(bucket: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([work(_unpack(bucket["packet"], record))])
+            return pa.Table.from_batches([work(_unpack(bucket["packet"].sort(), record))])
 
         if self._range_size > 1:
             lanes = math.ceil(self.n_tasks / self.fan_out)
             task = F.col("address") * lanes + F.pmod(F.hash("packet"), F.lit(lanes))
-            packets = packets.repartitionById(self.n_tasks, task).mapInArrow(relay, PACKETS)
+            in_ranges = packets.repartitionById(self.n_tasks, task).sortWithinPartitions("address", "packet")
+            packets = in_ranges.mapInArrow(relay, PACKETS)
         addressed = packets.repartitionById(min(self.n_tasks, self.count), "address")
         return addressed.groupBy("address").applyInArrow(receive, schema)
 

@@ -124,7 +124,10 @@ class PivotTable:
 
 
 def link_fingerprints(distinct: DataFrame, table: PivotTable, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Links that connect the same values of a stored, unique ``fingerprint`` column as all close pairs would."""
+    """Links that connect the same values of a stored, unique ``fingerprint`` column as all close pairs would.
+
+    Two attempts of a task may choose different such links, and a part of each needn't connect. So they are stored.
+    """
 
     def link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays.keep_freed_memory()
@@ -136,7 +139,7 @@ def link_fingerprints(distinct: DataFrame, table: PivotTable, slice_rows: int =
 
     postings = distinct.select("fingerprint", F.explode_outer(table.cells(F.col("fingerprint"))).alias("list_id"))
     cells = tiles(postings, F.col("fingerprint"), slice_rows).agg(F.collect_list("fingerprint").alias("members"))
-    return cells.filter(F.size("members") > 1).select("members").mapInArrow(link_cells, LINKS)
+    return stage(cells.filter(F.size("members") > 1).select("members").mapInArrow(link_cells, LINKS))
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, slice_rows: int) -> DataFrame:

@@ -9,7 +9,8 @@ for a whole window then contains a block of its first document.
    extended together, by grouping the windows' hashes, so a passage in a million documents makes no pairs.
 3. The windows that an earlier document shares are chained to maximal repeats and cut out.
 
-Equal hashes are combined before they are shuffled, so a frequent passage loads no bucket more than another.
+Equal hashes are combined before they are shuffled, so a frequent passage loads no bucket more than another. What is
+combined depends on which texts are neighbours, so a task that is run again gets its texts in the same order.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ _PROBE = np.dtype([("bucket", "<u4"), ("key", "<u4"), ("doc_id", "<i8"), ("place
 _WINDOW = np.dtype([*_PROBE.descr, ("check", "<u8"), ("digest", "<i4")])
 _MARK = np.dtype([("bucket", "<u4"), ("doc_id", "<i8"), ("digest", "<i4"), ("place", "<u4")])
 _RANGES = "doc_id bigint, digest int, firsts array<int>, lasts array<int>"
+_TEXT_KEY = ["doc_id", "digest"]
 
 
 def _groups(records: np.ndarray, *fields: str) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +208,18 @@ def _ranges(marks: DataFrame, buckets: Buckets, reach: int) -> DataFrame:
         bounds = [arrays.to_lists(places.astype(np.int32), n_ranges) for places in (firsts - reach, lasts)]
         return pa.record_batch([*ids, *bounds], ["doc_id", "digest", "firsts", "lasts"])
 
-    return broadcast_if_small(stage(buckets.deliver(marks, _MARK, chain, _RANGES)), 64 + 8 * F.size("firsts"))
+    return stage(buckets.deliver(marks, _MARK, chain, _RANGES))
+
+
+def _broadcast_if_few(ranges: DataFrame) -> DataFrame:
+    return broadcast_if_small(ranges, 64 + 8 * F.size("firsts"))
+
+
+def _with_hits(texts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The texts whose id has ranges, with those. They keep their order, or are sorted if they have to be shuffled."""
+    sent = _broadcast_if_few(ranges)
+    joined = texts.join(sent.drop("digest"), "doc_id")
+    return joined.sortWithinPartitions(*_TEXT_KEY) if sent is ranges else joined
 
 
 def remove_repeated_passages(
@@ -221,24 +234,26 @@ def remove_repeated_passages(
     A null text is empty, and a text shorter than a window stays whole. Rows with one id take nothing from each
     other, nor does a text from itself. A row without an id has no place in the order: it neither loses words nor
     makes others lose them. ``buckets`` follow the corpus's size by default, and never change the result.
+
+    ``docs`` is read several times and must give its rows in the same order each time: store it first if it is shuffled.
     """
     require(window_words > 0, "window_words must be positive")
-    texts = spread(docs.select(doc_id(), text_bytes()))
+    texts = spread(docs.select(doc_id(), text_bytes()).withColumn("digest", F.hash("text")), _TEXT_KEY)
     if buckets is None:
         spark, n_bytes = docs.sparkSession, docs.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
         count = max(math.ceil(n_bytes / _BUCKET_BYTES), spark.sparkContext.defaultParallelism)
         buckets = Buckets(count, task_count(spark, n_bytes))
-    search, digested = _Search(window_words, buckets), texts.withColumn("digest", F.hash("text"))
+    search = _Search(window_words, buckets)
 
-    probes = texts.dropna(subset="doc_id").mapInArrow(search.probe, PACKETS)
+    probes = texts.dropna(subset="doc_id").drop("digest").mapInArrow(search.probe, PACKETS)
     hits = buckets.deliver(probes, _PROBE, search.match_probes, PACKETS, search.combine_probes)
-    around_hits = _ranges(hits, buckets, window_words - search.block).drop("digest")
+    around_hits = _ranges(hits, buckets, window_words - search.block)
 
-    windows = digested.join(around_hits, "doc_id").mapInArrow(search.extend, PACKETS)
+    windows = _with_hits(texts, around_hits).mapInArrow(search.extend, PACKETS)
     shared = buckets.deliver(windows, _WINDOW, search.match_windows, PACKETS, search.combine_windows)
-    repeated = _ranges(shared, buckets, 0)
+    repeated = _broadcast_if_few(_ranges(shared, buckets, 0))
 
-    remaining = digested.join(repeated, ["doc_id", "digest"], "left").mapInArrow(
+    remaining = texts.join(repeated, _TEXT_KEY, "left").mapInArrow(
         lambda batches: (search.cut(chunk, single_spaces) for chunk in text_chunks(batches)),
         "doc_id bigint, n_words bigint, n_removed bigint, "
         "repeats array<struct<start: bigint, length: bigint>>, text binary",

@@ -1,11 +1,15 @@
 import random
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.llm import queries, queries_sql
-from reelrank.llm.packets import Buckets
+from reelrank.llm.corpus import spread
+from reelrank.llm.packets import PACKETS, Buckets
 from reelrank.llm.substring_dedup import remove_repeated_passages
+from reelrank.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, run_sql, with_odd_rows, words_of
 
@@ -63,3 +67,30 @@ def test_the_query_equals_its_statement(spark, case_named):
 def test_no_words_and_no_rows(spark):
     assert rows_of(remove_repeated_passages(documents(spark, [(1, None)]))) == brute_force([(1, None)], 50)
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("buckets", [Buckets(6, 2), Buckets(6, 4, fan_out=2)])
+def test_a_task_that_is_run_again_sends_the_same_in_whatever_order_its_packets_arrive(spark, buckets):
+    record = np.dtype([("bucket", "<u4"), ("value", "<u4")])
+    records = np.array([(value % 6, value) for value in range(120)], record)
+    packets = [tuple(row.values()) for part in np.split(records, 10) for row in buckets.pack(part).to_pylist()]
+
+    def received(arriving: list[tuple]) -> list[list[int]]:
+        in_order = buckets.deliver(
+            small_table(spark, arriving, PACKETS),
+            record,
+            lambda own: pa.record_batch({"values": [own["value"].tolist()]}),
+            "values array<bigint>",
+        )
+        return sorted(row["values"] for row in in_order.collect())
+
+    first_attempt = received(packets)
+    assert sorted(map(sorted, first_attempt)) == [list(range(bucket, 120, 6)) for bucket in range(6)]
+    assert received(packets[::-1]) == first_attempt
+
+
+def test_texts_that_are_dealt_out_reach_each_task_in_order(spark):
+    ids = random.Random(0).sample(range(50), 50)
+    dealt = spread(documents(spark, [(doc_id, "text") for doc_id in ids]), ["doc_id"])
+    found = dealt.selectExpr("spark_partition_id() AS task", "doc_id").collect()
+    assert found == sorted(found) and len(found) == 50 and found[0].task < found[-1].task
