@@ -27,6 +27,8 @@ SPELLINGS = {
     "labelling": "labeling",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "offence": "offense",
     "organisation": "organization",
@@ -105,13 +107,15 @@ _GNU_HEADER = """
 This {kind} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
+_APACHE_OPENING = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at
+"""
 
 # The short licences in full, and the standard headers of the long ones.
 _TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
-    "Apache-2.0": """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
-the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+    "Apache-2.0": f"""{_APACHE_OPENING}http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.
@@ -152,6 +156,29 @@ software.
 """,
 }
 
+# What ``license_digests`` gives for the official texts of the long licences. A second entry is the text up to
+# "END OF TERMS AND CONDITIONS", without the appendix on how to apply it.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "4b9f83358ab3b58fd6258d15c3b94f4c27b7126b29cd3574f4f62375747bc1be"),
+    ("Apache-2.0", "4441f3e26cc29726c34e038fa216dfc4e22f5a0751ed5552bd805fe9020aee6d"),
+    ("CC0-1.0", "8c6a36fbe3107015c93a51547519f2df265a02c1110aff4824699a00e09ac9c3"),
+    ("GFDL-1.2", "d07530cd44fdd1685fd881eb09e1ecd662a17a6e7f1fb9fc63c1095f7b81b41b"),
+    ("GFDL-1.3", "2c658c88706c605092fc4d81bb296fc790a2435735fbcdf04428485288b60da5"),
+    ("GPL-1.0", "ce35ee40600db55155e42545dfc6c203612ed6c3dfe99e9561f93f29bc2c6964"),
+    ("GPL-1.0", "9171c355428fa221e659858d623da34cb31111f59d4e612c0d46681944d6e955"),
+    ("GPL-2.0", "ba10c6499da42595bef5b73547466bb65df1400ad34f9649cd74a3b97d6dc8bd"),
+    ("GPL-2.0", "651dc0ccb3c01bbe3a8a61a8d7ab723cbf224f23bd6ac43e98c95dc7484a8a4d"),
+    ("GPL-3.0", "262f8b086058e1733dca5e9af3faa938bacb37060d41bfb4bf11beff722f8aa6"),
+    ("GPL-3.0", "9941239a6428250b9319cec8c814ea15074964cb9738fdf00f54d12313479f97"),
+    ("LGPL-2.0", "caae53c89fc038cb49b8355385e77b5f928427fd69651e904d73f310a2308ada"),
+    ("LGPL-2.0", "c8136b248fa3bbc2469ffe3f3d40f715c51c2ce91e4913cca389c8d87fe47e3b"),
+    ("LGPL-2.1", "42b2f61e1bf7c02c5c70950273ddaa4a8b9713855b31b901ea6fb36dabad02b7"),
+    ("LGPL-2.1", "929957b72f89fe2a450dc6902c76555d419378bf9d505b2afe3e9b6a4f82ba7e"),
+    ("LGPL-3.0", "5c6d1e68834bebbbf48b1a1bf16181186a3c4a8537a370b922ad17ded78d274b"),
+    ("MPL-1.1", "afc1ba9c0f0c6aea9b7a1e2b93324976334b0e53d7dc32e0bfc0ca95294b6133"),
+    ("MPL-2.0", "f8d68534ebe35b45618329094c4fd2d00e4de7e7463d213becf500c8b88282ab"),
+)
+
 
 def _names() -> dict[str, list[str]]:
     """Every name of each licence, among them its identifier."""
@@ -170,6 +197,7 @@ def _names() -> dict[str, list[str]]:
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a wording: each licence's text under any of its titles, and its one-line notices."""
     yield RESERVED, "All rights reserved."
+    yield "Apache-2.0", _APACHE_OPENING
     for short, (name, versions) in _GNU.items():
         for kind, version in product(("program", "library"), versions):
             yield f"{short}-{float(version)}", _GNU_HEADER.format(kind=kind, name=name, version=version)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import doc_key, spread, valid_text
-from reelrank.llm.license_texts import RESERVED, SPELLINGS, known_texts
+from reelrank.llm.license_texts import LONG_TEXT_DIGESTS, RESERVED, SPELLINGS, known_texts
 from reelrank.operators.joins import broadcast_if_small
 from reelrank.sources.scratch import stage
 from reelrank.sources.tables import small_table
@@ -56,15 +56,31 @@ def _digest(canonical: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue of ``license`` and ``text``. Add rows to it for any other licence or wording."""
-    return small_table(spark, list(known_texts()), "license string, text string")
+    """The built-in catalogue: a ``license`` with a ``text`` or the ``digest`` of one. Add rows for any others."""
+    worded = [(name, text, None) for name, text in known_texts()]
+    hashed = [(name, None, digest) for name, digest in LONG_TEXT_DIGESTS]
+    return small_table(spark, worded + hashed, "license string, text string, digest string")
+
+
+def read_license_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one file per licence, which is named after it, with or without ``.txt``."""
+    path = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    name = F.regexp_replace(F.url_decode(path), r"\.txt$", "").alias("license")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(name, F.col("value").alias("text"), F.lit(None).cast("string").alias("digest"))
 
 
 def license_digests(catalogue: DataFrame) -> DataFrame:
-    """Each distinct ``digest`` of a catalogue with its ``licenses``. Rows without a name or a wording are ignored."""
+    """Each distinct ``digest`` that a catalogue states or that its texts have, with its ``licenses``.
+
+    The catalogue needn't have a ``digest`` column. Rows without a name, and texts without a wording, are ignored.
+    """
     named = catalogue.dropna(subset="license").hint("rebalance").select("license", _canonical_lines())
     worded = named.select("license", F.explode(F.array_remove(F.array(_entire(F.col("lines"))), "")).alias("wording"))
-    return worded.groupBy(_digest(F.col("wording"))).agg(F.collect_set("license").alias("licenses"))
+    hashed = worded.select("license", _digest(F.col("wording")))
+    if "digest" in catalogue.columns:
+        hashed = hashed.union(catalogue.select("license", "digest").dropna())
+    return hashed.groupBy("digest").agg(F.collect_set("license").alias("licenses"))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

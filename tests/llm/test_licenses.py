@@ -1,13 +1,17 @@
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from reelrank.llm import queries
-from reelrank.llm.license_texts import RESERVED, known_texts
-from reelrank.llm.licenses import known_licenses, license_digests, scan_licenses
+from reelrank.llm.license_texts import LONG_TEXT_DIGESTS, RESERVED, known_texts
+from reelrank.llm.licenses import known_licenses, license_digests, read_license_files, scan_licenses
 from reelrank.sources.tables import small_table
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import documents, prose, read_rows, with_odd_rows
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "All rights reserved.": RESERVED,
@@ -18,7 +22,7 @@ NOTICES = {
 
 
 def full_text(spdx: str) -> str:
-    return next(text for name, text in known_texts() if name == spdx and len(text) > 500)
+    return next(text for name, text in known_texts() if name == spdx and len(text) > 400)
 
 
 def test_reformatted_licences_match_and_reworded_ones_do_not(spark):
@@ -26,7 +30,9 @@ def test_reformatted_licences_match_and_reworded_ones_do_not(spark):
     mit, bsd = full_text("MIT"), full_text("BSD-3-Clause")
     commented = textwrap.indent(textwrap.fill(mit, 31, break_long_words=False), " * ").replace("\n", "\r\n")
     bulleted = re.sub(r"(?m)^\d\.", "\n  -", bsd).replace("HOLDER OR", "OWNER OR")
+    header = textwrap.indent(re.sub(r"(http\S+)", r"\n  \1\n", full_text("Apache-2.0")), "# ", lambda line: True)
     cases = [
+        (f"code\n{header}\ncode", "Apache-2.0", "paragraph"),
         (f"The MIT Licence\n\nCopyright (c) 2020 Made Up Ltd\n{mit}", "MIT", "text"),
         (f"/* © Nobody\r\n{commented.upper().replace('SUBLICENSE', 'sub-licence')} */", "MIT", "text"),
         (f"Copyright 1999 Nobody.\nAll rights reserved.\n{bulleted.replace(' and ', ' & ')}", "BSD-3-Clause", "text"),
@@ -65,3 +71,26 @@ def test_an_own_catalogue_with_odd_rows_and_an_empty_table(spark):
     found = scanned.select("doc_id", "licenses", "license").collect()
     assert sorted(found) == [(1, ["A", "B"], "A"), (2, [], None), (3, [], None)]
     assert scan_licenses(documents(spark, []), catalogue).count() == 0
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no copies of the long licences")
+def test_the_long_licences_match_whole_and_without_their_appendix(spark):
+    cases = []
+    for name in dict(LONG_TEXT_DIGESTS):
+        text = (SYSTEM_LICENSES / re.sub(r"(GPL-\d)\.0", r"\1", name)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(terms.replace("License", "Licence").upper(), "# ")
+        cases += [(text, name), (commented, name), (text.replace(" not ", " ", 1), None)]
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+    assert [row.license if row.scope == "text" else None for row in scanned] == [name for _, name in cases]
+    assert {(row.license, row.digest) for row in scanned if row.scope == "text"} == set(LONG_TEXT_DIGESTS)
+
+
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    # Both licences are made up for the test.
+    (tmp_path / "Tea-1.0+.txt").write_text("Use it freely,\n\nbut make us some tea.\n")
+    (tmp_path / "House Rules").write_text("Ask first.")
+    catalogue = known_licenses(spark).union(read_license_files(spark, str(tmp_path)))
+    docs = documents(spark, enumerate(["USE IT FREELY - but make us some tea", "ask first", full_text("MIT"), "Ask."]))
+    found = scan_licenses(docs, catalogue).orderBy("doc_id").collect()
+    assert [row.license for row in found] == ["Tea-1.0+", "House Rules", "MIT", None]
