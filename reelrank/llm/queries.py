@@ -32,9 +32,12 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def write_and_summarise_tokens(docs: DataFrame) -> DataFrame:
-    """Write the rows' ids in their order to new shards, and give each document's place and checksum as read back."""
-    folder = scratch_folder(docs.sparkSession, "tokens", lasting=True)
+def write_and_summarise_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write the rows' ids in their order to new shards, and give each document's place and checksum as read back.
+
+    Without a ``folder``, the shards last until the application ends. One that already holds shards is refused.
+    """
+    folder = folder or scratch_folder(docs.sparkSession, "tokens", lasting=True)
     stored = TokenShards.write(docs, folder, tokenizer_file(TOKENIZER), END_ID).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
