@@ -6,6 +6,9 @@ empty tables pass through as the operators in ``reelrank.llm`` describe.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.corpus import read_corpus_table
@@ -14,7 +17,10 @@ from reelrank.llm.mixing import mix_sources
 from reelrank.llm.quality import fit_quality_model
 from reelrank.llm.queries import write_and_summarise_tokens
 from reelrank.llm.simhash import drop_near_duplicates
+from reelrank.session import build_session
+from reelrank.settings import require
 from reelrank.sources.scratch import stage
+from reelrank.sources.storage import exists
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +43,9 @@ def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mix_sources(docs).select("document.*")
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None) -> DataFrame:
     """Write every row to token shards in the order of the mixture, and give its place and checksum as read back."""
-    return write_and_summarise_tokens(docs)
+    return write_and_summarise_tokens(docs, out)
 
 
 STAGES = [
@@ -51,9 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each to the stored result of the one before."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each to the stored result of the one before.
+
+    The token shards are kept in the new folder ``out``. Without one, they last until the application ends.
+    """
+    require(out is None or not exists(spark, out), f"{out} exists already; name a new folder for the tokens")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *selections, encode = (apply for _, apply in STAGES)
+    for select in selections:
+        docs = stage(select(spark, docs, sf_dir))
+    return stage(encode(spark, docs, sf_dir, out))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job. The table ``documents`` beside the shards tells where in them each document lies."""
+    parser = ArgumentParser(description="Turn raw documents into a shuffled stream of training tokens.")
+    parser.add_argument("--tables", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the token shards")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.tables, options.out).write.parquet(f"{options.out}/documents")
+
+
+if __name__ == "__main__":
+    main()
