@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from reelrank.llm import queries
 from reelrank.llm.corpus import tokenizer_file
+from reelrank.llm.token_shards import TokenShards
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import test_decontamination, test_simhash
 from tests.llm.corpora import documents, prose, with_odd_rows, write_tables
@@ -49,3 +51,14 @@ def test_empty_tables_give_no_tokens(spark, tmp_path):
         benchmark={"item_id": numbers, "text": strings},
     )
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
+
+
+def test_the_job_keeps_its_tokens_and_overwrites_nothing(spark, case_named, tmp_path):
+    arguments = ["--tables", case_named("sf0.001").folder, "--out", f"{tmp_path}/tokens"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(ValueError, match="exists already"):
+        corpus_pipeline.main(arguments)
+    listed = pq.read_table(f"{tmp_path}/tokens/documents").to_pylist()
+    stored = TokenShards(spark, f"{tmp_path}/tokens").documents()
+    assert len(listed) > 100
+    assert_same_rows(rows_of(stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")), listed)
