@@ -19,8 +19,9 @@ from reelrank.operators.clustering import Codebooks
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TextModel
 from reelrank.session import together
-from reelrank.settings import DEFAULTS, SearchSettings
+from reelrank.settings import DEFAULTS, SearchSettings, require
 from reelrank.sources.scratch import stage
+from reelrank.sources.storage import exists
 from reelrank.stores.change_table import ChangeTable
 from reelrank.stores.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 
@@ -59,10 +60,16 @@ class ItemStore(Store):
         movies = movies.select("movie_id", "movie_text", "text_vector").hint("rebalance")
         return self._write(stage(embed_movies(movies, encoder)), encoder.shape.width, search)
 
-    def retrain(self, search: SearchSettings | None = None) -> ItemStore:
-        """Fit the index anew to all stored movies and rebuild the store from them, without its superseded rows."""
+    def retrain(self, search: SearchSettings | None = None, into: str | None = None) -> ItemStore:
+        """Fit the index anew to all stored movies and rebuild the store from them, without its superseded rows.
+
+        In place, the store can't be read meanwhile, and a stop midway leaves it unfinished. Given the new folder
+        ``into``, the retrained store is written there and this one stays as it is.
+        """
+        require(into is None or not exists(self.spark, into), f"{into} exists already")
+        target = self if into is None else ItemStore(self.spark, into)
         current = self._movies.read().join(self._members.read().select("movie_id", "vector"), "movie_id")
-        return self._write(stage(current), self._description()["width"], search or self._search())
+        return target._write(stage(current), self._description()["width"], search or self._search())
 
     def _write(self, embedded: DataFrame, width: int, search: SearchSettings) -> ItemStore:
         def write_codebooks(cells: Codebooks, quantiser: Codebooks | None) -> None:

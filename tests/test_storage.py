@@ -175,6 +175,22 @@ def test_delivering_an_earlier_catalogue_again_rolls_it_back(odd, tmp_path):
     assert len(list((tmp_path / "movies" / "_changes").iterdir())) == 3
 
 
+def test_retraining_elsewhere_touches_no_file_and_in_place_keeps_no_old_one(odd, tmp_path):
+    model = TokenVectors.read(odd.spark, odd.folder), serving_checkpoint(odd.spark, odd.folder).encoder
+    movies = model[0].with_vector(read_dataset(odd.spark, odd.folder).titles, "movie_text")
+    store = ItemStore(odd.spark, f"{tmp_path}/served").build(movies, model[1])
+    refresh_items(store, read_table(odd.spark, odd.folder, "file_lines"), *model)
+    records, files = rows_of(store.records()), data_files(tmp_path / "served")
+
+    assert_same_rows(rows_of(store.retrain(into=f"{tmp_path}/next").records()), records)
+    with pytest.raises(ValueError, match="exists already"):
+        store.retrain(into=f"{tmp_path}/next")
+    assert data_files(tmp_path / "served") == files
+
+    assert_same_rows(rows_of(store.retrain().records()), records)
+    assert not data_files(tmp_path / "served") & files
+
+
 def test_bundle_versions_accumulate_and_unfinished_ones_are_never_loaded(odd, tmp_path, monkeypatch):
     spark, registry, dataset = odd.spark, str(tmp_path), read_dataset(odd.spark, odd.folder)
     model = TokenVectors.read(spark, odd.folder), serving_checkpoint(spark, odd.folder)
