@@ -1,8 +1,9 @@
 """Finding benchmark passages in a corpus by a prefix-filtered set join (Chaudhuri et al., 2006; Xiao et al., 2008).
 
-Each window of a benchmark item is a set of shingles, ordered by their rarity in the corpus. A document that contains
-the window holds every one of them, so the necessary prefix is the rarest alone. The documents' shingles are joined to
-these prefix tokens, length and position rule out what can't fit, and the words themselves are compared.
+Each window of a benchmark item is a set of shingles, ordered by their rarity in the corpus. A stretch of a document
+that may lack k of them holds one of the k + 1 rarest, so these are the necessary prefix; for a literal copy it is the
+rarest alone. The documents' shingles are joined to the prefix tokens, length and position rule out the stretches that
+can't fit, and the containment is verified on the words themselves.
 
 Neither side has to be small. Only filters of bounded size are broadcast, to keep hopeless shingles from the shuffle.
 """
@@ -34,14 +35,22 @@ _MAX_SLOT_BITS = 28
 class Contamination:
     """A window is ``window_words`` consecutive words of an item, or the whole of a shorter item.
 
+    A window occurs wherever a document repeats it word for word. With ``containment``, which catches edited copies
+    too, it occurs in every stretch of as many words that holds at least this share of its three-word shingles.
     A document is contaminated if at least one of every ``one_in`` of its words lies in an occurrence of a window.
     """
 
     window_words: int = 13
     one_in: int = 20
+    containment: float | None = None
 
     def __post_init__(self) -> None:
         require(min(self.window_words, self.one_in) > 0, "window_words and one_in must be positive")
+        require(self.containment is None or 0 < self.containment <= 1, "containment must lie in (0, 1]")
+
+    def required(self, n_shingles: Column) -> Column:
+        """How many of a window's shingles an occurrence holds at least."""
+        return F.ceil(F.round(n_shingles * (self.containment or 1.0), 9)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -112,8 +121,13 @@ def _item_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
     return windows.select("item_id", "words", F.posexplode("tokens").alias("offset", "token"))
 
 
-def _prefixes(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Of each window's shingles, the one that the whole corpus uses least."""
+def _n_shingles() -> Column:
+    """How many shingles a window's ``words`` have. Too few words for a whole shingle are one."""
+    return F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1))
+
+
+def _prefixes(docs: DataFrame, shingles: DataFrame, rule: Contamination) -> DataFrame:
+    """Of each window's shingles, those that the whole corpus uses least: one more than an occurrence may lack."""
     sieve = _Sieve.broadcast(shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +137,10 @@ def _prefixes(docs: DataFrame, shingles: DataFrame) -> DataFrame:
 
     partial = spread(docs.select(text_bytes())).mapInArrow(count, "token bigint, uses bigint")
     rated = join_by_id(shingles, partial.groupBy("token").agg(F.sum("uses").alias("uses")), "token", "left")
-    rarest = F.min(F.struct(F.zeroifnull("uses"), "token", "offset")).alias("rarest")
-    return rated.groupBy("item_id", "words").agg(rarest).select("item_id", "words", "rarest.token", "rarest.offset")
+    by_rarity = F.sort_array(F.collect_list(F.struct(F.zeroifnull("uses").alias("uses"), "token", "offset")))
+    windows = rated.groupBy("item_id", "words").agg(by_rarity.alias("shingles"))
+    prefix = F.slice("shingles", 1, _n_shingles() - rule.required(_n_shingles()) + 1)
+    return windows.select("item_id", "words", F.inline(prefix)).filter(F.col("uses") > 0).drop("uses")
 
 
 def _probes(docs: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
@@ -153,37 +169,58 @@ def _probes(docs: DataFrame, prefixes: DataFrame, window_words: int) -> DataFram
     return spread(docs.select(doc_key(), text_bytes())).mapInArrow(probe, schema)
 
 
-def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Every occurrence of a window: ``doc``, ``item_id`` and the words from ``start`` up to ``end``."""
+def _n_shingles_in(stretch: Column) -> Column:
+    """How many shingles of a window's ``words`` stand anywhere in this stretch of words."""
+
+    def spaced(words: Column) -> Column:
+        return F.concat_ws(" ", F.lit(""), words.cast("array<string>"), F.lit(""))
+
+    def is_held(first: Column) -> Column:
+        return F.contains(spaced(stretch), spaced(F.slice("words", first, _SHINGLE_WORDS)))
+
+    return F.size(F.filter(F.sequence(F.lit(1), _n_shingles()), is_held))
+
+
+def _occurrences(probes: DataFrame, prefixes: DataFrame, rule: Contamination) -> DataFrame:
+    """Every occurrence of a window: ``doc``, ``item_id`` and the words from ``start`` up to ``end``.
+
+    In a literal copy a token stands at its own offset. In an edited one it may stand at any.
+    """
     start, length = F.col("place") - F.col("offset"), F.size("words")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
-    in_document = F.slice("context", (F.col("lead") - F.col("offset") + 1).cast("int"), length)
-    verified = F.when(fits & (F.col("offset") <= F.col("lead")), in_document == F.col("words"))
-    found = probes.join(prefixes, "token").filter(verified)
+    stretch = F.slice("context", (F.col("lead") - F.col("offset") + 1).cast("int"), length)
+    candidates, verified = probes.join(prefixes, "token"), stretch == F.col("words")
+    if rule.containment:
+        candidates = candidates.withColumn("offset", F.explode(F.sequence(F.lit(0), _n_shingles() - 1)))
+        verified = _n_shingles_in(stretch) >= rule.required(_n_shingles())
+    found = candidates.filter(F.when(fits & (F.col("offset") <= F.col("lead")), verified))
     return found.select("doc", "item_id", start.alias("start"), (start + length).alias("end"))
 
 
-def _words_covered(spans: Column) -> Column:
-    def add(so_far: Column, span: Column) -> Column:
-        reached = F.greatest(so_far["reached"], span["end"])
-        n_words = so_far["n_words"] + reached - F.greatest(so_far["reached"], span["start"])
-        return F.struct(n_words.alias("n_words"), reached.alias("reached"))
-
-    return F.aggregate(F.sort_array(spans), F.expr("named_struct('n_words', 0L, 'reached', 0L)"), add)["n_words"]
+def _maximal_spans(starts: Column, ends: Column) -> Column:
+    """Merge ranges whose starts and ends are sorted apart: a span closes at an end that lies before the next start."""
+    opening = F.filter(starts, lambda start, place: (place == 0) | (F.get(ends, place - 1) < start))
+    closing = F.filter(ends, lambda end, place: (place == F.size(ends) - 1) | (end < F.get(starts, place + 1)))
+    return F.zip_with(opening, closing, lambda low, high: F.struct(low.alias("start"), (high - low).alias("length")))
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
-    prefixes = stage(_prefixes(docs, _item_shingles(benchmark, rule.window_words)))
+    prefixes = stage(_prefixes(docs, _item_shingles(benchmark, rule.window_words), rule))
     probes = stage(_probes(docs, prefixes, rule.window_words))
-    hits = _occurrences(probes, prefixes).groupBy("doc").agg(
-        _words_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
+    ranges = F.collect_set(F.struct("start", "end"))
+    hits = _occurrences(probes, prefixes, rule).groupBy("doc").agg(
+        F.sort_array(ranges["start"]).alias("starts"),
+        F.sort_array(ranges["end"]).alias("ends"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    rows, n_hit = probes.filter(F.col("token").isNull()).select("doc", "n_words"), F.zeroifnull("n_hit")
+    spans = F.coalesce(_maximal_spans(F.col("starts"), F.col("ends")), F.array())
+    n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    rows = probes.filter(F.col("token").isNull()).select("doc", "n_words")
     return rows.join(hits, "doc", "left").select(
         "doc",
         "n_words",
         n_hit.alias("n_hit"),
+        spans.alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         ((n_hit > 0) & (rule.one_in * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
@@ -193,11 +230,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     """Find every occurrence of every window of the benchmark's items (``item_id``, ``text``).
 
     Words are the runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. Returns for
-    every row its ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), ``item_ids`` (sorted as strings)
-    and ``contaminated``. A null or wordless text has no words and no windows. Repeated items count once, repeated
-    documents get equal results, and an item without an id hits words but isn't listed.
+    every row its ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), the maximal ``spans`` of those
+    (``start`` and ``length`` in words), ``item_ids`` (sorted as strings) and ``contaminated``. A null or wordless
+    text has no words and no windows. Repeated items count once, repeated documents get equal results, and an item
+    without an id hits words but isn't listed.
     """
-    return _judged(docs, benchmark, rule).select("doc.doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    judged = _judged(docs, benchmark, rule)
+    return judged.select("doc.doc_id", *judged.columns[1:])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:

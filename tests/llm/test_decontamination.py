@@ -1,4 +1,8 @@
 import random
+from fractions import Fraction
+from itertools import count
+
+import pytest
 
 from reelrank.llm import queries, queries_sql
 from reelrank.llm.decontamination import Contamination, drop_contaminated, find_contamination
@@ -10,17 +14,26 @@ ITEMS = "item_id bigint, text string"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def brute_force(rows: list[tuple], items: list[tuple], size: int = 13) -> list[dict]:
+def occurs(window: list[str], stretch: list[str], containment: Fraction | None) -> bool:
+    if containment is None or len(stretch) < len(window):
+        return stretch == window
+    own, held = ([words[n : n + 3] for n in range(max(len(words) - 2, 1))] for words in (window, stretch))
+    return sum(shingle in held for shingle in own) >= containment * len(own)
+
+
+def brute_force(rows: list[tuple], items: list[tuple], size: int = 13, share: Fraction | None = None) -> list[dict]:
     cut = [(item_id, words_of(text, WORD)) for item_id, text in items]
     windows = [(item_id, own[n : n + size]) for item_id, own in cut for n in range(max(len(own) - size + 1, bool(own)))]
     expected = []
     for doc_id, text in rows:
         words = words_of(text, WORD)
-        places = range(len(words))
-        found = [(item, n, len(own)) for item, own in windows for n in places if words[n : n + len(own)] == own]
-        n_hit = len({place for _, first, length in found for place in range(first, first + length)})
+        placed = [(item, n, own) for item, own in windows for n in range(len(words))]
+        found = [(item, n, len(own)) for item, n, own in placed if occurs(own, words[n : n + len(own)], share)]
+        hit = {place for _, first, length in found for place in range(first, first + length)}
+        starts, n_hit = sorted(place for place in hit if place - 1 not in hit), len(hit)
+        spans = [dict(start=start, length=next(n for n in count() if start + n not in hit)) for start in starts]
         item_ids = sorted({str(item) for item, _, _ in found if item is not None})
-        counts = dict(doc_id=doc_id, n_words=len(words), n_hit=n_hit, item_ids=item_ids)
+        counts = dict(doc_id=doc_id, n_words=len(words), n_hit=n_hit, spans=spans, item_ids=item_ids)
         expected.append(counts | dict(contaminated=n_hit > 0 and 20 * n_hit >= len(words)))
     return expected
 
@@ -49,6 +62,28 @@ def test_no_shingle_is_rare_among_three_words(spark):
     assert_same_rows(rows_of(found), brute_force(rows, items, 6))
 
 
+@pytest.mark.parametrize("share", [Fraction(2, 5), Fraction(3, 5), Fraction(1)], ids=str)
+def test_prefixes_lose_no_stretch_at_any_containment(spark, share):
+    draw = random.Random(1)
+    rows = with_odd_rows([*(" ".join(draw.choices("abcd", k=draw.randint(0, 60))) for _ in range(30)), "y x y x"])
+    items = [(n, " ".join(draw.choices("abcd", k=n_words))) for n, n_words in enumerate([2, 3, 4, 7, 7, 9, 12])]
+    items.append((10, "x y x y"))
+    rule = Contamination(window_words=7, containment=float(share))
+    found = find_contamination(documents(spark, rows), small_table(spark, items, ITEMS), rule)
+    expected = brute_force(rows, items, 7, share)
+    assert expected != brute_force(rows, items, 7)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_containment_catches_a_copy_that_is_edited_in_every_window(spark):
+    words = words_of(prose(100, 40), WORD)
+    edited = " ".join(f"{word} indeed" if place % 10 == 9 else word for place, word in enumerate(words))
+    docs = documents(spark, [(1, edited), (2, prose(5, 200))])
+    benchmark = small_table(spark, [(0, " ".join(words))], ITEMS)
+    assert drop_contaminated(docs, benchmark).count() == 2
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark, Contamination(containment=0.7)).collect()] == [2]
+
+
 def test_the_query_equals_its_statement(spark, corpus):
     expected = run_sql(corpus, queries_sql.BENCHMARK_CONTAMINATION, "documents", "benchmark")
     assert any(row["contaminated"] for row in expected)
