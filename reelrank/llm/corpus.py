@@ -20,14 +20,19 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table stored as ``<folder>/<name>.parquet``.
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table for the corpus operators.
 
     A batch of texts is held several times on its way to Python, so batches get small unless the session has chosen.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
-    return tune(spark).read.parquet(f"{folder}/{name}.parquet")
+    return tune(spark).read.parquet(path)
+
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table stored as ``<folder>/<name>.parquet``."""
+    return read_corpus(spark, f"{folder}/{name}.parquet")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
