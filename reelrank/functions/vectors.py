@@ -15,16 +15,9 @@ def zeros(width: int, dtype: str = "double") -> Column:
     return F.array_repeat(F.lit(0).cast(dtype), width)
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """Dot product of two vector columns, spelled out term by term so that Spark compiles it."""
-
-    def total(first: int, end: int) -> str:
-        middle = (first + end) // 2
-        if middle == first:
-            return f"{left}[{first}] * {right}[{first}]"
-        return f"({total(first, middle)} + {total(middle, end)})"
-
-    return F.expr(total(0, width))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """Dot product of two vectors. Spelled out term by term, it would be a method too long for the JVM to compile."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
 def unit(vector: Column | str) -> Column:

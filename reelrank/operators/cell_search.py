@@ -164,7 +164,7 @@ class CellSearch:
         directions = queries.vectors.select("query_id", "top_k", unit("vector").alias("direction"))
         vectors = self.index.members.select("movie_id", "vector")
         pairs = join_by_id(best_matches(estimated, longest * self.refine + self._slack), vectors, "movie_id")
-        score = dot("direction", "vector", self._width).alias("score")
+        score = dot("direction", "vector").alias("score")
         return pairs.join(directions, "query_id").select("query_id", "top_k", "movie_id", score)
 
     def _matches(

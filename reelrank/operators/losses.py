@@ -90,12 +90,11 @@ def map_batches(
 
 def alignment(dealt: DataFrame, vectors: TextVectors) -> DataFrame:
     """Per batch of dealt ratings, the alignment ``loss`` on text vectors. It needs no negatives, and so no matrix."""
-    width = vectors.users.width
     for kind, table in (("user", vectors.users), ("movie", vectors.movies)):
-        records = table.rows.withColumn("square", dot("vector", "vector", width))
+        records = table.rows.withColumn("square", dot("vector", "vector"))
         dealt = join_by_id(dealt, records.toDF(f"{kind}_id", f"{kind}_vector", f"{kind}_square"), f"{kind}_id", "left")
     squares = F.zeroifnull("user_square") + F.zeroifnull("movie_square")
-    distance = squares / 2 - F.zeroifnull(dot("user_vector", "movie_vector", width))
+    distance = squares / 2 - F.zeroifnull(dot("user_vector", "movie_vector"))
     batch_size, loss = F.count("*").cast("int"), F.sum(F.col("rating") * distance)
     return dealt.groupBy("batch_id").agg(batch_size.alias("batch_size"), loss.alias("loss"))
 
