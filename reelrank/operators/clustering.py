@@ -7,7 +7,7 @@ Lloyd's passes follow until one more would gain almost nothing in any slice and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -54,6 +54,39 @@ def _sums(code: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([np.bincount(code, column, count) for column in values.T])
 
 
+class _Ledger:
+    """Running ``totals`` (count, fit and summed point) and the ``worst`` (gap and point) of every slice's centres."""
+
+    SCHEMA = "centre bigint, totals array<double>, worst array<double>"
+
+    def __init__(self, slices: int, count: int, slice_width: int):
+        self.totals, self.worst = (np.zeros((slices * count, leading + slice_width)) for leading in (2, 1))
+
+    def add(self, centre: np.ndarray, totals: np.ndarray, worst: np.ndarray) -> None:
+        """Enter points, or sums of them. Of a centre's equally bad points, the last stays."""
+        width = totals.shape[1]
+        np.add.at(self.totals.reshape(-1), (centre[:, None] * width + np.arange(width)).ravel(), totals.ravel())
+        np.maximum.at(self.worst[:, 0], centre, worst[:, 0])
+        is_worst = worst[:, 0] == self.worst[centre, 0]
+        self.worst[centre[is_worst]] = worst[is_worst]
+
+    def absorb(self, batches: Iterable[pa.RecordBatch]) -> _Ledger:
+        """Enter the ``rows`` of other ledgers."""
+        for batch in batches:
+            totals, worst = (arrays.to_matrix(batch[name], own.shape[1]) for name, own in self._columns().items())
+            self.add(arrays.to_numpy(batch["centre"]), totals, worst)
+        return self
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """One row for each centre that has a point."""
+        used = np.flatnonzero(self.totals[:, 0])
+        columns = {name: arrays.to_vectors(values[used]) for name, values in self._columns().items()}
+        yield pa.record_batch({"centre": used, **columns})
+
+    def _columns(self) -> dict[str, np.ndarray]:
+        return {"totals": self.totals, "worst": self.worst}
+
+
 def _moved(centres: np.ndarray, counts: np.ndarray, sums: np.ndarray, by_cosine: bool) -> np.ndarray:
     """Centres moved to the mean of their points; one without points stays."""
     if by_cosine:
@@ -157,35 +190,30 @@ class Codebooks:
         raise RuntimeError(f"k-means did not converge in {_MAX_PASSES} passes")
 
     def _tallies(self, movies: DataFrame) -> list[_Tally]:
-        """One pass over all movies."""
-        (slices, count, slice_width), shared, by_cosine = self.centres.shape, self._shared, self.by_cosine
+        """One pass over all movies. Each task sends one row per centre."""
+        shape, shared, by_cosine = self.centres.shape, self._shared, self.by_cosine
+        slices, count, _ = shape
 
         def sum_by_centre(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals, worst = np.zeros((slices, count, 2 + slice_width)), np.zeros((slices, count, 1 + slice_width))
+            ledger = _Ledger(*shape)
             for table in tables:
                 for place, points in enumerate(_slices(table["vector"], shared.value)):
                     code, fit = _nearest(points, shared.value[place], by_cosine)
-                    totals[place] += _sums(code, np.column_stack([np.ones(len(fit)), fit, points]), count)
                     gap = (2 - 2 * fit) * points.any(axis=1) if by_cosine else fit
-                    np.maximum.at(worst[place, :, 0], code, gap)
-                    is_worst = gap == worst[place, code, 0]
-                    worst[place, code[is_worst], 1:] = points[is_worst]
-            used = np.flatnonzero(totals[..., 0])
-            found = (arrays.to_vectors(values.reshape(slices * count, -1)[used]) for values in (totals, worst))
-            yield pa.record_batch([used, *found], ["centre", "totals", "worst"])
+                    totals = np.column_stack([np.ones(len(fit)), fit, points])
+                    ledger.add(place * count + code.astype(np.int64), totals, np.column_stack([gap, points]))
+            return ledger.rows()
 
         summed = (
             movies.select("vector")
-            .mapInArrow(sum_by_centre, "centre bigint, totals array<double>, worst array<double>")
-            .select("centre", "worst", F.posexplode("totals").alias("place", "value"))
-            .groupBy("centre", "place")
-            .agg(F.sum("value").alias("value"), F.max(F.when(F.col("place") == 0, F.col("worst"))).alias("worst"))
-            .toArrow()
+            .mapInArrow(sum_by_centre, _Ledger.SCHEMA)
+            .repartition("centre")
+            .sortWithinPartitions("centre", "worst")
+            .mapInArrow(lambda batches: _Ledger(*shape).absorb(batches).rows(), _Ledger.SCHEMA)
         )
-        centre, place, value = map(arrays.to_numpy, summed.columns[:3])
-        require(np.isfinite(value).all(), "vectors must hold finite numbers only")
-        totals, worst = np.zeros((slices * count, 2 + slice_width)), np.zeros((slices * count, 1 + slice_width))
-        totals[centre, place], worst[centre[place == 0]] = value, arrays.to_matrix(summed["worst"], 1 + slice_width)
+        ledger = _Ledger(*shape).absorb(summed.toArrow().to_batches())
+        totals, worst = ledger.totals, ledger.worst
+        require(np.isfinite(totals).all(), "vectors must hold finite numbers only")
         return [
             _Tally(centres, by_cosine, own[:, 0], own[:, 1].sum(), own[:, 2:], own_worst[:, 0], own_worst[:, 1:])
             for centres, own, own_worst in zip(self.centres, np.split(totals, slices), np.split(worst, slices))
