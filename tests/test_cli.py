@@ -1,14 +1,19 @@
 """The jobs from the command line, each reading what the one before it wrote."""
 
 import json
+import os
 import shutil
+import subprocess
+import sys
 
+import numpy as np
 import pytest
 
 from reelrank.cli import main
 from reelrank.plans import evaluate
 from reelrank.queries.inputs import serving_checkpoint
 from reelrank.sources.tables import small_table
+from reelrank.stores.checkpoints import load_checkpoint
 from tests.compare import assert_good_lists, lists_by, rows_of
 
 
@@ -47,6 +52,20 @@ def test_from_delimited_files_to_answers_with_another_text_model(odd, tmp_path,
     assert len(titles) == 12 and '{"title":"Film 1 é","genres":["Kind1"]}' in titles
 
 
+def test_a_seed_gives_the_same_weights_on_any_number_of_cores(odd, tmp_path):
+    command = f"fit --tables {odd.folder} --set train.validate=false --out".split()
+    elsewhere = {
+        "PYSPARK_SUBMIT_ARGS": "--master local[3] --conf spark.sql.shuffle.partitions=3 pyspark-shell",
+        "PYTHONPATH": os.pathsep.join(map(os.path.abspath, sys.path)),
+    }
+    job = [sys.executable, "-m", "reelrank", *command, f"{tmp_path}/three"]
+    subprocess.run(job, env=os.environ | elsewhere, cwd=tmp_path, check=True, timeout=600)
+    main([*command, f"{tmp_path}/four"])
+    three, four = (load_checkpoint(odd.spark.read.parquet(f"{tmp_path}/{run}/best")) for run in ("three", "four"))
+    assert three.learner.n_examples == four.learner.n_examples > 0
+    assert np.allclose(three.encoder.weights, four.encoder.weights, rtol=0, atol=1e-6)
+
+
 def test_predict_takes_a_checkpoint_a_length_and_exclusions(odd, tmp_path):
     ckpt_id = min(odd.brute.checkpoints)
     eligible = odd.brute.predictions("predict", odd.brute.checkpoints[ckpt_id])
