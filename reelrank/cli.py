@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from reelrank.operators.text_models import TextModel, TokenVectors
 from reelrank.plans import evaluate, export, prepare, refresh, serve, train, tune
+from reelrank.plans.any_log import Columns
 from reelrank.session import build_session
 from reelrank.settings import DEFAULTS, Settings, require
 from reelrank.sources.storage import read_document
@@ -28,6 +29,7 @@ _OPTIONS = {
     "inbox": dict(required=True, help="folder in which files land"),
     "out": dict(required=True, help="folder to write to"),
     "prepared": dict(help="take ratings, movies and users from the output of a preparation instead"),
+    "columns": dict(help="take the tables log, items and users instead; this JSON file names their columns"),
     "text-model": dict(help="folder of a saved text model, instead of the token vectors among the tables"),
     "settings": dict(help="JSON file of settings by section"),
     "set": dict(action="append", default=[], metavar="SECTION.NAME=VALUE", help="change one setting"),
@@ -46,7 +48,7 @@ _OPTIONS = {
     "version": dict(help="the bundle's version (default: the latest)"),
     "interval": dict(help="keep polling this often, as in '30 seconds' (default: stop once caught up)"),
 }
-_DATA = ("tables", "prepared", "text-model", "settings", "set")
+_DATA = ("tables", "prepared", "columns", "text-model", "settings", "set")
 _CHECKPOINT = ("checkpoint", "ckpt-id")
 _BUNDLE = ("registry", "name", "version")
 
@@ -69,8 +71,16 @@ def _settings(spark: SparkSession, args: Namespace) -> Settings:
     return DEFAULTS.updated(**_changes(spark, args))
 
 
+def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
+    require(not (args.prepared and args.columns), "give either --prepared or --columns")
+    if args.columns:
+        tables = (spark.read.parquet(f"{args.tables}/{name}.parquet") for name in ("log", "items", "users"))
+        return Columns(**read_document(spark, args.columns)).training_dataset(*tables)
+    return prepare.read_prepared(spark, args.prepared) if args.prepared else read_dataset(spark, args.tables)
+
+
 def _data(spark: SparkSession, args: Namespace) -> tuple[Dataset, TextModel]:
-    dataset = prepare.read_prepared(spark, args.prepared) if args.prepared else read_dataset(spark, args.tables)
+    dataset = _dataset(spark, args)
     if args.text_model:
         return dataset, load_text_model(spark, args.text_model)
     return dataset, TokenVectors.read(spark, args.tables)

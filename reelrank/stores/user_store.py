@@ -7,7 +7,9 @@ a rating and ratings without a profile are kept too, unseen until their other ha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.audience import ACTIVITY_COLUMNS, Audience, is_active, summarise_users
@@ -20,25 +22,35 @@ from reelrank.stores.change_table import ChangeTable
 from reelrank.stores.store import OUTCOME_COLUMNS, Store, outcome_of, with_outcome
 
 _USERS = (
-    "user_id bigint, user_text string, n_train bigint, n_held_out bigint, last_train_s int, "
+    "user_id bigint, user_text string, n_train bigint, n_held_out bigint, last_train_s {epoch_s}, "
     f"recent_ids array<bigint>, {OUTCOME_COLUMNS}"
 )
-_ACTIVITY = "user_id bigint, epoch_s int, rating int, movie_id bigint"
+_ACTIVITY = "user_id bigint, epoch_s {epoch_s}, rating {rating}, movie_id bigint"
+_LOG_TYPES = {"epoch_s": "int", "rating": "int"}
 TITLES = "movie_id bigint, movie_text string"
 
 
 class UserStore(Store):
-    """The store in a folder."""
+    """The store in a folder. Times and ratings keep the types that they have in the log it was built from."""
+
+    @cached_property
+    def _log_types(self) -> dict[str, str]:
+        return self._description().get("log_types", _LOG_TYPES)
+
+    @property
+    def _users(self) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.folder}/users", _USERS.format(**self._log_types), ["user_id"])
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._users = ChangeTable(spark, f"{folder}/users", _USERS, ["user_id"])
-        self._activity = ChangeTable(spark, f"{folder}/activity", _ACTIVITY, [], ACTIVITY_COLUMNS, follows=self._users)
+    @property
+    def _activity(self) -> ChangeTable:
+        schema = _ACTIVITY.format(**self._log_types)
+        return ChangeTable(self.spark, f"{self.folder}/activity", schema, [], ACTIVITY_COLUMNS, follows=self._users)
 
     def build(self, dataset: Dataset, settings: Settings = DEFAULTS, subset: str = "predict") -> UserStore:
         """Write the store in place of any earlier one. ``subset`` chooses the users that ``records`` publishes."""
         require_choice("subset", subset, SUBSETS)
-        with self._building(subset=subset, settings=settings.to_dict()):
+        self._log_types = dict(dataset.log.select(*_LOG_TYPES).dtypes)
+        with self._building(subset=subset, settings=settings.to_dict(), log_types=self._log_types):
             together(
                 self.spark,
                 lambda: self._users.replace(summarise_users(dataset.log, dataset.profiles, settings)),
