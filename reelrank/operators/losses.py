@@ -14,13 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import dot
 from reelrank.kernels import arrays
 from reelrank.kernels.objective import Objective, negative_mask
 from reelrank.kernels.ranking import SCORE_SCALE
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.features import TextVectors
-from reelrank.operators.joins import join_by_id
 from reelrank.operators.vector_table import Supplied, VectorReader, supply_vectors
 from reelrank.settings import DEFAULTS, LOSSES, LossSettings
 
@@ -97,12 +95,17 @@ def map_batches(
 
 def alignment(dealt: DataFrame, vectors: TextVectors) -> DataFrame:
     """Per batch of dealt ratings, the alignment ``loss`` on text vectors. It needs no negatives, and so no matrix."""
-    for kind, table in (("user", vectors.users), ("movie", vectors.movies)):
-        records = table.rows.withColumn("square", dot("vector", "vector"))
-        dealt = join_by_id(dealt, records.toDF(f"{kind}_id", f"{kind}_vector", f"{kind}_square"), f"{kind}_id", "left")
-    squares = F.zeroifnull("user_square") + F.zeroifnull("movie_square")
-    distance = squares / 2 - F.zeroifnull(dot("user_vector", "movie_vector"))
-    batch_size, loss = F.count("*").cast("int"), F.sum(F.col("rating") * distance)
+    expand_users, expand_movies = vectors.users.expand, vectors.movies.expand
+
+    @F.arrow_udf("double")
+    def distance(users: pa.Array, movies: pa.Array) -> pa.Array:
+        pieces = zip(arrays.chunks(users, _STACK_ROWS), arrays.chunks(movies, _STACK_ROWS))
+        gaps = (expand_users(user) - expand_movies(movie) for user, movie in pieces)
+        return pa.array(np.concatenate([np.empty(0), *(arrays.row_dots(gap, gap) / 2 for gap in gaps)]))
+
+    dealt = vectors.users.with_entries(dealt, "user_id", "user_entry")
+    dealt = vectors.movies.with_entries(dealt, "movie_id", "movie_entry")
+    batch_size, loss = F.count("*").cast("int"), F.sum(F.col("rating") * distance("user_entry", "movie_entry"))
     return dealt.groupBy("batch_id").agg(batch_size.alias("batch_size"), loss.alias("loss"))
 
 

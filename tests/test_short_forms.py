@@ -34,6 +34,14 @@ def test_a_short_form_expands_to_the_vector_of_its_text(odd, by_digest):
     assert np.median([len(entry or "") for entry in entries.to_pylist()]) < 2 * model.width
 
 
+def test_alignment_never_broadcasts_a_table_beyond_the_limit(odd, monkeypatch):
+    expected = odd.run(losses.loss_alignment)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    aligned = losses.loss_alignment(odd.spark, odd.folder)
+    assert_same_rows([row.asDict() for row in aligned.collect()], expected)
+    assert "LeftOuter, BuildRight" not in plan_of(aligned)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_blocks_are_sent_token_numbers_instead_of_vectors(odd, query, monkeypatch):
     expected, named_by, sent = odd.run(query), VectorTable.named_by, []
