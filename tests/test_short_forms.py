@@ -17,6 +17,7 @@ from tests.conftest import session_settings
 
 QUERIES = [
     losses.loss_alignment_contrastive,
+    losses.loss_alignment_uniformity,
 ]
 
 
