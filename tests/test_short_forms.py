@@ -18,6 +18,7 @@ from tests.conftest import session_settings
 QUERIES = [
     losses.loss_alignment_contrastive,
     losses.loss_alignment_uniformity,
+    losses.loss_contrastive,
 ]
 
 
