@@ -19,6 +19,7 @@ QUERIES = [
     losses.loss_alignment_contrastive,
     losses.loss_alignment_uniformity,
     losses.loss_contrastive,
+    losses.loss_infonce,
 ]
 
 
