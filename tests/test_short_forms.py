@@ -21,6 +21,7 @@ QUERIES = [
     losses.loss_contrastive,
     losses.loss_infonce,
     losses.loss_mine,
+    losses.loss_pairwise_hinge,
 ]
 
 
