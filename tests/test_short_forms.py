@@ -22,6 +22,7 @@ QUERIES = [
     losses.loss_infonce,
     losses.loss_mine,
     losses.loss_pairwise_hinge,
+    losses.loss_pairwise_logistic,
 ]
 
 
