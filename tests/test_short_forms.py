@@ -23,6 +23,7 @@ QUERIES = [
     losses.loss_mine,
     losses.loss_pairwise_hinge,
     losses.loss_pairwise_logistic,
+    losses.loss_report,
 ]
 
 
@@ -55,3 +56,10 @@ def test_blocks_are_sent_token_numbers_instead_of_vectors(odd, query, monkeypatc
     monkeypatch.setattr(VectorTable, "named_by", lambda *given: sent.append(named_by(*given)) or sent[-1])
     assert_same_rows(odd.run(query), expected)
     assert sent and all({kind for _, kind in rows.dtypes} == {"int", "bigint", "binary"} for rows in sent)
+
+
+def test_short_forms_within_the_broadcast_limit_need_no_shuffle(odd, monkeypatch):
+    expected = odd.run(losses.loss_report)
+    monkeypatch.setattr(VectorTable, "is_small", False)
+    monkeypatch.delattr(VectorTable, "named_by")
+    assert_same_rows(odd.run(losses.loss_report), expected)
