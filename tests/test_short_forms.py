@@ -25,6 +25,7 @@ QUERIES = [
     losses.loss_pairwise_logistic,
     losses.loss_report,
     losses.loss_report_mined,
+    losses.loss_uniformity,
 ]
 
 
