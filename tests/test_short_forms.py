@@ -27,6 +27,7 @@ QUERIES = [
     losses.loss_report_mined,
     losses.loss_uniformity,
     batches.training_examples,
+    losses.hard_negatives,
 ]
 
 
