@@ -21,6 +21,7 @@ from tests.test_cell_search import BARRED, DIRECTIONS, ELIGIBLE, LOW_EFFORT, MOV
 SMALL_BLOCKS = {TILE_ROWS: "100", HOT_KEY_ROWS: "30"}
 QUERIES = [
     serving.search_item_store,
+    evaluation.compare_pooling_modes,
 ]
 
 
