@@ -23,6 +23,7 @@ QUERIES = [
     serving.search_item_store,
     evaluation.compare_pooling_modes,
     recommendations.recommend_pooled,
+    evaluation.select_checkpoint,
 ]
 
 
