@@ -24,6 +24,7 @@ QUERIES = [
     evaluation.compare_pooling_modes,
     recommendations.recommend_pooled,
     evaluation.select_checkpoint,
+    search.ann_search,
 ]
 
 
