@@ -25,6 +25,7 @@ QUERIES = [
     recommendations.recommend_pooled,
     evaluation.select_checkpoint,
     search.ann_search,
+    recommendations.similar_movies,
 ]
 
 
