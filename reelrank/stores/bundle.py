@@ -84,10 +84,10 @@ class Bundle:
 
     def recommender(self) -> Recommender:
         """The model, from this bundle's files alone."""
-        text_model, catalogue, audience = together(
+        text_model = self.text_model
+        catalogue, audience = together(
             self.spark,
-            lambda: self.text_model,
-            lambda: self.item_store.catalogue(self.checkpoint.settings.search),
+            lambda: self.item_store.catalogue(self.checkpoint.settings.search, text_model),
             self.user_store.audience,
         )
         return Recommender(text_model, self.checkpoint.encoder, catalogue, audience)

@@ -26,6 +26,7 @@ QUERIES = [
     evaluation.select_checkpoint,
     search.ann_search,
     recommendations.similar_movies,
+    streams.stream_serve_requests,
 ]
 
 
