@@ -27,6 +27,7 @@ QUERIES = [
     search.ann_search,
     recommendations.similar_movies,
     streams.stream_serve_requests,
+    recommendations.predict_recommendations,
 ]
 
 
