@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.history import last_ratings
+from reelrank.session import spread_by
 
 METRICS = ("ndcg", "recall", "precision_k", "avg_precision", "hit_rate", "mrr")
 
@@ -109,7 +110,7 @@ def recall_ceiling(marked: DataFrame, users: DataFrame, movies: DataFrame, top_k
     """
     training = F.col("is_train")
     pairs = (
-        last_ratings(marked, "user_id", "is_train")
+        last_ratings(spread_by(marked, "user_id", "movie_id"), "user_id", "is_train")
         .groupBy("user_id", "movie_id")
         .agg(F.bool_or(training).alias("is_seen"), F.bool_or(~training & (F.col("rating") > 0)).alias("is_relevant"))
         .filter("is_relevant")
