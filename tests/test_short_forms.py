@@ -28,6 +28,7 @@ QUERIES = [
     losses.loss_uniformity,
     batches.training_examples,
     losses.hard_negatives,
+    streams.stream_user_embeddings,
 ]
 
 
