@@ -30,6 +30,7 @@ QUERIES = [
     recommendations.predict_recommendations,
     serving.recommend_with_user_id,
     serving.recommend_with_item_id,
+    evaluation.evaluate_checkpoint,
 ]
 
 
