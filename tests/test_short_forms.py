@@ -29,6 +29,7 @@ QUERIES = [
     batches.training_examples,
     losses.hard_negatives,
     streams.stream_user_embeddings,
+    features.user_features,
 ]
 
 
@@ -68,3 +69,18 @@ def test_short_forms_within_the_broadcast_limit_need_no_shuffle(odd, monkeypatch
     monkeypatch.setattr(VectorTable, "is_small", False)
     monkeypatch.delattr(VectorTable, "named_by")
     assert_same_rows(odd.run(losses.loss_report), expected)
+
+
+def test_the_results_of_a_block_are_never_held_together(spark):
+    vectors = VectorTable(spark.range(10).withColumn("v", F.array(F.col("id") + 0.5)), "id", "v", 1)
+    rows = spark.range(2_000).withColumn("ids", F.array(F.col("id") % 10))
+
+    def inflate(tables, _):
+        before = pa.total_allocated_bytes()
+        for table in tables:
+            held = [pa.total_allocated_bytes() - before] * len(table)
+            yield pa.record_batch({"held": held, "filler": [bytes(10_000)] * len(table)})
+
+    with session_settings(spark, {BROADCAST_BYTES: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        inflated = map_with_vectors(rows, {"ids": vectors}, inflate, "held bigint, filler binary", "id")
+        assert "CoGroups" not in plan_of(inflated) and inflated.agg(F.max("held")).first()[0] < 3_000_000
