@@ -32,6 +32,7 @@ QUERIES = [
     serving.recommend_with_item_id,
     evaluation.evaluate_checkpoint,
     serving.recommend_with_item,
+    serving.serve_requests,
 ]
 
 
