@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +15,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reelrank.kernels import arrays
-from reelrank.llm.words import byte_class
+from reelrank.llm.words import Words, byte_class
 
 # The last bytes of the white-space characters of ASCII and of Unicode.
 _MAY_END_A_SPACE = np.frombuffer(byte_class(rb"[\x09-\x0D\x1C-\x20\x80-\x8A\x8E\x9F\xA0\xA8\xA9\xAF]"), bool)
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 64
+_SLOTS = 1 << 22
 _WORDS_PER_CALL = 512
+_PIECES_PER_CALL = 128
+
+# Byte-level BPE spells each byte as one character: itself, or for an unprintable one the next after the first 256.
+_UNPRINTABLE = np.frombuffer(byte_class(rb"[\x00-\x20\x7F-\xA0\xAD]"), bool)
+_SPELLING = np.where(_UNPRINTABLE, 255 + np.cumsum(_UNPRINTABLE), np.arange(256)).astype("<u2")
+# No UTF-8 text holds this byte.
+_DIVIDER = 0xFF
+# The tokenizer splits a text into runs of letters, of digits, of signs and of white space.
+_RUN_STARTS = "a1!"
+_WHITE_SPACE = len(_RUN_STARTS)
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 
 def _splits_before_spaces(config: dict) -> bool:
@@ -36,17 +50,50 @@ def _splits_before_spaces(config: dict) -> bool:
     )
 
 
+def _stops_at_divider(model: dict) -> bool:
+    """Whether pieces that are joined by the divider get the ids that each would get alone."""
+    return not model.get("ignore_merges") and sum(chr(_DIVIDER) in token for token in model["vocab"]) == 1
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+def _laid_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some words end to end, and where each begins."""
+    data, sizes = arrays.from_binaries(words.cast(pa.binary()), np.dtype(np.uint8))
+    return data, arrays.starts(sizes)
+
+
+def _interleaved(is_chosen: np.ndarray, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    places = np.where(is_chosen, np.cumsum(is_chosen), len(chosen) + np.cumsum(~is_chosen)) - 1
+    return pa.concat_arrays([chosen, others]).take(places)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, firsts = _laid_out(words)
+    padded, ends = data.tobytes() + b" " * 8, np.append(firsts, len(data))[1:]
+    inside, bounds = np.pad(np.ones(len(data), bool), (0, 8)), np.array([0, len(data) + 1])
+    return Words(padded, inside, bounds, firsts, ends, np.array([len(words)])).hashes()
+
+
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens, padding or truncation.
 
     With byte-level BPE, texts are cut before each space that follows a word. The ids of a bounded number of these
-    words are remembered, and only new ones reach the tokenizer. Any other tokenizer is given the whole texts.
+    words are remembered, as bytes. A new word is cut into the pieces that BPE works on, which are remembered too, and
+    only new pieces reach the tokenizer. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = _splits_before_spaces(json.loads(self._definition))
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        config = json.loads(self._definition)
+        self._by_word = _splits_before_spaces(config)
+        self._by_piece = self._by_word and _stops_at_divider(config["model"])
+        added = [token["content"] for token in config["added_tokens"]]
+        self._irregular = "|".join(map(re.escape, [*_CONTRACTIONS, *added]))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,6 +102,20 @@ class TextEncoder:
         tokenizer.no_truncation()
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The tokenizer's model alone, without the splitting and spelling that take most of its time."""
+        return Tokenizer(self._tokenizer.model)
+
+    @cached_property
+    def _known_kinds(self) -> np.ndarray:
+        return np.full(0x110000, -1, np.int8)
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        """For each slot of hashes, the place of the remembered word that took it, or -1."""
+        return np.full(_SLOTS, -1, np.int32)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
@@ -65,47 +126,93 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a string column, and how many each has."""
         if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
+            return _encode_whole(self._tokenizer, texts.to_pylist())
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
         text_bounds = np.append(0, np.cumsum(arrays.to_numpy(pc.binary_length(texts))))
         is_cut, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data == ord(" "))
         is_cut[spaces] = ~_MAY_END_A_SPACE[data[spaces - 1]]
         is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
-        coded = words.dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return arrays.flat(ids), np.diff(arrays.to_numpy(ids.offsets)[np.searchsorted(cuts, text_bounds)])
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        return self._encode_cut(data, np.flatnonzero(is_cut), text_bounds, self._encode_words)
+
+    def _encode_cut(
+        self, data: np.ndarray, cuts: np.ndarray, bounds: np.ndarray, encode_new: Callable[[pa.Array], pa.Array]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of what lies between the ``cuts``, and how many fall between the ``bounds``, which are cuts too."""
+        buffers = [None, *map(pa.py_buffer, (cuts.astype(np.int32), data))]
+        coded = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        found = self._recall(coded.dictionary, encode_new).take(coded.indices)
+        ids, counts = arrays.from_binaries(found, np.dtype(np.uint32))
+        return ids, np.diff(np.append(0, np.cumsum(counts))[np.searchsorted(cuts, bounds)])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of each word. Neighbours are joined into one call wherever the tokenizer would cut them apart."""
-        sizes = arrays.to_numpy(pc.binary_length(words))
-        content, firsts = "".join(arrays.to_numpy(words)).encode(), arrays.starts(sizes)
-        data = np.frombuffer(content, np.uint8)
+        """The ids of each word. Only one with a contraction or an added token needs all of the tokenizer."""
+        if not self._by_piece:
+            return self._tokenize(words)
+        irregular = arrays.to_numpy(pc.match_substring_regex(words, self._irregular))
+        data, firsts = _laid_out(words.filter(~irregular))
+        cuts, bounds = (np.append(starts, len(data)) for starts in (self._piece_starts(data, firsts), firsts))
+        by_piece = arrays.to_binaries(*self._encode_cut(data, cuts, bounds, self._merge))
+        return _interleaved(irregular, self._tokenize(words.filter(irregular)), by_piece)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of any words. Neighbours are joined into one call wherever the tokenizer would cut them apart."""
+        data, firsts = _laid_out(words)
         joined = (data[firsts] == ord(" ")) & ~_MAY_END_A_SPACE[data[firsts - 1]]
         joined[::_WORDS_PER_CALL] = False
-        calls = [*firsts[~joined], len(content)]
-        ids, _ = self._encode_whole([content[first:end].decode() for first, end in zip(calls, calls[1:])])
+        calls = [str(data[first:end], "utf-8") for first, end in pairwise([*firsts[~joined], len(data)])]
+        return self._per_word(_encode_whole(self._tokenizer, calls)[0], firsts)
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. The model gets many at once, kept apart by dividers."""
+        data, firsts = _laid_out(pieces)
+        spelled = _SPELLING[np.insert(data, firsts, _DIVIDER)].tobytes().decode("utf-16-le")
+        bounds = [*(firsts + np.arange(len(firsts)))[::_PIECES_PER_CALL], len(spelled)]
+        ids, _ = _encode_whole(self._merger, [spelled[first:end] for first, end in pairwise(bounds)])
+        return self._per_word(ids[ids != self._merger.token_to_id(chr(_DIVIDER))], firsts)
+
+    def _piece_starts(self, data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """Where the runs of regular words begin.
+
+        White space before another run gives up its last character, which joins that run if it is a space.
+        """
+        points = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
+        kinds, first_bytes = self._kinds(points), np.flatnonzero(data & 0xC0 != 0x80)
+        is_cut, is_white = np.zeros(len(points), bool), kinds == _WHITE_SPACE
+        is_cut[np.searchsorted(first_bytes, firsts)] = True
+        is_cut[:-1] |= is_white[:-1] & ~is_white[1:] & ~is_cut[1:]
+        is_cut[1:] |= (kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" "))
+        return first_bytes[is_cut]
+
+    def _kinds(self, points: np.ndarray) -> np.ndarray:
+        """The kind of run that each code point continues. The tokenizer is asked, so its version of Unicode holds."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        for point in np.unique(points[self._known_kinds[points] < 0]).tolist():
+            continued = (kind for kind, start in enumerate(_RUN_STARTS) if len(split(start + chr(point))) == 1)
+            self._known_kinds[point] = next(continued, _WHITE_SPACE)
+        return self._known_kinds[points]
+
+    def _per_word(self, ids: np.ndarray, firsts: np.ndarray) -> pa.Array:
         n_before = np.searchsorted(arrays.starts(self._token_bytes[ids]), firsts)
-        return arrays.to_lists(ids, np.diff(n_before, append=len(ids)))
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. When memory is full, the words that came later, and so are rarer, make room."""
-        matches = arrays.to_numpy(pc.index_in(self._words, value_set=words).fill_null(len(words)))
-        places = np.full(len(words) + 1, -1)
-        places[matches] = np.arange(len(matches))
-        new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(matches) + np.arange(len(new))
-        new_words = words.take(new)
-        new_ids = self._encode_words(new_words)
-        found = pa.concat_arrays([self._word_ids, new_ids]).take(places[:-1])
-
-        n_kept = len(matches) if len(matches) < _REMEMBERED_WORDS else _REMEMBERED_WORDS * 3 // 4
-        short = pc.less_equal(pc.binary_length(new_words), _REMEMBERED_BYTES)
-        self._words = pa.concat_arrays([self._words[:n_kept], new_words.filter(short)])
-        self._word_ids = pa.concat_arrays([self._word_ids[:n_kept], new_ids.filter(short)])
-        return found
+        return arrays.to_binaries(ids, np.diff(n_before, append=len(ids)))
+
+    def _recall(self, words: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Each is compared with the one remembered word in its slot, however many are."""
+        slots = (_hashes(words) % _SLOTS).astype(np.intp)
+        places = self._places[slots]
+        held = self._words.take(pa.array(places, mask=places < 0))
+        is_new = arrays.to_numpy(pc.not_equal(words, held).fill_null(True))
+        known_ids, new_words = self._word_ids.take(places[~is_new]), words.filter(is_new)
+        new_ids = encode_new(new_words)
+        self._remember(new_words, new_ids, slots[is_new])
+        return _interleaved(is_new, new_ids, known_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, slots: np.ndarray) -> None:
+        """Keep short words whose slot is free. When memory is full, the later words, which are rarer, make room."""
+        n_kept = len(self._words)
+        if n_kept >= _REMEMBERED_WORDS:
+            n_kept = _REMEMBERED_WORDS * 3 // 4
+            self._places[self._places >= n_kept] = -1
+        kept = (arrays.to_numpy(pc.binary_length(words)) <= _REMEMBERED_BYTES) & (self._places[slots] < 0)
+        self._places[slots[kept]] = n_kept + np.arange(kept.sum())
+        self._words = pa.concat_arrays([self._words[:n_kept], words.filter(kept)])
+        self._word_ids = pa.concat_arrays([self._word_ids[:n_kept], ids.filter(kept)])
