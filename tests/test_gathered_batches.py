@@ -12,6 +12,7 @@ QUERIES = [
     losses.loss_alignment_uniformity,
     losses.loss_contrastive,
     losses.loss_infonce,
+    losses.loss_mine,
 ]
 
 
