@@ -15,6 +15,7 @@ QUERIES = [
     losses.loss_mine,
     losses.loss_pairwise_hinge,
     losses.loss_pairwise_logistic,
+    losses.loss_report,
 ]
 
 
