@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.operators.audience import Audience
 from reelrank.operators.text_models import TokenVectors
 from reelrank.plans.train import TrainingRun
 from reelrank.settings import DEFAULTS
@@ -29,3 +30,10 @@ def test_the_logs_of_a_leg_reach_spark_as_one_table(data, tmp_path, monkeypatch)
     run.continue_from(run.begin(SHORT_STRETCHES))
     logs = [rows for _, rows, *_ in calls if "batch_id" in getattr(rows, "column_names", ())]
     assert list(map(len, logs)) == [data.n_batches] == [run.loss_log().count()]
+
+
+def test_all_validations_pick_their_ratings_from_the_log_once(data, tmp_path, monkeypatch):
+    run = TrainingRun(TrainingSet(data.spark, data.folder), str(tmp_path))
+    calls = recorded(monkeypatch, Audience, "ratings_of")
+    run.continue_from(run.begin(DEFAULTS.updated(train={"max_epochs": 2})))
+    assert len(run.checkpoint(2).val_ndcgs) == 2 and len(calls) == 1
