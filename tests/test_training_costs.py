@@ -8,6 +8,7 @@ from reelrank.plans.train import TrainingRun
 from reelrank.settings import DEFAULTS
 from reelrank.sources.tables import read_dataset
 from reelrank.stores.training_set import TrainingSet
+from tests.test_gathered_batches import assert_collated_where_numbered
 
 SHORT_STRETCHES = DEFAULTS.updated(train={"validate": False, "replicas": 2, "sync_steps": 4})
 
@@ -37,3 +38,7 @@ def test_all_validations_pick_their_ratings_from_the_log_once(data, tmp_path, mo
     calls = recorded(monkeypatch, Audience, "ratings_of")
     run.continue_from(run.begin(DEFAULTS.updated(train={"max_epochs": 2})))
     assert len(run.checkpoint(2).val_ndcgs) == 2 and len(calls) == 1
+
+
+def test_an_epoch_collates_its_examples_where_it_numbers_them(data):
+    assert_collated_where_numbered(data.batches(seed=3, epoch=1))
