@@ -2,9 +2,11 @@
 
 import pytest
 
+from reelrank.operators import losses
 from reelrank.operators.audience import Audience
 from reelrank.operators.text_models import TokenVectors
 from reelrank.plans.train import TrainingRun
+from reelrank.queries import training
 from reelrank.settings import DEFAULTS
 from reelrank.sources.tables import read_dataset
 from reelrank.stores.training_set import TrainingSet
@@ -42,3 +44,9 @@ def test_all_validations_pick_their_ratings_from_the_log_once(data, tmp_path, mo
 
 def test_an_epoch_collates_its_examples_where_it_numbers_them(data):
     assert_collated_where_numbered(data.batches(seed=3, epoch=1))
+
+
+def test_the_losses_before_and_after_come_from_one_pass(odd, monkeypatch):
+    calls = recorded(monkeypatch, losses, "map_batches")
+    before, after = sorted(odd.run(training.fit_hard_negatives), key=lambda row: row["epoch"])
+    assert 0 < after["loss"] < before["loss"] and len(calls) == 1
