@@ -1,9 +1,13 @@
 """What training does once, rather than for every step, stretch, epoch or checkpoint."""
 
+import math
+
+import numpy as np
 import pytest
 
 from reelrank.operators import losses
 from reelrank.operators.audience import Audience
+from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TokenVectors
 from reelrank.plans.train import TrainingRun
 from reelrank.queries import training
@@ -50,3 +54,10 @@ def test_the_losses_before_and_after_come_from_one_pass(odd, monkeypatch):
     calls = recorded(monkeypatch, losses, "map_batches")
     before, after = sorted(odd.run(training.fit_hard_negatives), key=lambda row: row["epoch"])
     assert 0 < after["loss"] < before["loss"] and len(calls) == 1
+
+
+def test_a_further_model_does_not_tabulate_the_error_function_again(monkeypatch):
+    encoder, sequence = SequenceEncoder.initial(DEFAULTS.encoder), (np.eye(3, 48), np.array([3]))
+    expected = encoder.transformer().embed(*sequence)
+    calls = recorded(monkeypatch, math, "erfc")
+    assert np.array_equal(encoder.transformer().embed(*sequence), expected) and not calls
