@@ -9,6 +9,7 @@ from reelrank.operators import losses
 from reelrank.operators.audience import Audience
 from reelrank.operators.encoder import SequenceEncoder
 from reelrank.operators.text_models import TokenVectors
+from reelrank.operators.vector_table import VectorTable
 from reelrank.plans.train import TrainingRun
 from reelrank.queries import training
 from reelrank.settings import DEFAULTS
@@ -61,3 +62,11 @@ def test_a_further_model_does_not_tabulate_the_error_function_again(monkeypatch)
     expected = encoder.transformer().embed(*sequence)
     calls = recorded(monkeypatch, math, "erfc")
     assert np.array_equal(encoder.transformer().embed(*sequence), expected) and not calls
+
+
+def test_a_training_set_read_from_its_files_sends_no_whole_vectors(data, monkeypatch):
+    encoder = SequenceEncoder.initial(DEFAULTS.encoder)
+    expected = data.total_loss(encoder, DEFAULTS.loss)
+    monkeypatch.setattr(VectorTable, "is_small", False)
+    monkeypatch.delattr(VectorTable, "named_by")
+    assert TrainingSet(data.spark, data.folder).total_loss(encoder, DEFAULTS.loss) == pytest.approx(expected, rel=1e-12)
