@@ -48,4 +48,4 @@ class LiveEmbeddings:
             .select("user_id", "user_text", "n_ratings", "latest", F.col("latest.movie_id").alias("recent_ids"))
         )
         users = self.text_model.with_vector(users, "user_text")
-        self.table.apply(label, embed_users(users, self._movies, self.encoder))
+        self.table.apply(label, embed_users(users, self._movies, self.encoder, self.text_model))
