@@ -23,12 +23,12 @@ from reelrank.sources.storage import write_table
 from reelrank.sources.tables import read_dataset, read_profiles, read_titles
 
 
-def _active_users(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorTable]:
+def _active_users(spark: SparkSession, folder: str) -> tuple[DataFrame, VectorTable, TextModel]:
     dataset, text_model = read_dataset(spark, folder), TokenVectors.read(spark, folder)
     audience, movies = together(
         spark, lambda: Audience.of(dataset), lambda: features.movie_text_vectors(dataset.titles, text_model).ready()
     )
-    return text_model.with_vector(audience.subset(), "user_text"), movies
+    return text_model.with_vector(audience.subset(), "user_text"), movies, text_model
 
 
 def encode_text(spark: SparkSession, folder: str, text_model: TextModel | None = None) -> DataFrame:
@@ -77,10 +77,10 @@ def request_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embed each active user from their profile and latest training movies."""
-    inputs, checkpoint = together(
+    (users, movies, text_model), checkpoint = together(
         spark, lambda: _active_users(spark, folder), lambda: serving_checkpoint(spark, folder)
     )
-    embedded = features.embed_users(*inputs, checkpoint.encoder)
+    embedded = features.embed_users(users, movies, checkpoint.encoder, text_model)
     return embedded.select("user_id", (F.size("recent_ids") + 1).alias("seq_len"), "embedding")
 
 
