@@ -23,4 +23,5 @@ def with_model_version(responses: DataFrame, bundle: Bundle) -> DataFrame:
 
 def serve(bundle: Bundle, requests: DataFrame, folder: str) -> DataFrame:
     """Answer requests from a bundle alone and write the table ``responses``. A bad request never stops the others."""
-    return write_table(with_model_version(bundle.recommender().respond(requests), bundle), f"{folder}/responses")
+    responses = with_model_version(bundle.recommender().respond(requests), bundle)
+    return write_table(responses, f"{folder}/responses", options={"compression": "zstd"})
