@@ -21,6 +21,7 @@ TINY_WAVES = {"spark.reelrank.waveBytes": "1"}
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 QUERIES = [
     losses.loss_contrastive,
+    losses.loss_report,
 ]
 
 
