@@ -25,6 +25,7 @@ QUERIES = [
     losses.loss_report_mined,
     losses.loss_uniformity,
     losses.loss_infonce,
+    losses.loss_mine,
 ]
 
 
