@@ -51,6 +51,14 @@ def test_losses_are_scored_in_waves_and_leave_no_examples_behind(odd, query, mon
     assert stored and not any(Path(unquote(urlparse(name).path)).exists() for name in stored)
 
 
+def test_hard_negatives_come_from_compact_examples_and_cover_every_wave(odd):
+    expected = odd.run(losses.hard_negatives)
+    with session_settings(odd.spark, TINY_WAVES):
+        mined = losses.hard_negatives(odd.spark, odd.folder)
+        assert_same_rows(rows_of(mined), expected)
+    assert sum(".zstd." in name for name in mined.inputFiles()) >= 3
+
+
 def test_a_wave_of_users_is_chosen_before_their_shuffle(odd):
     with session_settings(odd.spark, TINY_WAVES):
         waves = session.waves_by(batching.point_in_time_examples(read_log(odd.spark, odd.folder)), "user_id")
